@@ -1,0 +1,58 @@
+"""A folder of exported tables, ``<table name>.parquet`` each, as the input of one-off queries."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from wattloom.operators.conform import clean_intervals
+from wattloom.schemas import DEMAND, DISPATCH, HISTORY_NAME, HISTORY_SCHEMA, TEXT, TIMESTAMP, Feed, schema_of
+from wattloom.session import use_utc
+from wattloom.sources.files import Folder
+
+LINES_SCHEMA = schema_of(file_path=TEXT, line_no=LongType(), line_text=TEXT, landed_at=TIMESTAMP)
+
+
+class Extract:
+    """Reads each table, one file or a folder of files, with its declared schema."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        use_utc(spark)
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def bronze(self, feed: Feed) -> DataFrame:
+        return self._read(feed.bronze_name, feed.bronze_schema)
+
+    def bronze_stream(self, feed: Feed) -> DataFrame:
+        name = f"{feed.bronze_name}.parquet"
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        source = name if Folder(self.spark, f"{self.folder}/{name}").exists() else f"{{{name}}}"
+        return self.spark.readStream.schema(feed.bronze_schema).parquet(f"{self.folder}/{source}")
+
+    def lines(self, feed: Feed) -> DataFrame:
+        """The feed's landed files, one row per line."""
+        return self._read(feed.lines_name, LINES_SCHEMA)
+
+    def history(self) -> DataFrame:
+        return self._read(HISTORY_NAME, HISTORY_SCHEMA)
+
+    def demand(self, *values: str) -> DataFrame:
+        """Cleaned regional demand, with the named value columns or all of them."""
+        return clean_intervals(self.bronze(DEMAND), DEMAND, values)
+
+    def dispatch(self, *values: str) -> DataFrame:
+        """Cleaned unit dispatch, with the named value columns or all of them."""
+        return clean_intervals(self.bronze(DISPATCH), DISPATCH, values)
+
+    def dispatch_between(self, date_from: date, date_to: date, *values: str) -> DataFrame:
+        """``dispatch`` of some dates. Valid times sort as text, so the scan itself can skip the others."""
+        sent = F.col("interval_datetime")
+        inside = (sent >= date_from.isoformat()) & (sent < (date_to + timedelta(days=1)).isoformat())
+        return clean_intervals(self.bronze(DISPATCH).where(inside), DISPATCH, values)
