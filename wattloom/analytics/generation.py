@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.market import fuel_category, percent_of, total_mwh
+from wattloom.functions.rounding import round_half_up
 from wattloom.functions.times import period_start
 from wattloom.operators.conform import valid_intervals
 from wattloom.operators.quantiles import sketched_percentiles
@@ -52,7 +53,7 @@ def top_stations_per_region(dispatch: DataFrame, history: DataFrame, count: int
     measured = dispatch.where(F.col("region_id").isNotNull() & F.col("dispatch_mw").isNotNull())
     named = enrich(measured, history.where(F.col("station_name").isNotNull()), "station_name", how="inner")
     stations = _units_and_energy(named, "region_id", "station_name")
-    stations = stations.withColumn("total_dispatch_mwh", F.round("energy_mwh", 2))
+    stations = stations.withColumn("total_dispatch_mwh", round_half_up(F.col("energy_mwh")))
     rank = F.row_number().over(Window.partitionBy("region_id").orderBy(F.desc("total_dispatch_mwh"), "station_name"))
     ranked = stations.select("region_id", rank.alias("station_rank"), "station_name", "unit_count", "total_dispatch_mwh")
     return ranked.where(F.col("station_rank") <= count)

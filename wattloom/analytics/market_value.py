@@ -6,10 +6,11 @@ region's size does not show in the size of any join key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.market import PRICE_CAP, is_renewable, percent_of, to_mwh, total_mwh
+from wattloom.functions.rounding import round_half_up, without_noise
 
 REGION_INTERVAL = ["interval_datetime", "region_id"]
 
@@ -17,11 +18,6 @@ REGION_INTERVAL = ["interval_datetime", "region_id"]
 WEATHER_FUELS = ("WIND", "SOLAR_UTILITY")
 
 
-def _settled(value: Column) -> Column:
-    """Drop the noise of floating-point sums, which would tip a value on a threshold to either side."""
-    return F.rint(value * 1e8) / 1e8
-
-
 def unit_spot_revenue(dispatch: DataFrame, demand: DataFrame) -> DataFrame:
     """Each unit's energy per day and its worth at the regional price; charging and negative prices cost."""
     priced = dispatch.join(demand.select(*REGION_INTERVAL, "rrp"), REGION_INTERVAL, "left")
@@ -52,7 +48,7 @@ def price_by_renewable_share(dispatch: DataFrame, demand: DataFrame, price_cap:
     """Each region's prices, by the renewable share of its generation in bands of ten percent."""
     power, price = F.col("dispatch_mw"), F.col("rrp")
     renewable = F.when(is_renewable(F.col("fuel_type")), power).otherwise(0.0)
-    share = _settled(percent_of(F.sum(renewable), F.sum(power)))
+    share = without_noise(percent_of(F.sum(renewable), F.sum(power)))
     band = F.least(F.floor(share / 10) * 10, F.lit(90)).cast("int")
     bands = dispatch.where(power > 0).groupBy(*REGION_INTERVAL).agg(band.alias("share_band"))
     return (
@@ -81,7 +77,7 @@ def regional_supply_reconciliation(dispatch: DataFrame, demand: DataFrame, toler
             F.count_if(compared).alias("compared_intervals"),
             F.count_if(scheduled.isNull()).alias("units_only_intervals"),
             F.count_if(units.isNull()).alias("region_only_intervals"),
-            F.count_if(_settled(F.abs(units - scheduled)) > tolerance_mw).alias("mismatch_intervals"),
+            F.count_if(without_noise(F.abs(units - scheduled)) > tolerance_mw).alias("mismatch_intervals"),
             total_mwh(F.when(compared, units)).alias("unit_mwh"),
             total_mwh(F.when(compared, scheduled)).alias("scheduled_mwh"),
         )
@@ -93,7 +89,7 @@ def daily_reserve_margin(dispatch: DataFrame, demand: DataFrame) -> DataFrame:
     offers = dispatch.where(F.col("availability_mw").isNotNull())
     available = offers.groupBy(*REGION_INTERVAL).agg(F.sum("availability_mw").alias("available_mw"))
     margins = available.join(demand.where(F.col("total_demand_mw").isNotNull()), REGION_INTERVAL)
-    margins = margins.withColumn("reserve_mw", F.round(F.col("available_mw") - F.col("total_demand_mw"), 5))
+    margins = margins.withColumn("reserve_mw", round_half_up(F.col("available_mw") - F.col("total_demand_mw"), 5))
     figures = F.struct(
         F.col("interval_datetime").alias("tightest_interval"), "available_mw", "total_demand_mw", "reserve_mw", "rrp"
     )

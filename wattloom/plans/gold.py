@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.market import PRICE_CAP, fuel_category, percent_of, to_mwh, total_mwh
+from wattloom.functions.rounding import round_half_up
 from wattloom.functions.times import in_window
 from wattloom.schemas import DEMAND, DISPATCH, ENRICHED_NAME
 
@@ -63,7 +64,7 @@ def price_statistics(totals: DataFrame, *by: str) -> DataFrame:
 def price_summary(totals: DataFrame) -> DataFrame:
     """Per region: the mean, lowest and highest price, and how often it was at the cap or negative."""
     figures = price_statistics(totals).drop("interval_count")
-    return figures.withColumn("avg_rrp", F.round("avg_rrp", 2)).orderBy("region_id")
+    return figures.withColumn("avg_rrp", round_half_up(F.col("avg_rrp"))).orderBy("region_id")
 
 
 def fuel_totals(dispatch: DataFrame, *by: str) -> DataFrame:
@@ -81,7 +82,7 @@ def fuel_shares(totals: DataFrame) -> DataFrame:
     sums = totals.groupBy("region_id", "fuel_type_category").agg(
         power.alias("total_dispatch_mw"), regional.alias("region_total_dispatch_mw")
     )
-    share = F.round(percent_of("total_dispatch_mw", "region_total_dispatch_mw"), 2)
+    share = round_half_up(percent_of("total_dispatch_mw", "region_total_dispatch_mw"))
     return sums.withColumn("percentage_of_total_regional_dispatch", share)
 
 
@@ -106,11 +107,11 @@ def capacity_factors(totals: DataFrame) -> DataFrame:
     intervals = F.sum("intervals")
     units = totals.groupBy("duid", "station_name", "owner", "fuel_type", "region_id", "registered_capacity_mw").agg(
         intervals.alias("interval_count"),
-        F.round(total_mwh("sum_dispatch_mw"), 2).alias("total_dispatch_mwh"),
+        round_half_up(total_mwh("sum_dispatch_mw")).alias("total_dispatch_mwh"),
         to_mwh(F.col("registered_capacity_mw") * intervals).alias("max_possible_mwh"),
     )
     possible = F.when(F.col("max_possible_mwh") > 0, F.col("max_possible_mwh"))
-    return units.withColumn("capacity_factor_pct", F.round(percent_of("total_dispatch_mwh", possible), 2))
+    return units.withColumn("capacity_factor_pct", round_half_up(percent_of("total_dispatch_mwh", possible)))
 
 
 def top_generators(totals: DataFrame, count: int = 10) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT *, sum(total_dispatch_mw) OVER regional AS region_total_dispatch_mw,
-       round(100 * total_dispatch_mw / nullif(sum(total_dispatch_mw) OVER regional, 0), 2)
+       CAST(round(CAST(100 * total_dispatch_mw / nullif(region_total_dispatch_mw, 0) AS DECIMAL(30, 10)), 2) AS DOUBLE)
            AS percentage_of_total_regional_dispatch
 FROM (
     SELECT region_id, if(fuel_type IN ('WIND', 'SOLAR_UTILITY', 'HYDRO'), 'RENEWABLES', fuel_type) AS fuel_type_category,
