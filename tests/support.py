@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,3 +110,56 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, kinds))
         assert_same_rows(result, expected.fetchall())
+
+
+def write_file(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def data_files(path: str) -> set[str]:
+    """The Parquet files below a local folder. Every write names its files anew, so this shows what was rewritten."""
+    folder = Path(path.removeprefix("file:"))
+    return {str(file.relative_to(folder)) for file in folder.rglob("part-*.parquet")}
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The plan as adaptive execution finally ran it."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stopping(owner: object, method: str, *, after: bool = False, when=lambda *args, **kwargs: True) -> Iterator[None]:
+    """Expect the block to end at a call of the method that ``when`` accepts, just before or ``after`` it."""
+    original = getattr(owner, method)
+
+    def stop(*args, **kwargs):
+        if not when(*args, **kwargs):
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, method, stop)
+        yield
