@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_DATED_FOLDERS = r"\A((?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2})/"
 
 # A comma and the field after it. Possessive, so that a junk line of any length takes linear time.
 _NEXT_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
@@ -52,5 +53,5 @@ def _unquote(field: Column) -> Column:
 
 def folder_date(path: Column) -> Column:
     """The date of the ``yyyy/MM/dd`` folders just before the file name, null if there is no real one."""
-    folders = F.regexp_extract(path, r"(?:\A|/)((?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*\z", 1)
+    folders = F.regexp_extract(F.substring_index(path, "/", -4), _DATED_FOLDERS, 1)
     return F.replace(folders, F.lit("/"), F.lit("-")).try_cast("date")

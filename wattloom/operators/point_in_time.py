@@ -13,13 +13,15 @@ from wattloom.operators.running import Fold, with_running
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 CROWDED_ABOVE_VERSIONS = 64
 _CROWDED_SALTS = 16
+# Room for a row with a crowded key's bin scales, of which there are at most sixteen.
+_SCALES_BYTES = 128
 # In microseconds from 1970, further than the years 1 and 9999 in either direction.
 _END_OF_TIME = 2**58
 
 
 class _HistorySize(NamedTuple):
     total_bytes: int
-    most_versions: int
+    crowded_key_bytes: int
 
 
 def join_valid_versions(
@@ -44,15 +46,18 @@ def join_valid_versions(
     """
     versions = history.where(F.col(key).isNotNull() & (F.col("effective_from") < F.col("effective_to")))
     columns = [*facts.columns, *(name for name in history.columns if name != key)]
-    size = _measure(versions, key)
-    crowded = size.most_versions > crowded_above
+    size = _measure(versions, key, crowded_above)
+    limit = broadcast_limit_bytes if _broadcasts_allowed(facts) else -1
+    crowded = size.crowded_key_bytes > 0
     # Binning stores a version at most twice and adds at most as many gaps.
-    fits = size.total_bytes * (4 if crowded else 1) <= broadcast_limit_bytes and _broadcasts_allowed(facts)
+    fits = size.total_bytes * (4 if crowded else 1) <= limit
 
     facts = facts.withColumn("_at", F.unix_micros(time))
     versions = versions.withColumns({"_from": F.unix_micros("effective_from"), "_to": F.unix_micros("effective_to")})
     if crowded:
-        facts, versions = _bin_crowded_keys(facts, versions, key, crowded_above, 1 if fits else _CROWDED_SALTS)
+        salts = 1 if fits else _CROWDED_SALTS
+        versions, scales = _bin_versions(versions, key, crowded_above, salts)
+        facts = _bin_facts(facts, scales.hint("broadcast" if size.crowded_key_bytes <= limit else "merge"), key, salts)
     else:
         # Spark will not split a skewed join whose partitioning a later grouping by the key could reuse.
         # Joining on the key's hash as well rules that reuse out.
@@ -78,19 +83,17 @@ def _broadcasts_allowed(rows: DataFrame) -> bool:
     return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
-def _measure(versions: DataFrame, key: str) -> _HistorySize:
+def _measure(versions: DataFrame, key: str, crowded_above: int) -> _HistorySize:
     """Size the history by its values; on disk, compressed text can look a hundred times smaller."""
     texts = [name for name, kind in versions.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(versions.columns) + 4)
     per_key = versions.groupBy(key).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("versions"))
-    total_bytes, most_versions = per_key.agg(F.sum("bytes"), F.max("versions")).first()
-    return _HistorySize(total_bytes or 0, most_versions or 0)
+    crowded_key_bytes = F.when(F.col("versions") > crowded_above, F.octet_length(key) + _SCALES_BYTES)
+    return _HistorySize(*(total or 0 for total in per_key.agg(F.sum("bytes"), F.sum(crowded_key_bytes)).first()))
 
 
-def _bin_crowded_keys(
-    facts: DataFrame, versions: DataFrame, key: str, crowded_above: int, salts: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``_lane`` such that a fact shares exactly one lane with each version valid for it.
+def _bin_versions(versions: DataFrame, key: str, crowded_above: int, salts: int) -> tuple[DataFrame, DataFrame]:
+    """The versions once per ``_lane`` in which facts may look for them, and the ``_scales`` of each crowded key.
 
     Time is cut into bins at several scales, each sixteen times coarser than the last. A version of
     a crowded key takes the finest scale at which it touches at most two bins, and a fact visits its
@@ -104,20 +107,23 @@ def _bin_crowded_keys(
     crowded = versions.join(crowded_keys, key, "left_semi")
     covered = crowded.unionByName(_gaps(crowded, key), allowMissingColumns=True)
     covered = covered.withColumn("_scale", F.length(F.hex(F.col("_to") - F.col("_from"))) * 4)
-    single_lane = _lane(F.lit(0), F.lit(0), F.lit(0))
 
     binned = (
         covered.withColumn("_bin", F.explode(F.sequence(_bin_of("_from"), _bin_of("_to"))))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .select(*versions.columns, _lane(F.col("_scale"), F.col("_bin"), F.col("_salt")).alias("_lane"))
     )
-    ordinary = versions.join(crowded_keys, key, "left_anti").withColumn("_lane", single_lane)
+    ordinary = versions.join(crowded_keys, key, "left_anti").withColumn("_lane", _single_lane())
+    return binned.unionByName(ordinary), covered.groupBy(key).agg(F.collect_set("_scale").alias("_scales"))
 
-    scales = covered.groupBy(key).agg(F.collect_set("_scale").alias("_scales"))
-    visits = facts.join(scales, key, "left").withColumn("_scale", F.explode_outer("_scales"))
+
+def _bin_facts(facts: DataFrame, scales: DataFrame, key: str, salts: int) -> DataFrame:
+    """The facts once per ``_lane`` that they visit, which is exactly one of each version valid for them."""
+    # A fact without a time lies in no bin, so it passes through like that of an ordinary key.
+    visits = facts.join(scales, key, "left").withColumn("_scales", F.when(F.col("_at").isNotNull(), F.col("_scales")))
+    visits = visits.withColumn("_scale", F.explode_outer("_scales"))
     own_lane = _lane(F.col("_scale"), _bin_of("_at"), F.pmod(F.hash("_at"), F.lit(salts)))
-    visits = visits.withColumn("_lane", F.when(F.col("_scale").isNull(), single_lane).otherwise(own_lane))
-    return visits, binned.unionByName(ordinary)
+    return visits.withColumn("_lane", F.when(F.col("_scale").isNull(), _single_lane()).otherwise(own_lane))
 
 
 def _bin_of(micros: str) -> Column:
@@ -128,6 +134,10 @@ def _lane(scale: Column, time_bin: Column, salt: Column) -> Column:
     return F.struct(scale.alias("scale"), time_bin.cast("long").alias("bin"), salt.alias("salt"))
 
 
+def _single_lane() -> Column:
+    return _lane(F.lit(0), F.lit(0), F.lit(0))
+
+
 def _gaps(versions: DataFrame, key: str) -> DataFrame:
     """The stretches of time that no version of a key covers, the two open ends included."""
     starts = versions.groupBy(key, "_from").agg(F.max("_to").alias("_to"))

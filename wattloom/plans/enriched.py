@@ -17,7 +17,8 @@ ATTRIBUTES = ("station_name", "fuel_type", "owner", "registered_capacity_mw")
 
 
 def enriched_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, ENRICHED_SCHEMA, "dispatch_date", sort_by=["duid", "interval_datetime"])
+    """The stored view, partitioned by date so that it can be refreshed date by date."""
+    return DatedTable(spark, path, ENRICHED_SCHEMA, "dispatch_date")
 
 
 def enrich(

@@ -17,8 +17,8 @@ from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_da
 
 
 def silver_table(spark: SparkSession, path: str, feed: IntervalFeed) -> DatedTable:
-    """Sorted by key within each date, so that sums per unit or region shrink before their shuffle."""
-    return DatedTable(spark, path, feed.silver_schema, "dispatch_date", sort_by=[feed.key, "interval_datetime"])
+    """The silver table of a feed, partitioned by the date of the interval."""
+    return DatedTable(spark, path, feed.silver_schema, "dispatch_date")
 
 
 def change_table(spark: SparkSession, path: str, feed: IntervalFeed) -> VersionedTable:
@@ -36,20 +36,15 @@ def upsert_intervals(
     row and the ``change_type`` of every incoming key before the table changes.
     """
     incoming = valid.select(*table.schema.names)
-    table.recover()
-    if on_changes is not None:
-        table.rewrite(
-            distinct_dates(incoming, "dispatch_date"),
-            lambda stored: with_dispatch_date(
-                merge_and_classify(stored, incoming, feed.grain, feed.precedence, feed.values)
-            ),
-            lambda merged: on_changes(merged.where(F.col("change_type").isNotNull())),
-        )
-    elif table.dates():
-        dates = distinct_dates(incoming, "dispatch_date")
+    dates = distinct_dates(incoming, "dispatch_date")
+    if on_changes is None:
         table.rewrite(dates, lambda stored: latest_intervals(stored.unionByName(incoming), feed))
-    else:
-        table.replace(latest_intervals(incoming, feed))
+        return
+
+    def classified(stored: DataFrame) -> DataFrame:
+        return with_dispatch_date(merge_and_classify(stored, incoming, feed.grain, feed.precedence, feed.values))
+
+    table.rewrite(dates, classified, lambda merged: on_changes(merged.where(F.col("change_type").isNotNull())))
 
 
 def high_water_mark(table: DatedTable) -> date | None:

@@ -59,7 +59,7 @@ class IntervalFeed(Feed):
 
     @property
     def grain(self) -> list[str]:
-        return ["interval_datetime", self.key]
+        return [self.key, "interval_datetime"]
 
     @property
     def silver_schema(self) -> StructType:

@@ -5,7 +5,7 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,10 @@ from wattloom.sources.files import Folder, Progress
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task writes one file per date that it holds. For a daily load that is cheaper than shuffling all rows
+# once more; a write of more dates than this is regrouped by date first, or its files would be tiny.
+MAX_DATES_PER_TASK = 31
+
 Day = date | None
 
 
@@ -33,10 +37,6 @@ def _partition_date(value: str) -> Day:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
-def _folder_dates(paths: Iterable[str]) -> list[Day]:
-    return [_partition_date(path.split("/")[0].partition("=")[2]) for path in paths]
-
-
 class Table:
     """A folder of Parquet files with a declared schema, and the progress of the job that fills it."""
 
@@ -84,17 +84,14 @@ class DatedTable(Table):
     downstream can ask what changed since they last ran.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, date_column: str, sort_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str):
         super().__init__(spark, path, schema)
         self.date_column = date_column
         self.partition_columns = [date_column]
-        self._sort_by = list(sort_by)
 
     def dates(self) -> list[Day]:
         """The stored dates, from the folder names alone."""
-        return _folder_dates(self.folder.names(f"{self.date_column}=*"))
+        return [_partition_date(name.partition("=")[2]) for name in self.folder.names(f"{self.date_column}=*")]
 
     def revision(self) -> int:
         """The number of writes that have finished."""
@@ -113,20 +110,20 @@ class DatedTable(Table):
         values = sorted(map(_partition_value, stored.intersection(dates or ())))
         return self._scan(*(f"{self.path}/{self.date_column}={value}" for value in values), basePath=self.path)
 
-    def replace(self, rows: DataFrame, dates: Iterable[Day] | None = None) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[Day] | None = None) -> None:
         """Replace the dates that occur in ``rows``, which must not be computed from this table.
 
-        ``dates`` names them if the caller knows; otherwise all stored dates count as changed.
+        A caller that knows those ``dates`` saves the pass that finds them.
         """
-        self._write(rows)
+        dates = distinct_dates(rows, self.date_column) if dates is None else dates
+        self._write(rows, dates)
         revisions = self.progress.load().get("revisions", {})
-        touched = map(_partition_value, self.dates() if dates is None else dates)
-        written = dict.fromkeys(touched, max(revisions.values(), default=0) + 1)
+        written = dict.fromkeys(map(_partition_value, dates), max(revisions.values(), default=0) + 1)
         self.progress.update(revisions=revisions | written, staged=None)
 
     def rewrite(
         self,
-        dates: Sequence[Day],
+        dates: Collection[Day],
         change: Callable[[DataFrame], DataFrame],
         inspect: Callable[[DataFrame], None] | None = None,
     ) -> None:
@@ -155,17 +152,15 @@ class DatedTable(Table):
         """Swap in staged rows, if any are waiting."""
         staged = self.progress.load().get("staged")
         if staged:
-            self.replace(self._scan(f"{self.path}/{staged['folder']}"), map(_partition_date, staged["dates"]))
+            self.replace(self._scan(f"{self.path}/{staged['folder']}"), list(map(_partition_date, staged["dates"])))
 
-    def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gathers small dates and splits large ones, so files come out evenly sized.
-        (
-            rows.select(*self.schema.names)
-            .hint("rebalance", self.date_column)
-            .sortWithinPartitions(*self.partition_columns, *self._sort_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=self.partition_columns)
-        )
+    def _write(self, rows: DataFrame, dates: Collection[Day]) -> None:
+        rows = rows.select(*self.schema.names)
+        if len(dates) > MAX_DATES_PER_TASK:
+            # Unlike repartitioning, rebalancing splits a date that is too large for one task.
+            rows = rows.hint("rebalance", self.date_column)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_columns)
 
 
 class BatchTable(DatedTable):
@@ -178,17 +173,14 @@ class BatchTable(DatedTable):
         super().__init__(spark, path, StructType([*schema, StructField("batch_id", LongType())]), date_column)
         self.partition_columns.append("batch_id")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-    def dates_of(self, batch_id: int) -> list[Day]:
-        """The dates that a batch appended to, from the folder names alone."""
-        return _folder_dates(self.folder.names(f"{self.date_column}=*/batch_id={batch_id}"))
+    def append(self, rows: DataFrame, dates: Collection[Day], batch_id: int) -> None:
+        """Add a batch's rows, which all fall on some of ``dates``."""
+        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), dates)
 
-    def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches appended on the dates that occur in this one."""
-        dates = distinct_dates(batch, self.date_column) if self.dates() else []
+    def earlier_rows(self, dates: Iterable[Day], batch_id: int) -> DataFrame:
+        """What the batches before the given one appended on some dates."""
         return self.read(dates).where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def read_all(self) -> DataFrame:
+        """The rows of all batches, as they were given."""
         return self.read().drop("batch_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.operators.conform import valid_intervals, with_dispatch_date
 from wattloom.operators.dedupe import keep_least
 from wattloom.schemas import IntervalFeed
-from wattloom.sources.tables import BatchTable
+from wattloom.sources.tables import BatchTable, distinct_dates
 from wattloom.streaming.job import StreamJob
 
 
@@ -26,9 +26,10 @@ class FirstArrivals(StreamJob):
         return valid_intervals(bronze, self.feed).select(*self.feed.silver_schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        dates = distinct_dates(batch, "dispatch_date")
         firsts = with_dispatch_date(keep_least(batch, self.feed.grain, self.feed.precedence))
-        seen = self.passed.earlier_rows(batch, batch_id)
-        self.passed.append(firsts.join(seen, self.feed.grain, "left_anti"), batch_id)
+        seen = self.passed.earlier_rows(dates, batch_id)
+        self.passed.append(firsts.join(seen, self.feed.grain, "left_anti"), dates, batch_id)
 
     def read(self) -> DataFrame:
         return self.passed.read_all().drop("ingested_at")
@@ -39,4 +40,5 @@ def first_arrivals_within(bronze: DataFrame, feed: IntervalFeed, delay: str) ->
 
     A row more than ``delay`` behind the latest interval is dropped, so route late rows aside first.
     """
-    return valid_intervals(bronze, feed).withWatermark("interval_datetime", delay).dropDuplicatesWithinWatermark(feed.grain)
+    recent = valid_intervals(bronze, feed).withWatermark("interval_datetime", delay)
+    return recent.dropDuplicatesWithinWatermark(feed.grain)

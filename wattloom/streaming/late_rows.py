@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.functions.parsing import parse_time
-from wattloom.schemas import DATE, TEXT, TIMESTAMP, IntervalFeed, schema_of
+from wattloom.functions.times import date_array
+from wattloom.schemas import TEXT, TIMESTAMP, IntervalFeed, schema_of
 from wattloom.session import run_side_by_side
-from wattloom.sources.tables import BatchTable, VersionedTable
+from wattloom.sources.files import Progress
+from wattloom.sources.tables import BatchTable, Day
 from wattloom.streaming.job import StreamJob
 
-_DELIVERY_SCHEMA = schema_of(ingestion_date=DATE, latest_time=TIMESTAMP, cutoff=TIMESTAMP)
-
 
 class LateRowRouter(StreamJob):
     """Routes each delivery, the rows of one ingestion date, to ``on_time`` or to ``set_aside``.
@@ -27,35 +27,43 @@ class LateRowRouter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, feed: IntervalFeed, allowed_hours: int = 24):
         super().__init__(spark, folder)
         self.feed = feed
-        self._allowed_hours = allowed_hours
+        self._allowed_seconds = allowed_hours * 3600
         routed = StructType([*feed.bronze_schema, *schema_of(cutoff=TIMESTAMP, route=TEXT)])
         self.on_time = BatchTable(spark, f"{folder}/on_time", routed, "ingestion_date")
         self.set_aside = BatchTable(spark, f"{folder}/set_aside", routed, "ingestion_date")
-        self.deliveries = VersionedTable(spark, f"{folder}/deliveries", _DELIVERY_SCHEMA)
+        # The job's whole state: per ingestion date, its latest valid time in seconds from 1970.
+        self._latest_times = Progress(spark, f"{folder}/latest_times")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        return bronze.withColumn("valid_time", F.when(F.col(self.feed.key).isNotNull(), parse_time(F.col("interval_datetime"))))
+        has_key = F.col(self.feed.key).isNotNull()
+        return bronze.withColumn("valid_time", F.when(has_key, parse_time(F.col("interval_datetime"))))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._note_deliveries(batch)
-        # One row per ingestion date, so the calendar bounds this broadcast and the window that made it.
-        cutoffs = F.broadcast(self.deliveries.read().select("ingestion_date", "cutoff"))
+        dates = self._note_deliveries(batch)
         time = F.col("valid_time")
         route = F.when(time.isNull(), "invalid").when(time < F.col("cutoff"), "late").otherwise("on_time")
-        routed = batch.join(cutoffs, "ingestion_date", "left").withColumn("route", route)
+        routed = batch.withColumn("cutoff", self._cutoff(dates)).withColumn("route", route)
         run_side_by_side(
             self.spark,
-            lambda: self.on_time.append(routed.where(F.col("route") == "on_time"), batch_id),
-            lambda: self.set_aside.append(routed.where(F.col("route") != "on_time"), batch_id),
+            lambda: self.on_time.append(routed.where(F.col("route") == "on_time"), dates, batch_id),
+            lambda: self.set_aside.append(routed.where(F.col("route") != "on_time"), dates, batch_id),
         )
 
-    def _note_deliveries(self, batch: DataFrame) -> None:
-        times = batch.select("ingestion_date", F.col("valid_time").alias("latest_time"))
-        known = self.deliveries.read().drop("cutoff").unionByName(times.where(F.col("ingestion_date").isNotNull()))
-        earlier = Window.orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, -1)
-        cutoff = F.max("latest_time").over(earlier) - F.make_dt_interval(hours=F.lit(self._allowed_hours))
-        latest = known.groupBy("ingestion_date").agg(F.max("latest_time").alias("latest_time"))
-        self.deliveries.replace(latest.withColumn("cutoff", cutoff))
+    def _note_deliveries(self, batch: DataFrame) -> list[Day]:
+        """Raise the latest times by those of the batch, and return its ingestion dates."""
+        deliveries = dict(batch.groupBy("ingestion_date").agg(F.unix_seconds(F.max("valid_time"))).collect())
+        timed = {str(day): latest for day, latest in deliveries.items() if None not in (day, latest)}
+        known = self._latest_times.load()
+        self._latest_times.update(**{day: max(latest, known.get(day, latest)) for day, latest in timed.items()})
+        return list(deliveries)
+
+    def _cutoff(self, dates: list[Day]) -> Column:
+        """The cutoff of a row's delivery, null if no valid row was delivered before it."""
+        known = self._latest_times.load()
+        dates = [day for day in dates if day is not None]
+        reached = [max((latest for other, latest in known.items() if other < str(day)), default=None) for day in dates]
+        by_date = F.map_from_arrays(date_array(dates), F.lit(reached).cast("array<bigint>"))
+        return F.timestamp_seconds(F.try_element_at(by_date, "ingestion_date") - self._allowed_seconds)
 
     def read(self) -> DataFrame:
         """Per delivery, its cutoff and how many rows took each route."""

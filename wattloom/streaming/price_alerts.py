@@ -11,28 +11,27 @@ from wattloom.operators.conform import valid_intervals
 from wattloom.operators.runs import daily_pieces, join_pieces
 from wattloom.plans.refresh import derived_table, refresh_dates
 from wattloom.schemas import DATE, DEMAND, DISPATCH, NUMBER, TEXT, TIMESTAMP, schema_of
-from wattloom.session import run_side_by_side
 from wattloom.sources.tables import BatchTable, DatedTable, distinct_dates
 from wattloom.streaming.job import StreamJob
 
 _PLACE = {"region_id": TEXT, "interval_datetime": TIMESTAMP, "dispatch_date": DATE}
 _PRICE_SCHEMA = schema_of(**_PLACE, rrp=NUMBER)
 _OUTPUT_SCHEMA = schema_of(**_PLACE, duid=TEXT, dispatch_mw=NUMBER)
+_READING_SCHEMA = schema_of(**_PLACE, duid=TEXT, dispatch_mw=NUMBER, rrp=NUMBER)
 _ALERT_SCHEMA = schema_of(**_PLACE, duid=TEXT, dispatch_mw=NUMBER, rrp=NUMBER, event_type=TEXT)
 
 
 class PriceEventAlerts(StreamJob):
     """Units that generate while their region's price is capped or negative.
 
-    Either stream may be ahead by any delay. The distinct rows of both are kept by date, and a pair
-    becomes an alert in the micro-batch that brings the later of its two rows, hence exactly once.
+    Either stream may be ahead by any delay. The readings of both are kept by date, and a pair becomes
+    an alert in the micro-batch in which the later of its two values first appears, hence exactly once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, price_cap: float = PRICE_CAP):
         super().__init__(spark, folder)
         self._price_cap = price_cap
-        self.outputs = BatchTable(spark, f"{folder}/outputs", _OUTPUT_SCHEMA, "dispatch_date")
-        self.prices = BatchTable(spark, f"{folder}/prices", _PRICE_SCHEMA, "dispatch_date")
+        self.readings = BatchTable(spark, f"{folder}/readings", _READING_SCHEMA, "dispatch_date")
         self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, "dispatch_date")
 
     def prepare(self, bronze_dispatch: DataFrame, bronze_demand: DataFrame) -> DataFrame:
@@ -43,26 +42,23 @@ class PriceEventAlerts(StreamJob):
         return outputs.unionByName(prices, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_price = F.col("rrp").isNotNull()
-        run_side_by_side(
-            self.spark,
-            lambda: _append_unseen(self.outputs, batch.where(~is_price).select(*_OUTPUT_SCHEMA.names), batch_id),
-            lambda: _append_unseen(self.prices, batch.where(is_price).select(*_PRICE_SCHEMA.names), batch_id),
+        dates = distinct_dates(batch, "dispatch_date")
+        self.readings.append(batch, dates, batch_id)
+        known = self.readings.read(dates)
+        outputs = known.where(F.col("duid").isNotNull()).groupBy(*_OUTPUT_SCHEMA.names)
+        prices = known.where(F.col("rrp").isNotNull()).groupBy(*REGION_INTERVAL, "rrp")
+        alerts = (
+            outputs.agg(F.min("batch_id").alias("output_since"))
+            .join(prices.agg(F.min("batch_id").alias("price_since")), REGION_INTERVAL)
+            .where(F.greatest("output_since", "price_since") == batch_id)
+            .withColumn("event_type", price_event(F.col("rrp"), self._price_cap))
         )
-        dates = {*self.outputs.dates_of(batch_id), *self.prices.dates_of(batch_id)}
-        outputs = self.outputs.read(dates)
-        prices = self.prices.read(dates).select(*REGION_INTERVAL, "rrp", F.col("batch_id").alias("price_batch_id"))
-        pairs = outputs.join(prices, REGION_INTERVAL).where(F.greatest("batch_id", "price_batch_id") == batch_id)
-        self.alerts.append(pairs.withColumn("event_type", price_event(F.col("rrp"), self._price_cap)), batch_id)
+        self.alerts.append(alerts, dates, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read_all().drop("dispatch_date")
 
 
-def _append_unseen(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
-    table.append(rows.distinct().join(table.earlier_rows(rows, batch_id), rows.columns, "left_anti"), batch_id)
-
-
 class PriceCapIncidents(StreamJob):
     """A region's capped intervals, grouped into incidents wherever they lie at most ``gap_minutes`` apart.
 
