@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.extract import LINES_SCHEMA
+from wattloom.market_data import LINES_SCHEMA
 from wattloom.schemas import FEEDS, HISTORY_NAME, HISTORY_SCHEMA
 
 OPEN = datetime(9999, 12, 31)
@@ -123,12 +123,16 @@ def data_files(path: str) -> set[str]:
     return {str(file.relative_to(folder)) for file in folder.rglob("part-*.parquet")}
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The plan as adaptive execution finally ran it."""
     result.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return plan_of(result).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -1,6 +1,8 @@
 """Reading landed files and loading them into bronze. The files, junk lines included, are made up for the tests."""
 
+import csv
 import os
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,21 @@ def test_fields_go_by_position_and_no_record_is_lost(inbox, landing):
     assert rows_of(lineage) == [(day("2025-01-06"), "2025/01/06/a b.csv", True)]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_survives_a_round_trip_through_a_file(spark, tmp_path, quoting):
+    random = Random(6)
+
+    def text():
+        return "".join(random.choices('aé電"",, \t\\#\'', k=random.randrange(6))) or None
+
+    records = [(text(), text(), text(), text(), random.choice([None, -1.5e-7, 20.0]), text()) for _ in range(3000)]
+    path = tmp_path / "odd [1]" / "g.csv"
+    path.parent.mkdir()
+    with path.open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=quoting).writerows([GENERATORS.fields, *records])
+    assert_same_rows(Inbox.at(spark, GENERATORS, str(path)).read().select(*GENERATORS.fields), records)
+
+
 def test_windows_line_ends_are_not_part_of_the_last_field(inbox, landing):
     write_file(landing / "a.csv", f"{HEADER}\r", "t,R1,1,2,3\r")
     assert inbox.read().first().scheduled_generation_mw == 3.0
@@ -110,7 +127,8 @@ def test_arrival_comes_from_the_delivery_log_or_else_the_modification_time(spark
     for name in ("logged.csv", "unlogged.csv"):
         write_file(landing / name, HEADER, "t,A")
         os.utime(landing / name, (86400, 86400))
-    log = frame(spark, [("logged.csv", at("2025-01-06 04:00:00.000123"))], "source_file_name string, landed_at timestamp")
+    arrivals = [("logged.csv", at("2025-01-06 04:00:00.000123"))]
+    log = frame(spark, arrivals, "source_file_name string, landed_at timestamp")
     bronze.load_new_files(table, Inbox(spark, DEMAND, str(landing), arrivals=log), stamp_arrival=True)
     assert_same_rows(
         table.read().select("source_file_name", "ingested_at"),

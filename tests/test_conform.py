@@ -3,14 +3,15 @@
 from itertools import combinations
 
 from tests.support import assert_same_rows, at, day, frame, rows_of, settings
-from wattloom.extract import Extract
+from wattloom.market_data import Extract
 from wattloom.operators.conform import clean_intervals, rejection_reason, valid_intervals
 from wattloom.operators.dedupe import merge_and_classify
 from wattloom.schemas import DISPATCH
 
 
 def bronze(spark, *rows):
-    return frame(spark, [(*sent, day("2025-01-02"), "a.csv", at(loaded)) for *sent, loaded in rows], DISPATCH.bronze_schema)
+    listed = [(*sent, day("2025-01-02"), "a.csv", at(loaded)) for *sent, loaded in rows]
+    return frame(spark, listed, DISPATCH.bronze_schema)
 
 
 def test_a_correction_is_taken_whole_even_where_it_is_null(spark):

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import OPEN, Stopped, assert_same_rows, at, data_files, day, rows_of, stopping, write_file
 from wattloom.cli import main
-from wattloom.extract import Extract
+from wattloom.market_data import Extract
 from wattloom.plans import daily_load, queries
 from wattloom.plans.bronze import last_delivery
 from wattloom.plans.daily_load import adopt_tables, refresh_layers, run_daily_load
@@ -50,10 +50,17 @@ def assert_reflects_both_days(warehouse):
     assert table("bronze.region_demand_raw").count() == 3
     assert_same_rows(
         table("silver.reference_generators_scd2").select("owner", "effective_from", "effective_to"),
-        [("Acme", at("2024-01-01"), at("2025-01-07")), ("Cell", at("2025-01-07"), OPEN), ("Bolt", at("2024-01-01"), OPEN)],
+        [
+            ("Acme", at("2024-01-01"), at("2025-01-07")),
+            ("Cell", at("2025-01-07"), OPEN),
+            ("Bolt", at("2024-01-01"), OPEN),
+        ],
     )
     assert rows_of(table("gold.region_price_summary_v")) == [("R1", 20.0, -10.0, 50.0, 0, 1)]
-    assert rows_of(table("gold.generation_mix_by_fuel_type_v")) == [("R1", "BLACK_COAL", 75.0), ("R1", "RENEWABLES", 25.0)]
+    assert rows_of(table("gold.generation_mix_by_fuel_type_v")) == [
+        ("R1", "BLACK_COAL", 75.0),
+        ("R1", "RENEWABLES", 25.0),
+    ]
     assert rows_of(table("gold.top_10_generators_by_dispatch_volume_v")) == [
         ("Pit", "Bolt", "BLACK_COAL", "R1", 30.0, 50.0),
         ("Hill", "Acme", "WIND", "R1", 8.0, 80.0),
@@ -100,7 +107,7 @@ def test_a_stop_before_every_single_record_of_progress(spark, run, landing, monk
         if step not in attempted:
             attempted.add(step)
             raise Stopped(step)
-        write(folder, name, text)
+        return write(folder, name, text)
 
     monkeypatch.setattr(Folder, "write_new_text", stop_at_first_attempt)
     while True:
@@ -128,14 +135,16 @@ def test_building_from_bronze_declares_the_layout_and_can_be_repeated(spark, sma
 
     def build():
         warehouse = Warehouse(spark, tmp_path, prefix)
-        adopt_tables(warehouse, extract.bronze(DISPATCH), extract.bronze(DEMAND), last_delivery(extract.bronze(GENERATORS)))
+        snapshot = last_delivery(extract.bronze(GENERATORS))
+        adopt_tables(warehouse, extract.bronze(DISPATCH), extract.bronze(DEMAND), snapshot)
         refresh_layers(warehouse)
         return warehouse
 
     names, files = build().tables(), data_files(str(tmp_path))
     assert data_files(build().root) == files
     partitioning = {
-        name: [column.name for column in spark.catalog.listColumns(prefix + name) if column.isPartition] for name in names
+        name: [column.name for column in spark.catalog.listColumns(prefix + name) if column.isPartition]
+        for name in names
     }
     assert partitioning == {
         "bronze.unit_dispatch_raw": ["ingestion_date"],
@@ -158,6 +167,7 @@ def test_the_warehouse_commands(spark, small_extract, tmp_path, landing, prefix,
     capsys.readouterr()
     main(["report", "prices", "--date-from=2025-01-05", *place])
     assert "|R1       |17500.0|" in capsys.readouterr().out
-    loads = f"SELECT count(DISTINCT ingested_at) AS loads FROM {prefix}bronze.unit_dispatch_raw GROUP BY source_file_name"
+    bronze = f"{prefix}bronze.unit_dispatch_raw"
+    loads = f"SELECT count(DISTINCT ingested_at) AS loads FROM {bronze} GROUP BY source_file_name"
     main(["sql", f"SELECT concat('most loads: ', max(loads)) FROM ({loads})", *place])
     assert "most loads: 1" in capsys.readouterr().out

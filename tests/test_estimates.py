@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from wattloom.analytics import generation, queries
-from wattloom.extract import Extract
+from wattloom.market_data import Extract
 from wattloom.operators.conform import valid_intervals
 from wattloom.plans.enriched import enrich
 from wattloom.schemas import DISPATCH
@@ -36,7 +36,8 @@ def test_price_quantiles(spark, folder):
     for row in Extract(spark, folder).demand().where("rrp IS NOT NULL").collect():
         prices[row.region_id].append(row.rrp)
         prices[None].append(row.rrp)
-    assert_ranks_within(rows_of(queries.approx_price_quantiles(spark, folder)), prices, (1, 5, 25, 50, 75, 95, 99), 0.005)
+    estimates = rows_of(queries.approx_price_quantiles(spark, folder))
+    assert_ranks_within(estimates, prices, (1, 5, 25, 50, 75, 95, 99), 0.005)
 
 
 def test_loading_quantiles(spark, folder):

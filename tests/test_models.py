@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import OPEN, assert_same_rows, at, frame, rows_of
-from wattloom.extract import Extract
+from wattloom.market_data import Extract
 from wattloom.models import queries
 from wattloom.models.anomalies import dispatch_anomalies
 from wattloom.models.demand import backtest_demand_forecast
@@ -40,21 +40,25 @@ def test_every_held_out_row_of_a_known_region_gets_a_forecast_that_ignores_held_
     assert_same_rows(honest.dropna().drop("forecast_demand_mw"), expected)
 
     altered = demand.withColumn("total_demand_mw", F.col("total_demand_mw") + F.when(held_out, 500).otherwise(0))
-    assert_same_rows(backtest_demand_forecast(altered, "2025-01-03").drop("actual_demand_mw"), honest.drop("actual_demand_mw"))
+    shaken = backtest_demand_forecast(altered, "2025-01-03")
+    assert_same_rows(shaken.drop("actual_demand_mw"), honest.drop("actual_demand_mw"))
 
 
 def test_negative_prices_are_ranked_above_others_on_held_out_days(spark, folder):
     found = queries.negative_price_classifier(spark, folder).toPandas()
-    assert len(found) == Extract(spark, folder).demand().where((F.col(TIME) >= "2025-01-02") & F.col("rrp").isNotNull()).count()
+    held_out = Extract(spark, folder).demand().where((F.col(TIME) >= "2025-01-02") & F.col("rrp").isNotNull())
+    assert len(found) == held_out.count()
     assert found.probability.between(0, 1).all()
     negative, other = found.is_negative.sum(), (~found.is_negative).sum()
-    area_under_curve = (found.probability.rank()[found.is_negative].sum() - negative * (negative + 1) / 2) / (negative * other)
+    rank_sum = found.probability.rank()[found.is_negative].sum()
+    area_under_curve = (rank_sum - negative * (negative + 1) / 2) / (negative * other)
     assert area_under_curve >= 0.7
 
 
 def test_a_prediction_ignores_prices_less_than_half_an_hour_old(spark, awkward_extract):
     demand = Extract(spark, awkward_extract).demand("rrp")
-    altered = demand.withColumn("rrp", F.when(F.col(TIME) > "2025-01-02 23:45", F.col("rrp") * -3 + 1).otherwise(F.col("rrp")))
+    price = F.col("rrp")
+    altered = demand.withColumn("rrp", F.when(F.col(TIME) > "2025-01-02 23:45", price * -3 + 1).otherwise(price))
     honest, shaken = (backtest_negative_prices(rows, "2025-01-02").drop("is_negative") for rows in (demand, altered))
     unaffected = F.col(TIME) <= "2025-01-03 00:15"
     assert_same_rows(shaken.where(unaffected), honest.where(unaffected))
@@ -129,12 +133,14 @@ def test_planted_faults_are_found_and_normal_responses_are_not(spark):
             ("steady", time, "R1", 300.1 if step == 7 else 300.0, 300.0),
             ("silent", time, "R1", None, None),
         ]
+    place = "interval_datetime timestamp, region_id string"
     found = dispatch_anomalies(
-        frame(spark, rows, "duid string, interval_datetime timestamp, region_id string, dispatch_mw double, availability_mw double"),
-        frame(spark, [("R1", *pair) for pair in zip(times, prices)], "region_id string, interval_datetime timestamp, rrp double"),
+        frame(spark, rows, f"duid string, {place}, dispatch_mw double, availability_mw double"),
+        frame(spark, [(time, "R1", price) for time, price in zip(times, prices)], f"{place}, rrp double"),
         frame(spark, [("wind", "S", "R1", "WIND", "O", 100.0, at("2024-01-01"), OPEN)] * 2, HISTORY_SCHEMA),
     )
-    assert_same_rows(found.select("duid", TIME, "registered_capacity_mw"), [("wind", times[100], 100.0), ("gas", times[300], None)])
+    faults = [("wind", times[100], 100.0), ("gas", times[300], None)]
+    assert_same_rows(found.select("duid", TIME, "registered_capacity_mw"), faults)
 
 
 def test_anomalies_are_rare_in_ordinary_dispatch(spark, medium_extract):

@@ -56,7 +56,8 @@ def test_join_equals_comparing_every_fact_with_every_version(spark, plan, how):
 
     expected = []
     for key, time in facts:
-        found = [version[1:] for version in versions if key and time and version[0] == key and version[2] <= time < version[3]]
+        candidates = [version for version in versions if key and time and version[0] == key]
+        found = [(label, start, end) for _, label, start, end in candidates if start <= time < end]
         expected += [(key, time, *version) for version in found or ([(None,) * 3] if how == "left" else [])]
     joined = join_valid_versions(frame(spark, facts, FACTS), frame(spark, versions, VERSIONS), how, **PLANS[plan])
     assert_same_rows(joined, expected)
@@ -68,19 +69,22 @@ def unit_of(number):
 
 
 def open_history(spark):
-    validity = F.timestamp_seconds(F.lit(0)).alias("effective_from"), F.timestamp_seconds(F.lit(10**9)).alias("effective_to")
+    start, end = F.timestamp_seconds(F.lit(0)), F.timestamp_seconds(F.lit(10**9))
+    validity = start.alias("effective_from"), end.alias("effective_to")
     return spark.range(3000).select(unit_of(F.col("id")), *validity).distinct()
 
 
 def test_the_history_is_broadcast_only_within_its_measured_limit(spark):
     facts = spark.range(10).select(unit_of(F.col("id")), F.timestamp_seconds("id").alias("interval_datetime"))
     wordy = open_history(spark).withColumn("owner", F.repeat("duid", 1000))
-    assert "BroadcastHashJoin" in executed_plan(join_valid_versions(facts, open_history(spark), broadcast_limit_bytes=2**20))
+    terse = open_history(spark)
+    assert "BroadcastHashJoin" in executed_plan(join_valid_versions(facts, terse, broadcast_limit_bytes=2**20))
     assert "Broadcast" not in executed_plan(join_valid_versions(facts, wordy, broadcast_limit_bytes=2**20))
 
 
 def test_a_hot_unit_is_split_even_if_the_result_is_grouped_by_unit(spark):
-    facts = spark.range(0, 300_000, 1, 8).select(unit_of(F.col("id")), F.timestamp_seconds("id").alias("interval_datetime"))
+    time = F.timestamp_seconds("id").alias("interval_datetime")
+    facts = spark.range(0, 300_000, 1, 8).select(unit_of(F.col("id")), time)
     small_scale = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -94,7 +98,8 @@ def test_a_hot_unit_is_split_even_if_the_result_is_grouped_by_unit(spark):
 
 def test_a_unit_with_very_many_versions_is_not_matched_pair_by_pair(spark):
     count, second = 200_000, F.col("id") * 300
-    facts = spark.range(count).select(F.lit("U1").alias("duid"), F.timestamp_seconds(second + 7).alias("interval_datetime"))
+    time = F.timestamp_seconds(second + 7).alias("interval_datetime")
+    facts = spark.range(count).select(F.lit("U1").alias("duid"), time)
     versions = spark.range(count).select(
         F.lit("U1").alias("duid"),
         F.timestamp_seconds(second).alias("effective_from"),

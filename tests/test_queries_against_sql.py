@@ -1,8 +1,10 @@
 """Every query with an exact result, against the SQL statement that lies beside it."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from wattloom.cli import named_queries
 from wattloom.sql import statement
 
@@ -33,7 +35,9 @@ def sql_of(name: str) -> str:
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
 def test_query_matches_its_sql(spark, request, name, extract):
     folder = request.getfixturevalue(extract)
-    assert_matches_sql(QUERIES[name](spark, folder), sql_of(name), folder)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, sql_of(name), folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", INEXACT)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, day, rows_of, write_file
+from tests.support import assert_same_rows, day, frame, rows_of, write_file
 from wattloom.cli import main
 from wattloom.plans import gold, queries
 from wattloom.plans.csv_flow import CsvFlow
@@ -35,7 +35,11 @@ def paths(tmp_path_factory):
     folder = tmp_path_factory.mktemp("feeds")
     for name, lines in {"dispatch": DISPATCH, "demand": DEMAND, "generators": GENERATORS}.items():
         write_file(folder / name / "feed.csv", "header", *lines)
-    return {"dispatch": f"{folder}/dispatch", "demand": f"{folder}/demand", "generators": f"{folder}/generators/feed.csv"}
+    return {
+        "dispatch": f"{folder}/dispatch",
+        "demand": f"{folder}/demand",
+        "generators": f"{folder}/generators/feed.csv",
+    }
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +56,8 @@ def test_price_report(flow):
 
 
 def test_the_price_cap_and_the_window_of_dates_can_be_chosen(flow):
-    assert gold.price_summary(gold.price_totals(flow.demand(), price_cap=15000)).first().count_intervals_at_price_cap == 2
+    lower_cap = gold.price_summary(gold.price_totals(flow.demand(), price_cap=15000))
+    assert lower_cap.first().count_intervals_at_price_cap == 2
     assert rows_of(gold.PRICE_SUMMARY.of(flow.demand(), date_from=day("2024-07-02"))) == [("R1", 0.0, 0.0, 0.0, 0, 0)]
 
 
@@ -65,6 +70,12 @@ def test_mix_report(flow):
     ]
 
 
+def test_dispatch_that_cancels_out_but_for_rounding_noise_has_no_shares(spark):
+    rows = [("R1", "WIND", 0.1), ("R1", "HYDRO", 0.2), ("R1", "BATTERY", -0.3)]
+    totals = gold.fuel_totals(frame(spark, rows, "region_id string, fuel_type string, dispatch_mw double"))
+    assert rows_of(gold.generation_mix(totals)) == [("R1", "BATTERY", None), ("R1", "RENEWABLES", None)]
+
+
 def test_top_generators_report(flow):
     expected = [
         ("S1", "O1", "WIND", "R1", 2.0, 50.0),
@@ -129,7 +140,7 @@ def test_commands_show_their_result(spark, paths, capsys, command, feeds, shown)
 def test_a_named_query_can_be_listed_and_written_out(spark, small_extract, tmp_path, capsys):
     main(["list"])
     assert "scd2_current: " in capsys.readouterr().out
-    main(["query", "scd2_current", f"--extract={small_extract}", f"--output={tmp_path}/result"])
+    main(["query", "scd2_current", f"--data={small_extract}", f"--output={tmp_path}/result"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), queries.scd2_current(spark, small_extract))
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import OPEN, assert_same_rows, at, day, frame, rows_of, stopping
-from wattloom.extract import Extract
+from wattloom.market_data import Extract
 from wattloom.operators import scd2
 from wattloom.plans.register import apply_snapshots, start_history
 from wattloom.quality.history import invalid_versions
@@ -21,7 +21,8 @@ def history(spark, versions):
 
 
 def snapshot(spark, loaded, *units):
-    rows = [(duid, "S", "WIND", "R", capacity, None, at(loaded).date(), "g.csv", at(loaded)) for duid, capacity in units]
+    lineage = at(loaded).date(), "g.csv", at(loaded)
+    rows = [(duid, "S", "WIND", "R", capacity, None, *lineage) for duid, capacity in units]
     return frame(spark, rows, GENERATORS.bronze_schema)
 
 

@@ -19,7 +19,9 @@ LATE = [("2025-01-01", 9.0, "2025-01-05"), ("2025-01-04", 4.0, "2025-01-05")]
 
 
 def bronze(spark, rows):
-    listed = [(f"{on} 12:00:00", "U1", "R1", power, 9.0, "WIND", day(sent), "a.csv", at(sent)) for on, power, sent in rows]
+    listed = [
+        (f"{on} 12:00:00", "U1", "R1", power, 9.0, "WIND", day(sent), "a.csv", at(sent)) for on, power, sent in rows
+    ]
     return frame(spark, listed, DISPATCH.bronze_schema)
 
 

@@ -2,13 +2,15 @@
 
 import os
 from random import Random
+from time import monotonic, sleep
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, day, rows_of, stopping, write_file, write_rows
-from wattloom.extract import Extract
+from wattloom.cli import main
+from wattloom.market_data import Extract
 from wattloom.operators.conform import valid_intervals
 from wattloom.schemas import DEMAND, DISPATCH
 from wattloom.sources.inbox import Inbox
@@ -16,6 +18,7 @@ from wattloom.sql import statement
 from wattloom.streaming.first_arrivals import FirstArrivals, first_arrivals_within
 from wattloom.streaming.ingest import StreamingIngest
 from wattloom.streaming.job import start_query
+from wattloom.streaming.landing_zone import follow_landing_zone
 from wattloom.streaming.late_rows import LateRowRouter
 from wattloom.streaming.price_alerts import PriceCapIncidents, PriceEventAlerts
 from wattloom.streaming.queries import stream_dedupe
@@ -76,7 +79,9 @@ def run_with_a_replay(spark, tmp_path, new_job, rows_by_feed):
         (PriceEventAlerts, [], [DISPATCH, DEMAND], "streaming", "stream_price_event_dispatch"),
     ],
 )
-def test_order_batching_and_restarts_do_not_matter(spark, tmp_path, awkward_extract, job, arguments, feeds, package, name):
+def test_order_batching_and_restarts_do_not_matter(
+    spark, tmp_path, awkward_extract, job, arguments, feeds, package, name
+):
     rows = {feed: shuffled(feed) for feed in feeds}
     result = run_with_a_replay(spark, tmp_path, lambda: job(spark, f"{tmp_path}/job", *arguments), rows)
     assert_matches_sql(result, statement(f"wattloom.{package}", name), awkward_extract)
@@ -93,7 +98,8 @@ def test_routes_follow_deliveries_however_batches_cut_them(spark, tmp_path, awkw
     def router():
         return LateRowRouter(spark, f"{tmp_path}/job", DISPATCH)
 
-    in_date_order = sorted(shuffled(DISPATCH), key=lambda row: row[DISPATCH.bronze_schema.names.index("ingestion_date")])
+    position = DISPATCH.bronze_schema.names.index("ingestion_date")
+    in_date_order = sorted(shuffled(DISPATCH), key=lambda row: row[position])
     result = run_with_a_replay(spark, tmp_path, router, {DISPATCH: in_date_order})
     assert_matches_sql(result, statement("wattloom.streaming", "stream_late_row_routing"), awkward_extract)
     kept = router().on_time.read_all().unionByName(router().set_aside.read_all())
@@ -110,7 +116,9 @@ def test_the_first_arrival_stands_however_late_its_repeat_comes(spark, tmp_path)
         *(reading("2024-01-01T00:00:00", 3.0), reading("2020-01-01 00:00:00", 4.0)),
         *(reading("2020-01-01 00:00:00", 0.5), reading("pending", 6.0)),
     ]
-    result = run_with_a_replay(spark, tmp_path, lambda: FirstArrivals(spark, f"{tmp_path}/job", DISPATCH), {DISPATCH: rows})
+    result = run_with_a_replay(
+        spark, tmp_path, lambda: FirstArrivals(spark, f"{tmp_path}/job", DISPATCH), {DISPATCH: rows}
+    )
     assert_same_rows(result.select("dispatch_mw"), [(1.0,), (2.0,), (4.0,)])
 
 
@@ -138,7 +146,8 @@ def test_a_late_reading_joins_two_incidents(spark, tmp_path):
     source, job = Deliveries(spark, tmp_path, DEMAND), PriceCapIncidents(spark, f"{tmp_path}/job")
 
     def send(*prices):
-        source.send([(time, "R1", price, 1.0, 1.0, day("2025-01-03"), "a.csv", at("2025-01-03")) for time, price in prices])
+        lineage = day("2025-01-03"), "a.csv", at("2025-01-03")
+        source.send([(time, "R1", price, 1.0, 1.0, *lineage) for time, price in prices])
         return rows_of(job.catch_up(source.stream))
 
     assert len(send(("2025-01-01 23:30:00", 17500.0), ("2025-01-02 00:30:00", 17600.0))) == 2
@@ -160,3 +169,38 @@ def test_landed_files_reach_bronze_once_and_flow_on_to_silver(spark, tmp_path):
     assert loaded.count() == 3
     silver = LiveSilver(spark, f"{tmp_path}/silver", DISPATCH).catch_up(ingest.read_stream())
     assert rows_of(silver.select("dispatch_mw")) == [(0.5,)]
+
+
+def land_interval(landing, minute, price):
+    time = f"2025-01-05 00:{minute}:00"
+    write_file(landing / DISPATCH.landing_folder / f"2025/01/06/{minute}.csv", "header", f"{time},U1,R1,12,12,WIND")
+    write_file(landing / DEMAND.landing_folder / f"2025/01/06/{minute}.csv", "header", f"{time},R1,{price}")
+
+
+def test_the_stream_command_runs_several_jobs_off_one_landing_zone(spark, tmp_path, empty_extract, capsys):
+    land_interval(tmp_path / "landing", "05", -7.25)
+    command = ["stream", "price-alerts", "enriched", f"--landing={tmp_path}/landing", f"--state={tmp_path}/state"]
+    with pytest.raises(SystemExit, match="--data"):
+        main(command)
+    main([*command, f"--data={empty_extract}"])
+    alerts, enriched = capsys.readouterr().out.split("enriched")
+    assert "|-7.25|negative" in alerts
+    assert "|U1  |12.0" in enriched
+
+
+def test_jobs_left_running_take_in_files_that_land_later(spark, tmp_path):
+    land_interval(tmp_path / "landing", "05", 10)
+    land_interval(tmp_path / "upload", "10", 30)
+    job = LivePriceSummary(spark, f"{tmp_path}/job")
+    running = follow_landing_zone(spark, f"{tmp_path}/landing", f"{tmp_path}/bronze", [job], every="1 second")
+    try:
+        name = f"{DEMAND.landing_folder}/2025/01/06/10.csv"
+        (tmp_path / "upload" / name).rename(tmp_path / "landing" / name)
+        deadline = monotonic() + 120
+        while job.read().first().avg_rrp != 20.0:
+            assert monotonic() < deadline and all(query.isActive for query in running)
+            sleep(0.5)
+    finally:
+        for query in running:
+            query.processAllAvailable()
+            query.stop()

@@ -76,7 +76,9 @@ def test_lookback_sees_the_previous_day(rows, series):
         for key, points in series.items()
         for time, value in points
     ]
-    found = with_lookback(rows, "key", 10800, lambda window: {"seen": F.count("*").over(window.rangeBetween(-10800, -3600))})
+    found = with_lookback(
+        rows, "key", 10800, lambda window: {"seen": F.count("*").over(window.rangeBetween(-10800, -3600))}
+    )
     assert_same_rows(found, expected)
 
 

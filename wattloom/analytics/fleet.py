@@ -38,8 +38,11 @@ def station_lineage_groups(history: DataFrame) -> DataFrame:
     linked = connected_components(listed.join(stations, "station_name"), "duid", "hub")
 
     names = stations.select(F.col("hub").alias("duid"), F.lit(1).alias("names"))
-    units = listed.select("duid", F.lit(0).alias("names")).unionByName(names).groupBy("duid").agg(F.sum("names").alias("names"))
+    units = listed.select("duid", F.lit(0).alias("names")).unionByName(names)
+    units = units.groupBy("duid").agg(F.sum("names").alias("names"))
     members = units.join(linked, F.col("duid") == F.col("node"), "left")
     members = members.withColumn("site_id", F.coalesce("component", "duid"))
-    sites = members.groupBy("site_id").agg(F.count("*").alias("site_unit_count"), F.sum("names").alias("site_name_count"))
+    sites = members.groupBy("site_id").agg(
+        F.count("*").alias("site_unit_count"), F.sum("names").alias("site_name_count")
+    )
     return members.join(sites, "site_id").select("duid", "site_id", "site_unit_count", "site_name_count")

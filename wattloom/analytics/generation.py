@@ -32,7 +32,8 @@ def owner_market_share(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     energy = F.col("energy_mwh")
     known_squares = F.sum(F.when(F.col("owner").isNotNull(), energy * energy).otherwise(0.0))
     regions = owners.groupBy(F.col("region_id").alias("region")).agg(
-        F.sum(energy).alias("region_mwh"), (F.try_divide(known_squares, F.sum(energy) ** 2) * 100**2).alias("region_hhi")
+        F.sum(energy).alias("region_mwh"),
+        (F.try_divide(known_squares, F.sum(energy) ** 2) * 100**2).alias("region_hhi"),
     )
     return owners.join(regions, F.col("region_id").eqNullSafe(F.col("region"))).select(
         "region_id",
@@ -55,7 +56,9 @@ def top_stations_per_region(dispatch: DataFrame, history: DataFrame, count: int
     stations = _units_and_energy(named, "region_id", "station_name")
     stations = stations.withColumn("total_dispatch_mwh", round_half_up(F.col("energy_mwh")))
     rank = F.row_number().over(Window.partitionBy("region_id").orderBy(F.desc("total_dispatch_mwh"), "station_name"))
-    ranked = stations.select("region_id", rank.alias("station_rank"), "station_name", "unit_count", "total_dispatch_mwh")
+    ranked = stations.select(
+        "region_id", rank.alias("station_rank"), "station_name", "unit_count", "total_dispatch_mwh"
+    )
     return ranked.where(F.col("station_rank") <= count)
 
 
@@ -103,12 +106,12 @@ def approx_loading_quantiles(
 ) -> DataFrame:
     """Percentiles of output over registered capacity, per registered fuel; ranks are within one percent."""
     power, capacity = F.col("dispatch_mw"), F.col("registered_capacity_mw")
-    pairs = enrich(
-        dispatch.where(power.isNotNull()), history.where(capacity > 0), "fuel_type", "registered_capacity_mw", how="inner"
-    )
+    measured, rated = dispatch.where(power.isNotNull()), history.where(capacity > 0)
+    pairs = enrich(measured, rated, "fuel_type", "registered_capacity_mw", how="inner")
     by_fuel = pairs.withColumn("loading", power / capacity).groupBy("fuel_type")
     found = sketched_percentiles(by_fuel, "loading", percents, rank_error=0.01)
-    return found.select("fuel_type", "pct", F.col("total").alias("pair_count"), F.col("estimate").alias("approx_loading"))
+    found = found.withColumnsRenamed({"total": "pair_count", "estimate": "approx_loading"})
+    return found.select("fuel_type", "pct", "pair_count", "approx_loading")
 
 
 def approx_active_units(bronze_dispatch: DataFrame, relative_error: float = 0.015) -> DataFrame:

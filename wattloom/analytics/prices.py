@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.market import PRICE_CAP, price_event, total_mwh
 from wattloom.functions.times import date_array, period_start
-from wattloom.operators.conform import valid_intervals
-from wattloom.operators.dedupe import keep_greatest
+from wattloom.operators.conform import measure_by_delivery
 from wattloom.operators.quantiles import exceedance_curve, sketched_percentiles
 from wattloom.operators.runs import find_runs
 from wattloom.operators.trailing import trailing_days
@@ -69,7 +68,7 @@ def rolling_price(demand: DataFrame, days: int = 7, price_cap: float = PRICE_CAP
         max_rrp=(F.max, price),
     )
     mean = F.try_divide("cumulative_rrp", "priced_count").alias("avg_rrp")
-    return trailing.select("region_id", "interval_datetime", "priced_count", "cap_count", "cumulative_rrp", mean, "max_rrp")
+    return trailing.select(*DEMAND.grain, "priced_count", "cap_count", "cumulative_rrp", mean, "max_rrp")
 
 
 def price_duration_curve(demand: DataFrame) -> DataFrame:
@@ -111,14 +110,7 @@ def price_summary_restatements(bronze_demand: DataFrame, price_cap: float = PRIC
     Prices are totalled per such stretch, and only those totals are repeated for the dates in it.
     """
     calendar = date_array(distinct_dates(bronze_demand, "ingestion_date"))
-    sent = keep_greatest(valid_intervals(bronze_demand, DEMAND), [*DEMAND.grain, "ingestion_date"], ["ingested_at", "rrp"])
-    deliveries = Window.partitionBy(*DEMAND.grain).orderBy("ingestion_date")
-    known = sent.select(
-        "region_id",
-        F.max(F.struct("ingested_at", "rrp")).over(deliveries)["rrp"].alias("rrp"),
-        F.col("ingestion_date").alias("known_from"),
-        F.lead("ingestion_date").over(deliveries).alias("known_until"),
-    )
+    known = measure_by_delivery(bronze_demand, DEMAND)
     # Stretches with the same end are accumulated, so that each date draws on one total per end.
     same_end = Window.partitionBy("region_id", "known_until").orderBy("known_from")
     totals = price_totals(known, "known_from", "known_until", price_cap=price_cap).select(

@@ -1,4 +1,4 @@
-"""The analyses as queries on an extract."""
+"""The analyses as named queries on an extract or a warehouse."""
 
 from __future__ import annotations
 
@@ -7,149 +7,149 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics import fleet, generation, market_value, prices, units
-from wattloom.extract import Extract
+from wattloom.market_data import open_data
 from wattloom.schemas import DEMAND, DISPATCH
 
 
 def daily_price_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily prices, energy demand and peak."""
-    return prices.daily_price_and_demand(Extract(spark, data_dir).demand("rrp", "total_demand_mw"))
+    return prices.daily_price_and_demand(open_data(spark, data_dir).demand("rrp", "total_demand_mw"))
 
 
 def half_hour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional prices and demand condensed into half hours."""
-    return prices.period_prices(Extract(spark, data_dir).demand("rrp", "total_demand_mw"), minutes=30)
+    return prices.period_prices(open_data(spark, data_dir).demand("rrp", "total_demand_mw"), minutes=30)
 
 
 def price_event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken stretches of capped or negative prices."""
-    return prices.price_event_episodes(Extract(spark, data_dir).demand("rrp"))
+    return prices.price_event_episodes(open_data(spark, data_dir).demand("rrp"))
 
 
 def rolling_week_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's cumulative and mean price over the seven days up to every interval."""
-    return prices.rolling_price(Extract(spark, data_dir).demand("rrp"), days=7)
+    return prices.rolling_price(open_data(spark, data_dir).demand("rrp"), days=7)
 
 
 def price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that each region reaches for every percentage of the time."""
-    return prices.price_duration_curve(Extract(spark, data_dir).demand("rrp"))
+    return prices.price_duration_curve(open_data(spark, data_dir).demand("rrp"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price percentiles per region and for the whole market."""
-    return prices.approx_price_quantiles(Extract(spark, data_dir).demand("rrp"))
+    return prices.approx_price_quantiles(open_data(spark, data_dir).demand("rrp"))
 
 
 def interregional_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest and dearest region at every interval."""
-    return prices.interregional_price_spread(Extract(spark, data_dir).demand("rrp"))
+    return prices.interregional_price_spread(open_data(spark, data_dir).demand("rrp"))
 
 
 def price_summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price summary as it was known after each ingestion date."""
-    return prices.price_summary_restatements(Extract(spark, data_dir).bronze(DEMAND))
+    return prices.price_summary_restatements(open_data(spark, data_dir).bronze(DEMAND))
 
 
 def unit_spot_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each unit's energy was worth per day at the spot price."""
-    extract = Extract(spark, data_dir)
-    return market_value.unit_spot_revenue(extract.dispatch("region_id", "dispatch_mw"), extract.demand("rrp"))
+    data = open_data(spark, data_dir)
+    return market_value.unit_spot_revenue(data.dispatch("region_id", "dispatch_mw"), data.demand("rrp"))
 
 
 def fuel_capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that each fuel earns, against its region's mean."""
-    extract = Extract(spark, data_dir)
-    return market_value.fuel_capture_price(extract.dispatch(), extract.demand("rrp"))
+    data = open_data(spark, data_dir)
+    return market_value.fuel_capture_price(data.dispatch(), data.demand("rrp"))
 
 
 def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional prices by the renewable share of generation."""
-    extract = Extract(spark, data_dir)
-    return market_value.price_by_renewable_share(extract.dispatch(), extract.demand("rrp"))
+    data = open_data(spark, data_dir)
+    return market_value.price_by_renewable_share(data.dispatch(), data.demand("rrp"))
 
 
 def regional_supply_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of unit dispatch against the generation that each region reports."""
-    extract = Extract(spark, data_dir)
-    return market_value.regional_supply_reconciliation(extract.dispatch("region_id", "dispatch_mw"), extract.demand())
+    data = open_data(spark, data_dir)
+    return market_value.regional_supply_reconciliation(data.dispatch("region_id", "dispatch_mw"), data.demand())
 
 
 def daily_reserve_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's tightest interval of the day."""
-    extract = Extract(spark, data_dir)
-    offers = extract.dispatch("region_id", "availability_mw")
-    return market_value.daily_reserve_margin(offers, extract.demand("rrp", "total_demand_mw"))
+    data = open_data(spark, data_dir)
+    offers = data.dispatch("region_id", "availability_mw")
+    return market_value.daily_reserve_margin(offers, data.demand("rrp", "total_demand_mw"))
 
 
 def renewable_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind and solar energy that was available but not dispatched."""
-    extract = Extract(spark, data_dir)
-    return market_value.renewable_curtailment(extract.dispatch(), extract.demand("rrp"))
+    data = open_data(spark, data_dir)
+    return market_value.renewable_curtailment(data.dispatch(), data.demand("rrp"))
 
 
 def owner_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners' shares of regional generation, and each region's concentration."""
-    extract = Extract(spark, data_dir)
-    return generation.owner_market_share(extract.dispatch("region_id", "dispatch_mw"), extract.history())
+    data = open_data(spark, data_dir)
+    return generation.owner_market_share(data.dispatch("region_id", "dispatch_mw"), data.history())
 
 
 def top_stations_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations with most energy in each region."""
-    extract = Extract(spark, data_dir)
-    return generation.top_stations_per_region(extract.dispatch("region_id", "dispatch_mw"), extract.history())
+    data = open_data(spark, data_dir)
+    return generation.top_stations_per_region(data.dispatch("region_id", "dispatch_mw"), data.history())
 
 
 def monthly_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy and unit counts by region and fuel category, with subtotals."""
-    return generation.monthly_energy_rollup(Extract(spark, data_dir).dispatch())
+    return generation.monthly_energy_rollup(open_data(spark, data_dir).dispatch())
 
 
 def time_of_day_fuel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily shape of each fuel's output in each region."""
-    return generation.time_of_day_fuel_profile(Extract(spark, data_dir).dispatch())
+    return generation.time_of_day_fuel_profile(open_data(spark, data_dir).dispatch())
 
 
 def approx_loading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of how heavily the units of each fuel are loaded."""
-    extract = Extract(spark, data_dir)
-    return generation.approx_loading_quantiles(extract.dispatch("dispatch_mw"), extract.history())
+    data = open_data(spark, data_dir)
+    return generation.approx_loading_quantiles(data.dispatch("dispatch_mw"), data.history())
 
 
 def approx_active_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of generating units per region and day, with totals."""
-    return generation.approx_active_units(Extract(spark, data_dir).bronze(DISPATCH))
+    return generation.approx_active_units(open_data(spark, data_dir).bronze(DISPATCH))
 
 
 def unit_ramp_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each unit changes its output, and how often it starts and stops."""
-    return units.unit_ramp_rates(Extract(spark, data_dir).dispatch("dispatch_mw"))
+    return units.unit_ramp_rates(open_data(spark, data_dir).dispatch("dispatch_mw"))
 
 
 def unit_unavailability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken spells in which a unit offered no capacity."""
-    return units.unit_unavailability_spells(Extract(spark, data_dir).dispatch("availability_mw"))
+    return units.unit_unavailability_spells(open_data(spark, data_dir).dispatch("availability_mw"))
 
 
 def dispatch_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals in which a unit ran above its availability or registered capacity."""
-    extract = Extract(spark, data_dir)
-    return units.dispatch_limit_breaches(extract.dispatch("dispatch_mw", "availability_mw"), extract.history())
+    data = open_data(spark, data_dir)
+    return units.dispatch_limit_breaches(data.dispatch("dispatch_mw", "availability_mw"), data.history())
 
 
 def idle_generators(spark: SparkSession, data_dir: str, report_time: str = "2025-01-05 00:00:00") -> DataFrame:
     """Registered units that have not generated for seven days."""
-    extract = Extract(spark, data_dir)
-    return units.idle_generators(extract.dispatch("dispatch_mw"), extract.history(), report_time)
+    data = open_data(spark, data_dir)
+    return units.idle_generators(data.dispatch("dispatch_mw"), data.history(), report_time)
 
 
 def fleet_capacity_by_month(
     spark: SparkSession, data_dir: str, first_month: date = date(2024, 1, 1), last_month: date = date(2025, 1, 1)
 ) -> DataFrame:
     """The registered fleet by region and fuel at the start of each month."""
-    return fleet.fleet_capacity_by_month(Extract(spark, data_dir).history(), first_month, last_month)
+    return fleet.fleet_capacity_by_month(open_data(spark, data_dir).history(), first_month, last_month)
 
 
 def station_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units grouped into sites that outlast station renames and transfers."""
-    return fleet.station_lineage_groups(Extract(spark, data_dir).history())
+    return fleet.station_lineage_groups(open_data(spark, data_dir).history())

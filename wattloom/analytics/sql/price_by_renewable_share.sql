@@ -1,6 +1,7 @@
 WITH shares AS (
     SELECT region_id, t,
-           100 * sum(if(fuel_type IN ('WIND', 'SOLAR_UTILITY', 'HYDRO'), dispatch_mw, 0)) / sum(dispatch_mw) AS renewable
+           100 * sum(if(fuel_type IN ('WIND', 'SOLAR_UTILITY', 'HYDRO'), dispatch_mw, 0)) / sum(dispatch_mw)
+               AS renewable
     FROM dispatch
     WHERE dispatch_mw > 0
     GROUP BY ALL

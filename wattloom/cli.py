@@ -6,11 +6,12 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.extract import Extract
+from wattloom.market_data import Extract, open_data
 from wattloom.operators.stack import stack_tables
 from wattloom.plans.bronze import last_delivery, reprocess_date
 from wattloom.plans.csv_flow import CsvFlow
@@ -19,12 +20,30 @@ from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
 from wattloom.plans.register import apply_snapshots
 from wattloom.plans.warehouse import Warehouse
 from wattloom.quality.landed_files import audit_files
+from wattloom.quality.warehouse_grain import grain_summary
 from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS
 from wattloom.session import build_session
 from wattloom.sources.inbox import Inbox
+from wattloom.streaming.first_arrivals import FirstArrivals
+from wattloom.streaming.job import StreamJob
+from wattloom.streaming.landing_zone import follow_landing_zone
+from wattloom.streaming.late_rows import LateRowRouter
+from wattloom.streaming.price_alerts import PriceCapIncidents, PriceEventAlerts
+from wattloom.streaming.upserts import LiveEnriched, LiveHourlyGeneration, LivePriceSummary, LiveSilver
 
 _QUERY_PACKAGES = ("plans", "quality", "analytics", "models", "streaming")
 _STORED_REPORTS = {"prices": PRICE_SUMMARY, "mix": GENERATION_MIX, "top": TOP_GENERATORS}
+_STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
+    "demand-silver": partial(LiveSilver, feed=DEMAND),
+    "dispatch-silver": partial(LiveSilver, feed=DISPATCH),
+    "enriched": LiveEnriched,
+    "price-summary": LivePriceSummary,
+    "hourly-generation": LiveHourlyGeneration,
+    "first-arrivals": partial(FirstArrivals, feed=DISPATCH),
+    "late-rows": partial(LateRowRouter, feed=DISPATCH),
+    "price-alerts": PriceEventAlerts,
+    "cap-incidents": PriceCapIncidents,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -97,8 +116,26 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    return grain_summary(Warehouse(spark, args.warehouse, args.prefix))
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    return named_queries()[args.name](spark, args.extract)
+    return named_queries()[args.name](spark, args.data)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    if "enriched" in args.jobs and args.data is None:
+        raise SystemExit("the enriched job needs --data, for the generator history")
+    jobs = {}
+    for name in args.jobs:
+        inputs = {"history": open_data(spark, args.data).history()} if name == "enriched" else {}
+        jobs[name] = _STREAM_JOBS[name](spark, f"{args.state}/{name}", **inputs)
+    if follow_landing_zone(spark, args.landing, f"{args.state}/bronze", list(jobs.values()), args.every):
+        spark.streams.awaitAnyTermination()
+    for name, job in jobs.items():
+        print(name)
+        job.read().show(args.rows, truncate=False)
 
 
 _FOLDERS = {
@@ -108,6 +145,8 @@ _FOLDERS = {
     "landing": "root of the landing zone",
     "warehouse": "root of the bronze, silver and gold tables",
     "extract": "folder of exported tables",
+    "data": "root of a warehouse, or a folder of exported tables",
+    "state": "folder for the streams' tables and checkpoints",
 }
 
 
@@ -138,13 +177,20 @@ def _parser() -> ArgumentParser:
     summary = "load new files and bring all layers up to date"
     command("daily-load", _daily_load, summary, "landing", "warehouse", has_result=False)
     summary = "keep only the latest load of each file of one ingestion date"
-    command("reprocess", _reprocess, summary, "warehouse", has_result=False).add_argument("date", type=date.fromisoformat)
+    reprocess = command("reprocess", _reprocess, summary, "warehouse", has_result=False)
+    reprocess.add_argument("date", type=date.fromisoformat)
     report = command("report", _report, "a warehouse's report for a window of dates", "warehouse")
     report.add_argument("name", choices=_STORED_REPORTS)
     report.add_argument("--date-from", type=date.fromisoformat)
     report.add_argument("--date-to", type=date.fromisoformat)
     command("sql", _sql, "run SQL on a warehouse's tables and views", "warehouse").add_argument("statement")
-    query = command("query", _query, "run a named query on exported tables", "extract")
+    command("check", _check, "count repeated keys in each of a warehouse's tables and reports", "warehouse")
+    stream = command("stream", _stream, "run jobs on files as they land", "landing", "state", has_result=False)
+    stream.add_argument("jobs", nargs="+", choices=_STREAM_JOBS)
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"; else stop when caught up')
+    stream.add_argument("--data", help=f"for the enriched job's generator history: {_FOLDERS['data']}")
+    stream.add_argument("--rows", type=int, default=10, help="how many rows of each result to show at the end")
+    query = command("query", _query, "run a named query", "data")
     query.add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("list", help="list the named queries")
     return parser

@@ -59,5 +59,7 @@ def daily_waves(time: Column | str, harmonics: int) -> dict[str, Column]:
     """Sines and cosines of the time of day by name, from which a linear model can build a daily shape."""
     angle = second_of_day(time) * (math.tau / DAY_SECONDS)
     return {
-        f"{wave.__name__}_{cycles}": wave(angle * cycles) for cycles in range(1, harmonics + 1) for wave in (F.sin, F.cos)
+        f"{wave.__name__}_{cycles}": wave(angle * cycles)
+        for cycles in range(1, harmonics + 1)
+        for wave in (F.sin, F.cos)
     }

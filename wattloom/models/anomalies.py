@@ -53,4 +53,5 @@ def dispatch_anomalies(
     scored = observed.join(models, "duid").withColumn("expected_mw", prediction(list(features)))
     scored = scored.select(*readings, "expected_mw", F.try_divide(departure, "rmse").alias("anomaly_score"))
     unusual = with_registered_capacity(scored.where(F.col("anomaly_score") >= min_score), history)
-    return unusual.where(departure > min_share_of_capacity * F.coalesce("registered_capacity_mw", F.abs("availability_mw")))
+    size = F.coalesce("registered_capacity_mw", F.abs("availability_mw"))
+    return unusual.where(departure > min_share_of_capacity * size)

@@ -45,7 +45,8 @@ def fit_demand_patterns(training: DataFrame) -> DataFrame:
     )
     # A region has at most 192 cells, so one shuffle by region can serve both steps below.
     same_slot = Window.partitionBy("region_id", "slot")
-    cells = cells.repartition("region_id").withColumn("usual", F.sum("load").over(same_slot) / F.sum("readings").over(same_slot))
+    usual = F.sum("load").over(same_slot) / F.sum("readings").over(same_slot)
+    cells = cells.repartition("region_id").withColumn("usual", usual)
 
     def shift(days: Column) -> Column:
         excess = F.sum(F.when(days, F.col("load") - F.col("usual") * F.col("readings")))
@@ -71,5 +72,6 @@ def backtest_demand_forecast(demand: DataFrame, held_out_from: str) -> DataFrame
     """Forecasts beside the actual demand from a time on, learnt only from the rows before it."""
     held_out = F.col("interval_datetime") >= F.lit(held_out_from).cast("timestamp")
     actual = F.col("total_demand_mw").alias("actual_demand_mw")
-    later = demand.where(held_out & F.col("total_demand_mw").isNotNull()).select("region_id", "interval_datetime", actual)
+    measured = demand.where(F.col("total_demand_mw").isNotNull())
+    later = measured.where(held_out).select("region_id", "interval_datetime", actual)
     return forecast_demand(later, fit_demand_patterns(demand.where(~held_out)))

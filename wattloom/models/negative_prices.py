@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import daily_waves
+from wattloom.functions.times import INTERVAL_SECONDS, daily_waves, period_start
 from wattloom.operators.trailing import with_lookback
 from wattloom.sources.scratch import materialize
 
@@ -32,25 +32,35 @@ class NegativePriceModel:
 
 
 def price_features(demand: DataFrame) -> DataFrame:
-    """Each priced silver row's label, with its time of day and the prices known half an hour before it."""
+    """Each priced silver row's label, with its time of day and the prices known half an hour before it.
+
+    Rows are packed into five-minute slots, which have room for 300 distinct seconds. The sliding
+    frame then spans a dozen slots, however densely a region reports.
+    """
     price = F.col("rrp")
-    # asinh keeps the sign and small prices as they are, and tames spikes of hundreds of times the usual.
-    level = F.asinh(price / 20)
-    priced = demand.where(price.isNotNull())
-    priced = priced.select("region_id", "interval_datetime", (price < 0).alias("is_negative"), level.alias("level"))
+    slot = period_start("interval_datetime", INTERVAL_SECONDS).alias("slot")
+    slots = demand.where(price.isNotNull()).groupBy("region_id", slot)
+    slots = slots.agg(
+        F.collect_list(F.struct("interval_datetime", (price < 0).alias("is_negative"))).alias("rows"),
+        # asinh keeps the sign and small prices as they are, and tames spikes of hundreds of times the usual.
+        F.avg(F.asinh(price / 20)).alias("level"),
+        F.avg((price < 0).cast("double")).alias("negative"),
+    )
 
     def recent(window: WindowSpec) -> dict[str, Column]:
-        known = window.rangeBetween(-_REACH_SECONDS, -LEAD_SECONDS)
+        # A slot is known only once it has ended.
+        known = window.rangeBetween(-_REACH_SECONDS, -LEAD_SECONDS - INTERVAL_SECONDS)
         figures = {
             "has_recent_prices": F.max(F.lit(1.0)),
             "latest_level": F.last("level"),
             "mean_level": F.avg("level"),
-            "negative_share": F.avg(F.col("is_negative").cast("double")),
+            "negative_share": F.avg("negative"),
         }
         return {name: F.coalesce(figure.over(known), F.lit(0.0)) for name, figure in figures.items()}
 
-    lagged = with_lookback(priced, "region_id", _REACH_SECONDS, recent).drop("level")
-    return lagged.withColumns(daily_waves("interval_datetime", harmonics=2))
+    lagged = with_lookback(slots.withColumnRenamed("slot", "interval_datetime"), "region_id", _REACH_SECONDS, recent)
+    unpacked = lagged.drop("interval_datetime", "level", "negative").select("*", F.inline("rows")).drop("rows")
+    return unpacked.withColumns(daily_waves("interval_datetime", harmonics=2))
 
 
 def fit_negative_price_model(training: DataFrame) -> NegativePriceModel:

@@ -1,37 +1,37 @@
-"""The models as queries on an extract."""
+"""The models as named queries on an extract or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.extract import Extract
+from wattloom.market_data import open_data
 from wattloom.models import anomalies, demand, negative_prices, unit_profiles
 
 
 def price_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each region's price responds to its demand below the cap."""
-    return demand.price_demand_regression(Extract(spark, data_dir).demand("rrp", "total_demand_mw"))
+    return demand.price_demand_regression(open_data(spark, data_dir).demand("rrp", "total_demand_mw"))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, held_out_from: str = "2025-01-03 00:00:00") -> DataFrame:
     """Forecast and actual regional demand on days that the model has not seen."""
-    return demand.backtest_demand_forecast(Extract(spark, data_dir).demand("total_demand_mw"), held_out_from)
+    return demand.backtest_demand_forecast(open_data(spark, data_dir).demand("total_demand_mw"), held_out_from)
 
 
 def negative_price_classifier(
     spark: SparkSession, data_dir: str, held_out_from: str = "2025-01-02 00:00:00"
 ) -> DataFrame:
     """The chance of a negative price, judged half an hour ahead, on days that the model has not seen."""
-    return negative_prices.backtest_negative_prices(Extract(spark, data_dir).demand("rrp"), held_out_from)
+    return negative_prices.backtest_negative_prices(open_data(spark, data_dir).demand("rrp"), held_out_from)
 
 
 def unit_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units in six clusters of daily output shape."""
-    return unit_profiles.cluster_units(Extract(spark, data_dir).dispatch("dispatch_mw"))
+    return unit_profiles.cluster_units(open_data(spark, data_dir).dispatch("dispatch_mw"))
 
 
 def dispatch_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals in which a unit departs from its usual behaviour."""
-    extract = Extract(spark, data_dir)
-    dispatch = extract.dispatch("region_id", "dispatch_mw", "availability_mw")
-    return anomalies.dispatch_anomalies(dispatch, extract.demand("rrp"), extract.history())
+    data = open_data(spark, data_dir)
+    dispatch = data.dispatch("region_id", "dispatch_mw", "availability_mw")
+    return anomalies.dispatch_anomalies(dispatch, data.demand("rrp"), data.history())

@@ -43,7 +43,9 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     def distance(centre: Centre) -> Column:
         return sum((F.col(name) - value) ** 2 for name, value in zip(DAY_PARTS, centre))
 
-    ranked = (F.struct(distance(centre).alias("distance"), F.lit(index).alias("id")) for index, centre in enumerate(centres))
+    ranked = [
+        F.struct(distance(centre).alias("distance"), F.lit(index).alias("id")) for index, centre in enumerate(centres)
+    ]
     return F.array_min(F.array(*ranked))["id"]
 
 

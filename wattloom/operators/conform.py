@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.parsing import parse_time
@@ -64,3 +64,22 @@ def latest_intervals(valid: DataFrame, feed: IntervalFeed, values: Sequence[str]
 def clean_intervals(bronze: DataFrame, feed: IntervalFeed, values: Sequence[str] = ()) -> DataFrame:
     """The silver rows that some bronze rows amount to."""
     return latest_intervals(valid_intervals(bronze, feed), feed, values)
+
+
+def measure_by_delivery(bronze: DataFrame, feed: IntervalFeed) -> DataFrame:
+    """The feed's main measure as silver held it after each ingestion date that sent a key and time.
+
+    The value stood from ``known_from`` until the next such date, ``known_until``. ``before`` is a
+    struct with the value that it succeeded, and null for the first delivery of the key and time.
+    """
+    deciding = ["ingested_at", feed.measure]
+    sent = keep_greatest(valid_intervals(bronze, feed), [*feed.grain, "ingestion_date"], deciding)
+    deliveries = Window.partitionBy(*feed.grain).orderBy("ingestion_date")
+    winner = F.max(F.struct(*deciding))
+    return sent.select(
+        *feed.grain,
+        winner.over(deliveries)[feed.measure].alias(feed.measure),
+        winner.over(deliveries.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.col("ingestion_date").alias("known_from"),
+        F.lead("ingestion_date").over(deliveries).alias("known_until"),
+    )

@@ -20,6 +20,8 @@ _END_OF_TIME = 2**58
 
 
 class _HistorySize(NamedTuple):
+    """Upper bounds on the memory that all versions take, and that the list of crowded keys takes."""
+
     total_bytes: int
     crowded_key_bytes: int
 
@@ -48,9 +50,7 @@ def join_valid_versions(
     columns = [*facts.columns, *(name for name in history.columns if name != key)]
     size = _measure(versions, key, crowded_above)
     limit = broadcast_limit_bytes if _broadcasts_allowed(facts) else -1
-    crowded = size.crowded_key_bytes > 0
-    # Binning stores a version at most twice and adds at most as many gaps.
-    fits = size.total_bytes * (4 if crowded else 1) <= limit
+    crowded, fits = size.crowded_key_bytes > 0, size.total_bytes <= limit
 
     facts = facts.withColumn("_at", F.unix_micros(time))
     versions = versions.withColumns({"_from": F.unix_micros("effective_from"), "_to": F.unix_micros("effective_to")})
@@ -88,8 +88,13 @@ def _measure(versions: DataFrame, key: str, crowded_above: int) -> _HistorySize:
     texts = [name for name, kind in versions.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(versions.columns) + 4)
     per_key = versions.groupBy(key).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("versions"))
-    crowded_key_bytes = F.when(F.col("versions") > crowded_above, F.octet_length(key) + _SCALES_BYTES)
-    return _HistorySize(*(total or 0 for total in per_key.agg(F.sum("bytes"), F.sum(crowded_key_bytes)).first()))
+    is_crowded = F.col("versions") > crowded_above
+    totals = per_key.agg(
+        # Binning stores a version at most twice and adds at most as many gaps.
+        F.sum(F.when(is_crowded, 4).otherwise(1) * F.col("bytes")),
+        F.sum(F.when(is_crowded, F.octet_length(key) + _SCALES_BYTES)),
+    )
+    return _HistorySize(*(total or 0 for total in totals.first()))
 
 
 def _bin_versions(versions: DataFrame, key: str, crowded_above: int, salts: int) -> tuple[DataFrame, DataFrame]:

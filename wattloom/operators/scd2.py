@@ -156,7 +156,8 @@ def changed_period(old: DataFrame, new: DataFrame) -> tuple[date, date] | None:
         usable = F.col("duid").isNotNull() & (F.col("effective_from") < F.col("effective_to"))
         return history.where(usable).select("duid", *TRACKED, F.inline(ends))
 
-    net = edges(new, 1).unionByName(edges(old, -1)).groupBy("duid", *TRACKED, "moment").agg(F.sum("weight").alias("net"))
+    both = edges(new, 1).unionByName(edges(old, -1))
+    net = both.groupBy("duid", *TRACKED, "moment").agg(F.sum("weight").alias("net"))
     day = F.col("moment").cast("date")
     first, last = net.where(F.col("net") != 0).agg(F.min(day), F.max(day)).first()
     return None if first is None else (first, last)

@@ -80,7 +80,9 @@ def load_inboxes(warehouse: Warehouse, inboxes: Mapping[Feed, Inbox]) -> None:
         if load_new_snapshot(warehouse.snapshot, inboxes[GENERATORS]):
             _merge_snapshot(warehouse)
 
-    loads = [partial(load_new_files, warehouse.bronze[feed], inboxes[feed], stamp_arrival=True) for feed in INTERVAL_FEEDS]
+    loads = [
+        partial(load_new_files, warehouse.bronze[feed], inboxes[feed], stamp_arrival=True) for feed in INTERVAL_FEEDS
+    ]
     run_side_by_side(warehouse.spark, *loads, load_register)
     refresh_layers(warehouse)
 

@@ -11,7 +11,7 @@ from wattloom.operators.point_in_time import join_valid_versions
 from wattloom.operators.scd2 import changed_period
 from wattloom.plans.refresh import refresh_dates
 from wattloom.schemas import ENRICHED_SCHEMA
-from wattloom.sources.tables import DatedTable, VersionedTable
+from wattloom.sources.tables import DatedTable, VersionedTable, distinct_dates
 
 ATTRIBUTES = ("station_name", "fuel_type", "owner", "registered_capacity_mw")
 
@@ -34,6 +34,11 @@ def enrich(
     return join_valid_versions(dispatch.drop(*attributes), versions, how).drop("effective_from", "effective_to")
 
 
+def build_enriched(view: DatedTable, dispatch: DataFrame, history: DataFrame) -> None:
+    """Store the view for all dates of some silver dispatch rows."""
+    view.replace(enrich(dispatch, history), distinct_dates(dispatch, "dispatch_date"))
+
+
 def refresh_enriched(view: DatedTable, silver: DatedTable, history: VersionedTable) -> list[date]:
     """Recompute the dates that new dispatch rows or changed versions affect, and return them."""
     seen, version = view.progress.load(), history.version()

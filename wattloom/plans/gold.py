@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.market import PRICE_CAP, fuel_category, percent_of, to_mwh, total_mwh
-from wattloom.functions.rounding import round_half_up
+from wattloom.functions.rounding import round_half_up, without_noise
 from wattloom.functions.times import in_window
 from wattloom.schemas import DEMAND, DISPATCH, ENRICHED_NAME
 
@@ -82,7 +82,8 @@ def fuel_shares(totals: DataFrame) -> DataFrame:
     sums = totals.groupBy("region_id", "fuel_type_category").agg(
         power.alias("total_dispatch_mw"), regional.alias("region_total_dispatch_mw")
     )
-    share = round_half_up(percent_of("total_dispatch_mw", "region_total_dispatch_mw"))
+    whole = F.col("region_total_dispatch_mw")
+    share = round_half_up(percent_of("total_dispatch_mw", F.when(without_noise(whole) != 0, whole)))
     return sums.withColumn("percentage_of_total_regional_dispatch", share)
 
 
@@ -114,10 +115,14 @@ def capacity_factors(totals: DataFrame) -> DataFrame:
     return units.withColumn("capacity_factor_pct", round_half_up(percent_of("total_dispatch_mwh", possible)))
 
 
+def leading_units(totals: DataFrame, count: int = 10) -> DataFrame:
+    """The ``capacity_factors`` rows with most energy. Ties are broken by unit, so every run gives the same."""
+    return capacity_factors(totals).orderBy(F.desc("total_dispatch_mwh"), *UNIT_GROUP).limit(count)
+
+
 def top_generators(totals: DataFrame, count: int = 10) -> DataFrame:
-    """The units with most energy. Ties are broken by unit, so the list is the same on every run."""
-    leaders = capacity_factors(totals).orderBy(F.desc("total_dispatch_mwh"), *UNIT_GROUP).limit(count)
-    leaders = leaders.withColumnsRenamed({"station_name": "station", "region_id": "region"})
+    """The units with most energy, as the report shows them."""
+    leaders = leading_units(totals, count).withColumnsRenamed({"station_name": "station", "region_id": "region"})
     return leaders.select("station", "owner", "fuel_type", "region", "total_dispatch_mwh", "capacity_factor_pct")
 
 
@@ -133,9 +138,11 @@ class Report:
 
     @property
     def view_name(self) -> str:
+        """The name under which SQL reads the report."""
         return f"{self.name}_v"
 
     def daily_totals(self, rows: DataFrame) -> DataFrame:
+        """The report's first half, per dispatch date."""
         return self.totals(rows, "dispatch_date")
 
     def of(self, rows: DataFrame, date_from: date | None = None, date_to: date | None = None) -> DataFrame:

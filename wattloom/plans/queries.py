@@ -1,4 +1,4 @@
-"""The layer jobs as queries on an extract. Those that store tables do so in a scratch warehouse."""
+"""The layer jobs as named queries. Those that store tables do so in a scratch warehouse."""
 
 from __future__ import annotations
 
@@ -7,12 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.extract import Extract
+from wattloom.market_data import open_data
 from wattloom.operators import scd2
-from wattloom.operators.conform import valid_intervals
 from wattloom.plans import bronze, gold
 from wattloom.plans.daily_load import adopt_tables, refresh_layers
-from wattloom.plans.enriched import enrich, refresh_enriched
+from wattloom.plans.enriched import build_enriched, enrich, refresh_enriched
 from wattloom.plans.register import apply_snapshots, start_history
 from wattloom.plans.silver import change_table, update_silver, upsert_intervals
 from wattloom.plans.warehouse import Warehouse
@@ -21,9 +20,9 @@ from wattloom.schemas import DEMAND, DISPATCH, GENERATORS, INTERVAL_FEEDS, Inter
 
 def build_medallion_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish all three layers, and list every table and report view with its row count."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse.in_scratch(spark)
-    snapshot = bronze.last_delivery(extract.bronze(GENERATORS))
-    adopt_tables(warehouse, extract.bronze(DISPATCH), extract.bronze(DEMAND), snapshot)
+    data, warehouse = open_data(spark, data_dir), Warehouse.in_scratch(spark)
+    snapshot = bronze.last_delivery(data.bronze(GENERATORS))
+    adopt_tables(warehouse, data.bronze(DISPATCH), data.bronze(DEMAND), snapshot)
     refresh_layers(warehouse)
     return warehouse.row_counts()
 
@@ -31,7 +30,7 @@ def build_medallion_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def reingest_idempotent(spark: SparkSession, data_dir: str, ingestion_date: date = date(2025, 1, 2)) -> DataFrame:
     """Control totals per dispatch file after one ingestion date was reprocessed, and then once more."""
     table = Warehouse.in_scratch(spark).bronze[DISPATCH]
-    bronze.adopt_rows(table, Extract(spark, data_dir).bronze(DISPATCH))
+    bronze.adopt_rows(table, open_data(spark, data_dir).bronze(DISPATCH))
     bronze.reprocess_date(table, ingestion_date)
     bronze.reprocess_date(table, ingestion_date)
     return bronze.loads_per_file(table.read(), DISPATCH.measure)
@@ -39,13 +38,13 @@ def reingest_idempotent(spark: SparkSession, data_dir: str, ingestion_date: date
 
 def archive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze dates of past years, which are due for colder storage."""
-    extract = Extract(spark, data_dir)
-    return bronze.archive_candidates({feed.bronze_name: extract.bronze(feed) for feed in INTERVAL_FEEDS})
+    data = open_data(spark, data_dir)
+    return bronze.archive_candidates({feed.bronze_name: data.bronze(feed) for feed in INTERVAL_FEEDS})
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, feed: IntervalFeed) -> DataFrame:
     table = Warehouse.in_scratch(spark).silver[feed]
-    upsert_intervals(table, feed, valid_intervals(Extract(spark, data_dir).bronze(feed), feed))
+    upsert_intervals(table, feed, open_data(spark, data_dir).bronze(feed))
     return table.read().drop("ingested_at")
 
 
@@ -63,7 +62,7 @@ def incremental_bronze_to_silver(
     spark: SparkSession, data_dir: str, high_water_mark: date = date(2025, 1, 1)
 ) -> DataFrame:
     """What the dispatch rows ingested after a mark do to a silver table that was built up to it."""
-    rows, warehouse = Extract(spark, data_dir).bronze(DISPATCH), Warehouse.in_scratch(spark)
+    rows, warehouse = open_data(spark, data_dir).bronze(DISPATCH), Warehouse.in_scratch(spark)
     table = warehouse.silver[DISPATCH]
     changes = change_table(spark, f"{table.path}_changes", DISPATCH)
     update_silver(table, DISPATCH, rows, through=high_water_mark)
@@ -74,58 +73,58 @@ def incremental_bronze_to_silver(
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored generator history as the first snapshot starts it."""
     table = Warehouse.in_scratch(spark).history
-    start_history(table, scd2.initial_versions(bronze.first_delivery(Extract(spark, data_dir).bronze(GENERATORS))))
+    start_history(table, scd2.initial_versions(bronze.first_delivery(open_data(spark, data_dir).bronze(GENERATORS))))
     return table.read()
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored generator history after merging the earliest waiting snapshot."""
-    extract, table = Extract(spark, data_dir), Warehouse.in_scratch(spark).history
-    start_history(table, extract.history())
-    apply_snapshots(table, bronze.first_delivery(extract.bronze(GENERATORS)))
+    data, table = open_data(spark, data_dir), Warehouse.in_scratch(spark).history
+    start_history(table, data.history())
+    apply_snapshots(table, bronze.first_delivery(data.bronze(GENERATORS)))
     return table.read()
 
 
 def scd2_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored generator history after merging all waiting snapshots."""
-    extract, table = Extract(spark, data_dir), Warehouse.in_scratch(spark).history
-    start_history(table, extract.history())
-    apply_snapshots(table, extract.bronze(GENERATORS))
+    data, table = open_data(spark, data_dir), Warehouse.in_scratch(spark).history
+    start_history(table, data.history())
+    apply_snapshots(table, data.bronze(GENERATORS))
     return table.read()
 
 
 def scd2_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generator versions rebuilt from the dated snapshots alone."""
-    return scd2.versions_from_snapshots(Extract(spark, data_dir).bronze(GENERATORS))
+    return scd2.versions_from_snapshots(open_data(spark, data_dir).bronze(GENERATORS))
 
 
 def scd2_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generator versions in force now."""
-    return scd2.open_versions(Extract(spark, data_dir).history())
+    return scd2.open_versions(open_data(spark, data_dir).history())
 
 
 def generator_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units added, changed or deleted from one snapshot of the register to the next."""
-    return scd2.snapshot_changes(Extract(spark, data_dir).bronze(GENERATORS))
+    return scd2.snapshot_changes(open_data(spark, data_dir).bronze(GENERATORS))
 
 
 def dispatch_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched view: each dispatch row with the generator attributes of its moment."""
-    extract, view = Extract(spark, data_dir), Warehouse.in_scratch(spark).enriched
-    view.replace(enrich(extract.dispatch("region_id", "dispatch_mw", "availability_mw"), extract.history()))
+    data, view = open_data(spark, data_dir), Warehouse.in_scratch(spark).enriched
+    build_enriched(view, data.dispatch("region_id", "dispatch_mw", "availability_mw"), data.history())
     return view.read()
 
 
 def refresh_enriched_by_day(spark: SparkSession, data_dir: str, built_through: date = date(2025, 1, 4)) -> DataFrame:
     """Totals per date and owner of an enriched view that is refreshed after new rows and a snapshot."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse.in_scratch(spark)
+    data, warehouse = open_data(spark, data_dir), Warehouse.in_scratch(spark)
     silver, history, view = warehouse.silver[DISPATCH], warehouse.history, warehouse.enriched
-    start_history(history, extract.history())
-    update_silver(silver, DISPATCH, extract.bronze(DISPATCH), through=built_through)
+    start_history(history, data.history())
+    update_silver(silver, DISPATCH, data.bronze(DISPATCH), through=built_through)
     refresh_enriched(view, silver, history)
 
-    update_silver(silver, DISPATCH, extract.bronze(DISPATCH))
-    apply_snapshots(history, bronze.first_delivery(extract.bronze(GENERATORS)))
+    update_silver(silver, DISPATCH, data.bronze(DISPATCH))
+    apply_snapshots(history, bronze.first_delivery(data.bronze(GENERATORS)))
     refresh_enriched(view, silver, history)
     sums = [F.sum(name).alias(f"sum_{name}") for name in ("dispatch_mw", "registered_capacity_mw")]
     return view.read().groupBy("dispatch_date", "owner").agg(F.count("*").alias("row_count"), *sums)
@@ -133,24 +132,24 @@ def refresh_enriched_by_day(spark: SparkSession, data_dir: str, built_through: d
 
 def region_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price statistics per region, published as the view ``region_price_summary_v``."""
-    return gold.PRICE_SUMMARY.publish(Extract(spark, data_dir).demand("rrp"))
+    return gold.PRICE_SUMMARY.publish(open_data(spark, data_dir).demand("rrp"))
 
 
 def generation_mix_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional shares by reported fuel, published as the view ``generation_mix_by_fuel_type_v``."""
-    return gold.GENERATION_MIX.publish(Extract(spark, data_dir).dispatch())
+    return gold.GENERATION_MIX.publish(open_data(spark, data_dir).dispatch())
 
 
 def top_10_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten units with most energy, published as the view ``top_10_generators_by_dispatch_volume_v``."""
-    extract = Extract(spark, data_dir)
-    return gold.TOP_GENERATORS.publish(enrich(extract.dispatch("region_id", "dispatch_mw"), extract.history()))
+    data = open_data(spark, data_dir)
+    return gold.TOP_GENERATORS.publish(enrich(data.dispatch("region_id", "dispatch_mw"), data.history()))
 
 
 def capacity_factor_all_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, possible energy and capacity factor of every unit and set of attributes."""
-    extract = Extract(spark, data_dir)
-    enriched = enrich(extract.dispatch("region_id", "dispatch_mw"), extract.history())
+    data = open_data(spark, data_dir)
+    enriched = enrich(data.dispatch("region_id", "dispatch_mw"), data.history())
     return gold.capacity_factors(gold.unit_totals(enriched))
 
 
@@ -158,6 +157,6 @@ def generation_mix_for_window(
     spark: SparkSession, data_dir: str, date_from: date = date(2024, 12, 28), date_to: date = date(2025, 1, 3)
 ) -> DataFrame:
     """Regional totals and shares by registered fuel, between two inclusive dates."""
-    extract = Extract(spark, data_dir)
-    dispatch = extract.dispatch_between(date_from, date_to, "region_id", "dispatch_mw")
-    return gold.fuel_shares(gold.fuel_totals(enrich(dispatch, extract.history(), "fuel_type")))
+    data = open_data(spark, data_dir)
+    dispatch = data.silver(DISPATCH, ["region_id", "dispatch_mw"], (date_from, date_to))
+    return gold.fuel_shares(gold.fuel_totals(enrich(dispatch, data.history(), "fuel_type")))

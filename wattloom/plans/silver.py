@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattloom.functions.times import among_dates, in_window
-from wattloom.operators.conform import latest_intervals, valid_intervals, with_dispatch_date
+from wattloom.operators.conform import latest_intervals, typed_intervals, valid_intervals, with_dispatch_date
 from wattloom.operators.dedupe import merge_and_classify
 from wattloom.schemas import TEXT, IntervalFeed
 from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_dates
@@ -26,17 +26,23 @@ def change_table(spark: SparkSession, path: str, feed: IntervalFeed) -> Versione
     return VersionedTable(spark, path, StructType([*feed.silver_schema, StructField("change_type", TEXT)]))
 
 
+def interval_dates(bronze: DataFrame, feed: IntervalFeed) -> list[Day]:
+    """The dates of the bronze rows that can enter silver. Each spelling of a time is parsed only once."""
+    spellings = bronze.where(F.col(feed.key).isNotNull()).select("interval_datetime").distinct()
+    return distinct_dates(typed_intervals(spellings).dropna(), "dispatch_date")
+
+
 def upsert_intervals(
-    table: DatedTable, feed: IntervalFeed, valid: DataFrame, on_changes: Callable[[DataFrame], None] | None = None
+    table: DatedTable, feed: IntervalFeed, bronze: DataFrame, on_changes: Callable[[DataFrame], None] | None = None
 ) -> None:
-    """Merge typed rows into a silver table, rewriting only the dates they fall on.
+    """Merge the bronze rows that have a key and a valid time into silver, rewriting only their dates.
 
     The greatest row of a key wins whether it is stored or incoming, so neither repeating an upsert
     nor changing the order of several alters the outcome. ``on_changes`` is given the resulting
     row and the ``change_type`` of every incoming key before the table changes.
     """
-    incoming = valid.select(*table.schema.names)
-    dates = distinct_dates(incoming, "dispatch_date")
+    incoming = valid_intervals(bronze, feed).select(*table.schema.names)
+    dates = interval_dates(bronze, feed)
     if on_changes is None:
         table.rewrite(dates, lambda stored: latest_intervals(stored.unionByName(incoming), feed))
         return
@@ -80,7 +86,7 @@ def update_silver(
         if changes.progress.load().get("run") != run:
             changes.replace(rows, run=run)
 
-    upsert_intervals(table, feed, valid_intervals(arrived, feed), note_changes if changes else None)
+    upsert_intervals(table, feed, arrived, note_changes if changes else None)
     if new_mark := max(filter(None, [mark, *ingestion_dates]), default=None):
         table.progress.update(high_water_mark=new_mark.isoformat())
 

@@ -4,9 +4,11 @@ WITH latest AS (
 ), joined AS (
     SELECT d.duid, d.region_id, g.station_name, g.owner, g.fuel_type, g.registered_capacity_mw
     FROM dispatch d
-    LEFT JOIN latest g ON g.duid = CASE WHEN d.t >= TIMESTAMP '2024-01-01' AND d.t < TIMESTAMP '9999-12-31' THEN d.duid END
+    LEFT JOIN latest g
+      ON g.duid = CASE WHEN d.t >= TIMESTAMP '2024-01-01' AND d.t < TIMESTAMP '9999-12-31' THEN d.duid END
 ), categories AS (
-    SELECT DISTINCT region_id, if(fuel_type IN ('WIND', 'SOLAR_UTILITY', 'HYDRO'), 'RENEWABLES', fuel_type) FROM dispatch
+    SELECT DISTINCT region_id, if(fuel_type IN ('WIND', 'SOLAR_UTILITY', 'HYDRO'), 'RENEWABLES', fuel_type)
+    FROM dispatch
 )
 SELECT 'bronze.region_demand_raw' AS object_name, count(*) AS row_count FROM region_demand_raw
 UNION ALL SELECT 'bronze.unit_dispatch_raw', count(*) FROM unit_dispatch_raw

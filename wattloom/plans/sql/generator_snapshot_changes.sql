@@ -1,5 +1,6 @@
 WITH earlier AS (
-    SELECT s.*, o.next_date FROM listed_units s JOIN snapshot_order o USING (ingestion_date) WHERE o.next_date IS NOT NULL
+    SELECT s.*, o.next_date FROM listed_units s JOIN snapshot_order o USING (ingestion_date)
+    WHERE o.next_date IS NOT NULL
 ), later AS (
     SELECT s.* FROM listed_units s JOIN snapshot_order o USING (ingestion_date) WHERE o.previous_date IS NOT NULL
 )

@@ -13,4 +13,5 @@ SELECT d.t AS interval_datetime, d.* EXCLUDE (t, ingested_at),
             ELSE 'unchanged' END AS change_type
 FROM dispatch d
 LEFT JOIN earlier e ON e.duid = d.duid AND e.t = d.t
-WHERE EXISTS (SELECT 1 FROM timed_dispatch n WHERE n.ingestion_date > DATE '2025-01-01' AND n.duid = d.duid AND n.t = d.t)
+WHERE EXISTS (
+    SELECT 1 FROM timed_dispatch n WHERE n.ingestion_date > DATE '2025-01-01' AND n.duid = d.duid AND n.t = d.t)

@@ -12,4 +12,5 @@ UNION ALL
 SELECT * EXCLUDE (attributes, in_first_snapshot)
 FROM snapshot_versions s
 WHERE NOT (in_first_snapshot AND EXISTS (
-    SELECT 1 FROM stored_versions v WHERE v.is_open AND v.duid = s.duid AND v.attributes IS NOT DISTINCT FROM s.attributes))
+    SELECT 1 FROM stored_versions v
+    WHERE v.is_open AND v.duid = s.duid AND v.attributes IS NOT DISTINCT FROM s.attributes))

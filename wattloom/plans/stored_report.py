@@ -20,11 +20,11 @@ class StoredReport:
         self.report = report
         self.source = source
         self.daily = derived_table(source, f"{folder}/{report.name}_daily", report.daily_totals)
-        self.finished = VersionedTable(
-            source.spark, f"{folder}/{report.name}", report.finish(self.daily.read([])).schema
-        )
+        schema = report.finish(self.daily.read([])).schema
+        self.finished = VersionedTable(source.spark, f"{folder}/{report.name}", schema, keep_all=False)
 
     def refresh(self) -> None:
+        """Recompute the totals of the days that changed in the source, then finish the report from all totals."""
         refresh_dates(self.daily, self.source, self.report.daily_totals)
         revision = self.daily.revision()
         if self.finished.progress.load().get("source_revision") != revision:

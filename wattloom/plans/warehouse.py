@@ -39,6 +39,7 @@ class Warehouse:
 
     @cached_property
     def bronze(self) -> dict[IntervalFeed, DatedTable]:
+        """Each interval feed's records as they were sent, by ingestion date."""
         return {
             feed: DatedTable(self.spark, f"{self.root}/bronze/{feed.bronze_name}", feed.bronze_schema, "ingestion_date")
             for feed in INTERVAL_FEEDS
@@ -46,26 +47,31 @@ class Warehouse:
 
     @cached_property
     def snapshot(self) -> VersionedTable:
+        """The latest generator register as it was sent."""
         return VersionedTable(self.spark, f"{self.root}/bronze/{GENERATORS.bronze_name}", GENERATORS.bronze_schema)
 
     @cached_property
     def silver(self) -> dict[IntervalFeed, DatedTable]:
+        """Each interval feed with one row per key and time, by dispatch date."""
         return {
             feed: silver_table(self.spark, f"{self.root}/silver/{feed.silver_name}", feed) for feed in INTERVAL_FEEDS
         }
 
     @cached_property
     def history(self) -> VersionedTable:
+        """Every version that a unit has had in the register."""
         return VersionedTable(self.spark, f"{self.root}/silver/{HISTORY_NAME}", HISTORY_SCHEMA)
 
     @cached_property
     def enriched(self) -> DatedTable:
+        """Silver dispatch joined to the history."""
         return enriched_table(self.spark, f"{self.root}/silver/{ENRICHED_NAME}")
 
     @cached_property
     def gold(self) -> dict[Report, StoredReport]:
-        tables = self.tables()
-        return {report: StoredReport(report, tables[f"silver.{report.source}"], f"{self.root}/gold") for report in REPORTS}
+        """The three reports, each with its daily totals."""
+        tables, folder = self.tables(), f"{self.root}/gold"
+        return {report: StoredReport(report, tables[f"silver.{report.source}"], folder) for report in REPORTS}
 
     def tables(self) -> dict[str, DatedTable | VersionedTable]:
         """The bronze and silver tables by name."""
@@ -84,9 +90,9 @@ class Warehouse:
         for name, table in self.tables().items():
             catalog.publish_table(self.prefix + name, table)
         for report, stored in self.gold.items():
-            stored_name = f"{self.prefix}gold.{report.name}"
+            stored_name, view_name = (f"{self.prefix}gold.{name}" for name in (report.name, report.view_name))
             catalog.publish_table(stored_name, stored.finished)
-            catalog.publish_ordered_view(self.spark, f"{self.prefix}gold.{report.view_name}", stored_name, report.order_by)
+            catalog.publish_ordered_view(self.spark, view_name, stored_name, report.order_by)
 
     def row_counts(self) -> DataFrame:
         """Each published table and report view with its number of rows, read through the catalog."""

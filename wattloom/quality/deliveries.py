@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wattloom.functions.market import total_mwh
 from wattloom.functions.times import INTERVAL_SECONDS, period_number
-from wattloom.operators.conform import has_grain, rejection_reason, typed_intervals, valid_intervals
-from wattloom.schemas import TEXT, IntervalFeed
+from wattloom.operators.conform import (
+    has_grain,
+    measure_by_delivery,
+    rejection_reason,
+    typed_intervals,
+    valid_intervals,
+)
+from wattloom.schemas import DISPATCH, TEXT, IntervalFeed
 from wattloom.sources.tables import VersionedTable
 
 
 def quarantine_table(spark: SparkSession, path: str, feed: IntervalFeed) -> VersionedTable:
+    """A table for a feed's rejected rows."""
     return VersionedTable(spark, path, StructType([*feed.bronze_schema, StructField("reason", TEXT)]))
 
 
@@ -96,3 +104,22 @@ def delivery_profile(bronze: DataFrame, feed: IntervalFeed) -> DataFrame:
     both = volume.unionByName(keys, allowMissingColumns=True)
     counts = [name for name in both.columns if name not in group]
     return both.groupBy(*group).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+
+
+def dispatch_corrections(bronze_dispatch: DataFrame) -> DataFrame:
+    """How much each delivery restated the energy of the intervals that an earlier one had brought.
+
+    One row per ingestion date and dispatch date with such resent intervals. A blank counts as no
+    energy. Corrections up and down cancel in the net change, and add up in the gross.
+    """
+    now, before = F.col("dispatch_mw"), F.col("before.dispatch_mw")
+    change = F.coalesce(now, F.lit(0.0)) - F.coalesce(before, F.lit(0.0))
+    resent = measure_by_delivery(bronze_dispatch, DISPATCH).where(F.col("before").isNotNull())
+    return resent.groupBy(
+        F.col("known_from").alias("ingestion_date"), F.col("interval_datetime").cast("date").alias("dispatch_date")
+    ).agg(
+        F.count("*").alias("resent_intervals"),
+        F.count_if(~now.eqNullSafe(before)).alias("corrected_intervals"),
+        total_mwh(change).alias("net_change_mwh"),
+        total_mwh(F.abs(change)).alias("gross_change_mwh"),
+    )

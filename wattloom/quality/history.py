@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from wattloom.functions.market import total_mwh
 from wattloom.functions.times import DAY_SECONDS, period_number
 from wattloom.operators.conform import has_grain, typed_intervals
+from wattloom.operators.dedupe import keep_greatest
 from wattloom.operators.point_in_time import join_valid_versions
 from wattloom.operators.running import Fold, with_running
+from wattloom.operators.scd2 import TRACKED
 from wattloom.plans.enriched import enrich
-from wattloom.schemas import DISPATCH
+from wattloom.schemas import DISPATCH, HISTORY_SCHEMA
 
 _WINDOW = ["duid", "effective_from", "effective_to"]
 
@@ -57,6 +59,33 @@ def invalid_versions(history: DataFrame) -> DataFrame:
     return judged.select(*_WINDOW, problem.alias("problem"), "row_count").where(F.col("problem").isNotNull())
 
 
+def without_overlaps(history: DataFrame) -> DataFrame:
+    """A history that covers the same moments of each unit, but each exactly once, so enrichment adds no rows.
+
+    A version gives way to the next that starts; of those that start together, the longest stands.
+    If it ends while earlier ones still run, the one that runs furthest takes over again.
+    """
+    start, end = F.col("effective_from"), F.col("effective_to")
+    ranking = ["effective_to", *TRACKED]
+    usable = history.where(F.col("duid").isNotNull() & (start < end))
+    neighbours = with_running(
+        keep_greatest(usable, ["duid", "effective_from"], ranking).withColumn("own", F.struct(*ranking)),
+        "duid",
+        ["effective_from"],
+        period_number(start, DAY_SECONDS),
+        furthest=Fold("max", "own", "before"),
+        next_start=Fold("min", start, "after"),
+    )
+
+    def stretch(version: str, since: Column) -> Column:
+        until = F.least(f"{version}.effective_to", "next_start")
+        validity = since.alias("effective_from"), until.alias("effective_to")
+        return F.when(F.col(version).isNotNull(), F.struct(*(f"{version}.{name}" for name in TRACKED), *validity))
+
+    stretches = neighbours.select("duid", F.inline(F.array(stretch("own", start), stretch("furthest", end))))
+    return stretches.where(start < end).select(*HISTORY_SCHEMA.names)
+
+
 def unmatched_dispatch(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     """The silver dispatch that no version covers, per unit and cause."""
     paired = join_valid_versions(dispatch, history.select(*_WINDOW).distinct())
@@ -70,6 +99,21 @@ def unmatched_dispatch(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     return unmatched.groupBy("duid", reason.alias("reason")).agg(*_extent())
 
 
+def misspelled_unit_ids(dispatch: DataFrame, history: DataFrame) -> DataFrame:
+    """The unknown unit ids that differ from a registered one only in case or surrounding spaces.
+
+    ``suggested_duid`` is the first of the ``candidate_count`` registered ids that fit. Nothing is
+    corrected here: the list is for the sender, whose resent rows then replace the lost ones.
+    """
+    duid, spelling = F.col("duid"), F.upper(F.trim("duid"))
+    registered = history.where(duid.isNotNull()).select(duid).distinct()
+    candidates = registered.groupBy(spelling.alias("spelling")).agg(
+        F.min(duid).alias("suggested_duid"), F.count("*").alias("candidate_count")
+    )
+    unknown = dispatch.groupBy(duid).agg(*_extent()).join(registered, "duid", "left_anti")
+    return unknown.join(candidates, spelling == F.col("spelling")).drop("spelling")
+
+
 def fuel_mismatch(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     """The units that report another fuel than they were registered with at the time."""
     reported = dispatch.withColumnRenamed("fuel_type", "reported_fuel")

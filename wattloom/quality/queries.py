@@ -1,88 +1,119 @@
-"""The quality checks as queries on an extract."""
+"""The quality checks as named queries on an extract or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.extract import Extract
+from wattloom.market_data import open_data
 from wattloom.operators.conform import with_parsed_time
 from wattloom.operators.stack import stack_tables
+from wattloom.plans.bronze import last_delivery
+from wattloom.plans.daily_load import adopt_tables, refresh_layers
+from wattloom.plans.warehouse import Warehouse
 from wattloom.quality import deliveries, history, landed_files
+from wattloom.quality.warehouse_grain import grain_summary
 from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, HISTORY_NAME, INTERVAL_FEEDS
 from wattloom.sources.scratch import scratch_folder
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrong headers, ragged records and unparsable numbers in every landed file."""
-    extract = Extract(spark, data_dir)
-    return stack_tables({feed.lines_name: landed_files.audit_files(extract.lines(feed), feed) for feed in FEEDS})
+    data = open_data(spark, data_dir)
+    return stack_tables({feed.lines_name: landed_files.audit_files(data.lines(feed), feed) for feed in FEEDS})
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of every landed interval file would be inferred as, and why."""
-    extract = Extract(spark, data_dir)
+    data = open_data(spark, data_dir)
     return stack_tables(
-        {feed.lines_name: landed_files.infer_column_types(extract.lines(feed), feed) for feed in INTERVAL_FEEDS}
+        {feed.lines_name: landed_files.infer_column_types(data.lines(feed), feed) for feed in INTERVAL_FEEDS}
     )
 
 
 def null_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows without a valid time or key, and list them with reason and lineage."""
-    extract, folder = Extract(spark, data_dir), scratch_folder(spark, "quarantine")
+    data, folder = open_data(spark, data_dir), scratch_folder(spark, "quarantine")
     listed = {}
     for feed in INTERVAL_FEEDS:
         table = deliveries.quarantine_table(spark, f"{folder}/{feed.bronze_name}", feed)
-        deliveries.quarantine_rejects(table, extract.bronze(feed), feed)
+        deliveries.quarantine_rejects(table, data.bronze(feed), feed)
         entity = F.col(feed.key).alias("entity_id")
-        listed[feed.bronze_name] = table.read().select("interval_datetime", entity, "reason", "source_file_name", "ingested_at")
+        shown = ["interval_datetime", entity, "reason", "source_file_name", "ingested_at"]
+        listed[feed.bronze_name] = table.read().select(*shown)
     return stack_tables(listed)
 
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in the bronze tables and the generator history."""
-    extract, repeated = Extract(spark, data_dir), deliveries.repeated_entity_times
+    data, repeated = open_data(spark, data_dir), deliveries.repeated_entity_times
+    interval, snapshot_time = F.col("interval_datetime"), F.col("ingestion_date").cast("timestamp")
     found = {
-        feed.bronze_name: repeated(with_parsed_time(extract.bronze(feed)), feed.key, F.col("interval_datetime"), feed.values)
+        feed.bronze_name: repeated(with_parsed_time(data.bronze(feed)), feed.key, interval, feed.values)
         for feed in INTERVAL_FEEDS
     }
-    snapshot_time = F.col("ingestion_date").cast("timestamp")
-    found[GENERATORS.bronze_name] = repeated(extract.bronze(GENERATORS), "duid", snapshot_time, GENERATORS.values)
-    found[HISTORY_NAME] = repeated(extract.history(), "duid", F.col("effective_from"), [*GENERATORS.values, "effective_to"])
+    found[GENERATORS.bronze_name] = repeated(data.bronze(GENERATORS), "duid", snapshot_time, GENERATORS.values)
+    version_values = [*GENERATORS.values, "effective_to"]
+    found[HISTORY_NAME] = repeated(data.history(), "duid", F.col("effective_from"), version_values)
     return stack_tables(found)
 
 
+def warehouse_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all three layers with the stored history, and count repeated keys in each table and report."""
+    data, warehouse = open_data(spark, data_dir), Warehouse.in_scratch(spark)
+    snapshot = last_delivery(data.bronze(GENERATORS))
+    adopt_tables(warehouse, data.bronze(DISPATCH), data.bronze(DEMAND), snapshot, data.history())
+    refresh_layers(warehouse)
+    return grain_summary(warehouse)
+
+
 def missing_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each region's five-minute series."""
-    return deliveries.missing_intervals(Extract(spark, data_dir).bronze(DEMAND), DEMAND)
+    return deliveries.missing_intervals(open_data(spark, data_dir).bronze(DEMAND), DEMAND)
 
 
 def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, lateness, blank measures and resent keys of each day's deliveries."""
-    extract = Extract(spark, data_dir)
+    data = open_data(spark, data_dir)
     return stack_tables(
-        {feed.bronze_name: deliveries.delivery_profile(extract.bronze(feed), feed) for feed in INTERVAL_FEEDS}
+        {feed.bronze_name: deliveries.delivery_profile(data.bronze(feed), feed) for feed in INTERVAL_FEEDS}
     )
 
 
+def dispatch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each delivery changed the energy already reported for earlier dates."""
+    return deliveries.dispatch_corrections(open_data(spark, data_dir).bronze(DISPATCH))
+
+
 def scd2_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generator versions that overlap, cover no time or lack a unit."""
-    return history.invalid_versions(Extract(spark, data_dir).history())
+    return history.invalid_versions(open_data(spark, data_dir).history())
+
+
+def scd2_without_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generator history repaired so that a unit has at most one version at any moment."""
+    return history.without_overlaps(open_data(spark, data_dir).history())
+
+
+def misspelled_unit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown unit ids that are a registered one but for case or padding, and the energy they carry."""
+    data = open_data(spark, data_dir)
+    return history.misspelled_unit_ids(data.dispatch("dispatch_mw"), data.history())
 
 
 def unmatched_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch without a valid generator version, by unit and cause."""
-    extract = Extract(spark, data_dir)
-    return history.unmatched_dispatch(extract.dispatch("dispatch_mw"), extract.history())
+    data = open_data(spark, data_dir)
+    return history.unmatched_dispatch(data.dispatch("dispatch_mw"), data.history())
 
 
 def fuel_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units whose reported fuel differs from the registered one."""
-    extract = Extract(spark, data_dir)
-    return history.fuel_mismatch(extract.dispatch("dispatch_mw", "fuel_type"), extract.history())
+    data = open_data(spark, data_dir)
+    return history.fuel_mismatch(data.dispatch("dispatch_mw", "fuel_type"), data.history())
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dispatch row accounted for, from bronze through silver to the enriched view."""
-    extract = Extract(spark, data_dir)
-    return history.layer_reconciliation(extract.bronze(DISPATCH), extract.history())
+    data = open_data(spark, data_dir)
+    return history.layer_reconciliation(data.bronze(DISPATCH), data.history())

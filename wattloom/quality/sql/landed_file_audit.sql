@@ -1,6 +1,7 @@
 WITH layouts(table_name, header, width, number_positions) AS (
     VALUES ('unit_dispatch_csv', 'interval_datetime,duid,region_id,dispatch_mw,availability_mw,fuel_type', 6, [4, 5]),
-           ('region_demand_csv', 'interval_datetime,region_id,rrp,total_demand_mw,scheduled_generation_mw', 5, [3, 4, 5]),
+           ('region_demand_csv', 'interval_datetime,region_id,rrp,total_demand_mw,scheduled_generation_mw',
+            5, [3, 4, 5]),
            ('reference_generators_csv', 'duid,station_name,fuel_type,region_id,registered_capacity_mw,owner', 6, [5])
 ), judged AS (
     SELECT *, [field FOR field IN list_select(fields, number_positions)

@@ -19,6 +19,7 @@ def _text(value: str) -> str:
 
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:
+    """Declare a database whose folder is the given one, unless the name is known already."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(name)} LOCATION {_text(Folder(spark, path).path)}")
 
 
@@ -48,4 +49,5 @@ def publish_table(name: str, table: DatedTable | VersionedTable) -> None:
 
 
 def publish_ordered_view(spark: SparkSession, name: str, table_name: str, order_by: str) -> None:
+    """Declare a view that shows a table's rows in report order."""
     spark.sql(f"CREATE OR REPLACE VIEW {_name(name)} AS SELECT * FROM {_name(table_name)} ORDER BY {order_by}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,7 @@ class Folder:
         return self._store.isDirectory(self._path)
 
     def create(self) -> None:
+        """Make the folder, unless it is there already."""
         self._store.mkdirs(self._path)
 
     def names(self, pattern: str) -> list[str]:
@@ -50,13 +52,14 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         stream = self._store.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_new_text(self, name: str, text: str) -> None:
+    def write_new_text(self, name: str, text: str) -> OwnEntry:
         """Add a file that appears whole or not at all. Fails if the name is taken."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._store.create(self._child(draft), False)
@@ -65,6 +68,7 @@ class Folder:
         finally:
             stream.close()
         self.rename(draft, name)
+        return OwnEntry(self, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free, creating folders on the way."""
@@ -73,13 +77,13 @@ class Folder:
         if self._store.exists(target) or not self._store.rename(self._child(name), target):
             raise FileExistsError(f"cannot create {self.path}/{new_name}; is another run writing here?")
 
-    def draft(self, label: str) -> DraftFolder:
+    def draft(self, label: str) -> OwnEntry:
         """A new subfolder for data that this run writes and may discard again."""
-        return DraftFolder(self, f"{label}-{uuid4().hex}")
+        return OwnEntry(self, f"{label}-{uuid4().hex}")
 
 
-class DraftFolder:
-    """A uniquely named folder of this run: the only kind of path that the library removes."""
+class OwnEntry:
+    """A file or folder that this run has made: the only kind of path that the library removes."""
 
     def __init__(self, parent: Folder, name: str):
         self._parent = parent
@@ -87,9 +91,28 @@ class DraftFolder:
         self.path = f"{parent.path}/{name}"
 
     def discard(self) -> None:
+        """Remove the entry and all that is in it."""
         self._parent._store.delete(self._parent._child(self.name), True)
 
 
+class Succession:
+    """Entries of this run, each superseding the one before. A stream would otherwise pile them up for ever.
+
+    The newest are kept, since readers may still be using them.
+    """
+
+    KEPT = 24
+
+    def __init__(self):
+        self._entries: deque[OwnEntry] = deque()
+
+    def add(self, entry: OwnEntry) -> None:
+        """Note the newest entry, and discard the oldest if there are now too many."""
+        self._entries.append(entry)
+        if len(self._entries) > self.KEPT:
+            self._entries.popleft().discard()
+
+
 class Progress:
     """What a job has done so far: a few JSON values that survive a stop.
 
@@ -98,6 +121,7 @@ class Progress:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._written = Succession()
 
     def _latest(self) -> tuple[int, dict]:
         name = self._folder.last_name("[0-9]*.json")
@@ -106,10 +130,12 @@ class Progress:
         return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
 
     def load(self) -> dict:
+        """The current values; none before the first update."""
         return self._latest()[1]
 
     def update(self, **values) -> None:
         """Set some values in one step and keep the others."""
         number, current = self._latest()
         if current | values != current:
-            self._folder.write_new_text(f"{number + 1:012d}.json", json.dumps(current | values, sort_keys=True))
+            text = json.dumps(current | values, sort_keys=True)
+            self._written.add(self._folder.write_new_text(f"{number + 1:012d}.json", text))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wattloom.session import use_utc
-from wattloom.sources.files import Folder, Progress
+from wattloom.sources.files import Folder, Progress, Succession
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,13 +60,20 @@ class VersionedTable(Table):
 
     Each write goes to a new folder, which then becomes the current one in a single step. Readers
     and restarts see the old rows or the new ones, and new rows may be computed from the old.
+
+    Earlier versions stay readable. Without ``keep_all``, a run that writes many drops its own oldest.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep_all: bool = True):
+        super().__init__(spark, path, schema)
+        self._written = None if keep_all else Succession()
+
     def version(self) -> str | None:
         """The name of the current folder; ``None`` before the first write."""
         return self.progress.load().get("version")
 
     def read(self, version: str | None = None) -> DataFrame:
+        """The rows of the current version, or of a named earlier one."""
         version = version or self.version()
         return self._scan(f"{self.path}/{version}") if version else self._scan()
 
@@ -75,6 +82,8 @@ class VersionedTable(Table):
         draft = self.folder.draft("version")
         rows.select(*self.schema.names).write.parquet(draft.path)
         self.progress.update(version=draft.name, **progress)
+        if self._written is not None:
+            self._written.add(draft)
 
 
 class DatedTable(Table):

@@ -12,4 +12,5 @@ UNION ALL
 SELECT duid, station_name, region_id, fuel_type, owner, registered_capacity_mw, snapshot_time, TIMESTAMP '9999-12-31'
 FROM earliest s
 WHERE NOT EXISTS (
-    SELECT 1 FROM stored_versions v WHERE v.is_open AND s.duid = v.duid AND s.attributes IS NOT DISTINCT FROM v.attributes)
+    SELECT 1 FROM stored_versions v
+    WHERE v.is_open AND s.duid = v.duid AND s.attributes IS NOT DISTINCT FROM v.attributes)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.conform import valid_intervals, with_dispatch_date
 from wattloom.operators.dedupe import keep_least
+from wattloom.plans.silver import interval_dates
 from wattloom.schemas import IntervalFeed
-from wattloom.sources.tables import BatchTable, distinct_dates
-from wattloom.streaming.job import StreamJob
+from wattloom.sources.tables import BatchTable
+from wattloom.streaming.job import StreamJob, at_intervals_of
 
 
 class FirstArrivals(StreamJob):
@@ -18,17 +19,17 @@ class FirstArrivals(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: IntervalFeed):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, feed)
         self.feed = feed
         self.passed = BatchTable(spark, f"{folder}/first_arrivals", feed.silver_schema, "dispatch_date")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        return valid_intervals(bronze, self.feed).select(*self.feed.silver_schema.names)
+        return bronze.select(*self.feed.fields, "ingested_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = distinct_dates(batch, "dispatch_date")
-        firsts = with_dispatch_date(keep_least(batch, self.feed.grain, self.feed.precedence))
-        seen = self.passed.earlier_rows(dates, batch_id)
+        valid, dates = valid_intervals(batch, self.feed), interval_dates(batch, self.feed)
+        firsts = with_dispatch_date(keep_least(valid, self.feed.grain, self.feed.precedence))
+        seen = at_intervals_of(valid, dates, self.passed.earlier_rows(dates, batch_id))
         self.passed.append(firsts.join(seen, self.feed.grain, "left_anti"), dates, batch_id)
 
     def read(self) -> DataFrame:

@@ -22,6 +22,7 @@ class StreamingIngest:
         self.path = f"{folder}/{inbox.feed.bronze_name}"
 
     def start(self, every: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """Start loading files, at an interval such as ``5 minutes`` or, without one, until none is left."""
         writer = self._inbox.read_stream(max_files_per_trigger).writeStream
         writer = writer.format("parquet").partitionBy("ingestion_date").option("path", self.path)
         return start_query(writer, self._checkpoint, every)
@@ -32,9 +33,11 @@ class StreamingIngest:
         return self.read()
 
     def read(self) -> DataFrame:
+        """The bronze table so far."""
         schema = self._inbox.feed.bronze_schema
         return self._inbox.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def read_stream(self) -> DataFrame:
+        """The bronze table as it grows."""
         schema = self._inbox.feed.bronze_schema
         return self._inbox.spark.readStream.schema(schema).parquet(self.path).select(*schema.names)

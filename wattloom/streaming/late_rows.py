@@ -25,7 +25,7 @@ class LateRowRouter(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: IntervalFeed, allowed_hours: int = 24):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, feed)
         self.feed = feed
         self._allowed_seconds = allowed_hours * 3600
         routed = StructType([*feed.bronze_schema, *schema_of(cutoff=TIMESTAMP, route=TEXT)])

@@ -12,7 +12,7 @@ from wattloom.operators.runs import daily_pieces, join_pieces
 from wattloom.plans.refresh import derived_table, refresh_dates
 from wattloom.schemas import DATE, DEMAND, DISPATCH, NUMBER, TEXT, TIMESTAMP, schema_of
 from wattloom.sources.tables import BatchTable, DatedTable, distinct_dates
-from wattloom.streaming.job import StreamJob
+from wattloom.streaming.job import StreamJob, at_intervals_of
 
 _PLACE = {"region_id": TEXT, "interval_datetime": TIMESTAMP, "dispatch_date": DATE}
 _PRICE_SCHEMA = schema_of(**_PLACE, rrp=NUMBER)
@@ -29,7 +29,7 @@ class PriceEventAlerts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, price_cap: float = PRICE_CAP):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, DISPATCH, DEMAND)
         self._price_cap = price_cap
         self.readings = BatchTable(spark, f"{folder}/readings", _READING_SCHEMA, "dispatch_date")
         self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, "dispatch_date")
@@ -44,7 +44,8 @@ class PriceEventAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = distinct_dates(batch, "dispatch_date")
         self.readings.append(batch, dates, batch_id)
-        known = self.readings.read(dates)
+        stored = self.readings.read(dates)
+        known = at_intervals_of(stored.where(F.col("batch_id") == batch_id), dates, stored)
         outputs = known.where(F.col("duid").isNotNull()).groupBy(*_OUTPUT_SCHEMA.names)
         prices = known.where(F.col("rrp").isNotNull()).groupBy(*REGION_INTERVAL, "rrp")
         alerts = (
@@ -67,7 +68,7 @@ class PriceCapIncidents(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, price_cap: float = PRICE_CAP, gap_minutes: int = 30):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, DEMAND)
         self._price_cap = price_cap
         self._gap_seconds = gap_minutes * 60
         self._measures = {"max_rrp": (F.max, "rrp")}

@@ -1,10 +1,10 @@
-"""The streaming jobs as queries: each streams an extract's tables into scratch space until it has caught up."""
+"""The streaming jobs as named queries: each streams the bronze tables into scratch space until it has caught up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.extract import Extract
+from wattloom.market_data import open_data
 from wattloom.schemas import DEMAND, DISPATCH
 from wattloom.sources.scratch import scratch_folder
 from wattloom.streaming.first_arrivals import FirstArrivals
@@ -16,48 +16,48 @@ from wattloom.streaming.upserts import LiveEnriched, LiveHourlyGeneration, LiveP
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's interval once, as it first arrived."""
     job = FirstArrivals(spark, scratch_folder(spark, "first-arrivals"), DISPATCH)
-    return job.catch_up(Extract(spark, data_dir).bronze_stream(DISPATCH))
+    return job.catch_up(open_data(spark, data_dir).bronze_stream(DISPATCH))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver demand table, kept current from a stream."""
     job = LiveSilver(spark, scratch_folder(spark, "live-silver"), DEMAND)
-    return job.catch_up(Extract(spark, data_dir).bronze_stream(DEMAND))
+    return job.catch_up(open_data(spark, data_dir).bronze_stream(DEMAND))
 
 
 def stream_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched dispatch table, kept current from a stream."""
-    extract = Extract(spark, data_dir)
-    job = LiveEnriched(spark, scratch_folder(spark, "live-enriched"), extract.history())
-    return job.catch_up(extract.bronze_stream(DISPATCH))
+    data = open_data(spark, data_dir)
+    job = LiveEnriched(spark, scratch_folder(spark, "live-enriched"), data.history())
+    return job.catch_up(data.bronze_stream(DISPATCH))
 
 
 def stream_region_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional price summary, kept current from a stream."""
     job = LivePriceSummary(spark, scratch_folder(spark, "live-prices"))
-    return job.catch_up(Extract(spark, data_dir).bronze_stream(DEMAND))
+    return job.catch_up(open_data(spark, data_dir).bronze_stream(DEMAND))
 
 
 def stream_hourly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly energy by region and fuel category, kept current from a stream."""
     job = LiveHourlyGeneration(spark, scratch_folder(spark, "live-hourly"))
-    return job.catch_up(Extract(spark, data_dir).bronze_stream(DISPATCH))
+    return job.catch_up(open_data(spark, data_dir).bronze_stream(DISPATCH))
 
 
 def stream_price_event_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on units that generate at capped or negative prices, from both streams."""
-    extract = Extract(spark, data_dir)
+    data = open_data(spark, data_dir)
     job = PriceEventAlerts(spark, scratch_folder(spark, "price-alerts"))
-    return job.catch_up(extract.bronze_stream(DISPATCH), extract.bronze_stream(DEMAND))
+    return job.catch_up(data.bronze_stream(DISPATCH), data.bronze_stream(DEMAND))
 
 
 def stream_price_cap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed price-cap readings grouped into incidents per region."""
     job = PriceCapIncidents(spark, scratch_folder(spark, "cap-incidents"))
-    return job.catch_up(Extract(spark, data_dir).bronze_stream(DEMAND))
+    return job.catch_up(open_data(spark, data_dir).bronze_stream(DEMAND))
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each delivery's dispatch rows were on time, late or invalid."""
     job = LateRowRouter(spark, scratch_folder(spark, "late-rows"), DISPATCH)
-    return job.catch_up(Extract(spark, data_dir).bronze_stream(DISPATCH))
+    return job.catch_up(open_data(spark, data_dir).bronze_stream(DISPATCH))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics.generation import hourly_generation
-from wattloom.operators.conform import valid_intervals
 from wattloom.plans.enriched import enrich, enriched_table
 from wattloom.plans.gold import PRICE_SUMMARY
 from wattloom.plans.refresh import derived_table, refresh_dates
@@ -23,12 +22,12 @@ class LiveSilver(StreamJob):
     """The silver table of an interval feed."""
 
     def __init__(self, spark: SparkSession, folder: str, feed: IntervalFeed):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, feed)
         self.feed = feed
         self.silver = silver_table(spark, f"{folder}/{feed.silver_name}", feed)
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        return valid_intervals(bronze, self.feed).select(*self.silver.schema.names)
+        return bronze.select(*self.feed.fields, "ingested_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         upsert_intervals(self.silver, self.feed, batch)
