@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, executed_plan
 from wattloom.cli import main, named_queries
@@ -56,3 +57,8 @@ def test_the_check_command_finds_repeats_where_versions_overlap_and_none_in_silv
     repeated = {row.object_name: row.repeated_keys for row in spark.read.parquet(f"{tmp_path}/check").collect()}
     assert len(repeated) == 10
     assert repeated["silver.unit_dispatch_interval"] == 0 < repeated["silver.unit_dispatch_enriched_mv"]
+
+
+def test_a_missing_table_is_an_error_for_streams_too(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        QUERIES["stream_dedupe"](spark, str(tmp_path))

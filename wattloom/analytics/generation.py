@@ -12,13 +12,13 @@ from wattloom.functions.rounding import round_half_up
 from wattloom.functions.times import period_start
 from wattloom.operators.conform import valid_intervals
 from wattloom.operators.quantiles import sketched_percentiles
-from wattloom.plans.enriched import enrich
+from wattloom.plans.enriched import enrich, enriched_totals
 from wattloom.schemas import DISPATCH
 
 
-def _units_and_energy(rows: DataFrame, *by: str) -> DataFrame:
+def _units_and_energy(totals: DataFrame, *by: str) -> DataFrame:
     """Distinct units and ``energy_mwh`` per group; going through the unit spreads a dominant group."""
-    per_unit = rows.groupBy(*by, "duid").agg(F.sum("dispatch_mw").alias("dispatch_mw"))
+    per_unit = totals.groupBy(*by, "duid").agg(F.sum("sum_dispatch_mw").alias("dispatch_mw"))
     return per_unit.groupBy(*by).agg(F.count("*").alias("unit_count"), total_mwh("dispatch_mw").alias("energy_mwh"))
 
 
@@ -27,7 +27,7 @@ def owner_market_share(dispatch: DataFrame, history: DataFrame) -> DataFrame:
 
     ``region_hhi`` is the Herfindahl-Hirschman index: the sum of the known owners' squared shares.
     """
-    generating = enrich(dispatch.where(F.col("dispatch_mw") > 0), history, "owner")
+    generating = enriched_totals(dispatch.where(F.col("dispatch_mw") > 0), history, "owner")
     owners = _units_and_energy(generating, "region_id", "owner")
     energy = F.col("energy_mwh")
     known_squares = F.sum(F.when(F.col("owner").isNotNull(), energy * energy).otherwise(0.0))
@@ -52,7 +52,7 @@ def top_stations_per_region(dispatch: DataFrame, history: DataFrame, count: int
     stations never all meet in one task.
     """
     measured = dispatch.where(F.col("region_id").isNotNull() & F.col("dispatch_mw").isNotNull())
-    named = enrich(measured, history.where(F.col("station_name").isNotNull()), "station_name", how="inner")
+    named = enriched_totals(measured, history.where(F.col("station_name").isNotNull()), "station_name", how="inner")
     stations = _units_and_energy(named, "region_id", "station_name")
     stations = stations.withColumn("total_dispatch_mwh", round_half_up(F.col("energy_mwh")))
     rank = F.row_number().over(Window.partitionBy("region_id").orderBy(F.desc("total_dispatch_mwh"), "station_name"))

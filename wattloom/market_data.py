@@ -86,9 +86,11 @@ class Extract(MarketData):
 
     def bronze_stream(self, feed: IntervalFeed) -> DataFrame:
         name = f"{feed.bronze_name}.parquet"
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern. As a pattern
+        # may match nothing, opening the table first makes a missing one an error and not an empty stream.
+        schema = self.bronze(feed).schema
         source = name if Folder(self.spark, f"{self.folder}/{name}").exists() else f"{{{name}}}"
-        return self.spark.readStream.schema(feed.bronze_schema).parquet(f"{self.folder}/{source}")
+        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{source}")
 
     def lines(self, feed: Feed) -> DataFrame:
         return self._read(feed.lines_name, LINES_SCHEMA)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import DAY_SECONDS
+from wattloom.functions.times import DAY_SECONDS, period_number
 from wattloom.operators.running import Fold, with_running
+from wattloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 CROWDED_ABOVE_VERSIONS = 64
@@ -33,6 +35,7 @@ def join_valid_versions(
     *,
     key: str = "duid",
     time: str = "interval_datetime",
+    totals: Mapping[str, Callable[[str], Column]] | None = None,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     crowded_above: int = CROWDED_ABOVE_VERSIONS,
 ) -> DataFrame:
@@ -45,6 +48,10 @@ def join_valid_versions(
     size is within the limit; otherwise both sides are shuffled in a way that lets adaptive execution
     split a hot key. Keys with more than ``crowded_above`` versions are matched by time bin too,
     so that their facts are not compared with every one of their versions.
+
+    A caller that will only aggregate the pairs can name, in ``totals``, its measures and how each
+    combines. If any key is crowded, facts that share their versions and their other columns are then
+    combined first, under their earliest time, so that overlapping versions multiply just those totals.
     """
     versions = history.where(F.col(key).isNotNull() & (F.col("effective_from") < F.col("effective_to")))
     columns = [*facts.columns, *(name for name in history.columns if name != key)]
@@ -52,6 +59,13 @@ def join_valid_versions(
     limit = broadcast_limit_bytes if _broadcasts_allowed(facts) else -1
     crowded, fits = size.crowded_key_bytes > 0, size.total_bytes <= limit
 
+    if crowded and totals:
+        limits = {"broadcast_limit_bytes": broadcast_limit_bytes, "crowded_above": crowded_above}
+        placed = join_valid_versions(facts, _stretches(history, key), key=key, time=time, **limits)
+        groups = [name for name in facts.columns if name != time and name not in totals]
+        combined = [combine(name).alias(name) for name, combine in {**totals, time: F.min}.items()]
+        facts = placed.groupBy(*groups, "effective_from").agg(*combined).drop("effective_from")
+
     facts = facts.withColumn("_at", F.unix_micros(time))
     versions = versions.withColumns({"_from": F.unix_micros("effective_from"), "_to": F.unix_micros("effective_to")})
     if crowded:
@@ -97,6 +111,16 @@ def _measure(versions: DataFrame, key: str, crowded_above: int) -> _HistorySize:
     return _HistorySize(*(total or 0 for total in totals.first()))
 
 
+def _stretches(history: DataFrame, key: str) -> DataFrame:
+    """Each key's time, from its first start or end of a version on, cut at every such moment."""
+    moments = F.explode(F.array("effective_from", "effective_to")).alias("effective_from")
+    cuts = history.where(F.col(key).isNotNull()).select(key, moments).distinct()
+    day = period_number("effective_from", DAY_SECONDS)
+    followed = with_running(cuts, key, ["effective_from"], day, next_cut=Fold("min", "effective_from", "after"))
+    end = F.coalesce("next_cut", F.timestamp_micros(F.lit(_END_OF_TIME))).alias("effective_to")
+    return materialize(followed.select(key, "effective_from", end), "stretches")
+
+
 def _bin_versions(versions: DataFrame, key: str, crowded_above: int, salts: int) -> tuple[DataFrame, DataFrame]:
     """The versions once per ``_lane`` in which facts may look for them, and the ``_scales`` of each crowded key.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.operators.point_in_time import join_valid_versions
 from wattloom.operators.scd2 import changed_period
@@ -14,6 +16,7 @@ from wattloom.schemas import ENRICHED_SCHEMA
 from wattloom.sources.tables import DatedTable, VersionedTable, distinct_dates
 
 ATTRIBUTES = ("station_name", "fuel_type", "owner", "registered_capacity_mw")
+_VALIDITY = ("effective_from", "effective_to")
 
 
 def enriched_table(spark: SparkSession, path: str) -> DatedTable:
@@ -30,8 +33,33 @@ def enrich(
     versions repeat a row; without any version its attributes are null, or ``inner`` drops it.
     """
     attributes = attributes or ATTRIBUTES
-    versions = history.select("duid", *attributes, "effective_from", "effective_to")
-    return join_valid_versions(dispatch.drop(*attributes), versions, how).drop("effective_from", "effective_to")
+    versions = history.select("duid", *attributes, *_VALIDITY)
+    return join_valid_versions(dispatch.drop(*attributes), versions, how).drop(*_VALIDITY)
+
+
+def enriched_totals(
+    dispatch: DataFrame,
+    history: DataFrame,
+    *attributes: str,
+    by: Sequence[str] = ("region_id",),
+    how: Literal["left", "inner"] = "left",
+) -> DataFrame:
+    """``enrich`` for results that only add rows up, which stays cheap however many versions overlap.
+
+    Each row stands for one or more ``intervals`` of a unit that agree in the attributes and the
+    ``by`` columns, from ``first_interval`` to ``last_interval``, with their ``sum_dispatch_mw``.
+    """
+    singles = dispatch.select(
+        "duid",
+        *by,
+        F.col("interval_datetime").alias("first_interval"),
+        F.col("interval_datetime").alias("last_interval"),
+        F.lit(1).alias("intervals"),
+        F.col("dispatch_mw").alias("sum_dispatch_mw"),
+    )
+    totals = {"last_interval": F.max, "intervals": F.sum, "sum_dispatch_mw": F.sum}
+    versions = history.select("duid", *(attributes or ATTRIBUTES), *_VALIDITY)
+    return join_valid_versions(singles, versions, how, time="first_interval", totals=totals).drop(*_VALIDITY)
 
 
 def build_enriched(view: DatedTable, dispatch: DataFrame, history: DataFrame) -> None:

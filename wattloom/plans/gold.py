@@ -87,6 +87,12 @@ def fuel_shares(totals: DataFrame) -> DataFrame:
     return sums.withColumn("percentage_of_total_regional_dispatch", share)
 
 
+def registered_fuel_shares(units: DataFrame) -> DataFrame:
+    """``fuel_shares`` by the fuel in the register and not the reported one, from totals per unit."""
+    category = fuel_category(F.col("fuel_type")).alias("fuel_type_category")
+    return fuel_shares(units.select("region_id", category, F.col("sum_dispatch_mw").alias("total_dispatch_mw")))
+
+
 def generation_mix(totals: DataFrame) -> DataFrame:
     """Each fuel category's share of its region's dispatch, largest first."""
     shares = fuel_shares(totals).drop("total_dispatch_mw", "region_total_dispatch_mw")
@@ -149,10 +155,10 @@ class Report:
         """The report on some rows of its source, or on those between two inclusive dates."""
         return self.finish(self.totals(rows.where(in_window(F.col("dispatch_date"), date_from, date_to))))
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Make the report on some rows readable by SQL in this session, and return that view."""
-        self.of(rows).createOrReplaceTempView(self.view_name)
-        return rows.sparkSession.table(self.view_name)
+    def publish(self, totals: DataFrame) -> DataFrame:
+        """Make the report on some totals readable by SQL in this session, and return that view."""
+        self.finish(totals).createOrReplaceTempView(self.view_name)
+        return totals.sparkSession.table(self.view_name)
 
 
 PRICE_SUMMARY = Report("region_price_summary", DEMAND.silver_name, price_totals, price_summary, "region_id")

@@ -11,7 +11,7 @@ from wattloom.market_data import open_data
 from wattloom.operators import scd2
 from wattloom.plans import bronze, gold
 from wattloom.plans.daily_load import adopt_tables, refresh_layers
-from wattloom.plans.enriched import build_enriched, enrich, refresh_enriched
+from wattloom.plans.enriched import build_enriched, enriched_totals, refresh_enriched
 from wattloom.plans.register import apply_snapshots, start_history
 from wattloom.plans.silver import change_table, update_silver, upsert_intervals
 from wattloom.plans.warehouse import Warehouse
@@ -132,25 +132,24 @@ def refresh_enriched_by_day(spark: SparkSession, data_dir: str, built_through: d
 
 def region_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price statistics per region, published as the view ``region_price_summary_v``."""
-    return gold.PRICE_SUMMARY.publish(open_data(spark, data_dir).demand("rrp"))
+    return gold.PRICE_SUMMARY.publish(gold.price_totals(open_data(spark, data_dir).demand("rrp")))
 
 
 def generation_mix_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional shares by reported fuel, published as the view ``generation_mix_by_fuel_type_v``."""
-    return gold.GENERATION_MIX.publish(open_data(spark, data_dir).dispatch())
+    return gold.GENERATION_MIX.publish(gold.fuel_totals(open_data(spark, data_dir).dispatch()))
 
 
 def top_10_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten units with most energy, published as the view ``top_10_generators_by_dispatch_volume_v``."""
     data = open_data(spark, data_dir)
-    return gold.TOP_GENERATORS.publish(enrich(data.dispatch("region_id", "dispatch_mw"), data.history()))
+    return gold.TOP_GENERATORS.publish(enriched_totals(data.dispatch("region_id", "dispatch_mw"), data.history()))
 
 
 def capacity_factor_all_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, possible energy and capacity factor of every unit and set of attributes."""
     data = open_data(spark, data_dir)
-    enriched = enrich(data.dispatch("region_id", "dispatch_mw"), data.history())
-    return gold.capacity_factors(gold.unit_totals(enriched))
+    return gold.capacity_factors(enriched_totals(data.dispatch("region_id", "dispatch_mw"), data.history()))
 
 
 def generation_mix_for_window(
@@ -159,4 +158,4 @@ def generation_mix_for_window(
     """Regional totals and shares by registered fuel, between two inclusive dates."""
     data = open_data(spark, data_dir)
     dispatch = data.silver(DISPATCH, ["region_id", "dispatch_mw"], (date_from, date_to))
-    return gold.fuel_shares(gold.fuel_totals(enrich(dispatch, data.history(), "fuel_type")))
+    return gold.registered_fuel_shares(enriched_totals(dispatch, data.history(), "fuel_type"))

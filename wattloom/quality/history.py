@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.market import total_mwh
 from wattloom.functions.times import DAY_SECONDS, period_number
-from wattloom.operators.conform import has_grain, typed_intervals
+from wattloom.operators.conform import has_grain, with_dispatch_date, with_parsed_time
 from wattloom.operators.dedupe import keep_greatest
 from wattloom.operators.point_in_time import join_valid_versions
 from wattloom.operators.running import Fold, with_running
 from wattloom.operators.scd2 import TRACKED
-from wattloom.plans.enriched import enrich
+from wattloom.plans.enriched import enriched_totals
 from wattloom.schemas import DISPATCH, HISTORY_SCHEMA
 
 _WINDOW = ["duid", "effective_from", "effective_to"]
@@ -23,12 +23,12 @@ def _distinct_windows(history: DataFrame) -> DataFrame:
 
 
 def _extent() -> list[Column]:
-    """Aggregates that tell how much dispatch a finding concerns."""
+    """Aggregates of ``enriched_totals`` that tell how much dispatch a finding concerns."""
     return [
-        F.count("*").alias("interval_count"),
-        F.min("interval_datetime").alias("first_interval"),
-        F.max("interval_datetime").alias("last_interval"),
-        total_mwh("dispatch_mw").alias("dispatch_mwh"),
+        F.sum("intervals").alias("interval_count"),
+        F.min("first_interval").alias("first_interval"),
+        F.max("last_interval").alias("last_interval"),
+        total_mwh("sum_dispatch_mw").alias("dispatch_mwh"),
     ]
 
 
@@ -88,14 +88,14 @@ def without_overlaps(history: DataFrame) -> DataFrame:
 
 def unmatched_dispatch(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     """The silver dispatch that no version covers, per unit and cause."""
-    paired = join_valid_versions(dispatch, history.select(*_WINDOW).distinct())
+    paired = enriched_totals(dispatch, history.withColumn("listed", F.lit(True)), "listed", by=[])
     first_listed = history.groupBy("duid").agg(F.min("effective_from").alias("first_listed"))
     reason = (
         F.when(F.col("first_listed").isNull(), "unknown_unit")
-        .when(F.col("interval_datetime") < F.col("first_listed"), "before_first_version")
+        .when(F.col("first_interval") < F.col("first_listed"), "before_first_version")
         .otherwise("not_listed_then")
     )
-    unmatched = paired.where(F.col("effective_from").isNull()).join(first_listed, "duid", "left")
+    unmatched = paired.where(F.col("listed").isNull()).join(first_listed, "duid", "left")
     return unmatched.groupBy("duid", reason.alias("reason")).agg(*_extent())
 
 
@@ -110,14 +110,15 @@ def misspelled_unit_ids(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     candidates = registered.groupBy(spelling.alias("spelling")).agg(
         F.min(duid).alias("suggested_duid"), F.count("*").alias("candidate_count")
     )
-    unknown = dispatch.groupBy(duid).agg(*_extent()).join(registered, "duid", "left_anti")
+    unknown = unmatched_dispatch(dispatch, history).where(F.col("reason") == "unknown_unit").drop("reason")
     return unknown.join(candidates, spelling == F.col("spelling")).drop("spelling")
 
 
 def fuel_mismatch(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     """The units that report another fuel than they were registered with at the time."""
     reported = dispatch.withColumnRenamed("fuel_type", "reported_fuel")
-    pairs = enrich(reported, history, "fuel_type", how="inner").withColumnRenamed("fuel_type", "registered_fuel")
+    registered = history.withColumnRenamed("fuel_type", "registered_fuel")
+    pairs = enriched_totals(reported, registered, "registered_fuel", by=["reported_fuel"], how="inner")
     differing = pairs.where(~F.col("reported_fuel").eqNullSafe(F.col("registered_fuel")))
     return differing.groupBy("duid", "reported_fuel", "registered_fuel").agg(*_extent())
 
@@ -127,20 +128,21 @@ def layer_reconciliation(bronze_dispatch: DataFrame, history: DataFrame) -> Data
 
     ``conserved`` is false where overlapping versions make the view larger than silver.
     """
-    keys = typed_intervals(bronze_dispatch).groupBy(*DISPATCH.grain).agg(F.count("*").alias("copies"))
-    paired = join_valid_versions(keys, _distinct_windows(history))
-    matched = paired.groupBy(*DISPATCH.grain, "copies").agg(F.sum("row_count").alias("matches"))
-    accepted, copies = has_grain(DISPATCH), F.col("copies")
+    sent = with_parsed_time(bronze_dispatch).groupBy(*DISPATCH.grain).agg(F.count("*").alias("copies"))
+    sent = with_dispatch_date(sent).withColumn("keys", F.lit(1))
+    paired = join_valid_versions(sent, _distinct_windows(history), totals={"copies": F.sum, "keys": F.sum})
+    matched = paired.groupBy(*sent.columns).agg(F.sum("row_count").alias("matches"))
+    accepted, copies, keys = has_grain(DISPATCH), F.col("copies"), F.col("keys")
 
     def total(rows: Column) -> Column:
         return F.sum(F.coalesce(rows, F.lit(0)))
 
-    counts = matched.groupBy(F.col("interval_datetime").cast("date").alias("dispatch_date")).agg(
+    counts = matched.groupBy("dispatch_date").agg(
         total(copies).alias("bronze_rows"),
         total(F.when(~accepted, copies)).alias("rejected_rows"),
-        total(F.when(accepted, copies - 1)).alias("duplicate_rows"),
-        F.count_if(accepted).alias("silver_rows"),
-        F.count_if(accepted & F.col("matches").isNull()).alias("unmatched_rows"),
-        total(F.when(accepted, F.coalesce("matches", F.lit(1)))).alias("enriched_rows"),
+        total(F.when(accepted, copies - keys)).alias("duplicate_rows"),
+        total(F.when(accepted, keys)).alias("silver_rows"),
+        total(F.when(accepted & F.col("matches").isNull(), keys)).alias("unmatched_rows"),
+        total(F.when(accepted, keys * F.coalesce("matches", F.lit(1)))).alias("enriched_rows"),
     )
     return counts.withColumn("conserved", F.col("enriched_rows") == F.col("silver_rows"))
