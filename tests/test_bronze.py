@@ -19,7 +19,7 @@ HEADER = ",".join(DEMAND.fields)
 
 @pytest.fixture
 def landing(tmp_path):
-    return tmp_path / "landing zone+é"
+    return tmp_path / "landing zone+é[1]"
 
 
 @pytest.fixture
@@ -103,6 +103,16 @@ def test_only_new_files_are_loaded(table, inbox, landing):
     assert data_files(f"{table.path}/ingestion_date=2025-01-07") == untouched
 
 
+def test_a_new_file_at_the_top_of_the_tree_does_not_reopen_the_older_ones(spark, table, inbox, landing):
+    write_file(landing / "2025/01/06/wide.csv", HEADER, "t,A" + "," * 100)
+    os.utime(landing / "2025/01/06/wide.csv", (86400, 86400))
+    bronze.load_new_files(table, inbox)
+    write_file(landing / "undated.csv", HEADER, "t,B")
+    # This reader would fail on the older file.
+    bronze.load_new_files(table, Inbox(spark, DEMAND, str(landing), max_fields=10))
+    assert regions(table) == ["A", "B"]
+
+
 def test_a_file_that_was_caught_half_written_is_loaded_again_in_its_place(table, inbox, landing):
     write_file(landing / "2025/01/06/a.csv", HEADER, "t,A")
     bronze.load_new_files(table, inbox)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import CAPACITIES, FUELS, MIDNIGHTS, OWNERS, STATIONS, awkward_tables
+from tests.expected import QUERIES, sql_of
 from tests.support import OPEN, assert_matches_sql, rows_of, write_extract
-from tests.test_queries_against_sql import QUERIES, sql_of
 from wattloom.operators.point_in_time import CROWDED_ABOVE_VERSIONS
 from wattloom.plans.enriched import enriched_totals
 from wattloom.schemas import HISTORY_NAME

@@ -14,6 +14,7 @@ from wattloom.plans import daily_load, queries
 from wattloom.plans.bronze import last_delivery
 from wattloom.plans.daily_load import adopt_tables, refresh_layers, run_daily_load
 from wattloom.plans.gold import PRICE_SUMMARY
+from wattloom.plans.register import StaleSnapshot
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, GENERATORS
 from wattloom.sources.files import Folder, Progress
@@ -130,6 +131,15 @@ def test_a_snapshot_left_unmerged_is_not_skipped_when_the_next_one_lands(run, la
     assert rows_of(owners) == [("Acme",), ("Cell",), ("Dyne",)]
 
 
+def test_a_stale_snapshot_fails_one_run_and_not_the_next(run, landing):
+    run()
+    land(landing, GENERATORS, "g.csv", "2025-01-01 04:00", "U1,Hill,WIND,R1,120,Stale")
+    with pytest.raises(StaleSnapshot):
+        run()
+    land(landing, GENERATORS, "g.csv", "2025-01-08 04:00", "U1,Hill,WIND,R1,120,Dyne")
+    assert_same_rows(run().history.read().where("duid = 'U1'").select("owner"), [("Acme",), ("Dyne",)])
+
+
 def test_building_from_bronze_declares_the_layout_and_can_be_repeated(spark, small_extract, tmp_path, prefix):
     extract = Extract(spark, small_extract)
 

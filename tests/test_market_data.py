@@ -5,16 +5,15 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.expected import QUERIES
 from tests.support import assert_same_rows, executed_plan
-from wattloom.cli import main, named_queries
+from wattloom.cli import main
 from wattloom.market_data import Extract
 from wattloom.plans.bronze import last_delivery
 from wattloom.plans.daily_load import adopt_tables, refresh_layers
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, GENERATORS
 
-QUERIES = named_queries()
-
 
 @pytest.fixture(scope="module")
 def warehouse_root(spark, awkward_extract, tmp_path_factory):

@@ -106,6 +106,15 @@ def test_routes_follow_deliveries_however_batches_cut_them(spark, tmp_path, awkw
     assert_same_rows(kept.select(*DISPATCH.bronze_schema.names), in_date_order)
 
 
+def test_a_table_of_several_files_is_streamed_in_batches_of_bounded_size(spark, tmp_path, awkward_extract):
+    for number, rows in enumerate(thirds(shuffled(DEMAND))):
+        write_rows(tmp_path / f"{DEMAND.bronze_name}.parquet/{number}.parquet", rows, DEMAND.bronze_schema)
+    job = LiveSilver(spark, f"{tmp_path}/job", DEMAND)
+    result = job.catch_up(Extract(spark, str(tmp_path)).bronze_stream(DEMAND, batch_bytes=1))
+    assert job.silver.revision() == 3
+    assert_same_rows(result, Extract(spark, awkward_extract).demand())
+
+
 def reading(time, power):
     return time, "U1", "R1", power, power, "WIND", day("2025-01-02"), "a.csv", at("2025-01-02")
 

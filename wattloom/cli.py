@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,6 +12,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.market import PRICE_CAP
 from wattloom.market_data import Extract, open_data
 from wattloom.operators.stack import stack_tables
 from wattloom.plans.bronze import last_delivery, reprocess_date
@@ -65,7 +67,7 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _price_report(spark: SparkSession, args: Namespace) -> DataFrame:
-    return CsvFlow.from_folders(spark, demand=args.demand).price_report()
+    return CsvFlow.from_folders(spark, demand=args.demand).price_report(args.price_cap)
 
 
 def _mix_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,7 +75,8 @@ def _mix_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _top_report(spark: SparkSession, args: Namespace) -> DataFrame:
-    return CsvFlow.from_folders(spark, dispatch=args.dispatch, generators=args.generators).top_generators_report()
+    flow = CsvFlow.from_folders(spark, dispatch=args.dispatch, generators=args.generators)
+    return flow.top_generators_report(args.count)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,10 +172,13 @@ def _parser() -> ArgumentParser:
     summary = "show the bronze and silver data sets that CSV files amount to"
     flow = command("flow", _flow, summary, "dispatch", "demand", "generators", has_result=False)
     flow.add_argument("--rows", type=int, default=10, help="how many rows of each to show")
-    command("price-report", _price_report, "price statistics per region, from CSV files", "demand")
+    prices = command("price-report", _price_report, "price statistics per region, from CSV files", "demand")
+    prices.add_argument("--price-cap", type=float, default=PRICE_CAP, help="the price per MWh that counts as capped")
     command("mix-report", _mix_report, "fuel shares per region, from CSV files", "dispatch")
-    command("top-report", _top_report, "the ten units with most energy, from CSV files", "dispatch", "generators")
+    top = command("top-report", _top_report, "the units with most energy, from CSV files", "dispatch", "generators")
+    top.add_argument("--count", type=int, default=10, help="how many units to list")
     command("audit", _audit, "check landed files before they are loaded", "landing")
+
     command("adopt", _adopt, "start a warehouse from exported tables", "extract", "warehouse")
     summary = "load new files and bring all layers up to date"
     command("daily-load", _daily_load, summary, "landing", "warehouse", has_result=False)
@@ -185,11 +191,13 @@ def _parser() -> ArgumentParser:
     report.add_argument("--date-to", type=date.fromisoformat)
     command("sql", _sql, "run SQL on a warehouse's tables and views", "warehouse").add_argument("statement")
     command("check", _check, "count repeated keys in each of a warehouse's tables and reports", "warehouse")
+
     stream = command("stream", _stream, "run jobs on files as they land", "landing", "state", has_result=False)
     stream.add_argument("jobs", nargs="+", choices=_STREAM_JOBS)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"; else stop when caught up')
     stream.add_argument("--data", help=f"for the enriched job's generator history: {_FOLDERS['data']}")
     stream.add_argument("--rows", type=int, default=10, help="how many rows of each result to show at the end")
+
     query = command("query", _query, "run a named query", "data")
     query.add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("list", help="list the named queries")
@@ -202,6 +210,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wattloom").setLevel(logging.INFO)
     result = args.run(build_session(), args)
     if result is not None and args.output:
         result.write.parquet(args.output)

@@ -28,6 +28,9 @@ from wattloom.sources.files import Folder
 
 LINES_SCHEMA = schema_of(file_path=TEXT, line_no=LongType(), line_text=TEXT, landed_at=TIMESTAMP)
 
+# A backlog is streamed in micro-batches of this size, so that a stop costs only the one in progress.
+BATCH_BYTES = 2**40
+
 # A first and a last date, both included.
 DateRange = tuple[date, date]
 
@@ -51,8 +54,8 @@ class MarketData(ABC):
         """The feed's records as they were sent, with lineage."""
 
     @abstractmethod
-    def bronze_stream(self, feed: IntervalFeed) -> DataFrame:
-        """The same as a stream with the declared schema."""
+    def _stream_source(self, feed: IntervalFeed) -> str:
+        """The folder or pattern in which a stream finds the feed's bronze files."""
 
     @abstractmethod
     def lines(self, feed: Feed) -> DataFrame:
@@ -66,6 +69,13 @@ class MarketData(ABC):
     def silver(self, feed: IntervalFeed, values: Sequence[str] = (), dates: DateRange | None = None) -> DataFrame:
         """One row per key and time, with the named value columns or all, and only between ``dates`` if given."""
 
+    def bronze_stream(self, feed: IntervalFeed, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """The feed's bronze records as a stream with the declared schema, so many bytes at a time or all at once."""
+        reader = self.spark.readStream.schema(feed.bronze_schema)
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self._stream_source(feed))
+
     def demand(self, *values: str) -> DataFrame:
         """Cleaned regional demand."""
         return self.silver(DEMAND, values)
@@ -84,13 +94,11 @@ class Extract(MarketData):
     def bronze(self, feed: Feed) -> DataFrame:
         return self._read(feed.bronze_name, feed.bronze_schema)
 
-    def bronze_stream(self, feed: IntervalFeed) -> DataFrame:
+    def _stream_source(self, feed: IntervalFeed) -> str:
         name = f"{feed.bronze_name}.parquet"
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern. As a pattern
-        # may match nothing, opening the table first makes a missing one an error and not an empty stream.
-        schema = self.bronze(feed).schema
-        source = name if Folder(self.spark, f"{self.folder}/{name}").exists() else f"{{{name}}}"
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{source}")
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        is_file = Folder(self.spark, self.folder).has_file(name)
+        return f"{self.folder}/{{{name}}}" if is_file else f"{self.folder}/{name}"
 
     def lines(self, feed: Feed) -> DataFrame:
         return self._read(feed.lines_name, LINES_SCHEMA)
@@ -117,8 +125,8 @@ class WarehouseData(MarketData):
     def bronze(self, feed: Feed) -> DataFrame:
         return self._warehouse.tables()[f"bronze.{feed.bronze_name}"].read()
 
-    def bronze_stream(self, feed: IntervalFeed) -> DataFrame:
-        return self.spark.readStream.schema(feed.bronze_schema).parquet(self._warehouse.bronze[feed].path)
+    def _stream_source(self, feed: IntervalFeed) -> str:
+        return self._warehouse.bronze[feed].path
 
     def lines(self, feed: Feed) -> DataFrame:
         raise ValueError("a warehouse does not keep the lines of landed files; audit the landing zone instead")

@@ -9,6 +9,7 @@ from wattloom.analytics.market_value import REGION_INTERVAL
 from wattloom.analytics.units import with_registered_capacity
 from wattloom.functions.times import daily_waves
 from wattloom.operators.regression import fit_ridge, prediction
+from wattloom.sources.scratch import materialize
 
 # Price bands, per MWh, across which a unit's response may rise or fall: units offer in steps.
 _PRICE_BANDS = ((0, 60), (60, 120), (120, 200), (200, 400))
@@ -46,7 +47,7 @@ def dispatch_anomalies(
     features = _features()
     priced = dispatch.join(demand.select(*REGION_INTERVAL, "rrp"), REGION_INTERVAL).select(*readings)
     complete = F.col("dispatch_mw").isNotNull() & F.col("availability_mw").isNotNull() & F.col("rrp").isNotNull()
-    observed = priced.where(complete).withColumns(features)
+    observed = materialize(priced.where(complete), "priced-dispatch").withColumns(features)
     models = fit_ridge(observed, "duid", list(features), "dispatch_mw").where(F.col("sample_count") >= min_samples)
 
     departure = F.abs(F.col("dispatch_mw") - F.col("expected_mw"))

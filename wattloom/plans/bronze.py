@@ -28,17 +28,16 @@ def load_new_files(table: DatedTable, inbox: Inbox, *, stamp_arrival: bool = Fal
     ``ingested_at`` is the time of the load or, with ``stamp_arrival``, the time the file landed.
     The latter ranks corrections by arrival even if one run loads the files of several days.
     """
+    table.recover()
     if not inbox.exists():
         return []
     ledger = Folder(table.spark, f"{table.path}/_ledger/files")
     files = materialize(_unloaded(inbox.list_files(), ledger), "new-files")
-    places = files.select("folder", "ingestion_date").distinct().collect()
-    if not places:
+    dates = distinct_dates(files, "ingestion_date")
+    if not dates:
         return []
-    dates = list({place.ingestion_date for place in places})
-    records = inbox.read_files(files, [place.folder for place in places])
-    records = records.withColumn("ingested_at", F.col("landed_at") if stamp_arrival else F.current_timestamp())
-    records = records.select(*table.schema.names)
+    load_time = F.col("landed_at") if stamp_arrival else F.current_timestamp()
+    records = inbox.read_files(files).withColumn("ingested_at", load_time).select(*table.schema.names)
     table.rewrite(dates, lambda stored: stored.join(files, "source_file_name", "left_anti").unionByName(records))
     files.select(*_FILE_IDENTITY).write.parquet(ledger.path, mode="append")
     return dates

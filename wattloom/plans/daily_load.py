@@ -7,6 +7,7 @@ there is no state of the run as such: after a stop, run the job again.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from wattloom.operators.scd2 import distinct_units, initial_versions
 from wattloom.plans.bronze import adopt_rows, load_new_files, load_new_snapshot
 from wattloom.plans.enriched import refresh_enriched
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
-from wattloom.plans.register import apply_snapshots, start_history
+from wattloom.plans.register import StaleSnapshot, apply_snapshots, start_history
 from wattloom.plans.silver import follow_bronze
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS, Feed
@@ -75,8 +76,10 @@ def load_inboxes(warehouse: Warehouse, inboxes: Mapping[Feed, Inbox]) -> None:
 
     def load_register() -> None:
         # A snapshot that a stopped run left unmerged must go in before a newer one replaces it.
+        # A stale one has failed the run that loaded it, and must not hold up all later runs too.
         if warehouse.snapshot.version() is not None:
-            _merge_snapshot(warehouse)
+            with suppress(StaleSnapshot):
+                _merge_snapshot(warehouse)
         if load_new_snapshot(warehouse.snapshot, inboxes[GENERATORS]):
             _merge_snapshot(warehouse)
 

@@ -11,6 +11,10 @@ from wattloom.operators.scd2 import merge_snapshots
 from wattloom.sources.tables import VersionedTable
 
 
+class StaleSnapshot(ValueError):
+    """A snapshot is dated before one that the history already reflects."""
+
+
 def start_history(table: VersionedTable, versions: DataFrame) -> None:
     """Store the first versions, unless the table has a history already."""
     if table.version() is None:
@@ -31,7 +35,7 @@ def apply_snapshots(table: VersionedTable, snapshots: DataFrame) -> list[date]:
     if not pending:
         return []
     if applied and min(pending) < max(applied):
-        raise ValueError(f"the snapshot of {min(pending)} is older than the applied one of {max(applied)}")
+        raise StaleSnapshot(f"the snapshot of {min(pending)} is older than the applied one of {max(applied)}")
     dates = sorted(map(date.fromisoformat, pending))
     table.replace(merge_snapshots(table.read(), snapshots, dates), applied=applied | pending)
     return dates

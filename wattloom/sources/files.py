@@ -13,7 +13,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._store = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._store.makeQualified(given)
@@ -36,6 +36,10 @@ class Folder:
         """Whether there is a folder, as opposed to a file or nothing, at the path."""
         return self._store.isDirectory(self._path)
 
+    def has_file(self, name: str) -> bool:
+        """Whether the folder holds a file, as opposed to a subfolder or nothing, of that name."""
+        return self._store.isFile(self._child(name))
+
     def create(self) -> None:
         """Make the folder, unless it is there already."""
         self._store.mkdirs(self._path)

@@ -5,6 +5,7 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from wattloom.session import use_utc
 from wattloom.sources.files import Folder, Progress, Succession
 
+_log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A task writes one file per date that it holds. For a daily load that is cheaper than shuffling all rows
@@ -50,8 +53,9 @@ class Table:
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         if not paths:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*columns).limit(0)
+            # Catalyst knows that this is empty, and drops the joins and unions that it takes part in.
+            columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+            return self.spark.range(0).selectExpr(*columns).limit(0)
         return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
 
 
@@ -82,6 +86,7 @@ class VersionedTable(Table):
         draft = self.folder.draft("version")
         rows.select(*self.schema.names).write.parquet(draft.path)
         self.progress.update(version=draft.name, **progress)
+        _log.info("replaced %s", self.path)
         if self._written is not None:
             self._written.add(draft)
 
@@ -129,6 +134,7 @@ class DatedTable(Table):
         revisions = self.progress.load().get("revisions", {})
         written = dict.fromkeys(map(_partition_value, dates), max(revisions.values(), default=0) + 1)
         self.progress.update(revisions=revisions | written, staged=None)
+        _log.info("wrote %d date(s) of %s", len(written), self.path)
 
     def rewrite(
         self,

@@ -60,4 +60,5 @@ def stream_price_cap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each delivery's dispatch rows were on time, late or invalid."""
     job = LateRowRouter(spark, scratch_folder(spark, "late-rows"), DISPATCH)
-    return job.catch_up(open_data(spark, data_dir).bronze_stream(DISPATCH))
+    # The files of a backlog may come in any order. Within one micro-batch the job orders the deliveries itself.
+    return job.catch_up(open_data(spark, data_dir).bronze_stream(DISPATCH, batch_bytes=None))
