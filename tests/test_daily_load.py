@@ -7,7 +7,7 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import OPEN, Stopped, assert_same_rows, at, data_files, day, rows_of, stopping, write_file
+from tests.support import OPEN, Stopped, assert_same_rows, at, data_files, day, frame, rows_of, stopping, write_file
 from wattloom.cli import main
 from wattloom.market_data import Extract
 from wattloom.plans import daily_load, queries
@@ -169,6 +169,21 @@ def test_building_from_bronze_declares_the_layout_and_can_be_repeated(spark, sma
     assert rows_of(stored_mix) == rows_of(queries.generation_mix_by_fuel_type(spark, small_extract))
 
 
+def test_reprocessing_takes_a_broken_load_out_of_the_reports_even_after_a_stop(spark, tmp_path, prefix):
+    def row(region, price, loaded):
+        return "2025-01-01 12:00:00", region, price, 1.0, 1.0, day("2025-01-02"), "a.csv", at(f"2025-01-02 {loaded}")
+
+    warehouse = Warehouse(spark, tmp_path, prefix)
+    demand = frame(spark, [row("cut off", 9.0, "04:00"), row("R1", 50.0, "05:00")], DEMAND.bronze_schema)
+    adopt_tables(warehouse, frame(spark, [], DISPATCH.bronze_schema), demand)
+    refresh_layers(warehouse)
+    assert warehouse.gold[PRICE_SUMMARY].finished.read().count() == 2
+    with stopping(daily_load, "refresh_layers"):
+        daily_load.reprocess(warehouse, day("2025-01-02"))
+    daily_load.reprocess(warehouse, day("2025-01-02"))
+    assert rows_of(warehouse.gold[PRICE_SUMMARY].finished.read()) == [("R1", 50.0, 50.0, 50.0, 0, 0)]
+
+
 def test_the_warehouse_commands(spark, small_extract, tmp_path, landing, prefix, capsys):
     place = [f"--warehouse={tmp_path}/warehouse", f"--prefix={prefix}"]
     main(["adopt", f"--extract={small_extract}", *place])

@@ -1,9 +1,12 @@
 """The three reports and the command line, on small made-up files whose results were worked out by hand."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, day, frame, rows_of, write_file
-from wattloom.cli import main
+from wattloom.cli import main, named_queries
 from wattloom.plans import gold, queries
 from wattloom.plans.csv_flow import CsvFlow
 
@@ -150,3 +153,8 @@ def test_the_audit_command_checks_real_files(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/audit")) == [
         ("region_demand", "raw/market/region_demand/a.csv", False, 9, 1, 9, 0, 1)
     ]
+
+
+def test_the_documentation_lists_exactly_the_named_queries():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(named_queries())

@@ -11,6 +11,7 @@ from wattloom.operators.runs import find_runs
 from wattloom.operators.scd2 import open_versions
 from wattloom.operators.trailing import with_lookback
 from wattloom.plans.enriched import enrich
+from wattloom.sources.scratch import materialize
 
 
 def unit_ramp_rates(dispatch: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def unit_ramp_rates(dispatch: DataFrame) -> DataFrame:
 def unit_unavailability_spells(dispatch: DataFrame) -> DataFrame:
     """The unbroken spells in which a unit offered no capacity, and when it next offered any."""
     available = F.col("state")
-    spells = find_runs(dispatch, "duid", F.col("availability_mw") > 0)
+    spells = materialize(find_runs(dispatch, "duid", F.col("availability_mw") > 0), "spells")
     next_offer = Fold("min", F.when(available, F.col("first_interval")), "after")
     day = period_number("first_interval", DAY_SECONDS)
     followed = with_running(spells, "duid", ["first_interval"], day, next_available_interval=next_offer)

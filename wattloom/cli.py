@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.functions.market import PRICE_CAP
 from wattloom.market_data import Extract, open_data
 from wattloom.operators.stack import stack_tables
-from wattloom.plans.bronze import last_delivery, reprocess_date
+from wattloom.plans.bronze import last_delivery
 from wattloom.plans.csv_flow import CsvFlow
-from wattloom.plans.daily_load import adopt_tables, refresh_layers, run_daily_load
+from wattloom.plans.daily_load import adopt_tables, refresh_layers, reprocess, run_daily_load
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
 from wattloom.plans.register import apply_snapshots
 from wattloom.plans.warehouse import Warehouse
 from wattloom.quality.landed_files import audit_files
 from wattloom.quality.warehouse_grain import grain_summary
-from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS
+from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS
 from wattloom.session import build_session
 from wattloom.sources.inbox import Inbox
 from wattloom.streaming.first_arrivals import FirstArrivals
@@ -103,10 +103,7 @@ def _daily_load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
-    warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    for feed in INTERVAL_FEEDS:
-        reprocess_date(warehouse.bronze[feed], args.date)
-    refresh_layers(warehouse)
+    reprocess(Warehouse(spark, args.warehouse, args.prefix), args.date)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:

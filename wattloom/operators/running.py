@@ -36,6 +36,7 @@ def with_running(rows: DataFrame, key: str, order: Sequence[str], bucket: Column
 
     ``bucket`` is a number that never falls along the order, such as the day of a time. Each bucket
     is folded on its own; only one total per bucket passes through the window over the whole key.
+    The rows are read twice, so store them first if they are costly to compute.
     """
     # Declared non-null, the bucket gains no filter from the join, and both branches share their input's shuffles.
     rows = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(0)))

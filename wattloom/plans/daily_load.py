@@ -1,4 +1,4 @@
-"""The jobs that run a whole warehouse: its first build and the daily batch.
+"""The jobs that run a whole warehouse: its first build, the daily batch, and reprocessing a date.
 
 Every step records its own progress after its own write and can be repeated without effect. So
 there is no state of the run as such: after a stop, run the job again.
@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.scd2 import distinct_units, initial_versions
-from wattloom.plans.bronze import adopt_rows, load_new_files, load_new_snapshot
+from wattloom.plans.bronze import adopt_rows, load_new_files, load_new_snapshot, reprocess_date
 from wattloom.plans.enriched import refresh_enriched
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
 from wattloom.plans.register import StaleSnapshot, apply_snapshots, start_history
-from wattloom.plans.silver import follow_bronze
+from wattloom.plans.silver import follow_bronze, interval_dates, mark_for_rebuild
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS, Feed
 from wattloom.session import run_side_by_side
@@ -101,6 +102,15 @@ def _merge_snapshot(warehouse: Warehouse) -> None:
     apply_snapshots(warehouse.history, snapshot)
 
 
+def reprocess(warehouse: Warehouse, ingestion_date: date) -> None:
+    """Drop the broken and doubled loads of one ingestion date, and what they brought into the other layers."""
+    for feed in INTERVAL_FEEDS:
+        bronze = warehouse.bronze[feed]
+        mark_for_rebuild(warehouse.silver[feed], interval_dates(bronze.read([ingestion_date]), feed))
+        reprocess_date(bronze, ingestion_date)
+    refresh_layers(warehouse)
+
+
 def run_daily_load(spark: SparkSession, landing_root: str, warehouse_root: str, prefix: str = "") -> Warehouse:
     """The daily batch, from a landing zone with the usual folders into a warehouse folder."""
     warehouse = Warehouse(spark, warehouse_root, prefix)

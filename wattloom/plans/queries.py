@@ -16,6 +16,7 @@ from wattloom.plans.register import apply_snapshots, start_history
 from wattloom.plans.silver import change_table, update_silver, upsert_intervals
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, GENERATORS, INTERVAL_FEEDS, IntervalFeed
+from wattloom.session import run_side_by_side
 
 
 def build_medallion_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +120,18 @@ def refresh_enriched_by_day(spark: SparkSession, data_dir: str, built_through: d
     """Totals per date and owner of an enriched view that is refreshed after new rows and a snapshot."""
     data, warehouse = open_data(spark, data_dir), Warehouse.in_scratch(spark)
     silver, history, view = warehouse.silver[DISPATCH], warehouse.history, warehouse.enriched
-    start_history(history, data.history())
-    update_silver(silver, DISPATCH, data.bronze(DISPATCH), through=built_through)
+    run_side_by_side(
+        spark,
+        lambda: update_silver(silver, DISPATCH, data.bronze(DISPATCH), through=built_through),
+        lambda: start_history(history, data.history()),
+    )
     refresh_enriched(view, silver, history)
 
-    update_silver(silver, DISPATCH, data.bronze(DISPATCH))
-    apply_snapshots(history, bronze.first_delivery(data.bronze(GENERATORS)))
+    run_side_by_side(
+        spark,
+        lambda: update_silver(silver, DISPATCH, data.bronze(DISPATCH)),
+        lambda: apply_snapshots(history, bronze.first_delivery(data.bronze(GENERATORS))),
+    )
     refresh_enriched(view, silver, history)
     sums = [F.sum(name).alias(f"sum_{name}") for name in ("dispatch_mw", "registered_capacity_mw")]
     return view.read().groupBy("dispatch_date", "owner").agg(F.count("*").alias("row_count"), *sums)

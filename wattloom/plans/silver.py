@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +91,11 @@ def update_silver(
         table.progress.update(high_water_mark=new_mark.isoformat())
 
 
+def mark_for_rebuild(table: DatedTable, dates: Iterable[date]) -> None:
+    """Have ``follow_bronze`` recompute some dates from all of bronze, since an upsert never takes rows away."""
+    table.progress.update(rebuild=sorted({*table.progress.load().get("rebuild", []), *map(str, dates)}))
+
+
 def follow_bronze(table: DatedTable, feed: IntervalFeed, bronze: DatedTable) -> None:
     """``update_silver`` from a stored bronze table, including files that landed late in old folders."""
     revision = bronze.revision()
@@ -98,3 +103,8 @@ def follow_bronze(table: DatedTable, feed: IntervalFeed, bronze: DatedTable) ->
     if written:
         update_silver(table, feed, bronze.read(written), reopened=written)
         table.progress.update(source_revision=revision)
+    if marked := table.progress.load().get("rebuild"):
+        dates = list(map(date.fromisoformat, marked))
+        valid = valid_intervals(bronze.read(), feed).where(among_dates(F.col("dispatch_date"), dates))
+        table.replace(latest_intervals(valid, feed), dates)
+        table.progress.update(rebuild=[])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from wattloom.plans.daily_load import adopt_tables, refresh_layers
 from wattloom.plans.warehouse import Warehouse
 from wattloom.quality import deliveries, history, landed_files
 from wattloom.quality.warehouse_grain import grain_summary
-from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, HISTORY_NAME, INTERVAL_FEEDS
+from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, HISTORY_NAME, INTERVAL_FEEDS, IntervalFeed
+from wattloom.session import run_side_by_side
 from wattloom.sources.scratch import scratch_folder
 
 
@@ -34,14 +37,15 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows without a valid time or key, and list them with reason and lineage."""
     data, folder = open_data(spark, data_dir), scratch_folder(spark, "quarantine")
-    listed = {}
-    for feed in INTERVAL_FEEDS:
+
+    def quarantined(feed: IntervalFeed) -> DataFrame:
         table = deliveries.quarantine_table(spark, f"{folder}/{feed.bronze_name}", feed)
         deliveries.quarantine_rejects(table, data.bronze(feed), feed)
         entity = F.col(feed.key).alias("entity_id")
-        shown = ["interval_datetime", entity, "reason", "source_file_name", "ingested_at"]
-        listed[feed.bronze_name] = table.read().select(*shown)
-    return stack_tables(listed)
+        return table.read().select("interval_datetime", entity, "reason", "source_file_name", "ingested_at")
+
+    listed = run_side_by_side(spark, *(partial(quarantined, feed) for feed in INTERVAL_FEEDS))
+    return stack_tables({feed.bronze_name: rows for feed, rows in zip(INTERVAL_FEEDS, listed)})
 
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

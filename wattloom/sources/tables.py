@@ -156,10 +156,10 @@ class DatedTable(Table):
             self.replace(rows, dates)
             return
         draft = self.folder.draft("_staged")
-        rows.write.parquet(draft.path)
+        rows.write.parquet(f"{draft.path}/rows")
         if inspect is not None:
-            inspect(self.spark.read.schema(rows.schema).parquet(draft.path))
-        self.progress.update(staged={"folder": draft.name, "dates": list(map(_partition_value, dates))})
+            inspect(self.spark.read.schema(rows.schema).parquet(f"{draft.path}/rows"))
+        self.progress.update(staged={"folder": f"{draft.name}/rows", "dates": list(map(_partition_value, dates))})
         self.recover()
         draft.discard()
 
