@@ -12,6 +12,7 @@ from wattloom.functions.times import DAY_SECONDS, period_number
 from wattloom.operators.quantiles import exceedance_curve
 from wattloom.operators.running import Fold, with_running
 from wattloom.operators.runs import find_runs
+from wattloom.operators.touched import split_by_intervals
 from wattloom.operators.trailing import trailing_days, with_lookback
 
 
@@ -100,3 +101,15 @@ def test_the_exceedance_curve_does_not_depend_on_its_bands(rows, series, band_wi
         ranked = sorted(values_of(points), reverse=True)
         expected += [(key, pct, ranked[math.ceil(pct * len(ranked) / 100) - 1], len(ranked)) for pct in range(1, 101)]
     assert_same_rows(exceedance_curve(rows, "key", "value", band_width), expected)
+
+
+@pytest.mark.parametrize("date_count", [2, 10_000])
+def test_new_rows_touch_only_the_stored_rows_of_their_own_five_minutes(spark, date_count):
+    def times(*texts):
+        return frame(spark, [(datetime.fromisoformat(text),) for text in texts], "interval_datetime timestamp")
+
+    near, far = ["1969-12-31 23:55", "2025-01-01 00:05", "2025-01-01 00:09:59"], ["1970-01-01", "2025-01-01 00:10"]
+    incoming = times("1969-12-31 23:59:59", "2025-01-01 00:05:17", "2025-01-01 00:05:17")
+    touched, untouched = split_by_intervals(times(*near, *far), incoming, date_count)
+    assert_same_rows(touched, times(*near))
+    assert_same_rows(untouched, times(*far))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from wattloom.functions.times import among_dates, in_window
 from wattloom.operators.conform import latest_intervals, typed_intervals, valid_intervals, with_dispatch_date
 from wattloom.operators.dedupe import merge_and_classify
+from wattloom.operators.touched import split_by_intervals
 from wattloom.schemas import TEXT, IntervalFeed
 from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_dates
 
@@ -32,25 +33,42 @@ def interval_dates(bronze: DataFrame, feed: IntervalFeed) -> list[Day]:
     return distinct_dates(typed_intervals(spellings).dropna(), "dispatch_date")
 
 
-def upsert_intervals(
-    table: DatedTable, feed: IntervalFeed, bronze: DataFrame, on_changes: Callable[[DataFrame], None] | None = None
-) -> None:
+def upsert_intervals(table: DatedTable, feed: IntervalFeed, bronze: DataFrame, *, sparse: bool = False) -> None:
     """Merge the bronze rows that have a key and a valid time into silver, rewriting only their dates.
 
     The greatest row of a key wins whether it is stored or incoming, so neither repeating an upsert
-    nor changing the order of several alters the outcome. ``on_changes`` is given the resulting
-    row and the ``change_type`` of every incoming key before the table changes.
+    nor changing the order of several alters the outcome.
+
+    ``sparse`` suits rows that cover few of their dates' intervals, as those of a micro-batch do. The
+    stored rows are then read twice, but those of all other intervals are copied without a shuffle.
     """
+    incoming, dates = valid_intervals(bronze, feed).select(*table.schema.names), interval_dates(bronze, feed)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return latest_intervals(stored.unionByName(incoming), feed)
+
+    def merged_where_touched(stored: DataFrame) -> DataFrame:
+        touched, untouched = split_by_intervals(stored, incoming, len(dates))
+        return untouched.unionByName(merged(touched))
+
+    table.rewrite(dates, merged_where_touched if sparse else merged)
+
+
+def _upsert_with_changes(
+    table: DatedTable, feed: IntervalFeed, bronze: DataFrame, changes: VersionedTable, run: dict
+) -> None:
+    """``upsert_intervals`` that first stores the resulting row and the ``change_type`` of every incoming key."""
     incoming = valid_intervals(bronze, feed).select(*table.schema.names)
-    dates = interval_dates(bronze, feed)
-    if on_changes is None:
-        table.rewrite(dates, lambda stored: latest_intervals(stored.unionByName(incoming), feed))
-        return
 
     def classified(stored: DataFrame) -> DataFrame:
         return with_dispatch_date(merge_and_classify(stored, incoming, feed.grain, feed.precedence, feed.values))
 
-    table.rewrite(dates, classified, lambda merged: on_changes(merged.where(F.col("change_type").isNotNull())))
+    def note_changes(merged: DataFrame) -> None:
+        # A run that stopped after its upsert would now find every key unchanged; its first account stands.
+        if changes.progress.load().get("run") != run:
+            changes.replace(merged.where(F.col("change_type").isNotNull()), run=run)
+
+    table.rewrite(interval_dates(bronze, feed), classified, note_changes)
 
 
 def high_water_mark(table: DatedTable) -> date | None:
@@ -79,14 +97,11 @@ def update_silver(
     ingestion_dates = distinct_dates(arrived, "ingestion_date")
     if not ingestion_dates:
         return
-    run = {"after": str(mark), "ingestion_dates": sorted(map(str, ingestion_dates))}
-
-    def note_changes(rows: DataFrame) -> None:
-        # A run that stopped after its upsert would now find every key unchanged; its first account stands.
-        if changes.progress.load().get("run") != run:
-            changes.replace(rows, run=run)
-
-    upsert_intervals(table, feed, arrived, note_changes if changes else None)
+    if changes is None:
+        upsert_intervals(table, feed, arrived)
+    else:
+        run = {"after": str(mark), "ingestion_dates": sorted(map(str, ingestion_dates))}
+        _upsert_with_changes(table, feed, arrived, changes, run)
     if new_mark := max(filter(None, [mark, *ingestion_dates]), default=None):
         table.progress.update(high_water_mark=new_mark.isoformat())
 

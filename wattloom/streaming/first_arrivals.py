@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.conform import valid_intervals, with_dispatch_date
 from wattloom.operators.dedupe import keep_least
+from wattloom.operators.touched import split_by_intervals
 from wattloom.plans.silver import interval_dates
 from wattloom.schemas import IntervalFeed
 from wattloom.sources.tables import BatchTable
-from wattloom.streaming.job import StreamJob, at_intervals_of
+from wattloom.streaming.job import StreamJob
 
 
 class FirstArrivals(StreamJob):
@@ -29,7 +30,7 @@ class FirstArrivals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         valid, dates = valid_intervals(batch, self.feed), interval_dates(batch, self.feed)
         firsts = with_dispatch_date(keep_least(valid, self.feed.grain, self.feed.precedence))
-        seen = at_intervals_of(valid, dates, self.passed.earlier_rows(dates, batch_id))
+        seen = split_by_intervals(self.passed.earlier_rows(dates, batch_id), valid, len(dates)).touched
         self.passed.append(firsts.join(seen, self.feed.grain, "left_anti"), dates, batch_id)
 
     def read(self) -> DataFrame:

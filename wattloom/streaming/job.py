@@ -8,18 +8,12 @@ and open only the dates that a micro-batch touches.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattloom.functions.times import INTERVAL_SECONDS, period_number
 from wattloom.schemas import IntervalFeed
 from wattloom.session import use_utc
-from wattloom.sources.tables import Day
-
-_BROADCAST_LIMIT_DATES = 3660
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -28,18 +22,6 @@ def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) ->
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def at_intervals_of(batch: DataFrame, dates: Collection[Day], rows: DataFrame) -> DataFrame:
-    """Those of ``rows`` that lie in the five-minute intervals which a batch on some ``dates`` touches.
-
-    One late row then costs a shuffle of its interval, not of its day. A date has 288 intervals, so
-    the number of dates tells whether they can be broadcast.
-    """
-    slot = period_number("interval_datetime", INTERVAL_SECONDS)
-    slots = batch.select(slot.alias("_slot")).distinct()
-    strategy = "broadcast" if len(dates) <= _BROADCAST_LIMIT_DATES else "merge"
-    return rows.join(slots.hint(strategy), slot == F.col("_slot"), "left_semi")
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there.
 

@@ -30,7 +30,7 @@ class LiveSilver(StreamJob):
         return bronze.select(*self.feed.fields, "ingested_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_intervals(self.silver, self.feed, batch)
+        upsert_intervals(self.silver, self.feed, batch, sparse=True)
 
     def read(self) -> DataFrame:
         return self.silver.read()
