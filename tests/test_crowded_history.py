@@ -43,5 +43,5 @@ def test_totals_of_fifty_billion_pairs_are_found_without_forming_them(spark):
         F.timestamp_seconds(F.lit(0)).alias("effective_from"),
         F.timestamp_seconds(F.lit(readings)).alias("effective_to"),
     )
-    totals = enriched_totals(dispatch, history, "owner", by=[]).groupBy("owner").sum("intervals", "sum_dispatch_mw")
+    totals = enriched_totals(dispatch, history, "owner", by=[]).select("owner", "intervals", "sum_dispatch_mw")
     assert rows_of(totals) == [("Acme", readings * copies, 2.0 * readings * copies)]

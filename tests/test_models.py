@@ -134,8 +134,9 @@ def test_planted_faults_are_found_and_normal_responses_are_not(spark):
             ("silent", time, "R1", None, None),
         ]
     place = "interval_datetime timestamp, region_id string"
+    dispatch = frame(spark, rows, f"duid string, {place}, dispatch_mw double, availability_mw double")
     found = dispatch_anomalies(
-        frame(spark, rows, f"duid string, {place}, dispatch_mw double, availability_mw double"),
+        dispatch.withColumn("fuel_type", F.upper("duid")),
         frame(spark, [(time, "R1", price) for time, price in zip(times, prices)], f"{place}, rrp double"),
         frame(spark, [("wind", "S", "R1", "WIND", "O", 100.0, at("2024-01-01"), OPEN)] * 2, HISTORY_SCHEMA),
     )
@@ -143,6 +144,18 @@ def test_planted_faults_are_found_and_normal_responses_are_not(spark):
     assert_same_rows(found.select("duid", TIME, "registered_capacity_mw"), faults)
 
 
+def test_units_with_few_readings_are_judged_by_their_fuel_whatever_their_size(spark):
+    random, time = np.random.default_rng(3), at("2025-01-01")
+    sizes = random.choice([2.0, 30.0, 500.0], 200)
+    rows = [(f"U{n}", None, size * random.uniform(0.8, 0.9), size) for n, size in enumerate(sizes)]
+    rows += [("stalled", None, 0.1, 2.0), ("without peers", "DIESEL", 0.1, 2.0)]
+    place = {TIME: F.lit(str(time)).cast("timestamp"), "region_id": F.lit("R1")}
+    dispatch = frame(spark, rows, "duid string, fuel_type string, dispatch_mw double, availability_mw double")
+    prices = frame(spark, [(50.0,)], "rrp double")
+    found = dispatch_anomalies(dispatch.withColumns(place), prices.withColumns(place), frame(spark, [], HISTORY_SCHEMA))
+    assert rows_of(found.select("duid", "judged_by")) == [("stalled", "fuel")]
+
+
 def test_anomalies_are_rare_in_ordinary_dispatch(spark, medium_extract):
     flagged = queries.dispatch_anomaly_detection(spark, medium_extract).count()
     assert 0 < flagged < 0.02 * Extract(spark, medium_extract).dispatch().count()

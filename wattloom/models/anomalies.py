@@ -1,4 +1,4 @@
-"""Intervals in which a unit departs from its own usual response to price, availability and time of day."""
+"""Intervals in which a unit departs from its usual response to price, availability and time of day."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from wattloom.sources.scratch import materialize
 # Price bands, per MWh, across which a unit's response may rise or fall: units offer in steps.
 _PRICE_BANDS = ((0, 60), (60, 120), (120, 200), (200, 400))
 
+_READING = ("duid", "interval_datetime", "region_id", "dispatch_mw", "availability_mw", "rrp")
+
 
 def _features() -> dict[str, Column]:
     """Output is modelled as a share of availability, and that share as a function of price and time."""
@@ -24,7 +26,19 @@ def _features() -> dict[str, Column]:
         **{f"price_to_{high}": F.least(F.greatest(price, F.lit(low)), F.lit(high)) - low for low, high in _PRICE_BANDS},
         **daily_waves("interval_datetime", harmonics=2),
     }
-    return {name: F.col("availability_mw") * share for name, share in shares.items()}
+    return {name: F.col("availability_mw") / F.col("size_mw") * share for name, share in shares.items()}
+
+
+def _with_model(readings: DataFrame, min_samples: int) -> DataFrame:
+    """Add the ``model`` that each reading belongs to, and its unit's ``size_mw``, by which units are compared."""
+    units = readings.groupBy("duid").agg(
+        (F.count("*") >= min_samples).alias("has_own_model"),
+        F.coalesce(F.nullif(F.max(F.abs("availability_mw")), F.lit(0.0)), F.lit(1.0)).alias("size_mw"),
+    )
+    own = F.col("has_own_model")
+    name = F.when(own, F.col("duid")).otherwise(F.col("fuel_type")).alias("name")
+    model = F.struct(F.when(own, "unit").otherwise("fuel").alias("judged_by"), name)
+    return readings.join(units, "duid").select(*_READING, "size_mw", model.alias("model"))
 
 
 def dispatch_anomalies(
@@ -36,23 +50,27 @@ def dispatch_anomalies(
     min_share_of_capacity: float = 0.05,
     min_samples: int = 48,
 ) -> DataFrame:
-    """The silver intervals whose output is far from what the unit's own fitted model expects.
+    """The silver intervals whose output is far from what a model of the unit expects.
+
+    An interval can be judged if it has output, availability and a price. A unit with ``min_samples``
+    such intervals has a model of its own. The others share one per fuel, if together they have that
+    many; ``judged_by`` tells which.
 
-    ``anomaly_score`` is the departure in multiples of the unit's usual error. A very steady unit has
+    ``anomaly_score`` is the departure in multiples of the model's usual error. A very steady unit has
     a tiny usual error, so a departure must also amount to a share of its registered capacity, or of
-    its availability if it is not registered. An interval can be judged only if it has output,
-    availability and a price, and a unit only if it has ``min_samples`` such intervals.
+    its availability if it is not registered.
     """
-    readings = ["duid", "interval_datetime", "region_id", "dispatch_mw", "availability_mw", "rrp"]
-    features = _features()
-    priced = dispatch.join(demand.select(*REGION_INTERVAL, "rrp"), REGION_INTERVAL).select(*readings)
+    priced = dispatch.join(demand.select(*REGION_INTERVAL, "rrp"), REGION_INTERVAL).select(*_READING, "fuel_type")
     complete = F.col("dispatch_mw").isNotNull() & F.col("availability_mw").isNotNull() & F.col("rrp").isNotNull()
-    observed = materialize(priced.where(complete), "priced-dispatch").withColumns(features)
-    models = fit_ridge(observed, "duid", list(features), "dispatch_mw").where(F.col("sample_count") >= min_samples)
+    features, size = _features(), F.col("size_mw")
+    observed = _with_model(materialize(priced.where(complete), "priced-dispatch"), min_samples)
+    observed = observed.withColumns({**features, "loading": F.col("dispatch_mw") / size})
+    models = fit_ridge(observed, "model", list(features), "loading").where(F.col("sample_count") >= min_samples)
 
     departure = F.abs(F.col("dispatch_mw") - F.col("expected_mw"))
-    scored = observed.join(models, "duid").withColumn("expected_mw", prediction(list(features)))
-    scored = scored.select(*readings, "expected_mw", F.try_divide(departure, "rmse").alias("anomaly_score"))
+    score = F.try_divide(departure, F.col("rmse") * size).alias("anomaly_score")
+    scored = observed.join(models, "model").withColumn("expected_mw", prediction(list(features)) * size)
+    scored = scored.select(*_READING, "expected_mw", score, "model.judged_by")
     unusual = with_registered_capacity(scored.where(F.col("anomaly_score") >= min_score), history)
-    size = F.coalesce("registered_capacity_mw", F.abs("availability_mw"))
-    return unusual.where(departure > min_share_of_capacity * size)
+    capacity = F.coalesce("registered_capacity_mw", F.abs("availability_mw"))
+    return unusual.where(departure > min_share_of_capacity * capacity)

@@ -33,5 +33,4 @@ def unit_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals in which a unit departs from its usual behaviour."""
     data = open_data(spark, data_dir)
-    dispatch = data.dispatch("region_id", "dispatch_mw", "availability_mw")
-    return anomalies.dispatch_anomalies(dispatch, data.demand("rrp"), data.history())
+    return anomalies.dispatch_anomalies(data.dispatch(), data.demand("rrp"), data.history())

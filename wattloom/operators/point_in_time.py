@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import DAY_SECONDS, period_number
 from wattloom.operators.running import Fold, with_running
+from wattloom.operators.time_bins import END_OF_TIME, bin_facts, bin_versions, is_empty_visit
 from wattloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -17,25 +18,26 @@ CROWDED_ABOVE_VERSIONS = 64
 _CROWDED_SALTS = 16
 # Room for a row with a crowded key's bin scales, of which there are at most sixteen.
 _SCALES_BYTES = 128
-# In microseconds from 1970, further than the years 1 and 9999 in either direction.
-_END_OF_TIME = 2**58
 
+JoinKind = Literal["left", "inner"]
 
-class _HistorySize(NamedTuple):
-    """Upper bounds on the memory that all versions take, and that the list of crowded keys takes."""
 
-    total_bytes: int
-    crowded_key_bytes: int
+class _HistoryShape(NamedTuple):
+    """What the choice of a plan depends on."""
+
+    crowded_above: int
+    has_crowded_keys: bool
+    fits_broadcast: bool
+    crowded_keys_fit_broadcast: bool
 
 
 def join_valid_versions(
     facts: DataFrame,
     history: DataFrame,
-    how: Literal["left", "inner"] = "left",
+    how: JoinKind = "left",
     *,
     key: str = "duid",
     time: str = "interval_datetime",
-    totals: Mapping[str, Callable[[str], Column]] | None = None,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     crowded_above: int = CROWDED_ABOVE_VERSIONS,
 ) -> DataFrame:
@@ -48,34 +50,76 @@ def join_valid_versions(
     size is within the limit; otherwise both sides are shuffled in a way that lets adaptive execution
     split a hot key. Keys with more than ``crowded_above`` versions are matched by time bin too,
     so that their facts are not compared with every one of their versions.
+    """
+    return _join(facts, history, how, key, time, _measure(history, key, broadcast_limit_bytes, crowded_above))
+
+
+def join_totals(
+    facts: DataFrame,
+    history: DataFrame,
+    measures: Mapping[str, Callable[[str], Column]],
+    how: JoinKind = "left",
+    *,
+    key: str = "duid",
+    time: str = "interval_datetime",
+) -> DataFrame:
+    """``join_valid_versions`` for a caller that only takes the sum, min or max of some ``measures``.
 
-    A caller that will only aggregate the pairs can name, in ``totals``, its measures and how each
-    combines. If any key is crowded, facts that share their versions and their other columns are then
-    combined first, under their earliest time, so that overlapping versions multiply just those totals.
+    A row of the result may stand for many pairs, under their earliest time. If any key is crowded,
+    the facts that share their versions and their other columns are combined first, and so are the
+    copies of a version. Only distinct overlapping versions then multiply, and only those totals.
     """
-    versions = history.where(F.col(key).isNotNull() & (F.col("effective_from") < F.col("effective_to")))
-    columns = [*facts.columns, *(name for name in history.columns if name != key)]
-    size = _measure(versions, key, crowded_above)
-    limit = broadcast_limit_bytes if _broadcasts_allowed(facts) else -1
-    crowded, fits = size.crowded_key_bytes > 0, size.total_bytes <= limit
+    shape = _measure(history, key, BROADCAST_LIMIT_BYTES, CROWDED_ABOVE_VERSIONS)
+    if not shape.has_crowded_keys:
+        return _join(facts, history, how, key, time, shape)
+
+    groups = [name for name in facts.columns if name != time and name not in measures]
+    totals = (
+        join_valid_versions(facts, _stretches(history, key), key=key, time=time)
+        .groupBy(*groups, "effective_from")
+        .agg(F.min(time).alias(time), *(combine(name).alias(name) for name, combine in measures.items()))
+        .select(*facts.columns)
+    )
+    distinct_versions = history.groupBy(*history.columns).agg(F.count("*").alias("_copies"))
+    paired = join_valid_versions(totals, distinct_versions, how, key=key, time=time)
+    sums = [name for name, combine in measures.items() if combine is F.sum]
+    return paired.withColumns({name: F.col(name) * F.coalesce("_copies", F.lit(1)) for name in sums}).drop("_copies")
 
-    if crowded and totals:
-        limits = {"broadcast_limit_bytes": broadcast_limit_bytes, "crowded_above": crowded_above}
-        placed = join_valid_versions(facts, _stretches(history, key), key=key, time=time, **limits)
-        groups = [name for name in facts.columns if name != time and name not in totals]
-        combined = [combine(name).alias(name) for name, combine in {**totals, time: F.min}.items()]
-        facts = placed.groupBy(*groups, "effective_from").agg(*combined).drop("effective_from")
 
+def _usable(history: DataFrame, key: str) -> DataFrame:
+    return history.where(F.col(key).isNotNull() & (F.col("effective_from") < F.col("effective_to")))
+
+
+def _measure(history: DataFrame, key: str, limit_bytes: int, crowded_above: int) -> _HistoryShape:
+    """Size the history by its values; on disk, compressed text can look a hundred times smaller."""
+    texts = [name for name, kind in history.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(history.columns) + 4)
+    per_key = _usable(history, key).groupBy(key).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("versions"))
+    is_crowded = F.col("versions") > crowded_above
+    sizes = per_key.agg(
+        # Binning stores a version at most twice and adds at most as many gaps.
+        F.sum(F.when(is_crowded, 4).otherwise(1) * F.col("bytes")),
+        F.sum(F.when(is_crowded, F.octet_length(key) + _SCALES_BYTES)),
+    )
+    total_bytes, crowded_bytes = (size or 0 for size in sizes.first())
+    if history.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        limit_bytes = -1
+    return _HistoryShape(crowded_above, crowded_bytes > 0, total_bytes <= limit_bytes, crowded_bytes <= limit_bytes)
+
+
+def _join(facts: DataFrame, history: DataFrame, how: JoinKind, key: str, time: str, shape: _HistoryShape) -> DataFrame:
+    columns = [*facts.columns, *(name for name in history.columns if name != key)]
     facts = facts.withColumn("_at", F.unix_micros(time))
-    versions = versions.withColumns({"_from": F.unix_micros("effective_from"), "_to": F.unix_micros("effective_to")})
-    if crowded:
-        salts = 1 if fits else _CROWDED_SALTS
-        versions, scales = _bin_versions(versions, key, crowded_above, salts)
-        facts = _bin_facts(facts, scales.hint("broadcast" if size.crowded_key_bytes <= limit else "merge"), key, salts)
+    bounds = {"_from": F.unix_micros("effective_from"), "_to": F.unix_micros("effective_to")}
+    versions = _usable(history, key).withColumns(bounds)
+    if shape.has_crowded_keys:
+        salts = 1 if shape.fits_broadcast else _CROWDED_SALTS
+        versions, scales = bin_versions(versions, key, shape.crowded_above, salts)
+        facts = bin_facts(facts, _broadcast_if(shape.crowded_keys_fit_broadcast, scales), key, salts)
     else:
         # Spark will not split a skewed join whose partitioning a later grouping by the key could reuse.
         # Joining on the key's hash as well rules that reuse out.
-        lane = F.lit(0) if fits else F.xxhash64(key)
+        lane = F.lit(0) if shape.fits_broadcast else F.xxhash64(key)
         facts, versions = facts.withColumn("_lane", lane), versions.withColumn("_lane", lane)
 
     versions = versions.withColumnsRenamed({key: "_version_key", "_lane": "_version_lane"})
@@ -85,30 +129,14 @@ def join_valid_versions(
         F.col("_from") <= F.col("_at"),
         F.col("_at") < F.col("_to"),
     ]
-    paired = facts.join(versions.hint("broadcast" if fits else "merge"), matches, how)
-    if crowded and how == "left":
-        paired = paired.where(F.col("_from").isNotNull() | F.col("_scales").isNull())
-    elif crowded:
-        paired = paired.where(F.col("effective_from").isNotNull())
+    paired = facts.join(_broadcast_if(shape.fits_broadcast, versions), matches, how)
+    if shape.has_crowded_keys:
+        paired = paired.where(~is_empty_visit() if how == "left" else F.col("effective_from").isNotNull())
     return paired.select(*columns)
 
 
-def _broadcasts_allowed(rows: DataFrame) -> bool:
-    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def _measure(versions: DataFrame, key: str, crowded_above: int) -> _HistorySize:
-    """Size the history by its values; on disk, compressed text can look a hundred times smaller."""
-    texts = [name for name, kind in versions.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(versions.columns) + 4)
-    per_key = versions.groupBy(key).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("versions"))
-    is_crowded = F.col("versions") > crowded_above
-    totals = per_key.agg(
-        # Binning stores a version at most twice and adds at most as many gaps.
-        F.sum(F.when(is_crowded, 4).otherwise(1) * F.col("bytes")),
-        F.sum(F.when(is_crowded, F.octet_length(key) + _SCALES_BYTES)),
-    )
-    return _HistorySize(*(total or 0 for total in totals.first()))
+def _broadcast_if(fits: bool, rows: DataFrame) -> DataFrame:
+    return rows.hint("broadcast" if fits else "merge")
 
 
 def _stretches(history: DataFrame, key: str) -> DataFrame:
@@ -117,61 +145,5 @@ def _stretches(history: DataFrame, key: str) -> DataFrame:
     cuts = history.where(F.col(key).isNotNull()).select(key, moments).distinct()
     day = period_number("effective_from", DAY_SECONDS)
     followed = with_running(cuts, key, ["effective_from"], day, next_cut=Fold("min", "effective_from", "after"))
-    end = F.coalesce("next_cut", F.timestamp_micros(F.lit(_END_OF_TIME))).alias("effective_to")
+    end = F.coalesce("next_cut", F.timestamp_micros(F.lit(END_OF_TIME))).alias("effective_to")
     return materialize(followed.select(key, "effective_from", end), "stretches")
-
-
-def _bin_versions(versions: DataFrame, key: str, crowded_above: int, salts: int) -> tuple[DataFrame, DataFrame]:
-    """The versions once per ``_lane`` in which facts may look for them, and the ``_scales`` of each crowded key.
-
-    Time is cut into bins at several scales, each sixteen times coarser than the last. A version of
-    a crowded key takes the finest scale at which it touches at most two bins, and a fact visits its
-    own bin at every scale its key uses. Only a few versions that do not overlap fit into one bin,
-    so the work follows the size of the result. Other keys keep a single lane.
-
-    The gaps in a crowded key's history are filled with versions without attributes. Each of its
-    facts then matches something, and the visits that find nothing can simply be dropped.
-    """
-    crowded_keys = versions.groupBy(key).count().where(F.col("count") > crowded_above).select(key)
-    crowded = versions.join(crowded_keys, key, "left_semi")
-    covered = crowded.unionByName(_gaps(crowded, key), allowMissingColumns=True)
-    covered = covered.withColumn("_scale", F.length(F.hex(F.col("_to") - F.col("_from"))) * 4)
-
-    binned = (
-        covered.withColumn("_bin", F.explode(F.sequence(_bin_of("_from"), _bin_of("_to"))))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .select(*versions.columns, _lane(F.col("_scale"), F.col("_bin"), F.col("_salt")).alias("_lane"))
-    )
-    ordinary = versions.join(crowded_keys, key, "left_anti").withColumn("_lane", _single_lane())
-    return binned.unionByName(ordinary), covered.groupBy(key).agg(F.collect_set("_scale").alias("_scales"))
-
-
-def _bin_facts(facts: DataFrame, scales: DataFrame, key: str, salts: int) -> DataFrame:
-    """The facts once per ``_lane`` that they visit, which is exactly one of each version valid for them."""
-    # A fact without a time lies in no bin, so it passes through like that of an ordinary key.
-    visits = facts.join(scales, key, "left").withColumn("_scales", F.when(F.col("_at").isNotNull(), F.col("_scales")))
-    visits = visits.withColumn("_scale", F.explode_outer("_scales"))
-    own_lane = _lane(F.col("_scale"), _bin_of("_at"), F.pmod(F.hash("_at"), F.lit(salts)))
-    return visits.withColumn("_lane", F.when(F.col("_scale").isNull(), _single_lane()).otherwise(own_lane))
-
-
-def _bin_of(micros: str) -> Column:
-    return F.call_function("shiftright", F.col(micros), F.col("_scale"))
-
-
-def _lane(scale: Column, time_bin: Column, salt: Column) -> Column:
-    return F.struct(scale.alias("scale"), time_bin.cast("long").alias("bin"), salt.alias("salt"))
-
-
-def _single_lane() -> Column:
-    return _lane(F.lit(0), F.lit(0), F.lit(0))
-
-
-def _gaps(versions: DataFrame, key: str) -> DataFrame:
-    """The stretches of time that no version of a key covers, the two open ends included."""
-    starts = versions.groupBy(key, "_from").agg(F.max("_to").alias("_to"))
-    ends = versions.select(key).distinct().withColumns({"_from": F.lit(_END_OF_TIME), "_to": F.lit(_END_OF_TIME)})
-    day = F.floor(F.col("_from") / (DAY_SECONDS * 10**6))
-    reached = with_running(starts.unionByName(ends), key, ["_from"], day, _reached=Fold("max", "_to", "before"))
-    gaps = reached.select(key, F.coalesce("_reached", F.lit(-_END_OF_TIME)).alias("_from"), F.col("_from").alias("_to"))
-    return gaps.where(F.col("_from") < F.col("_to"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.point_in_time import join_valid_versions
+from wattloom.operators.point_in_time import JoinKind, join_totals, join_valid_versions
 from wattloom.operators.scd2 import changed_period
 from wattloom.plans.refresh import refresh_dates
 from wattloom.schemas import ENRICHED_SCHEMA
@@ -24,9 +23,7 @@ def enriched_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, ENRICHED_SCHEMA, "dispatch_date")
 
 
-def enrich(
-    dispatch: DataFrame, history: DataFrame, *attributes: str, how: Literal["left", "inner"] = "left"
-) -> DataFrame:
+def enrich(dispatch: DataFrame, history: DataFrame, *attributes: str, how: JoinKind = "left") -> DataFrame:
     """Dispatch rows with the named attributes, or all four, of each version valid at their time.
 
     A registered attribute takes the place of a reported column of the same name. Overlapping
@@ -42,7 +39,7 @@ def enriched_totals(
     history: DataFrame,
     *attributes: str,
     by: Sequence[str] = ("region_id",),
-    how: Literal["left", "inner"] = "left",
+    how: JoinKind = "left",
 ) -> DataFrame:
     """``enrich`` for results that only add rows up, which stays cheap however many versions overlap.
 
@@ -57,9 +54,9 @@ def enriched_totals(
         F.lit(1).alias("intervals"),
         F.col("dispatch_mw").alias("sum_dispatch_mw"),
     )
-    totals = {"last_interval": F.max, "intervals": F.sum, "sum_dispatch_mw": F.sum}
+    measures = {"last_interval": F.max, "intervals": F.sum, "sum_dispatch_mw": F.sum}
     versions = history.select("duid", *(attributes or ATTRIBUTES), *_VALIDITY)
-    return join_valid_versions(singles, versions, how, time="first_interval", totals=totals).drop(*_VALIDITY)
+    return join_totals(singles, versions, measures, how, time="first_interval").drop(*_VALIDITY)
 
 
 def build_enriched(view: DatedTable, dispatch: DataFrame, history: DataFrame) -> None:

@@ -9,7 +9,7 @@ from wattloom.functions.market import total_mwh
 from wattloom.functions.times import DAY_SECONDS, period_number
 from wattloom.operators.conform import has_grain, with_dispatch_date, with_parsed_time
 from wattloom.operators.dedupe import keep_greatest
-from wattloom.operators.point_in_time import join_valid_versions
+from wattloom.operators.point_in_time import join_totals
 from wattloom.operators.running import Fold, with_running
 from wattloom.operators.scd2 import TRACKED
 from wattloom.plans.enriched import enriched_totals
@@ -130,7 +130,7 @@ def layer_reconciliation(bronze_dispatch: DataFrame, history: DataFrame) -> Data
     """
     sent = with_parsed_time(bronze_dispatch).groupBy(*DISPATCH.grain).agg(F.count("*").alias("copies"))
     sent = with_dispatch_date(sent).withColumn("keys", F.lit(1))
-    paired = join_valid_versions(sent, _distinct_windows(history), totals={"copies": F.sum, "keys": F.sum})
+    paired = join_totals(sent, _distinct_windows(history), {"copies": F.sum, "keys": F.sum})
     matched = paired.groupBy(*sent.columns).agg(F.sum("row_count").alias("matches"))
     accepted, copies, keys = has_grain(DISPATCH), F.col("copies"), F.col("keys")
 
