@@ -113,6 +113,7 @@ def mark_for_rebuild(table: DatedTable, dates: Iterable[date]) -> None:
 
 def follow_bronze(table: DatedTable, feed: IntervalFeed, bronze: DatedTable) -> None:
     """``update_silver`` from a stored bronze table, including files that landed late in old folders."""
+    bronze.recover()
     revision = bronze.revision()
     written = bronze.changed_since(table.progress.load().get("source_revision", 0))
     if written:
