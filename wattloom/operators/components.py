@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.sources.scratch import materialize
+from wattloom.sources.scratch import Store, materialize
 
 
-def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+def _kept_in_scratch(edges: DataFrame) -> DataFrame:
+    return materialize(edges, "edges")
+
+
+def connected_components(pairs: DataFrame, left: str, right: str, store: Store = _kept_in_scratch) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``; those smallest nodes have no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its smallest node. Long
     chains shrink geometrically, the number of edges never grows, and a node's neighbours are only
-    ever reduced to their minimum, never gathered.
+    ever reduced to their minimum, never gathered. ``store`` keeps the edges between steps.
     """
     edges = pairs.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+    edges = store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = store(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

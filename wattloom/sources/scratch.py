@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.session import settings
+from wattloom.sources.files import Folder
+
+# Writes rows to scratch space and returns the stored copy.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
     return context.getCheckpointDir()
@@ -24,12 +32,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/wattloom-{label}-{uuid4().hex}"
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark frees a write's shuffle files when it ends, not at some later garbage collection."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _stored_copy(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts lineage and fixes the rows for repeated use. Unlike a checkpoint, the copy is
     columnar and has a known size, which Spark needs in order to choose a join strategy.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_copy(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Like ``materialize`` for the steps of one job, but all copies are released at the end of the block."""
+    folder = Folder(spark, _shared_root(spark)).draft(f"wattloom-{label}")
+
+    def store(rows: DataFrame) -> DataFrame:
+        with releasing_shuffles(rows.sparkSession):
+            return _stored_copy(rows, f"{folder.path}/{uuid4().hex}", "zstd")
+
+    try:
+        yield store
+    finally:
+        folder.discard()
