@@ -1,16 +1,14 @@
 """Byte-pair encoding and decoding of a corpus with a compiled tokenization automaton.
 
-Reads byte-level BPE files of the ``tokenizers`` library and gives that library's results. Its normalizer
-and pre-tokenizer split the words, since their Unicode tables are part of the format. All merging is done
-by the automaton, which is compiled once and broadcast; its size follows from the file alone. Nothing is
-shuffled.
+Reads byte-level BPE files of the ``tokenizers`` library and gives that library's results. Texts are split
+into words as the file prescribes, and all merging is done by the automaton. It is compiled once and
+broadcast; its size follows from the file alone. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -19,21 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wattloom.llm.batches import WHITE_SPACE, as_bytes, chunks, list_array, offsets_of
+from wattloom.llm.batches import as_bytes, chunks, list_array, offsets_of
 from wattloom.llm.rows import result_rows, use_text_defaults, working_rows
 from wattloom.llm.token_automaton import NONE, TokenAutomaton, compile_merges
+from wattloom.llm.word_splitting import BYTE_OF_CHARACTER, SPECIAL_MARK, WordSplitter, label_bytes
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# Byte-level vocabularies write these bytes as the same code points, and the others as 256 and up, in order.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-_BYTE_OF_CHARACTER = {byte: byte for byte in _VISIBLE_BYTES} | dict(enumerate(_HIDDEN_BYTES, start=256))
-# The last bytes but one of all white space beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``.
@@ -84,52 +75,44 @@ def _task_function(
 def compile_tokenizer(definition: str) -> dict:
     """The arguments of ``Codec`` for the text of a tokenizer file. Refuses options that it would get wrong."""
     settings = json.loads(definition)
-    model, added = settings["model"], settings["added_tokens"]
-    splitting = json.dumps([settings["normalizer"], settings["pre_tokenizer"]])
-    steps = set(re.findall(r'"type": "(\w+)"', splitting))
+    model = settings.pop("model")
     if (
         model.get("type", "BPE") != "BPE"
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        or not {"ByteLevel"} <= steps <= {"Sequence", "NFC", "Lowercase", "Replace", "Split", "ByteLevel"}
-        or '"add_prefix_space": true' in splitting
         or (settings["decoder"] and settings["decoder"]["type"] != "ByteLevel")
+        or not WordSplitter.supports(settings)
     ):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
-    vocabulary = model["vocab"] | {token["content"]: token["id"] for token in added}
+    vocabulary = model["vocab"]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-    labels = [None] * (max(vocabulary.values()) + 1)
-    for label, token in vocabulary.items():
-        labels[token] = label
-    # Row 1 holds the symbols that end a word. A special token is a word of one character beyond the byte alphabet.
-    stand_ins = {token["content"]: chr(max(_BYTE_OF_CHARACTER) + 1 + index) for index, token in enumerate(added)}
-    symbols, suffix = np.full((2, max(_BYTE_OF_CHARACTER) + 1 + len(added)), NONE), model["end_of_word_suffix"] or ""
-    for character in _BYTE_OF_CHARACTER:
-        symbols[:, character] = vocabulary[chr(character)], vocabulary[chr(character) + suffix]
-    for content, character in stand_ins.items():
-        symbols[:, ord(character)] = vocabulary[content]
+    # Row 1 holds the symbols for the last byte of a word.
+    symbols, suffix = np.empty((2, 256), np.int64), model.get("end_of_word_suffix") or ""
+    for character, byte in BYTE_OF_CHARACTER.items():
+        symbols[:, byte] = vocabulary[chr(character)], vocabulary[chr(character) + suffix]
+    as_output = label_bytes if settings["decoder"] else str.encode
+    labels = {token: as_output(label) for label, token in vocabulary.items()}
+    labels |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+    n_tokens = max(labels) + 1
     return {
-        "tables": vars(compile_merges(len(labels), merges)),
-        "splitter": json.dumps(settings | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}),
-        "stand_ins": stand_ins,
+        "settings": settings,
+        "tables": vars(compile_merges(n_tokens, merges)),
         "symbols": symbols,
-        "labels": labels,
+        "labels": pa.array(map(labels.get, range(n_tokens)), pa.binary()),
     }
 
 
 class Codec:
     """Encodes and decodes Arrow arrays within a task."""
 
-    def __init__(self, tables: dict, splitter: str, stand_ins: dict[str, str], symbols: np.ndarray, labels: list):
-        self._automaton, self._stand_ins, self._symbols = TokenAutomaton(**tables), stand_ins, symbols
-        steps = Tokenizer.from_str(splitter)
-        self._normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._special = re.compile(f"({'|'.join(map(re.escape, sorted(stand_ins, key=len, reverse=True))) or '(?!)'})")
-        self._decodes_bytes = steps.decoder is not None
-        self._labels = pa.array([label and self._label_bytes(label) for label in labels], pa.binary())
+    def __init__(self, settings: dict, tables: dict, symbols: np.ndarray, labels: pa.Array):
+        self._splitter, self._automaton = WordSplitter(settings), TokenAutomaton(**tables)
+        self._symbols, self._labels = symbols, labels
+        self._separator = b"" if settings["decoder"] else b" "
+        added = settings["added_tokens"]
+        self._special_words = pa.array([SPECIAL_MARK + token["content"].encode() for token in added], pa.binary())
+        self._special_tokens = pa.array([[token["id"]] for token in added], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
@@ -141,55 +124,28 @@ class Codec:
         labels = self._labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._labels))))
         offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
         offsets -= np.searchsorted(np.flatnonzero(labels.is_null()), offsets)
-        joined = pc.binary_join(list_array(offsets, labels.drop_null()), b"" if self._decodes_bytes else b" ")
-        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
-
-    def _label_bytes(self, label: str) -> bytes:
-        if self._decodes_bytes and label not in self._stand_ins:
-            return label.translate(_BYTE_OF_CHARACTER).encode("latin-1")
-        return label.encode()
+        joined = pc.binary_join(list_array(offsets, labels.drop_null()), self._separator)
+        return pa.array([data.decode(errors="replace") for data in as_bytes(joined)], pa.string())
 
     def _encode_chunk(self, texts: pa.Array) -> pa.Array:
         """Each distinct stretch is split once, and each distinct word walks the automaton once."""
-        stretches, text_offsets = _stretches(texts)
+        stretches, text_offsets = self._splitter.stretches(texts)
         stretches = stretches.dictionary_encode()
-        split = pa.array(map(self._words, stretches.dictionary.to_pylist()), pa.list_(pa.string()))
+        split = self._splitter.words(stretches.dictionary)
         words = split.flatten().dictionary_encode()
-
-        characters = np.frombuffer("".join(words.dictionary.to_pylist()).encode("utf-32-le"), "<u4")
-        word_offsets = offsets_of(pc.utf8_length(words.dictionary).to_numpy())
-        symbols, last = self._symbols[0][characters], word_offsets[1:] - 1
-        symbols[last] = self._symbols[1][characters[last]]
-        tokens, token_offsets = self._automaton.encode(symbols, word_offsets)
-
-        by_word = list_array(token_offsets, tokens.astype(np.int32))
-        by_stretch = _concatenated(by_word.take(words.indices), split.offsets.to_numpy())
+        by_stretch = _concatenated(self._encode_words(words.dictionary).take(words.indices), split.offsets.to_numpy())
         return _concatenated(by_stretch.take(stretches.indices), text_offsets)
 
-    def _words(self, stretch: str) -> list[str]:
-        words = []
-        for part in self._special.split(stretch):
-            if part in self._stand_ins:
-                words.append(self._stand_ins[part])
-            else:
-                words += [word for word, _ in self._split(self._normalize(part))]
-        return words
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data = np.frombuffer(b"".join(as_bytes(words)), np.uint8)
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
+        symbols, last = self._symbols[0][data], offsets[1:] - 1
+        symbols[last] = self._symbols[1][data[last]]
+        tokens, token_offsets = self._automaton.encode(symbols, offsets)
+        special = self._special_tokens.take(pc.index_in(words, self._special_words))
+        return pc.coalesce(special, list_array(token_offsets, tokens.astype(np.int32)))
 
 
 def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Join the lists between neighbouring offsets."""
     return list_array(lists.offsets.to_numpy()[offsets], lists.values)
-
-
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins, which no word reaches across. Also gives each text's first stretch."""
-    encoded = as_bytes(texts)
-    data, offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([len(text) for text in encoded])
-    spaces = np.flatnonzero(data <= ord(" "))
-    spaces = spaces[np.isin(data[spaces], list(WHITE_SPACE)) & (spaces >= 2)]
-    after_space = np.isin(data[spaces - 1], list(WHITE_SPACE)) | np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
-    is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[spaces[~after_space]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return stretches, np.searchsorted(cuts, offsets)

@@ -1,9 +1,9 @@
 """A small convolutional classifier over hashed word embeddings.
 
 The network is that of Kim, "Convolutional Neural Networks for Sentence Classification" (2014): filters of
-several widths, the maximum of each over the whole text, and a logistic output. A word's vector is the mean
-of three rows of one table, two chosen by the word and one by its stem. So no vocabulary is needed, a single
-collision does little harm, and unseen inflections resemble the forms that were seen.
+several widths, the maximum of each over the whole text, and a logistic output. A word's vector is the sum
+of one row from each third of a table, two chosen by the word and one by its stem. So no vocabulary is needed,
+a single collision does little harm, and unseen inflections resemble the forms that were seen.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from wattloom.llm.batches import WHITE_SPACE, Words, chunks
 from wattloom.llm.shingle_sets import shingle_sets
 
-TABLE_ROWS = 1 << 19
+ROWS_PER_HASH = 1 << 18
+TABLE_ROWS = 1 + 3 * ROWS_PER_HASH
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
@@ -29,8 +30,10 @@ _WIDEST = max(FILTER_WIDTHS)
 _FILTER_MASK = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
 # Row 0 stays zero and pads the text, so that even the widest filter sees every word at each of its positions.
 _PADDING = np.zeros((_WIDEST - 1, 3), np.int32)
+_FIRST_ROWS = 1 + ROWS_PER_HASH * np.arange(3, dtype=np.int32)
 _WORDS_AT_ONCE = 1 << 14
 _LEARNING_RATE = 0.05
+_TABLE_LEARNING_RATE = 0.01
 _MIN_STEPS = 3000
 
 
@@ -39,8 +42,8 @@ def embedding_rows(texts: pa.Array) -> Iterator[np.ndarray]:
     for part in chunks(texts, 1 << 18):
         words = Words(pc.utf8_lower(texts[part]), WHITE_SPACE + punctuation.encode())
         hashes = words.hashes()
-        rows = np.stack([hashes, hashes >> 32, words.hashes(STEM_BYTES) >> 16], axis=1).astype(np.uint32)
-        for text_rows in words.by_text((rows % (TABLE_ROWS - 1) + 1).view(np.int32)):
+        choices = np.stack([hashes, hashes >> 32, words.hashes(STEM_BYTES)], axis=1).astype(np.int32)
+        for text_rows in words.by_text((choices & (ROWS_PER_HASH - 1)) + _FIRST_ROWS):
             yield np.concatenate([_PADDING, text_rows, _PADDING])
 
 
@@ -59,7 +62,7 @@ class TextCnn:
         return np.array([self._probability(self._pooled(rows)[0]) for rows in embedding_rows(texts)], np.float64)
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.table.take(rows[..., choice], axis=0) for choice in range(3)) / 3
+        return sum(self.table.take(rows[..., choice], axis=0) for choice in range(3))
 
     def _pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest rectified response, and where it occurs."""
@@ -83,7 +86,7 @@ class TextCnn:
         error = np.float32(self._probability(pooled) - label)
         per_filter = error * self.output * (pooled > 0)
         windows = rows[places[:, None] + np.arange(_WIDEST)]
-        per_word = (per_filter[:, None] * self.filters).reshape(-1, DIMENSIONS) / 3
+        per_word = (per_filter[:, None] * self.filters).reshape(-1, DIMENSIONS)
         filters = per_filter[:, None] * self._vectors(windows).reshape(self.filters.shape) * _FILTER_MASK
         return windows.ravel(), TextCnn(np.repeat(per_word, 3, axis=0), filters, per_filter, error * pooled, error)
 
@@ -106,7 +109,7 @@ def train(texts: pa.Array, labels: Sequence[int], epochs: int = 2, seed: int = 0
     """Fit the network by stochastic gradient descent. Without examples of both labels it scores all texts alike.
 
     Only the strongest windows receive a gradient, so a few telling words in a long text are hard to find from a
-    random start. The first dimension of the table therefore starts as each row's ``_evidence``.
+    random start. Each third of the table therefore starts with its rows' ``_evidence`` in a dimension of its own.
     """
     # Near copies mostly share their smallest shingle hash. Keeping one stops their wording from passing as evidence.
     distinct = {}
@@ -123,7 +126,7 @@ def train(texts: pa.Array, labels: Sequence[int], epochs: int = 2, seed: int = 0
         output=np.zeros(len(_FILTER_MASK), np.float32),
         output_bias=np.log([(positives + 1) / (len(examples) - positives + 2)], dtype=np.float32),
     )
-    model.table[:, 0] = _evidence(examples)
+    model.table[np.arange(1, TABLE_ROWS), np.repeat(range(3), ROWS_PER_HASH)] = _evidence(examples)[1:]
     model.table[0] = 0
     if not 0 < positives < len(examples):
         return model
@@ -136,6 +139,6 @@ def train(texts: pa.Array, labels: Sequence[int], epochs: int = 2, seed: int = 0
             for name, total in squares.items():
                 total += getattr(gradient, name) ** 2
                 getattr(model, name)[...] -= _LEARNING_RATE * getattr(gradient, name) / np.sqrt(total)
-            np.subtract.at(model.table, touched, _LEARNING_RATE * gradient.table)
+            np.subtract.at(model.table, touched, _TABLE_LEARNING_RATE * gradient.table)
             model.table[0] = 0
     return model

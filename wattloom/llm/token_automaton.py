@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from wattloom.llm.batches import offsets_of
 
@@ -35,9 +36,8 @@ class TokenAutomaton:
     target: np.ndarray
     # (state, border) pairs in ascending order; a label lies in a gap if an odd number of them precede it.
     gaps: np.ndarray
-    # A trie of the tokens' spellings: sorted (node, symbol) pairs, the node behind each, and each node's token.
-    trie_arcs: np.ndarray
-    trie_targets: np.ndarray
+    # A trie of the tokens' spellings: the (parent, symbol) pair of each node after the root, and each node's token.
+    trie_arcs: pd.Index
     trie_tokens: np.ndarray
     # Per token, its number of symbols and the longest other token that it starts with.
     length: np.ndarray
@@ -81,13 +81,12 @@ class TokenAutomaton:
         longest = np.full(len(symbols), NONE)
         starts, nodes, depth = np.arange(len(symbols)), np.zeros(len(symbols), np.int64), 0
         while len(starts):
-            wanted = nodes * self.radix + symbols[starts + depth]
-            arcs = np.minimum(np.searchsorted(self.trie_arcs, wanted), len(self.trie_arcs) - 1)
-            found = self.trie_arcs[arcs] == wanted
-            starts, nodes, depth = starts[found], self.trie_targets[arcs[found]], depth + 1
+            # Without an arc, the walk falls back to the root, which has no token.
+            nodes, depth = self.trie_arcs.get_indexer(nodes * self.radix + symbols[starts + depth]) + 1, depth + 1
             tokens = self.trie_tokens[nodes]
-            longest[starts[tokens != NONE]] = tokens[tokens != NONE]
-            goes_on = starts + depth < ends[starts]
+            spelled = np.flatnonzero(tokens != NONE)
+            longest[starts[spelled]] = tokens[spelled]
+            goes_on = np.flatnonzero((nodes > 0) & (starts + depth < ends[starts]))
             starts, nodes = starts[goes_on], nodes[goes_on]
         return longest
 
@@ -134,8 +133,8 @@ def _with_gap(borders: tuple[int, ...], low: int, high: int) -> tuple[int, ...]:
     return borders[:first] + (low,) * (first % 2 == 0) + (high,) * (last % 2 == 0) + borders[last:]
 
 
-def _trie(spellings: dict[int, tuple[int, ...]], radix: int) -> tuple[np.ndarray, ...]:
-    """The last five tables of ``TokenAutomaton``."""
+def _trie(spellings: dict[int, tuple[int, ...]], radix: int) -> tuple:
+    """The last four tables of ``TokenAutomaton``."""
     children: dict[int, int] = {}
     tokens: dict[int, int] = {}
     length, shorter = np.zeros(radix, np.int64), np.full(radix, NONE)
@@ -145,5 +144,5 @@ def _trie(spellings: dict[int, tuple[int, ...]], radix: int) -> tuple[np.ndarray
             prefix = tokens.get(node, prefix)
             node = children.setdefault(node * radix + symbol, len(children) + 1)
         tokens[node], length[token], shorter[token] = token, len(spellings[token]), prefix
-    arcs, targets = np.array(sorted(children.items())).T.copy()
-    return arcs, targets, np.array([tokens.get(node, NONE) for node in range(len(children) + 1)]), length, shorter
+    node_tokens = np.array([tokens.get(node, NONE) for node in range(len(children) + 1)])
+    return pd.Index(list(children)), node_tokens, length, shorter

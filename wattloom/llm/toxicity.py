@@ -23,8 +23,7 @@ def score_toxicity(
 
     The classifier sees nothing but texts. It is fitted on a sample of the documents that ``labels``
     (``doc_id``, ``toxic`` 0 or 1) covers, bounded by ``max_examples`` and ``max_example_bytes``, and is then
-    broadcast at a fixed size. All other labelled documents calibrate the thresholds: each ``lang`` gets the
-    hundredth with the best F1 score, or among equals the one nearest to 0.5.
+    broadcast at a fixed size. All other labelled documents ``calibrate`` a threshold for each ``lang``.
 
     Every row is scored, a null text as empty. Null is a language of its own, and one without toxic examples
     gets 0.5. Null labels are ignored, and a document labelled both ways is toxic. Unless both labels occur,
@@ -53,14 +52,18 @@ def score_toxicity(
 
 
 def calibrate(outcomes: DataFrame) -> DataFrame:
-    """The ``threshold`` with the best F1 score for each ``language`` of rows with a ``score`` and a label ``toxic``."""
+    """The ``threshold`` for each ``language`` of rows with a ``score`` and a label ``toxic``.
+
+    It is the hundredth with the best F1 score, less a penalty for its distance from 0.5. The penalty
+    shrinks like the score's own error, so that a handful of toxic examples cannot move a threshold far.
+    """
     histogram = outcomes.groupBy("language", "toxic", F.floor(100 * F.col("score")).alias("reached")).count()
     trials = histogram.withColumn("percent", F.explode(F.sequence(F.lit(1), F.lit(99))))
-    flagged, toxic = (F.col("reached") >= F.col("percent")).cast("int"), F.col("toxic")
-    f1 = F.try_divide(2 * F.sum(F.col("count") * flagged * toxic), F.sum(F.col("count") * (flagged + toxic)))
-    rated = trials.groupBy("language", "percent").agg(F.coalesce(f1, F.lit(0.0)).alias("f1"))
-    best = F.max_by("percent", F.struct("f1", -F.abs(F.col("percent") - 50), "percent"))
-    return rated.groupBy("language").agg((best / 100).alias("threshold"))
+    flagged, toxic, count = (F.col("reached") >= F.col("percent")).cast("int"), F.col("toxic"), F.col("count")
+    f1 = 2 * F.sum(count * flagged * toxic) / F.greatest(F.sum(count * (flagged + toxic)), F.lit(1))
+    penalty = F.abs(F.col("percent") - 50) / 50 / F.sqrt(F.greatest(F.sum(count * toxic), F.lit(1)))
+    rated = trials.groupBy("language", "percent").agg((f1 - penalty).alias("rating"))
+    return rated.groupBy("language").agg((F.max_by("percent", F.struct("rating", "percent")) / 100).alias("threshold"))
 
 
 def _fit(rows: DataFrame, drawn: DataFrame, max_bytes: int, store: Store) -> TextCnn:
