@@ -2,8 +2,8 @@
 
 The network is that of Kim, "Convolutional Neural Networks for Sentence Classification" (2014): filters of
 several widths, the maximum of each over the whole text, and a logistic output. A word's vector is the sum
-of one row from each third of a table, two chosen by the word and one by its stem. So no vocabulary is needed,
-a single collision does little harm, and unseen inflections resemble the forms that were seen.
+of one row from each third of a table, chosen by the word, a long stem and a short stem. So no vocabulary is
+needed, a single collision does little harm, and unseen inflections resemble the forms that were seen.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ TABLE_ROWS = 1 + 3 * ROWS_PER_HASH
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_BYTES = 4
+SHORT_STEM_BYTES = 4
+LONG_STEM_BYTES = 6
 
 _WIDEST = max(FILTER_WIDTHS)
 _FILTER_MASK = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
@@ -41,8 +42,9 @@ def embedding_rows(texts: pa.Array) -> Iterator[np.ndarray]:
     """Per text, the three table rows of each word, between padding. Case and ASCII punctuation are ignored."""
     for part in chunks(texts, 1 << 18):
         words = Words(pc.utf8_lower(texts[part]), WHITE_SPACE + punctuation.encode())
-        hashes = words.hashes()
-        choices = np.stack([hashes, hashes >> 32, words.hashes(STEM_BYTES)], axis=1).astype(np.int32)
+        # Each takes other bits, so that a short word, which is its own stem, still gets three independent rows.
+        hashes = [words.hashes(), words.hashes(LONG_STEM_BYTES) >> 20, words.hashes(SHORT_STEM_BYTES) >> 40]
+        choices = np.stack(hashes, axis=1).astype(np.int32)
         for text_rows in words.by_text((choices & (ROWS_PER_HASH - 1)) + _FIRST_ROWS):
             yield np.concatenate([_PADDING, text_rows, _PADDING])
 
