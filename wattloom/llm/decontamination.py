@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.rows import KEY, attach, bind, broadcast_if_small, result_rows, working_rows
+from wattloom.llm.rows import KEY, are_few, attach, bind, broadcast_if_small, result_rows, working_rows
 from wattloom.sources.scratch import materialize, workspace
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -74,10 +74,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     See ``benchmark_overlaps``. Other columns pass through, unless a result has their name.
     """
     rows = working_rows(docs)
-    per_text = _overlaps(rows, benchmark, rule).groupBy(*KEY)
+    overlaps = _overlaps(rows, benchmark, rule)
+    per_text = overlaps.groupBy(*KEY)
     findings = per_text.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("n_words").alias("longest"))
     return result_rows(
-        attach(rows, findings),
+        attach(rows, findings, few=are_few(overlaps)),
         docs,
         contaminated=F.col("longest").isNotNull(),
         item_ids=F.coalesce("items", F.array()),
@@ -88,8 +89,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """The rows without ``benchmark_overlaps``, with their columns unchanged."""
     rows = working_rows(docs)
-    findings = _overlaps(rows, benchmark, rule).select(*KEY, F.lit(True).alias("contaminated")).distinct()
-    return result_rows(attach(rows, findings).where(F.col("contaminated").isNull()), docs)
+    overlaps = _overlaps(rows, benchmark, rule)
+    findings = overlaps.select(*KEY, F.lit(True).alias("contaminated")).distinct()
+    return result_rows(attach(rows, findings, few=are_few(overlaps)).where(F.col("contaminated").isNull()), docs)
 
 
 def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -98,7 +100,10 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         tokenized = benchmark.select("item_id", _hashed_words().alias("words")).distinct()
         items = store(tokenized.withColumn("item", F.xxhash64("words")))
         wordings = store(items.select("item", "words").distinct())
-        suspects = attach(texts, store(_alignments(texts, wordings, rule))).where(F.col("alignments").isNotNull())
+        alignments = store(_alignments(texts, wordings, rule))
+        listed = F.collect_list(F.struct("item", "item_size", "shift")).alias("alignments")
+        suspects = attach(texts, alignments.groupBy(*KEY).agg(listed), few=are_few(alignments))
+        suspects = suspects.where(F.col("alignments").isNotNull())
         aligned = suspects.select(*KEY, F.inline(bind(_hashed_words(), _passages))).join(wordings, "item")
         verified = store(_verified(aligned, rule)).join(items.select("item", "item_id"), "item")
         return materialize(verified.select(*KEY, "item_id", "first_word", "n_words").distinct(), "overlaps")
@@ -120,11 +125,11 @@ def _seeds(rows: DataFrame, rule: OverlapRule, position: str) -> DataFrame:
 
 
 def _alignments(texts: DataFrame, wordings: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Per text with a hit, the items that it hits and the word at which each would start, its ``shift``."""
+    """Each text with the items that it hits, and the word at which the item would then start, its ``shift``."""
     item_seeds = broadcast_if_small(_seeds(wordings.withColumn("item_size", F.size("words")), rule, "item_position"))
     hits = _seeds(texts.select(*KEY, _hashed_words().alias("words")), rule, "position").join(item_seeds, "seed")
     shifts = hits.select(*KEY, "item", "item_size", (F.col("position") - F.col("item_position")).alias("shift"))
-    return shifts.distinct().groupBy(*KEY).agg(F.collect_list(F.struct("item", "item_size", "shift")).alias("alignments"))
+    return shifts.distinct()
 
 
 def _passages(words: Column) -> Column:

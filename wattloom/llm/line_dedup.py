@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.rows import KEY, attach, bind, input_column, result_rows, words_of, working_rows
+from wattloom.llm.rows import KEY, are_few, attach, bind, input_column, result_rows, words_of, working_rows
 from wattloom.sources.scratch import Store, materialize, workspace
 
 # A token is a constant if it stands at its position in this share of a leaf's lines, and in more than one.
@@ -115,12 +115,13 @@ def _parsed_lines(texts: DataFrame, depth: int) -> DataFrame:
     return lines.select(*KEY, "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"))
 
 
-def _fields(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _fields(lines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """The hashed ``token`` at each ``position`` of every shape, read from one example, and its ``documents``."""
     example = F.min(F.struct(*KEY, "line_no")).alias("example")
-    shapes = lines.groupBy(*_SHAPE).agg(F.count_distinct("doc_id").alias("documents"), example)
+    shapes = store(lines.groupBy(*_SHAPE).agg(F.count_distinct("doc_id").alias("documents"), example))
     wanted = F.collect_list(F.struct(*_SHAPE, "documents", "example.line_no")).alias("wanted")
-    sources = texts.join(shapes.groupBy("example.doc_id", "example.version").agg(wanted), KEY).dropDuplicates(KEY)
+    sources = attach(texts, shapes.groupBy("example.doc_id", "example.version").agg(wanted), few=are_few(shapes))
+    sources = sources.where(F.col("wanted").isNotNull()).dropDuplicates(KEY)
 
     def with_lines(text_lines: Column) -> Column:
         return F.transform("wanted", lambda shape: shape.withField("line", text_lines[shape["line_no"]]))
@@ -132,7 +133,7 @@ def _fields(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _templates(lines: DataFrame, texts: DataFrame, min_percent: int, store: Store) -> DataFrame:
     """A number for the ``template`` of each shape within its leaf; the majority's is 0."""
-    fields = store(_fields(lines, texts))
+    fields = store(_fields(lines, texts, store))
     voters = fields.where(F.col("position") == 0).groupBy("leaf").agg(F.sum("documents").alias("voters"))
     votes = fields.groupBy("leaf", "token").agg(F.sum("documents").alias("votes")).where(F.col("votes") > 1)
     constants = votes.join(store(voters), "leaf").where(100 * F.col("votes") >= CONSTANT_PERCENT * F.col("voters"))

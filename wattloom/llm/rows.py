@@ -64,16 +64,25 @@ def result_rows(rows: DataFrame, docs: DataFrame, *names: str, **computed: Colum
     return rows.select(*columns, *(value.alias(name) for name, value in results.items() if name not in given))
 
 
-def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add to each working row the findings with its key, or nulls. A null ``doc_id`` matches a null one."""
+def attach(rows: DataFrame, findings: DataFrame, *, few: bool = False) -> DataFrame:
+    """Add to each working row the findings with its key, or nulls. A null ``doc_id`` matches a null one.
+
+    Findings are broadcast only if the caller has counted that they are ``few``. Spark would judge by their
+    size on disk, where lists of offsets look far smaller than they are.
+    """
     found = findings.withColumnsRenamed({"doc_id": "_found_id", "version": "_found_version"})
     same = F.col("doc_id").eqNullSafe(F.col("_found_id")) & (F.col("version") == F.col("_found_version"))
-    return rows.join(found, same, "left").drop("_found_id", "_found_version")
+    return rows.join(found.hint("broadcast" if few else "merge"), same, "left").drop("_found_id", "_found_version")
+
+
+def are_few(rows: DataFrame) -> bool:
+    """Whether some narrow rows are few enough to broadcast."""
+    return rows.count() <= BROADCAST_ROWS
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if there are few enough; otherwise their join is shuffled."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if are_few(rows) else rows
 
 
 def words_of(text: Column | str) -> Column:
