@@ -3,12 +3,15 @@
 from datetime import timedelta
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import CAPACITIES, FUELS, MIDNIGHTS, OWNERS, STATIONS, awkward_tables
 from tests.expected import QUERIES, sql_of
 from tests.support import OPEN, assert_matches_sql, rows_of, write_extract
+from wattloom.analytics.generation import approx_loading_quantiles
+from wattloom.analytics.units import dispatch_limit_breaches
 from wattloom.operators.point_in_time import CROWDED_ABOVE_VERSIONS
 from wattloom.plans.enriched import enriched_totals
 from wattloom.schemas import HISTORY_NAME
@@ -27,7 +30,15 @@ def crowded_extract(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["capacity_factor_all_units", "dispatch_enriched", "fuel_mismatch", "layer_reconciliation", "unmatched_dispatch"],
+    [
+        "capacity_factor_all_units",
+        "dispatch_enriched",
+        "dispatch_limit_breaches",
+        "fuel_mismatch",
+        "layer_reconciliation",
+        "pivotal_owners",
+        "unmatched_dispatch",
+    ],
 )
 def test_query_matches_its_sql(spark, crowded_extract, name):
     assert_matches_sql(QUERIES[name](spark, crowded_extract), sql_of(name), crowded_extract)
@@ -45,3 +56,32 @@ def test_totals_of_fifty_billion_pairs_are_found_without_forming_them(spark):
     )
     totals = enriched_totals(dispatch, history, "owner", by=[]).select("owner", "intervals", "sum_dispatch_mw")
     assert rows_of(totals) == [("Acme", readings * copies, 2.0 * readings * copies)]
+
+
+def test_breaches_and_quantiles_of_twenty_billion_pairs_are_found_without_forming_them(spark):
+    """Version n starts at second 2n and lasts 200,000 seconds; its capacity rises from 10 to 50 in five steps."""
+    readings, versions, span, unit = 500_000, 100_000, 200_000, F.lit("U1").alias("duid")
+    time, power = F.timestamp_seconds("id").alias("interval_datetime"), (F.col("id") % 60 * 1.0).alias("dispatch_mw")
+    dispatch = spark.range(readings).select(unit, time, power, F.lit(99.0).alias("availability_mw"))
+    history = spark.range(versions).select(
+        unit,
+        F.lit("WIND").alias("fuel_type"),
+        (10.0 + 10 * F.floor(F.col("id") / 20_000)).alias("registered_capacity_mw"),
+        F.timestamp_seconds(2 * F.col("id")).alias("effective_from"),
+        F.timestamp_seconds(2 * F.col("id") + span).alias("effective_to"),
+    )
+    seconds, capacities = np.arange(readings), np.arange(10, 60, 10)[:, None]
+    starts = 2 * np.arange(versions).reshape(5, -1)
+    begun, ended = np.stack([each.searchsorted([seconds, seconds - span], "right") for each in starts], axis=1)
+    valid = begun - ended
+
+    highest = np.where(valid > 0, capacities, 0).max(axis=0)
+    breached = (highest > 0) & (seconds % 60 > highest)
+    found = dispatch_limit_breaches(dispatch, history).agg(F.count("*"), F.sum("registered_capacity_mw"))
+    assert rows_of(found) == [(breached.sum(), highest[breached].sum())]
+
+    loadings, estimates = seconds % 60 / capacities, approx_loading_quantiles(dispatch, history).collect()
+    assert [row.pair_count for row in estimates] == [versions * span] * 5
+    for row in estimates:
+        assert valid[loadings < row.approx_loading].sum() <= (row.pct + 1) / 100 * row.pair_count
+        assert valid[loadings <= row.approx_loading].sum() >= (row.pct - 1) / 100 * row.pair_count

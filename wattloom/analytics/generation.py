@@ -11,7 +11,8 @@ from wattloom.functions.market import fuel_category, percent_of, total_mwh
 from wattloom.functions.rounding import round_half_up
 from wattloom.functions.times import period_start
 from wattloom.operators.conform import valid_intervals
-from wattloom.operators.quantiles import sketched_percentiles
+from wattloom.operators.overlaps import counted_versions
+from wattloom.operators.quantiles import weighted_percentiles
 from wattloom.plans.enriched import enrich, enriched_totals
 from wattloom.schemas import DISPATCH
 
@@ -106,10 +107,11 @@ def approx_loading_quantiles(
 ) -> DataFrame:
     """Percentiles of output over registered capacity, per registered fuel; ranks are within one percent."""
     power, capacity = F.col("dispatch_mw"), F.col("registered_capacity_mw")
-    measured, rated = dispatch.where(power.isNotNull()), history.where(capacity > 0)
-    pairs = enrich(measured, rated, "fuel_type", "registered_capacity_mw", how="inner")
-    by_fuel = pairs.withColumn("loading", power / capacity).groupBy("fuel_type")
-    found = sketched_percentiles(by_fuel, "loading", percents, rank_error=0.01)
+    attributes = ["fuel_type", "registered_capacity_mw"]
+    rated = counted_versions(history.where(capacity > 0), attributes)
+    pairs = enrich(dispatch.where(power.isNotNull()), rated, *attributes, "versions", how="inner")
+    loadings = pairs.withColumn("loading", power / capacity)
+    found = weighted_percentiles(loadings, "fuel_type", "loading", "versions", percents, rank_error=0.01)
     found = found.withColumnsRenamed({"total": "pair_count", "estimate": "approx_loading"})
     return found.select("fuel_type", "pct", "pair_count", "approx_loading")
 

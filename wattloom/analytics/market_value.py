@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.market import PRICE_CAP, is_renewable, percent_of, to_mwh, total_mwh
 from wattloom.functions.rounding import round_half_up, without_noise
+from wattloom.operators.overlaps import greatest_versions
+from wattloom.plans.enriched import enrich
+from wattloom.sources.scratch import materialize
 
 REGION_INTERVAL = ["interval_datetime", "region_id"]
 
 # The fuels whose unused availability is lost and cannot be stored for later.
 WEATHER_FUELS = ("WIND", "SOLAR_UTILITY")
 
+# Of overlapping versions, the greatest by these columns says who owns a unit.
+_OWNERSHIP = ("effective_from", "registered_capacity_mw", "region_id", "fuel_type", "station_name", "owner")
+
 
 def unit_spot_revenue(dispatch: DataFrame, demand: DataFrame) -> DataFrame:
     """Each unit's energy per day and its worth at the regional price; charging and negative prices cost."""
@@ -100,6 +106,32 @@ def daily_reserve_margin(dispatch: DataFrame, demand: DataFrame) -> DataFrame:
     return days.select("region_id", "dispatch_date", "tightest.*", "shortfall_intervals")
 
 
+def pivotal_owners(
+    dispatch: DataFrame, demand: DataFrame, history: DataFrame, price_cap: float = PRICE_CAP
+) -> DataFrame:
+    """How often a region's demand could not be met without an owner, and how often the price was then at the cap.
+
+    An owner's residual supply index is what all others offer, over the demand. Below 1, the owner is pivotal.
+    """
+    offers = enrich(dispatch.where(F.col("availability_mw") > 0), greatest_versions(history, _OWNERSHIP), "owner")
+    by_owner = offers.groupBy(*REGION_INTERVAL, "owner").agg(F.sum("availability_mw").alias("own_mw"))
+    by_owner = materialize(by_owner, "offers")
+    markets = by_owner.groupBy(*REGION_INTERVAL).agg(F.sum("own_mw").alias("offered_mw"))
+    load, residual = F.col("total_demand_mw"), round_half_up(F.col("offered_mw") - F.col("own_mw"), 5)
+    markets = markets.join(demand.where(load > 0), REGION_INTERVAL)
+    return (
+        by_owner.where(F.col("owner").isNotNull())
+        .join(markets, REGION_INTERVAL)
+        .groupBy("region_id", "owner")
+        .agg(
+            F.count("*").alias("offered_intervals"),
+            F.count_if(residual < load).alias("pivotal_intervals"),
+            F.count_if((residual < load) & (F.col("rrp") >= price_cap)).alias("pivotal_cap_intervals"),
+            F.min(residual / load).alias("min_residual_supply_index"),
+        )
+    )
+
+
 def renewable_curtailment(dispatch: DataFrame, demand: DataFrame) -> DataFrame:
     """Wind and solar energy per region and day that was on offer but unused, and the part at negative prices."""
     offered, power = F.col("availability_mw"), F.col("dispatch_mw")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.market import PRICE_CAP, price_event, total_mwh
-from wattloom.functions.times import date_array, period_start
+from wattloom.functions.times import INTERVAL_SECONDS, date_array, period_start
 from wattloom.operators.conform import measure_by_delivery
 from wattloom.operators.quantiles import exceedance_curve, sketched_percentiles
 from wattloom.operators.runs import find_runs
-from wattloom.operators.trailing import trailing_days
+from wattloom.operators.trailing import trailing_days, with_lookback
 from wattloom.plans.gold import PRICE_TOTALS, price_statistics, price_totals
 from wattloom.schemas import DEMAND
 from wattloom.sources.tables import distinct_dates
@@ -121,3 +121,26 @@ def price_summary_restatements(bronze_demand: DataFrame, price_cap: float = PRIC
     )
     dates = F.filter(calendar, lambda day: (day >= F.col("known_from")) & ~(day >= F.col("until")).eqNullSafe(True))
     return price_statistics(totals.withColumn("as_of_date", F.explode(dates)), "as_of_date")
+
+
+def gap_filled_demand(demand: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+    """Each region's demand on the five-minute grid, with short gaps filled by a straight line and marked.
+
+    Readings off the grid serve only as ends of such lines. Longer gaps stay empty.
+    """
+    load, now, reach = F.col("total_demand_mw"), F.unix_seconds("interval_datetime"), 60 * max_gap_minutes
+    readings = demand.where(load.isNotNull()).select("region_id", "interval_datetime", load)
+    steps = with_lookback(
+        readings, "region_id", reach, lambda window: {"then": F.lag(now).over(window), "was": F.lag(load).over(window)}
+    )
+    # Each reading supplies the grid times after the one before it, up to its own.
+    then, was = F.when(now - F.col("then") <= reach, F.col("then")).otherwise(now - 1), F.col("was")
+    first, last = F.floor(then / INTERVAL_SECONDS) + 1, F.floor(now / INTERVAL_SECONDS)
+    second = F.col("slot") * INTERVAL_SECONDS
+    on_line = was + (load - was) * (second - then) / (now - then)
+    return steps.withColumn("slot", F.explode(F.when(first <= last, F.sequence(first, last)))).select(
+        "region_id",
+        F.timestamp_seconds(second).alias("interval_datetime"),
+        F.when(second == now, load).otherwise(on_line).alias("total_demand_mw"),
+        (second != now).alias("is_estimated"),
+    )

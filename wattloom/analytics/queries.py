@@ -21,6 +21,11 @@ def half_hour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.period_prices(open_data(spark, data_dir).demand("rrp", "total_demand_mw"), minutes=30)
 
 
+def gap_filled_demand(spark: SparkSession, data_dir: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Regional demand on the five-minute grid, with short gaps estimated and marked."""
+    return prices.gap_filled_demand(open_data(spark, data_dir).demand("total_demand_mw"), max_gap_minutes)
+
+
 def price_event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken stretches of capped or negative prices."""
     return prices.price_event_episodes(open_data(spark, data_dir).demand("rrp"))
@@ -82,6 +87,13 @@ def daily_reserve_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_value.daily_reserve_margin(offers, data.demand("rrp", "total_demand_mw"))
 
 
+def pivotal_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a region's demand exceeded what was on offer without each owner."""
+    data = open_data(spark, data_dir)
+    offers = data.dispatch("region_id", "availability_mw")
+    return market_value.pivotal_owners(offers, data.demand("rrp", "total_demand_mw"), data.history())
+
+
 def renewable_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind and solar energy that was available but not dispatched."""
     data = open_data(spark, data_dir)

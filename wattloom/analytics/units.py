@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import DAY_SECONDS, INTERVAL_SECONDS, period_number, seconds_between
+from wattloom.operators.overlaps import greatest_versions
 from wattloom.operators.running import Fold, with_running
 from wattloom.operators.runs import find_runs
 from wattloom.operators.scd2 import open_versions
@@ -50,10 +51,8 @@ def unit_unavailability_spells(dispatch: DataFrame) -> DataFrame:
 
 def with_registered_capacity(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     """Each silver row once, with the highest positive capacity registered for its moment, if any."""
-    highest = F.max("registered_capacity_mw").alias("registered_capacity_mw")
-    rated = history.where(F.col("registered_capacity_mw") > 0)
-    windows = rated.groupBy("duid", "effective_from", "effective_to").agg(highest)
-    return enrich(dispatch, windows, "registered_capacity_mw").groupBy(*dispatch.columns).agg(highest)
+    highest = greatest_versions(history.where(F.col("registered_capacity_mw") > 0), ["registered_capacity_mw"])
+    return enrich(dispatch, highest, "registered_capacity_mw")
 
 
 def dispatch_limit_breaches(dispatch: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wattloom.operators.running import Fold, with_running
@@ -36,3 +36,30 @@ def sketched_percentiles(groups: GroupedData, value: str, percents: Sequence[int
     sketched = groups.agg(F.count(value).alias("total"), estimates.alias("estimates"))
     by_pct = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate")
     return sketched.select("*", by_pct).drop("estimates")
+
+
+def weighted_percentiles(
+    rows: DataFrame, key: str, value: str, weight: str, percents: Sequence[int], rank_error: float
+) -> DataFrame:
+    """``sketched_percentiles`` per key, as if each row were repeated as often as its positive integer weight says.
+
+    Sketches know no weights, so there is one for each binary digit of the weight. Each is read off at evenly
+    spaced ranks, and only these few points per key are ranked together.
+    """
+    count = round(2 / rank_error)
+    digits = rows.withColumn("digit", F.explode(F.sequence(F.lit(0), F.length(F.bin(weight)) - 1)))
+    ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / count}D' for point in range(count))})")
+    sketches = digits.where(F.getbit(weight, "digit") == 1).groupBy(key, "digit")
+    sketches = sketches.agg(
+        F.call_function("shiftleft", F.count(value), F.col("digit")).alias("mass"),
+        F.percentile_approx(value, ranks, round(5 / rank_error)).alias("points"),
+    )
+    points = sketches.select(key, "mass", F.explode("points").alias("point")).withColumns(
+        {
+            "reached": F.sum("mass").over(Window.partitionBy(key).orderBy("point")) / count,
+            "total": F.call_function("div", F.sum("mass").over(Window.partitionBy(key)), F.lit(count)),
+        }
+    )
+    asked = points.withColumn("pct", F.explode(F.lit(list(percents))))
+    enough = asked.where(100 * F.col("reached") >= F.col("pct") * F.col("total"))
+    return enough.groupBy(key, "pct", "total").agg(F.min("point").alias("estimate"))
