@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tests.support import OPEN, assert_same_rows, at, frame, rows_of
 from wattloom.market_data import Extract
 from wattloom.models import queries
-from wattloom.models.anomalies import dispatch_anomalies
+from wattloom.models.anomalies import dispatch_anomalies, score_dispatch
 from wattloom.models.demand import backtest_demand_forecast
 from wattloom.models.negative_prices import backtest_negative_prices
 from wattloom.models.unit_profiles import DAY_PARTS, cluster_units
 from wattloom.operators.regression import fit_ridge
 from wattloom.schemas import HISTORY_SCHEMA
+from wattloom.sources.scratch import workspace
 
 TIME = "interval_datetime"
 
@@ -153,7 +154,37 @@ def test_units_with_few_readings_are_judged_by_their_fuel_whatever_their_size(sp
     dispatch = frame(spark, rows, "duid string, fuel_type string, dispatch_mw double, availability_mw double")
     prices = frame(spark, [(50.0,)], "rrp double")
     found = dispatch_anomalies(dispatch.withColumns(place), prices.withColumns(place), frame(spark, [], HISTORY_SCHEMA))
-    assert rows_of(found.select("duid", "judged_by")) == [("stalled", "fuel")]
+    assert rows_of(found.select("duid", F.col("own_weight") < 0.2)) == [("stalled", True)]
+
+
+def test_trips_are_found_in_short_histories_incomplete_intervals_and_batteries(spark):
+    random = np.random.default_rng(4)
+    times = [at("2025-01-01") + timedelta(minutes=5 * step) for step in range(576)]
+    prices = list(random.uniform(-40, 200, len(times)))
+    prices[20], prices[200], prices[400] = 80.0, None, -38.0
+    rows = []
+    for step, (time, price) in enumerate(zip(times, prices)):
+        steady = 0.0 if step == 20 else random.normal(90, 1)
+        rows += [(f"{count} readings", time, "R1", steady, 100.0) for count in (47, 48) if step < count]
+        rows += [
+            ("unpriced", time, "R1", 0.0 if step == 200 else random.normal(90, 1), 100.0),
+            ("no availability", time, "R1", steady, None if step in (20, 21) else 100.0),
+            ("battery", time, "R1", 0.0 if step == 400 else random.normal(((price or 190) - 80) / 1.3, 5), 100.0),
+        ]
+    place = "interval_datetime timestamp, region_id string"
+    dispatch = frame(spark, rows, f"duid string, {place}, dispatch_mw double, availability_mw double")
+    demand = frame(spark, [(time, "R1", price) for time, price in zip(times, prices)], f"{place}, rrp double")
+    unregistered = frame(spark, [], HISTORY_SCHEMA)
+    found = dispatch_anomalies(dispatch.withColumn("fuel_type", F.upper("duid")), demand, unregistered)
+    steps = {"47 readings": 20, "48 readings": 20, "unpriced": 200, "no availability": 20, "battery": 400}
+    assert_same_rows(found.select("duid", TIME), [(unit, times[step]) for unit, step in steps.items()])
+
+
+def test_every_interval_with_an_output_is_scored(spark, awkward_extract):
+    data = Extract(spark, awkward_extract)
+    with workspace(spark, "test") as store:
+        scored = score_dispatch(data.dispatch(), data.demand(), store).where(F.col("anomaly_score") < float("inf"))
+        assert_same_rows(scored.select("duid", TIME), data.dispatch().dropna(subset="dispatch_mw").select("duid", TIME))
 
 
 def test_anomalies_are_rare_in_ordinary_dispatch(spark, medium_extract):

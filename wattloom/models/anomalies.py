@@ -9,36 +9,88 @@ from wattloom.analytics.market_value import REGION_INTERVAL
 from wattloom.analytics.units import with_registered_capacity
 from wattloom.functions.times import daily_waves
 from wattloom.operators.regression import fit_ridge, prediction
-from wattloom.sources.scratch import materialize
+from wattloom.sources.scratch import Store, materialize, workspace
+
+# A unit's own model and its fuel's weigh the same once the unit has this many readings.
+PRIOR_READINGS = 8
 
 # Price bands, per MWh, across which a unit's response may rise or fall: units offer in steps.
-_PRICE_BANDS = ((0, 60), (60, 120), (120, 200), (200, 400))
+_PRICE_BANDS = ((-40, 0), (0, 40), (40, 120), (120, 200), (200, 400))
+# No model is trusted to be more exact than this share of a unit's size.
+_MIN_ERROR = 1e-3
+# What a model takes into account; each view includes the ones before it.
+_TIME_ALONE, _WITH_AVAILABILITY, _WITH_PRICE = range(3)
 
 _READING = ("duid", "interval_datetime", "region_id", "dispatch_mw", "availability_mw", "rrp")
 
 
 def _features() -> dict[str, Column]:
     """Output is modelled as a share of availability, and that share as a function of price and time."""
-    price = F.col("rrp")
+    price = F.when(F.col("view") >= _WITH_PRICE, F.col("rrp")).otherwise(0.0)
+    offered = F.when(F.col("view") >= _WITH_AVAILABILITY, F.col("availability_mw") / F.col("size_mw")).otherwise(1.0)
     shares = {
         "base": F.lit(1.0),
         "negative_price": (price < 0).cast("double"),
         **{f"price_to_{high}": F.least(F.greatest(price, F.lit(low)), F.lit(high)) - low for low, high in _PRICE_BANDS},
-        **daily_waves("interval_datetime", harmonics=2),
+        **daily_waves("interval_datetime", harmonics=3),
     }
-    return {name: F.col("availability_mw") / F.col("size_mw") * share for name, share in shares.items()}
+    return {name: offered * share for name, share in shares.items()}
+
+
+def _readings(dispatch: DataFrame, demand: DataFrame, store: Store) -> DataFrame:
+    """Each measured interval with its unit's ``size_mw``, its ``loading`` and the fullest ``view`` that it allows."""
+    measured = dispatch.where(F.col("dispatch_mw").isNotNull())
+    priced = measured.join(demand.select(*REGION_INTERVAL, "rrp"), REGION_INTERVAL, "left")
+    priced = store(priced.select(*_READING, "fuel_type"))
+    extents = [F.nullif(F.max(F.abs(name)), F.lit(0.0)) for name in ("availability_mw", "dispatch_mw")]
+    sizes = store(priced.groupBy("duid").agg(F.coalesce(*extents, F.lit(1.0)).alias("size_mw")))
+    view = (
+        F.when(F.col("availability_mw").isNull(), _TIME_ALONE)
+        .when(F.col("rrp").isNull(), _WITH_AVAILABILITY)
+        .otherwise(_WITH_PRICE)
+    )
+    return priced.join(sizes, "duid").withColumns({"loading": F.col("dispatch_mw") / F.col("size_mw"), "view": view})
+
+
+def _with_fit(scored: DataFrame, readings: DataFrame, group: str, name: str, store: Store) -> DataFrame:
+    """Add a struct with the ``expected`` loading under the group's model, its ``readings`` and their ``variance``.
+
+    Every reading also trains the lesser views, so a rare interval without a price still has a sound model.
+    Its own error is left out of the variance, or a large fault would hide itself.
+    """
+    features, model = _features(), F.struct(group, "view")
+    lessons = readings.withColumn("view", F.explode(F.sequence(F.lit(_TIME_ALONE), "view")))
+    models = store(fit_ridge(lessons.withColumns({**features, "model": model}), "model", list(features), "loading"))
+    fitted = scored.withColumn("model", model).join(models, "model").withColumn("expected", prediction(list(features)))
+    count = F.col("sample_count")
+    others = count * F.col("rmse") ** 2 - (F.col("loading") - F.col("expected")) ** 2
+    fit = F.struct("expected", count.alias("readings"), (others / F.greatest(count - 1, F.lit(1))).alias("variance"))
+    return fitted.select(*scored.columns, fit.alias(name))
+
 
+def score_dispatch(dispatch: DataFrame, demand: DataFrame, store: Store) -> DataFrame:
+    """Every silver interval that has an output, with its ``expected_mw`` and ``anomaly_score``.
+
+    Expectation and usual error are means of those of the unit's own model and its fuel's. ``own_weight``
+    grows smoothly with the unit's readings. The score is the departure in multiples of the usual error.
+    An interval without price or availability is judged by models that do without them.
+    """
+    readings = _readings(dispatch, demand, store)
+    scored = _with_fit(readings.withColumns(_features()), readings, "duid", "own", store)
+    scored = _with_fit(scored, readings, "fuel_type", "peers", store)
+    weight = F.col("own.readings") / (F.col("own.readings") + PRIOR_READINGS)
 
-def _with_model(readings: DataFrame, min_samples: int) -> DataFrame:
-    """Add the ``model`` that each reading belongs to, and its unit's ``size_mw``, by which units are compared."""
-    units = readings.groupBy("duid").agg(
-        (F.count("*") >= min_samples).alias("has_own_model"),
-        F.coalesce(F.nullif(F.max(F.abs("availability_mw")), F.lit(0.0)), F.lit(1.0)).alias("size_mw"),
+    def blended(field: str) -> Column:
+        return weight * F.col("own")[field] + (1 - weight) * F.col("peers")[field]
+
+    error = F.sqrt(F.greatest(blended("variance"), F.lit(_MIN_ERROR**2)))
+    return scored.select(
+        *_READING,
+        (blended("expected") * F.col("size_mw")).alias("expected_mw"),
+        (F.abs(F.col("loading") - blended("expected")) / error).alias("anomaly_score"),
+        weight.alias("own_weight"),
+        "size_mw",
     )
-    own = F.col("has_own_model")
-    name = F.when(own, F.col("duid")).otherwise(F.col("fuel_type")).alias("name")
-    model = F.struct(F.when(own, "unit").otherwise("fuel").alias("judged_by"), name)
-    return readings.join(units, "duid").select(*_READING, "size_mw", model.alias("model"))
 
 
 def dispatch_anomalies(
@@ -48,29 +100,15 @@ def dispatch_anomalies(
     *,
     min_score: float = 4.0,
     min_share_of_capacity: float = 0.05,
-    min_samples: int = 48,
 ) -> DataFrame:
-    """The silver intervals whose output is far from what a model of the unit expects.
-
-    An interval can be judged if it has output, availability and a price. A unit with ``min_samples``
-    such intervals has a model of its own. The others share one per fuel, if together they have that
-    many; ``judged_by`` tells which.
+    """The intervals of ``score_dispatch`` that reach ``min_score``.
 
-    ``anomaly_score`` is the departure in multiples of the model's usual error. A very steady unit has
-    a tiny usual error, so a departure must also amount to a share of its registered capacity, or of
-    its availability if it is not registered.
+    A very steady unit has a tiny usual error, so a departure must also amount to a share of its registered
+    capacity, or of its highest availability if it is not registered.
     """
-    priced = dispatch.join(demand.select(*REGION_INTERVAL, "rrp"), REGION_INTERVAL).select(*_READING, "fuel_type")
-    complete = F.col("dispatch_mw").isNotNull() & F.col("availability_mw").isNotNull() & F.col("rrp").isNotNull()
-    features, size = _features(), F.col("size_mw")
-    observed = _with_model(materialize(priced.where(complete), "priced-dispatch"), min_samples)
-    observed = observed.withColumns({**features, "loading": F.col("dispatch_mw") / size})
-    models = fit_ridge(observed, "model", list(features), "loading").where(F.col("sample_count") >= min_samples)
-
+    with workspace(dispatch.sparkSession, "anomalies") as store:
+        unusual = score_dispatch(dispatch, demand, store).where(F.col("anomaly_score") >= min_score)
+        rated = with_registered_capacity(materialize(unusual, "anomalies"), history)
     departure = F.abs(F.col("dispatch_mw") - F.col("expected_mw"))
-    score = F.try_divide(departure, F.col("rmse") * size).alias("anomaly_score")
-    scored = observed.join(models, "model").withColumn("expected_mw", prediction(list(features)) * size)
-    scored = scored.select(*_READING, "expected_mw", score, "model.judged_by")
-    unusual = with_registered_capacity(scored.where(F.col("anomaly_score") >= min_score), history)
-    capacity = F.coalesce("registered_capacity_mw", F.abs("availability_mw"))
-    return unusual.where(departure > min_share_of_capacity * capacity)
+    matters = departure >= min_share_of_capacity * F.coalesce("registered_capacity_mw", "size_mw")
+    return rated.where(matters).drop("size_mw")
