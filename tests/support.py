@@ -123,6 +123,12 @@ def data_files(path: str) -> set[str]:
     return {str(file.relative_to(folder)) for file in folder.rglob("part-*.parquet")}
 
 
+def rows_written_since(path: str, files_before: set[str]) -> int:
+    """The rows in the Parquet files below a local folder that are new, and not just moved."""
+    known, folder = {Path(name).name for name in files_before}, Path(path.removeprefix("file:"))
+    return sum(pq.read_metadata(folder / name).num_rows for name in data_files(path) if Path(name).name not in known)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
@@ -135,19 +141,6 @@ def executed_plan(result: DataFrame) -> str:
     return plan_of(result).split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for the sudden end of a job."""
 

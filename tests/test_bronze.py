@@ -2,17 +2,21 @@
 
 import csv
 import os
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, data_files, day, frame, rows_of, settings, stopping, write_file
+from tests.support import assert_same_rows, at, data_files, day, frame, plan_of, rows_of, stopping, write_file
 from wattloom.plans import bronze
 from wattloom.plans.warehouse import Warehouse
+from wattloom.quality.landed_files import audit_files
 from wattloom.schemas import DEMAND, GENERATORS
-from wattloom.sources.inbox import Inbox
-from wattloom.sources.tables import DatedTable
+from wattloom.session import settings
+from wattloom.sources.files import Folder
+from wattloom.sources.inbox import HiddenFiles, Inbox
+from wattloom.streaming.ingest import StreamingIngest
 
 HEADER = ",".join(DEMAND.fields)
 
@@ -74,6 +78,34 @@ def test_any_text_survives_a_round_trip_through_a_file(spark, tmp_path, quoting)
     assert_same_rows(Inbox.at(spark, GENERATORS, str(path)).read().select(*GENERATORS.fields), records)
 
 
+def test_batch_stream_and_audit_agree_on_what_a_record_is(spark, table, inbox, landing, tmp_path):
+    write_file(landing / "tabs.csv", HEADER, "\t", "t,A", "\t\t,\x01", HEADER)
+    write_file(landing / "blank first line.csv", "", "t,B")
+    write_file(landing / "wide.csv", HEADER, "t,C" + "," * 200_000, 't,"D"' + ',""' * 200_000)
+    write_file(landing / "long.csv", HEADER, *["t,E"] * 50_000)
+    write_file(landing / "only a header.csv", HEADER)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        bronze.load_new_files(table, inbox)
+        audited = rows_of(audit_files(inbox.read_lines(), DEMAND).agg(F.sum("record_count")))
+        for loaded in (inbox.read(), table.read(), StreamingIngest(inbox, f"{tmp_path}/stream").catch_up()):
+            counts = dict(rows_of(loaded.groupBy("region_id").count()))
+            assert counts == {None: 1, "\x01": 1, "region_id": 1, "A": 1, "B": 1, "C": 1, "D": 1, "E": 50_000}
+            assert audited == [(sum(counts.values()),)]
+    assert not re.search("Exchange|Python", plan_of(inbox.read()))
+
+
+@pytest.mark.parametrize("name", ["_a.csv", "2025/01/06/.a.csv", "2025/_late/a.csv"])
+def test_files_that_spark_would_pass_over_are_refused(table, inbox, landing, tmp_path, name):
+    for harmless in ("a.csv", "_SUCCESS", "2025/.b.csv.tmp", "_temporary/0/c.csv"):
+        write_file(landing / harmless, HEADER, "t,A")
+    assert inbox.read().count() == 1
+    write_file(landing / name, HEADER, "t,B")
+    stream = StreamingIngest(inbox, f"{tmp_path}/stream")
+    for read in (inbox.read, inbox.read_lines, lambda: bronze.load_new_files(table, inbox), stream.catch_up):
+        with pytest.raises(HiddenFiles):
+            read()
+
+
 def test_windows_line_ends_are_not_part_of_the_last_field(inbox, landing):
     write_file(landing / "a.csv", f"{HEADER}\r", "t,R1,1,2,3\r")
     assert inbox.read().first().scheduled_generation_mw == 3.0
@@ -103,14 +135,25 @@ def test_only_new_files_are_loaded(table, inbox, landing):
     assert data_files(f"{table.path}/ingestion_date=2025-01-07") == untouched
 
 
-def test_a_new_file_at_the_top_of_the_tree_does_not_reopen_the_older_ones(spark, table, inbox, landing):
-    write_file(landing / "2025/01/06/wide.csv", HEADER, "t,A" + "," * 100)
-    os.utime(landing / "2025/01/06/wide.csv", (86400, 86400))
+def test_a_backlog_is_loaded_in_steps_and_no_file_is_opened_twice(table, inbox, landing, monkeypatch):
+    opened, read_paths = [], inbox.read_paths
+    monkeypatch.setattr(inbox, "read_paths", lambda paths: opened.append(len(paths)) or read_paths(paths))
+    monkeypatch.setattr(bronze, "FILES_PER_STEP", 2)
+    for region in "ABC":
+        write_file(landing / f"2025/01/06/{region}.csv", HEADER, f"t,{region}")
     bronze.load_new_files(table, inbox)
-    write_file(landing / "undated.csv", HEADER, "t,B")
-    # This reader would fail on the older file.
-    bronze.load_new_files(table, Inbox(spark, DEMAND, str(landing), max_fields=10))
-    assert regions(table) == ["A", "B"]
+    files = data_files(table.path)
+    write_file(landing / "2025/01/06/D.csv", HEADER, "t,D")
+    bronze.load_new_files(table, inbox)
+    assert regions(table) == list("ABCD") and opened == [2, 1, 1] and files < data_files(table.path)
+
+
+def test_adopted_rows_outlast_a_landed_file_of_the_same_name(spark, table, inbox, landing):
+    bronze.adopt_rows(table, loads(spark, ("adopted", "2025/01/06/a.csv", "2025-01-06 04:00")))
+    for region in ("hal", "half and whole"):
+        write_file(landing / "2025/01/06/a.csv", HEADER, f"t,{region}")
+        bronze.load_new_files(table, inbox, stamp_arrival=True)
+        assert regions(table) == ["adopted", region]
 
 
 def test_a_file_that_was_caught_half_written_is_loaded_again_in_its_place(table, inbox, landing):
@@ -124,9 +167,10 @@ def test_a_file_that_was_caught_half_written_is_loaded_again_in_its_place(table,
     assert rows_of(table.read().select("source_file_name").distinct()) == [("2025/01/06/a.csv",)]
 
 
-def test_a_stop_between_the_rows_and_the_ledger_doubles_nothing(table, inbox, landing):
+@pytest.mark.parametrize("moved", ["ingestion_date=", "_ledger/"])
+def test_a_stop_between_the_rows_and_the_ledger_doubles_nothing(table, inbox, landing, moved):
     write_file(landing / "2025/01/06/a.csv", HEADER, "t,A")
-    with stopping(DatedTable, "rewrite", after=True):
+    with stopping(Folder, "rename", after=True, when=lambda _, name, new_name: new_name.startswith(moved)):
         bronze.load_new_files(table, inbox)
     write_file(landing / "2025/01/06/b.csv", HEADER, "t,B")
     bronze.load_new_files(table, inbox)

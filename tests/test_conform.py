@@ -2,11 +2,12 @@
 
 from itertools import combinations
 
-from tests.support import assert_same_rows, at, day, frame, rows_of, settings
+from tests.support import assert_same_rows, at, day, frame, rows_of
 from wattloom.market_data import Extract
 from wattloom.operators.conform import clean_intervals, rejection_reason, valid_intervals
 from wattloom.operators.dedupe import merge_and_classify
 from wattloom.schemas import DISPATCH
+from wattloom.session import settings
 
 
 def bronze(spark, *rows):

@@ -7,7 +7,19 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import OPEN, Stopped, assert_same_rows, at, data_files, day, frame, rows_of, stopping, write_file
+from tests.support import (
+    OPEN,
+    Stopped,
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    frame,
+    plan_of,
+    rows_of,
+    stopping,
+    write_file,
+)
 from wattloom.cli import main
 from wattloom.market_data import Extract
 from wattloom.plans import daily_load, queries
@@ -17,7 +29,9 @@ from wattloom.plans.gold import PRICE_SUMMARY
 from wattloom.plans.register import StaleSnapshot
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, GENERATORS
+from wattloom.session import settings
 from wattloom.sources.files import Folder, Progress
+from wattloom.sources.tables import DatedTable
 
 
 def land(landing, feed, name, landed, *records):
@@ -177,11 +191,67 @@ def test_reprocessing_takes_a_broken_load_out_of_the_reports_even_after_a_stop(s
     demand = frame(spark, [row("cut off", 9.0, "04:00"), row("R1", 50.0, "05:00")], DEMAND.bronze_schema)
     adopt_tables(warehouse, frame(spark, [], DISPATCH.bronze_schema), demand)
     refresh_layers(warehouse)
-    assert warehouse.gold[PRICE_SUMMARY].finished.read().count() == 2
+    assert warehouse.gold[PRICE_SUMMARY].read().count() == 2
     with stopping(daily_load, "refresh_layers"):
         daily_load.reprocess(warehouse, day("2025-01-02"))
     daily_load.reprocess(warehouse, day("2025-01-02"))
-    assert rows_of(warehouse.gold[PRICE_SUMMARY].finished.read()) == [("R1", 50.0, 50.0, 50.0, 0, 0)]
+    assert rows_of(warehouse.gold[PRICE_SUMMARY].read()) == [("R1", 50.0, 50.0, 50.0, 0, 0)]
+
+
+def test_a_stream_and_the_daily_batch_take_turns_on_one_warehouse(spark, run, landing, prefix):
+    warehouse = run()
+    land_second_day(landing)
+    command = ["stream-load", f"--landing={landing}", f"--warehouse={warehouse.root}", f"--prefix={prefix}"]
+    with stopping(DatedTable, "patch", after=True, when=lambda table, *_, **__: "dispatch_interval" in table.path):
+        main(command)
+    main(command)
+    assert rows_of(spark.table(f"{prefix}gold.region_price_summary_v")) == [("R1", 20.0, -10.0, 50.0, 0, 1)]
+    assert rows_of(spark.table(f"{prefix}gold.generation_mix_by_fuel_type_v"))[1] == ("R1", "RENEWABLES", 25.0)
+    assert rows_of(spark.table(f"{prefix}gold.top_10_generators_by_dispatch_volume_v"))[1][4:] == (10.0, 50.0)
+    assert_reflects_both_days(run())
+
+
+def test_a_half_written_file_leaves_no_trace_once_it_is_whole(spark, run, landing, prefix, monkeypatch):
+    land(landing, DEMAND, "2025/01/06/b.csv", "2025-01-06 04:00", "2025-01-03 12:00:00,KO")
+    run()
+    land(landing, DEMAND, "2025/01/06/b.csv", "2025-01-06 04:01", "2025-01-04 12:00:00,KOR1,5,1,1")
+    with stopping(daily_load, "refresh_layers"):
+        run()
+    plans, replace = [], DatedTable.replace
+    monkeypatch.setattr(DatedTable, "replace", lambda *given: plans.append(plan_of(given[1])) or replace(*given))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        warehouse = run()
+    assert [row.region_id for row in spark.table(f"{prefix}gold.region_price_summary_v").collect()] == ["KOR1", "R1"]
+    assert warehouse.silver[DEMAND].dates() == [day("2025-01-04"), day("2025-01-05")]
+    assert spark.sql(f"SHOW PARTITIONS {prefix}silver.region_demand_interval").count() == 2
+    assert any("GreaterThanOrEqual(interval_datetime,2025-01-03)" in plan for plan in plans)
+
+
+def test_a_withdrawal_restores_what_it_had_replaced_and_is_not_loaded_again(spark, run, landing, prefix):
+    def published():
+        names = [*warehouse.tables(), *(f"gold.{report.view_name}" for report in warehouse.gold)]
+        return {name: sorted(rows_of(spark.table(prefix + name)), key=str) for name in names}
+
+    warehouse = run()
+    expected, when = published(), "2025-01-07 04:00"
+    land(landing, DISPATCH, "2025/01/07/a.csv", when, "2025-01-05 12:00:00,U1,R9,1", "2025-01-06 12:00:00,U2,R1,1")
+    land(landing, DEMAND, "2025/01/07/a.csv", when, "2025-01-05 12:00:00,R1,1", "2025-01-06 12:00:00,R9,1")
+    run()
+    with stopping(daily_load, "refresh_enriched"):
+        daily_load.withdraw(warehouse, [day("2025-01-07")])
+    main(["withdraw", "2025-01-07", f"--warehouse={warehouse.root}", f"--prefix={prefix}"])
+    assert run().enriched.dates() == [day("2025-01-05")]
+    assert published() == expected
+
+
+def test_the_stored_top_list_breaks_ties_by_unit(spark, run, landing, prefix):
+    units, when = {f"T{number}": f"Station {9 - number}" for number in range(8)}, "2025-01-06 04:00"
+    land(landing, DISPATCH, "2025/01/06/a.csv", when, *(f"2025-01-05 12:00:00,{unit},R1,12" for unit in units))
+    land(landing, GENERATORS, "g.csv", when, *(f"{unit},{station}" for unit, station in units.items()))
+    run()
+    view = spark.table(f"{prefix}gold.top_10_generators_by_dispatch_volume_v")
+    assert [row.station for row in view.collect()] == list(units.values())
+    assert "Sort [report_position" in plan_of(view)
 
 
 def test_the_warehouse_commands(spark, small_extract, tmp_path, landing, prefix, capsys):

@@ -6,8 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import OPEN, assert_same_rows, at, executed_plan, frame, settings
+from tests.support import OPEN, assert_same_rows, at, executed_plan, frame
 from wattloom.operators.point_in_time import join_valid_versions
+from wattloom.session import settings
 
 FACTS = "duid string, interval_datetime timestamp"
 VERSIONS = "duid string, label int, effective_from timestamp, effective_to timestamp"

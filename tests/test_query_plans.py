@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 from wattloom.analytics import queries as analytics
 from wattloom.plans import queries as layers
+from wattloom.session import settings
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 

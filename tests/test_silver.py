@@ -1,10 +1,11 @@
 """Incremental upkeep of silver and of the enriched view."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.support import OPEN, assert_same_rows, at, data_files, day, frame, stopping
+from tests.support import OPEN, assert_same_rows, at, data_files, day, frame, plan_of, stopping
 from wattloom.operators.conform import clean_intervals
 from wattloom.plans.enriched import enrich, refresh_enriched
 from wattloom.plans.register import apply_snapshots
@@ -33,7 +34,7 @@ def warehouse(spark, tmp_path):
 
 
 def rewritten_dates(table, files_before):
-    return sorted({Path(name).parts[0].partition("=")[2] for name in data_files(table.path) ^ files_before})
+    return sorted({Path(name).parts[-2].partition("=")[2] for name in data_files(table.path) ^ files_before})
 
 
 def test_a_run_rewrites_only_the_dates_of_the_rows_after_the_mark(spark, warehouse):
@@ -51,7 +52,7 @@ def test_a_run_rewrites_only_the_dates_of_the_rows_after_the_mark(spark, warehou
     assert data_files(silver.path) == after
 
 
-@pytest.mark.parametrize("unsaved", ["run", "staged", "revisions", "high_water_mark"])
+@pytest.mark.parametrize("unsaved", ["run", "moving", "revisions", "high_water_mark"])
 def test_a_restart_gives_the_same_table_and_the_same_account_of_changes(spark, tmp_path, warehouse, unsaved):
     silver, rows = warehouse.silver[DISPATCH], bronze(spark, EARLY + LATE)
     changes = change_table(spark, f"{tmp_path}/changes", DISPATCH)
@@ -63,6 +64,16 @@ def test_a_restart_gives_the_same_table_and_the_same_account_of_changes(spark, t
     assert_same_rows(changes.read().select("dispatch_mw", "change_type"), [(9.0, "update"), (4.0, "insert")])
 
 
+def test_stored_rows_pass_no_exchange_unless_their_key_comes_again(spark, warehouse, monkeypatch):
+    plans, write = [], DatedTable._write
+    monkeypatch.setattr(DatedTable, "_write", lambda *given: plans.append(plan_of(given[1])) or write(*given))
+    update_silver(warehouse.silver[DISPATCH], DISPATCH, bronze(spark, LATE))
+    (only_write,) = plans
+    copied, _, merged = only_write.partition("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin.*LeftAnti.*\\n.*FileScan parquet", copied)
+    assert re.search("BroadcastHashJoin.*LeftSemi", merged) and "hashpartitioning" not in merged
+
+
 def test_the_view_is_refreshed_only_where_rows_or_versions_changed(spark, warehouse):
     view, silver, history = warehouse.enriched, warehouse.silver[DISPATCH], warehouse.history
     history.replace(frame(spark, [("U1", "S", "R1", "WIND", "Old", 5.0, at("2024-01-01"), OPEN)], HISTORY_SCHEMA))

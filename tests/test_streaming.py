@@ -8,16 +8,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, day, rows_of, stopping, write_file, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    frame,
+    rows_of,
+    rows_written_since,
+    stopping,
+    write_file,
+    write_rows,
+)
 from wattloom.cli import main
 from wattloom.market_data import Extract
 from wattloom.operators.conform import valid_intervals
-from wattloom.schemas import DEMAND, DISPATCH
+from wattloom.schemas import DEMAND, DISPATCH, HISTORY_SCHEMA
+from wattloom.sources import tables
 from wattloom.sources.inbox import Inbox
 from wattloom.sql import statement
-from wattloom.streaming.first_arrivals import FirstArrivals, first_arrivals_within
+from wattloom.streaming.first_arrivals import FirstArrivals
 from wattloom.streaming.ingest import StreamingIngest
-from wattloom.streaming.job import start_query
 from wattloom.streaming.landing_zone import follow_landing_zone
 from wattloom.streaming.late_rows import LateRowRouter
 from wattloom.streaming.price_alerts import PriceCapIncidents, PriceEventAlerts
@@ -94,16 +106,47 @@ def test_corrections_replace_all_enriched_rows_of_their_key(spark, tmp_path, awk
     assert_matches_sql(result, statement("wattloom.plans", "dispatch_enriched"), awkward_extract)
 
 
-def test_routes_follow_deliveries_however_batches_cut_them(spark, tmp_path, awkward_extract):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_routes_follow_deliveries_however_batches_cut_them(spark, tmp_path, awkward_extract, latest_first):
     def router():
         return LateRowRouter(spark, f"{tmp_path}/job", DISPATCH)
 
     position = DISPATCH.bronze_schema.names.index("ingestion_date")
-    in_date_order = sorted(shuffled(DISPATCH), key=lambda row: row[position])
-    result = run_with_a_replay(spark, tmp_path, router, {DISPATCH: in_date_order})
+    rows = sorted(shuffled(DISPATCH), key=lambda row: row[position], reverse=latest_first)
+    result = run_with_a_replay(spark, tmp_path, router, {DISPATCH: rows})
     assert_matches_sql(result, statement("wattloom.streaming", "stream_late_row_routing"), awkward_extract)
-    kept = router().on_time.read_all().unionByName(router().set_aside.read_all())
-    assert_same_rows(kept.select(*DISPATCH.bronze_schema.names), in_date_order)
+    kept = router().on_time.read().unionByName(router().set_aside.read())
+    assert_same_rows(kept.select(*DISPATCH.bronze_schema.names), rows)
+
+
+def test_a_row_that_an_earlier_delivery_makes_late_is_moved_once_despite_a_stop(spark, tmp_path):
+    source, job = Deliveries(spark, tmp_path, DISPATCH), LateRowRouter(spark, f"{tmp_path}/job", DISPATCH)
+    source.send([reading("2024-12-01 00:00:00", 1.0), reading("2024-12-30 00:00:00", 2.0)])
+    job.catch_up(source.stream)
+    source.send([(*reading("2024-12-31 00:00:00", 3.0)[:6], day("2025-01-01"), "a.csv", at("2025-01-01"))])
+    with stopping(tables.DatedTable, "patch", after=True):
+        job.catch_up(source.stream)
+    job.catch_up(source.stream)
+    assert_same_rows(job.set_aside.read().select("dispatch_mw"), [(1.0,)])
+    assert_same_rows(job.on_time.read().select("dispatch_mw"), [(2.0,), (3.0,)])
+
+
+@pytest.mark.parametrize("units", [100, 600])
+def test_what_one_row_writes_does_not_grow_with_its_day(spark, tmp_path, monkeypatch, units):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 50)
+    source = Deliveries(spark, tmp_path, DISPATCH)
+    job = LiveEnriched(spark, f"{tmp_path}/job", frame(spark, [], HISTORY_SCHEMA))
+
+    def rows_written(power, *numbers):
+        before, (time, _, *rest) = data_files(job.folder), reading("2025-01-01 12:00:00", power)
+        source.send([(time, f"U{number}", *rest) for number in numbers])
+        job.catch_up(source.stream)
+        return rows_written_since(job.folder, before)
+
+    assert rows_written(1.0, *range(units)) == 2 * units
+    assert rows_written(1.0, units) == 2
+    assert rows_written(5.0, 7) <= 2 * 50
+    assert rows_of(job.read().agg(F.count("*"), F.sum("dispatch_mw"))) == [(units + 1, units + 5.0)]
 
 
 def test_a_table_of_several_files_is_streamed_in_batches_of_bounded_size(spark, tmp_path, awkward_extract):
@@ -138,19 +181,6 @@ def test_each_key_is_passed_once_as_one_of_its_input_rows(spark, awkward_extract
     assert set(rows_of(passed)) <= set(rows_of(sent))
 
 
-def test_bounded_deduplication_drops_repeats_and_rows_behind_the_watermark(spark, tmp_path):
-    source = Deliveries(spark, tmp_path, DISPATCH)
-    writer = first_arrivals_within(source.stream, DISPATCH, "1 day").writeStream.option("path", f"{tmp_path}/out")
-    for rows in (
-        [reading("2025-01-05 00:00:00", 1.0)] * 2,
-        [reading("2025-01-05T00:00:00", 2.0), reading("2025-01-04 12:00:00", 3.0)],
-        [reading("2025-01-01 00:00:00", 4.0)],
-    ):
-        source.send(rows)
-        start_query(writer, f"{tmp_path}/checkpoint", None).awaitTermination()
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("dispatch_mw"), [(1.0,), (3.0,)])
-
-
 def test_a_late_reading_joins_two_incidents(spark, tmp_path):
     source, job = Deliveries(spark, tmp_path, DEMAND), PriceCapIncidents(spark, f"{tmp_path}/job")
 
@@ -197,6 +227,19 @@ def test_the_stream_command_runs_several_jobs_off_one_landing_zone(spark, tmp_pa
     assert "|U1  |12.0" in enriched
 
 
+def test_the_later_file_of_a_backlog_corrects_the_earlier_one_downwards(spark, tmp_path):
+    for number, price in ((6, 17500), (7, 50)):
+        path = tmp_path / "landing" / DEMAND.landing_folder / f"2025/01/0{number}/a.csv"
+        write_file(path, "header", f"2025-01-05 12:00:00,R1,{price}")
+        os.utime(path, (number * 86400,) * 2)
+    job = LivePriceSummary(spark, f"{tmp_path}/job")
+    follow_landing_zone(spark, f"{tmp_path}/landing", f"{tmp_path}/bronze", [job])
+    assert rows_of(job.read()) == [("R1", 50.0, 50.0, 50.0, 0, 0)]
+
+    stepwise = StreamingIngest(Inbox(spark, DEMAND, f"{tmp_path}/landing"), f"{tmp_path}/steps", batch_bytes=1)
+    assert stepwise.catch_up().count() == stepwise.table.revision() == 2
+
+
 def test_jobs_left_running_take_in_files_that_land_later(spark, tmp_path):
     land_interval(tmp_path / "landing", "05", 10)
     land_interval(tmp_path / "upload", "10", 30)

@@ -17,16 +17,17 @@ from wattloom.market_data import Extract, open_data
 from wattloom.operators.stack import stack_tables
 from wattloom.plans.bronze import last_delivery
 from wattloom.plans.csv_flow import CsvFlow
-from wattloom.plans.daily_load import adopt_tables, refresh_layers, reprocess, run_daily_load
+from wattloom.plans.daily_load import adopt_tables, refresh_layers, reprocess, run_daily_load, withdraw
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
 from wattloom.plans.register import apply_snapshots
 from wattloom.plans.warehouse import Warehouse
 from wattloom.quality.landed_files import audit_files
 from wattloom.quality.warehouse_grain import grain_summary
-from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS
+from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS
 from wattloom.session import build_session
 from wattloom.sources.inbox import Inbox
 from wattloom.streaming.first_arrivals import FirstArrivals
+from wattloom.streaming.ingest import stream_into_warehouse
 from wattloom.streaming.job import StreamJob
 from wattloom.streaming.landing_zone import follow_landing_zone
 from wattloom.streaming.late_rows import LateRowRouter
@@ -102,6 +103,15 @@ def _daily_load(spark: SparkSession, args: Namespace) -> None:
     run_daily_load(spark, args.landing, args.warehouse, args.prefix)
 
 
+def _stream_load(spark: SparkSession, args: Namespace) -> None:
+    inboxes = [Inbox.in_landing_zone(spark, feed, args.landing) for feed in INTERVAL_FEEDS]
+    stream_into_warehouse(Warehouse(spark, args.warehouse, args.prefix), inboxes, args.every).awaitTermination()
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    withdraw(Warehouse(spark, args.warehouse, args.prefix), args.dates)
+
+
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
     reprocess(Warehouse(spark, args.warehouse, args.prefix), args.date)
 
@@ -179,6 +189,11 @@ def _parser() -> ArgumentParser:
     command("adopt", _adopt, "start a warehouse from exported tables", "extract", "warehouse")
     summary = "load new files and bring all layers up to date"
     command("daily-load", _daily_load, summary, "landing", "warehouse", has_result=False)
+    summary = "stream interval files into all layers as they land"
+    stream_load = command("stream-load", _stream_load, summary, "landing", "warehouse", has_result=False)
+    summary = "take the deliveries of some ingestion dates back out of all layers"
+    withdrawal = command("withdraw", _withdraw, summary, "warehouse", has_result=False)
+    withdrawal.add_argument("dates", nargs="+", type=date.fromisoformat)
     summary = "keep only the latest load of each file of one ingestion date"
     reprocess = command("reprocess", _reprocess, summary, "warehouse", has_result=False)
     reprocess.add_argument("date", type=date.fromisoformat)
@@ -191,7 +206,8 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, "run jobs on files as they land", "landing", "state", has_result=False)
     stream.add_argument("jobs", nargs="+", choices=_STREAM_JOBS)
-    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"; else stop when caught up')
+    for options in (stream, stream_load):
+        options.add_argument("--every", help='keep running at an interval such as "5 minutes", and not until caught up')
     stream.add_argument("--data", help=f"for the enriched job's generator history: {_FOLDERS['data']}")
     stream.add_argument("--rows", type=int, default=10, help="how many rows of each result to show at the end")
 

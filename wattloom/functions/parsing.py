@@ -55,3 +55,8 @@ def folder_date(path: Column) -> Column:
     """The date of the ``yyyy/MM/dd`` folders just before the file name, null if there is no real one."""
     folders = F.regexp_extract(F.substring_index(path, "/", -4), _DATED_FOLDERS, 1)
     return F.replace(folders, F.lit("/"), F.lit("-")).try_cast("date")
+
+
+def percent_decoded(path: Column) -> Column:
+    """A path with its ``%XX`` escapes undone. A plus sign is itself, where ``url_decode`` would make it a space."""
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)

@@ -69,11 +69,9 @@ class MarketData(ABC):
     def silver(self, feed: IntervalFeed, values: Sequence[str] = (), dates: DateRange | None = None) -> DataFrame:
         """One row per key and time, with the named value columns or all, and only between ``dates`` if given."""
 
-    def bronze_stream(self, feed: IntervalFeed, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-        """The feed's bronze records as a stream with the declared schema, so many bytes at a time or all at once."""
-        reader = self.spark.readStream.schema(feed.bronze_schema)
-        if batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    def bronze_stream(self, feed: IntervalFeed, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The feed's bronze records as a stream with the declared schema, so many bytes at a time."""
+        reader = self.spark.readStream.schema(feed.bronze_schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self._stream_source(feed))
 
     def demand(self, *values: str) -> DataFrame:

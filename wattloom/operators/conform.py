@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def with_parsed_time(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("interval_datetime", F.explode(F.array(parse_time(F.col("interval_datetime")))))
 
 
+def sent_between(first: date, last: date) -> Column:
+    """Whether a bronze row's time may lie on these dates. Valid times sort as text, so a scan can skip the rest."""
+    return F.col("interval_datetime").between(str(first), f"{last}T23:59:59")
+
+
 def with_dispatch_date(rows: DataFrame) -> DataFrame:
     """Add the calendar date of the interval; midnight belongs to the day it starts."""
     return rows.withColumn("dispatch_date", F.col("interval_datetime").cast("date"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import DAY_SECONDS, period_number
 from wattloom.operators.running import Fold, with_running
 from wattloom.operators.time_bins import END_OF_TIME, bin_facts, bin_versions, is_empty_visit
+from wattloom.operators.touched import BROADCAST_LIMIT_BYTES
 from wattloom.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
 CROWDED_ABOVE_VERSIONS = 64
 _CROWDED_SALTS = 16
 # Room for a row with a crowded key's bin scales, of which there are at most sixteen.
@@ -54,6 +54,12 @@ def join_valid_versions(
     return _join(facts, history, how, key, time, _measure(history, key, broadcast_limit_bytes, crowded_above))
 
 
+def valid_versions_joiner(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``join_valid_versions`` with its defaults, for many batches of facts: the history is measured once."""
+    shape = _measure(history, "duid", BROADCAST_LIMIT_BYTES, CROWDED_ABOVE_VERSIONS)
+    return lambda facts: _join(facts, history, "left", "duid", "interval_datetime", shape)
+
+
 def join_totals(
     facts: DataFrame,
     history: DataFrame,

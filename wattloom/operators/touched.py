@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import INTERVAL_SECONDS, period_number
 
 # A date has 288 intervals, so this many dates bound a broadcast of them to about a million numbers.
 _BROADCAST_LIMIT_DATES = 3660
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
 class Split(NamedTuple):
@@ -20,13 +22,37 @@ class Split(NamedTuple):
     untouched: DataFrame
 
 
-def split_by_intervals(stored: DataFrame, incoming: DataFrame, date_count: int) -> Split:
-    """Part the stored rows by whether any incoming row lies in their five-minute interval.
+Splitter = Callable[[DataFrame], Split]
+
+
+def by_condition(condition: Column) -> Splitter:
+    """Part rows by whether the condition is true."""
+    return lambda stored: Split(stored.where(condition), stored.where(~condition.eqNullSafe(True)))
+
+
+def by_keys(keys: DataFrame, key_bytes: int, within: Column | None = None) -> Splitter:
+    """Part rows by whether they equal one of ``keys``, which are broadcast if their measured size allows.
+
+    ``within`` is a condition that all keys meet. It lets the search for touched rows skip files.
+    """
+    keys = keys.hint("broadcast" if key_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+    def split(stored: DataFrame) -> Split:
+        near = stored if within is None else stored.where(within)
+        return Split(near.join(keys, keys.columns, "left_semi"), stored.join(keys, keys.columns, "left_anti"))
+
+    return split
+
+
+def by_periods(
+    incoming: DataFrame, date_count: int, seconds: int = INTERVAL_SECONDS, time: str = "interval_datetime"
+) -> Splitter:
+    """Part rows by whether any incoming row lies in the same five-minute interval, or longer period, as their ``time``.
 
     ``date_count`` is the number of dates among the incoming rows. If only the touched part goes on
-    to a shuffle, a late row costs the shuffle of its interval and not that of its whole day.
+    to a shuffle, a late row costs the shuffle of its period and not that of its whole day.
     """
-    slot = period_number("interval_datetime", INTERVAL_SECONDS)
-    slots = incoming.select(slot.alias("_slot")).distinct()
+    slots = incoming.select(period_number("interval_datetime", seconds).alias("_slot")).distinct()
     slots = slots.hint("broadcast" if date_count <= _BROADCAST_LIMIT_DATES else "merge")
-    return Split(*(stored.join(slots, slot == F.col("_slot"), how) for how in ("left_semi", "left_anti")))
+    same = period_number(time, seconds) == F.col("_slot")
+    return lambda stored: Split(*(stored.join(slots, same, how) for how in ("left_semi", "left_anti")))

@@ -2,56 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date, datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import among_dates
 from wattloom.operators.stack import stack_tables
-from wattloom.sources.files import Folder
+from wattloom.operators.touched import by_keys
 from wattloom.sources.inbox import Inbox
-from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_dates
 
 # A file counts as loaded while these are what they were at the time.
 _FILE_IDENTITY = ["file_uri", "file_size", "landed_at"]
+# What tells the rows of one load of a file from adopted rows under the same name.
+_LOAD = ["source_file_name", "ingested_at"]
+_LEDGER = "_ledger"
 
+# Each step of a load commits on its own. Its list of files is held on the driver and broadcast.
+FILES_PER_STEP = 20_000
 
-def load_new_files(table: DatedTable, inbox: Inbox, *, stamp_arrival: bool = False) -> list[Day]:
-    """Load the files that are new or have changed, and return their ingestion dates.
 
-    A file's records replace any that the table holds under its name, and it enters the ledger of
-    loaded files only afterwards. Wherever a run stops, the next leaves each file there once.
+def load_new_files(table: DatedTable, inbox: Inbox, **options) -> list[Day]:
+    """``load_files`` for everything in the inbox."""
+    table.recover()
+    return load_files(table, inbox, inbox.list_files(), **options) if inbox.exists() else []
+
+
+def load_files(
+    table: DatedTable,
+    inbox: Inbox,
+    files: DataFrame,
+    *,
+    stamp_arrival: bool = False,
+    before_removing: Callable[[DataFrame], None] = lambda rows: None,
+) -> list[Day]:
+    """Append the listed files that are new or have changed, and return their ingestion dates.
+
+    Records and the ledger of loaded files are written in one step, so wherever a run stops, the next
+    leaves each file there once. A changed file takes the place of the rows that were loaded from it
+    before, and of no others; ``before_removing`` is shown those rows first.
 
     ``ingested_at`` is the time of the load or, with ``stamp_arrival``, the time the file landed.
     The latter ranks corrections by arrival even if one run loads the files of several days.
     """
     table.recover()
-    if not inbox.exists():
-        return []
-    ledger = Folder(table.spark, f"{table.path}/_ledger/files")
-    files = materialize(_unloaded(inbox.list_files(), ledger), "new-files")
-    dates = distinct_dates(files, "ingestion_date")
-    if not dates:
-        return []
-    load_time = F.col("landed_at") if stamp_arrival else F.current_timestamp()
-    records = inbox.read_files(files).withColumn("ingested_at", load_time).select(*table.schema.names)
-    table.rewrite(dates, lambda stored: stored.join(files, "source_file_name", "left_anti").unionByName(records))
-    files.select(*_FILE_IDENTITY).write.parquet(ledger.path, mode="append")
+    stamp = F.col("landed_at") if stamp_arrival else F.lit(datetime.now(timezone.utc))
+    files, dates = files.withColumn("ingested_at", stamp), set()
+    while True:
+        ledger = _ledger(table, files)
+        unloaded = files.join(ledger, _FILE_IDENTITY, "left_anti").select(*files.columns)
+        step = unloaded.orderBy("landed_at", "file_uri").limit(FILES_PER_STEP).toArrow()
+        is_last, earlier = step.num_rows < FILES_PER_STEP, None
+        if step.num_rows and table.folder.has(_LEDGER):
+            changed = ledger.join(F.broadcast(table.spark.createDataFrame(step)), "file_uri", "left_semi")
+            if not changed.isEmpty():
+                # The pieces of a file cannot be told apart in the table, so all of them are loaded again.
+                pieces = inbox.list_files().withColumn("ingested_at", stamp).join(changed, _LOAD[0], "left_semi")
+                step = table.spark.createDataFrame(step).unionByName(pieces).dropDuplicates(["file_uri"]).toArrow()
+                earlier = ledger.join(changed, _LOAD[0], "left_semi").select(*_LOAD).toArrow()
+        if step.num_rows:
+            dates |= _load_step(table, inbox, step, earlier, before_removing)
+        if is_last:
+            return list(dates)
+
+
+def _ledger(table: DatedTable, files: DataFrame) -> DataFrame:
+    """The rows of the file list that the table has loaded so far."""
+    if not table.folder.has(_LEDGER):
+        return files.limit(0)
+    return table.spark.read.schema(files.schema).parquet(f"{table.path}/{_LEDGER}/*")
+
+
+def _load_step(
+    table: DatedTable,
+    inbox: Inbox,
+    step: pa.Table,
+    earlier_loads: pa.Table | None,
+    before_removing: Callable[[DataFrame], None],
+) -> set[Day]:
+    files, dates, split = table.spark.createDataFrame(step), set(step["ingestion_date"].to_pylist()), None
+    if earlier_loads is not None:
+        split = by_keys(table.spark.createDataFrame(earlier_loads), earlier_loads.nbytes)
+        before_removing(split(table.read(dates)).touched)
+    records = inbox.read_paths(step["path"].to_pylist()).join(F.broadcast(files), "file_uri")
+    table.patch(dates, split, lambda _: records, {_LEDGER: files.coalesce(1)})
     return dates
 
 
-def _unloaded(files: DataFrame, ledger: Folder) -> DataFrame:
-    """All pieces of the files that have a piece which is not in the ledger."""
-    if not ledger.exists():
-        return files
-    loaded = files.sparkSession.read.schema(files.select(*_FILE_IDENTITY).schema).parquet(ledger.path)
-    names = files.join(loaded, _FILE_IDENTITY, "left_anti").select("source_file_name")
-    return files.join(names, "source_file_name", "left_semi")
-
-
 def adopt_rows(table: DatedTable, rows: DataFrame) -> None:
     """Take over bronze rows that were loaded elsewhere, for the ingestion dates the table lacks."""
     held = table.changed_since(0)
@@ -103,6 +143,13 @@ def reprocess_date(table: DatedTable, ingestion_date: date) -> None:
         table.rewrite([ingestion_date], latest_loads)
 
 
+def withdraw_dates(table: DatedTable, ingestion_dates: Iterable[date]) -> None:
+    """Take whole deliveries out of the table. Their files stay in the ledger, so they are not loaded again."""
+    table.recover()
+    if held := set(table.dates()).intersection(ingestion_dates):
+        table.replace(table.read([]), held)
+
+
 def loads_per_file(bronze: DataFrame, measure: str) -> DataFrame:
     """Control totals per ingestion date and file: rows, loads, the last load and the sum of a measure."""
     return bronze.groupBy("ingestion_date", "source_file_name").agg(

@@ -1,4 +1,4 @@
-"""The jobs that run a whole warehouse: its first build, the daily batch, and reprocessing a date.
+"""The jobs that run a whole warehouse: its first build, the daily batch, and taking back bad loads.
 
 Every step records its own progress after its own write and can be repeated without effect. So
 there is no state of the run as such: after a stop, run the job again.
@@ -6,7 +6,7 @@ there is no state of the run as such: after a stop, run the job again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -14,13 +14,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.scd2 import distinct_units, initial_versions
-from wattloom.plans.bronze import adopt_rows, load_new_files, load_new_snapshot, reprocess_date
+from wattloom.plans.bronze import adopt_rows, load_new_files, load_new_snapshot, reprocess_date, withdraw_dates
 from wattloom.plans.enriched import refresh_enriched
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
 from wattloom.plans.register import StaleSnapshot, apply_snapshots, start_history
-from wattloom.plans.silver import follow_bronze, interval_dates, mark_for_rebuild
+from wattloom.plans.silver import follow_bronze, forget_rows
 from wattloom.plans.warehouse import Warehouse
-from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS, Feed
+from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS, Feed, IntervalFeed
 from wattloom.session import run_side_by_side
 from wattloom.sources.inbox import Inbox
 
@@ -84,10 +84,11 @@ def load_inboxes(warehouse: Warehouse, inboxes: Mapping[Feed, Inbox]) -> None:
         if load_new_snapshot(warehouse.snapshot, inboxes[GENERATORS]):
             _merge_snapshot(warehouse)
 
-    loads = [
-        partial(load_new_files, warehouse.bronze[feed], inboxes[feed], stamp_arrival=True) for feed in INTERVAL_FEEDS
-    ]
-    run_side_by_side(warehouse.spark, *loads, load_register)
+    def load_intervals(feed: IntervalFeed) -> None:
+        forget = partial(forget_rows, warehouse.silver[feed], feed)
+        load_new_files(warehouse.bronze[feed], inboxes[feed], stamp_arrival=True, before_removing=forget)
+
+    run_side_by_side(warehouse.spark, *(partial(load_intervals, feed) for feed in INTERVAL_FEEDS), load_register)
     refresh_layers(warehouse)
 
 
@@ -105,12 +106,28 @@ def _merge_snapshot(warehouse: Warehouse) -> None:
 def reprocess(warehouse: Warehouse, ingestion_date: date) -> None:
     """Drop the broken and doubled loads of one ingestion date, and what they brought into the other layers."""
     for feed in INTERVAL_FEEDS:
-        bronze = warehouse.bronze[feed]
-        mark_for_rebuild(warehouse.silver[feed], interval_dates(bronze.read([ingestion_date]), feed))
-        reprocess_date(bronze, ingestion_date)
+        _forget_deliveries(warehouse, feed, [ingestion_date])
+        reprocess_date(warehouse.bronze[feed], ingestion_date)
+    refresh_layers(warehouse)
+
+
+def withdraw(warehouse: Warehouse, ingestion_dates: Collection[date]) -> None:
+    """Take whole deliveries out of all layers. The values that they had replaced return."""
+
+    def from_bronze(feed: IntervalFeed) -> None:
+        _forget_deliveries(warehouse, feed, ingestion_dates)
+        withdraw_dates(warehouse.bronze[feed], ingestion_dates)
+
+    run_side_by_side(warehouse.spark, *(partial(from_bronze, feed) for feed in INTERVAL_FEEDS))
     refresh_layers(warehouse)
 
 
+def _forget_deliveries(warehouse: Warehouse, feed: IntervalFeed, ingestion_dates: Collection[date]) -> None:
+    bronze = warehouse.bronze[feed]
+    bronze.recover()
+    forget_rows(warehouse.silver[feed], feed, bronze.read(ingestion_dates))
+
+
 def run_daily_load(spark: SparkSession, landing_root: str, warehouse_root: str, prefix: str = "") -> Warehouse:
     """The daily batch, from a landing zone with the usual folders into a warehouse folder."""
     warehouse = Warehouse(spark, warehouse_root, prefix)

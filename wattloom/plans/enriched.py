@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.point_in_time import JoinKind, join_totals, join_valid_versions
+from wattloom.operators.point_in_time import JoinKind, join_totals, join_valid_versions, valid_versions_joiner
 from wattloom.operators.scd2 import changed_period
-from wattloom.plans.refresh import refresh_dates
+from wattloom.plans.refresh import refresh_dates, refresh_rows
 from wattloom.schemas import ENRICHED_SCHEMA
 from wattloom.sources.tables import DatedTable, VersionedTable, distinct_dates
 
@@ -34,6 +34,12 @@ def enrich(dispatch: DataFrame, history: DataFrame, *attributes: str, how: JoinK
     return join_valid_versions(dispatch.drop(*attributes), versions, how).drop(*_VALIDITY)
 
 
+def enricher(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``enrich`` with all attributes, for many batches of dispatch and a history that does not change."""
+    join = valid_versions_joiner(history.select("duid", *ATTRIBUTES, *_VALIDITY))
+    return lambda dispatch: join(dispatch.drop(*ATTRIBUTES)).drop(*_VALIDITY)
+
+
 def enriched_totals(
     dispatch: DataFrame,
     history: DataFrame,
@@ -65,7 +71,7 @@ def build_enriched(view: DatedTable, dispatch: DataFrame, history: DataFrame) ->
 
 
 def refresh_enriched(view: DatedTable, silver: DatedTable, history: VersionedTable) -> list[date]:
-    """Recompute the dates that new dispatch rows or changed versions affect, and return them."""
+    """Recompute what new dispatch rows or changed versions affect, and return those dates."""
     seen, version = view.progress.load(), history.version()
     current = history.read(version)
     restated: list[date] = []
@@ -73,4 +79,6 @@ def refresh_enriched(view: DatedTable, silver: DatedTable, history: VersionedTab
         earlier = history.read(seen["history_version"]) if seen["history_version"] else current.limit(0)
         if period := changed_period(earlier, current):
             restated = [day for day in silver.dates() if period[0] <= day <= period[1]]
+    if not restated:
+        return refresh_rows(view, silver, lambda rows: enrich(rows, current), history_version=version)
     return refresh_dates(view, silver, lambda rows: enrich(rows, current), restated, history_version=version)

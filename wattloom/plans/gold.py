@@ -134,13 +134,12 @@ def top_generators(totals: DataFrame, count: int = 10) -> DataFrame:
 
 @dataclass(frozen=True)
 class Report:
-    """A report's name, the silver table it reads, its two halves and the order of its stored rows."""
+    """A report's name, the silver table it reads, and its two halves."""
 
     name: str
     source: str
     totals: Callable[..., DataFrame]
     finish: Callable[[DataFrame], DataFrame]
-    order_by: str
 
     @property
     def view_name(self) -> str:
@@ -161,15 +160,7 @@ class Report:
         return totals.sparkSession.table(self.view_name)
 
 
-PRICE_SUMMARY = Report("region_price_summary", DEMAND.silver_name, price_totals, price_summary, "region_id")
-GENERATION_MIX = Report(
-    "generation_mix_by_fuel_type",
-    DISPATCH.silver_name,
-    fuel_totals,
-    generation_mix,
-    "region_id, percentage_of_total_regional_dispatch DESC, fuel_type_category",
-)
-TOP_GENERATORS = Report(
-    "top_10_generators_by_dispatch_volume", ENRICHED_NAME, unit_totals, top_generators, "total_dispatch_mwh DESC"
-)
+PRICE_SUMMARY = Report("region_price_summary", DEMAND.silver_name, price_totals, price_summary)
+GENERATION_MIX = Report("generation_mix_by_fuel_type", DISPATCH.silver_name, fuel_totals, generation_mix)
+TOP_GENERATORS = Report("top_10_generators_by_dispatch_volume", ENRICHED_NAME, unit_totals, top_generators)
 REPORTS = (PRICE_SUMMARY, GENERATION_MIX, TOP_GENERATORS)

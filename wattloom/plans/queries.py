@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from wattloom.market_data import open_data
 from wattloom.operators import scd2
 from wattloom.plans import bronze, gold
-from wattloom.plans.daily_load import adopt_tables, refresh_layers
+from wattloom.plans.daily_load import adopt_tables, refresh_layers, withdraw
 from wattloom.plans.enriched import build_enriched, enriched_totals, refresh_enriched
 from wattloom.plans.register import apply_snapshots, start_history
 from wattloom.plans.silver import change_table, update_silver, upsert_intervals
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, GENERATORS, INTERVAL_FEEDS, IntervalFeed
 from wattloom.session import run_side_by_side
+from wattloom.sources.scratch import materialize
 
 
 def build_medallion_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,20 @@ def reingest_idempotent(spark: SparkSession, data_dir: str, ingestion_date: date
     return bronze.loads_per_file(table.read(), DISPATCH.measure)
 
 
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, ingestion_dates: Collection[date] = (date(2024, 12, 30), date(2025, 1, 5))
+) -> DataFrame:
+    """Rows and sums per silver table and date, before and after some deliveries are withdrawn from all layers."""
+    data, warehouse = open_data(spark, data_dir), Warehouse.in_scratch(spark)
+    adopt_tables(warehouse, data.bronze(DISPATCH), data.bronze(DEMAND), history=data.history())
+    refresh_layers(warehouse)
+    key = ["object_name", "dispatch_date"]
+    before = materialize(warehouse.control_totals(), "totals").toDF(*key, "rows_before", "sum_before")
+    withdraw(warehouse, ingestion_dates)
+    both = before.join(warehouse.control_totals().toDF(*key, "rows_after", "sum_after"), key, "left")
+    return both.fillna({"rows_after": 0}).select(*key, "rows_before", "rows_after", "sum_before", "sum_after")
+
+
 def archive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze dates of past years, which are due for colder storage."""
     data = open_data(spark, data_dir)

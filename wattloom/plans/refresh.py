@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattloom.sources.tables import DatedTable
+from wattloom.functions.times import among_dates
+from wattloom.sources.tables import DatedTable, Patch
 
 
 def derived_table(source: DatedTable, path: str, derive: Callable[[DataFrame], DataFrame]) -> DatedTable:
@@ -15,6 +17,21 @@ def derived_table(source: DatedTable, path: str, derive: Callable[[DataFrame], D
     return DatedTable(source.spark, path, derive(source.read([])).schema, source.date_column)
 
 
+def unseen_patch(target: DatedTable, source: DatedTable) -> Patch | None:
+    """The source's last patch, if it is all that the target lacks. After a stop there is none, and dates must do."""
+    target.recover()
+    return source.patch_since(target.progress.load().get("source_revision", 0))
+
+
+def patched_rows(source: DatedTable, patch: Patch) -> DataFrame:
+    """The rows that a patch by key wrote for its keys and its new dates, without those that it only copied."""
+    written = source.read_files(patch.files)
+    if patch.split is None:
+        return written
+    is_new = among_dates(F.col(source.date_column), patch.new_dates)
+    return written.where(is_new).unionByName(patch.split(written.where(~is_new)).touched)
+
+
 def refresh_dates(
     target: DatedTable,
     source: DatedTable,
@@ -24,12 +41,25 @@ def refresh_dates(
 ) -> list[date]:
     """Recompute the dates that changed in the source since the last refresh, and those in ``also``.
 
-    ``derive`` must give some row for every date that it is given. Progress is recorded last, so
-    the next refresh repeats one that was stopped. Returns the recomputed dates.
+    Progress is recorded last, so the next refresh repeats one that was stopped. Returns the recomputed dates.
     """
+    target.recover()
     revision = source.revision()
     stale = sorted({*source.changed_since(target.progress.load().get("source_revision", 0)), *also})
     if stale:
         target.replace(derive(source.read(stale)), stale)
     target.progress.update(source_revision=revision, **progress)
     return stale
+
+
+def refresh_rows(
+    target: DatedTable, source: DatedTable, derive: Callable[[DataFrame], DataFrame], **progress
+) -> list[date]:
+    """``refresh_dates`` for a ``derive`` that works row by row and keeps the keys. It follows a patch key by key."""
+    patch = unseen_patch(target, source)
+    # A refresh by dates that was stopped may have written the patch's new dates already.
+    if patch is None or not set(target.dates()).isdisjoint(patch.new_dates):
+        return refresh_dates(target, source, derive, **progress)
+    rows = derive(patched_rows(source, patch))
+    target.patch(patch.dates, patch.split, lambda _: rows, source_revision=patch.revision, **progress)
+    return sorted(patch.dates)

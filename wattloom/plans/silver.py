@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattloom.functions.times import among_dates, in_window
-from wattloom.operators.conform import latest_intervals, typed_intervals, valid_intervals, with_dispatch_date
+from wattloom.operators.conform import (
+    latest_intervals,
+    sent_between,
+    typed_intervals,
+    valid_intervals,
+    with_dispatch_date,
+)
 from wattloom.operators.dedupe import merge_and_classify
-from wattloom.operators.touched import split_by_intervals
+from wattloom.operators.touched import by_keys
 from wattloom.schemas import TEXT, IntervalFeed
 from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_dates
 
+# What a key takes in a broadcast, besides the text of its unit or region.
+_KEY_BYTES = 64
+
 
 def silver_table(spark: SparkSession, path: str, feed: IntervalFeed) -> DatedTable:
     """The silver table of a feed, partitioned by the date of the interval."""
@@ -33,42 +42,55 @@ def interval_dates(bronze: DataFrame, feed: IntervalFeed) -> list[Day]:
     return distinct_dates(typed_intervals(spellings).dropna(), "dispatch_date")
 
 
-def upsert_intervals(table: DatedTable, feed: IntervalFeed, bronze: DataFrame, *, sparse: bool = False) -> None:
-    """Merge the bronze rows that have a key and a valid time into silver, rewriting only their dates.
+def upsert_intervals(table: DatedTable, feed: IntervalFeed, bronze: DataFrame) -> None:
+    """Merge the bronze rows that have a key and a valid time into silver.
 
     The greatest row of a key wins whether it is stored or incoming, so neither repeating an upsert
-    nor changing the order of several alters the outcome.
-
-    ``sparse`` suits rows that cover few of their dates' intervals, as those of a micro-batch do. The
-    stored rows are then read twice, but those of all other intervals are copied without a shuffle.
+    nor changing the order of several alters the outcome. New keys are appended. Of the stored rows,
+    only those with an incoming key are shuffled, and only their files are written again.
     """
-    incoming, dates = valid_intervals(bronze, feed).select(*table.schema.names), interval_dates(bronze, feed)
+    _merge(table, feed, bronze, lambda stored, incoming: latest_intervals(stored.unionByName(incoming), feed))
 
-    def merged(stored: DataFrame) -> DataFrame:
-        return latest_intervals(stored.unionByName(incoming), feed)
 
-    def merged_where_touched(stored: DataFrame) -> DataFrame:
-        touched, untouched = split_by_intervals(stored, incoming, len(dates))
-        return untouched.unionByName(merged(touched))
+def _merge(
+    table: DatedTable, feed: IntervalFeed, bronze: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the stored rows that have an incoming key by ``merged`` of them and the incoming rows."""
+    table.recover()
+    incoming = valid_intervals(bronze, feed).select(*table.schema.names)
+    spellings = bronze.where(F.col(feed.key).isNotNull()).groupBy("interval_datetime")
+    sized = typed_intervals(spellings.agg(F.sum(F.octet_length(feed.key) + _KEY_BYTES).alias("key_bytes"))).dropna()
+    second = F.unix_seconds("interval_datetime")
+    days = sized.groupBy("dispatch_date").agg(F.sum("key_bytes"), F.min(second), F.max(second)).collect()
+    stored, split = set(table.dates()), None
+    if late := [day for day in days if day.dispatch_date in stored]:
+        dates, key_bytes, firsts, lasts = zip(*late)
+        keys = _valid_on(bronze, feed, dates).select(*feed.grain)
+        times = (F.timestamp_seconds(F.lit(bound)) for bound in (min(firsts), max(lasts)))
+        split = by_keys(keys, sum(key_bytes), F.col("interval_datetime").between(*times))
+    if days:
+        table.patch([day.dispatch_date for day in days], split, lambda touched: merged(touched, incoming))
 
-    table.rewrite(dates, merged_where_touched if sparse else merged)
+
+def _valid_on(bronze: DataFrame, feed: IntervalFeed, dates: Sequence[date]) -> DataFrame:
+    near = bronze.where(sent_between(min(dates), max(dates)))
+    return valid_intervals(near, feed).where(among_dates(F.col("dispatch_date"), dates))
 
 
 def _upsert_with_changes(
     table: DatedTable, feed: IntervalFeed, bronze: DataFrame, changes: VersionedTable, run: dict
 ) -> None:
     """``upsert_intervals`` that first stores the resulting row and the ``change_type`` of every incoming key."""
-    incoming = valid_intervals(bronze, feed).select(*table.schema.names)
-
-    def classified(stored: DataFrame) -> DataFrame:
-        return with_dispatch_date(merge_and_classify(stored, incoming, feed.grain, feed.precedence, feed.values))
 
-    def note_changes(merged: DataFrame) -> None:
+    def classified(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        rows = with_dispatch_date(merge_and_classify(stored, incoming, feed.grain, feed.precedence, feed.values))
         # A run that stopped after its upsert would now find every key unchanged; its first account stands.
-        if changes.progress.load().get("run") != run:
-            changes.replace(merged.where(F.col("change_type").isNotNull()), run=run)
+        if changes.progress.load().get("run") == run:
+            return rows
+        changes.replace(rows, run=run)
+        return changes.read()
 
-    table.rewrite(interval_dates(bronze, feed), classified, note_changes)
+    _merge(table, feed, bronze, classified)
 
 
 def high_water_mark(table: DatedTable) -> date | None:
@@ -106,21 +128,22 @@ def update_silver(
         table.progress.update(high_water_mark=new_mark.isoformat())
 
 
-def mark_for_rebuild(table: DatedTable, dates: Iterable[date]) -> None:
-    """Have ``follow_bronze`` recompute some dates from all of bronze, since an upsert never takes rows away."""
-    table.progress.update(rebuild=sorted({*table.progress.load().get("rebuild", []), *map(str, dates)}))
+def forget_rows(table: DatedTable, feed: IntervalFeed, bronze: DataFrame) -> None:
+    """Note that some rows are about to leave bronze. An upsert takes nothing away, so their dates must be rebuilt."""
+    marked = table.progress.load().get("rebuild", [])
+    table.progress.update(rebuild=sorted({*marked, *map(str, interval_dates(bronze, feed))}))
 
 
 def follow_bronze(table: DatedTable, feed: IntervalFeed, bronze: DatedTable) -> None:
-    """``update_silver`` from a stored bronze table, including files that landed late in old folders."""
+    """``update_silver`` with what a stored bronze table has gained, then rebuild the dates where it has lost rows."""
     bronze.recover()
-    revision = bronze.revision()
-    written = bronze.changed_since(table.progress.load().get("source_revision", 0))
-    if written:
-        update_silver(table, feed, bronze.read(written), reopened=written)
+    table.recover()
+    revision, seen = bronze.revision(), table.progress.load().get("source_revision", 0)
+    if written := bronze.changed_since(seen):
+        patch = bronze.patch_since(seen)
+        update_silver(table, feed, bronze.read_files(patch.files) if patch else bronze.read(written), reopened=written)
         table.progress.update(source_revision=revision)
     if marked := table.progress.load().get("rebuild"):
         dates = list(map(date.fromisoformat, marked))
-        valid = valid_intervals(bronze.read(), feed).where(among_dates(F.col("dispatch_date"), dates))
-        table.replace(latest_intervals(valid, feed), dates)
+        table.replace(latest_intervals(_valid_on(bronze.read(), feed, dates), feed), dates)
         table.progress.update(rebuild=[])

@@ -12,6 +12,9 @@ from wattloom.plans.gold import Report
 from wattloom.plans.refresh import derived_table, refresh_dates
 from wattloom.sources.tables import DatedTable, VersionedTable
 
+# The column that keeps a stored report's order. Its own columns cannot: ties may be broken by one that is not shown.
+POSITION = "report_position"
+
 
 class StoredReport:
     """The report's totals per day, and its finished rows over all days."""
@@ -20,7 +23,7 @@ class StoredReport:
         self.report = report
         self.source = source
         self.daily = derived_table(source, f"{folder}/{report.name}_daily", report.daily_totals)
-        schema = report.finish(self.daily.read([])).schema
+        schema = self._numbered(self.daily.read([])).schema
         self.finished = VersionedTable(source.spark, f"{folder}/{report.name}", schema, keep_all=False)
 
     def refresh(self) -> None:
@@ -28,7 +31,14 @@ class StoredReport:
         refresh_dates(self.daily, self.source, self.report.daily_totals)
         revision = self.daily.revision()
         if self.finished.progress.load().get("source_revision") != revision:
-            self.finished.replace(self.report.finish(self.daily.read()), source_revision=revision)
+            self.finished.replace(self._numbered(self.daily.read()), source_revision=revision)
+
+    def _numbered(self, totals: DataFrame) -> DataFrame:
+        return self.report.finish(totals).withColumn(POSITION, F.monotonically_increasing_id())
+
+    def read(self) -> DataFrame:
+        """The finished rows, in the report's order."""
+        return self.finished.read().orderBy(POSITION).drop(POSITION)
 
     def between(self, date_from: date | None = None, date_to: date | None = None) -> DataFrame:
         """The report for a window of dates, from the daily totals alone."""

@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.stack import stack_tables
 from wattloom.plans.enriched import enriched_table
-from wattloom.plans.gold import REPORTS, Report
+from wattloom.plans.gold import PRICE_SUMMARY, REPORTS, Report
 from wattloom.plans.silver import silver_table
-from wattloom.plans.stored_report import StoredReport
-from wattloom.schemas import ENRICHED_NAME, GENERATORS, HISTORY_NAME, HISTORY_SCHEMA, INTERVAL_FEEDS, IntervalFeed
+from wattloom.plans.stored_report import POSITION, StoredReport
+from wattloom.schemas import (
+    DISPATCH,
+    ENRICHED_NAME,
+    GENERATORS,
+    HISTORY_NAME,
+    HISTORY_SCHEMA,
+    INTERVAL_FEEDS,
+    IntervalFeed,
+)
 from wattloom.sources import catalog
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.tables import DatedTable, VersionedTable
@@ -92,10 +100,27 @@ class Warehouse:
         for report, stored in self.gold.items():
             stored_name, view_name = (f"{self.prefix}gold.{name}" for name in (report.name, report.view_name))
             catalog.publish_table(stored_name, stored.finished)
-            catalog.publish_ordered_view(self.spark, view_name, stored_name, report.order_by)
+            catalog.publish_ordered_view(self.spark, view_name, stored_name, POSITION)
 
     def row_counts(self) -> DataFrame:
         """Each published table and report view with its number of rows, read through the catalog."""
         names = [*self.tables(), *(f"gold.{report.view_name}" for report in REPORTS)]
         counts = {name: self.spark.table(self.prefix + name).agg(F.count("*").alias("row_count")) for name in names}
         return stack_tables(counts, "object_name")
+
+    def control_totals(self) -> DataFrame:
+        """Per dated silver table and date: its rows, and the sum of its feed's main measure."""
+        measures = {feed.silver_name: feed.measure for feed in INTERVAL_FEEDS} | {ENRICHED_NAME: DISPATCH.measure}
+        totals = {}
+        for name, measure in measures.items():
+            days = self.tables()[f"silver.{name}"].read().groupBy("dispatch_date")
+            totals[f"silver.{name}"] = days.agg(F.count("*").alias("row_count"), F.sum(measure).alias("measure_sum"))
+        return stack_tables(totals, "object_name")
+
+    def regional_overview(self) -> DataFrame:
+        """Per region of either feed: its enriched rows and their dispatch, beside figures of the price summary."""
+        dispatch = self.spark.table(f"{self.prefix}silver.{ENRICHED_NAME}").groupBy("region_id")
+        dispatch = dispatch.agg(F.count("*").alias("enriched_rows"), F.sum("dispatch_mw").alias("sum_dispatch_mw"))
+        prices = self.spark.table(f"{self.prefix}gold.{PRICE_SUMMARY.view_name}")
+        both = dispatch.join(prices.select("region_id", "avg_rrp", "count_intervals_at_price_cap"), "region_id", "full")
+        return both.fillna({"enriched_rows": 0, "count_intervals_at_price_cap": 0})

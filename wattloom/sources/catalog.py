@@ -45,9 +45,10 @@ def publish_table(name: str, table: DatedTable | VersionedTable) -> None:
             f"LOCATION {_text(location.path)} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_text(table.path)})"
         )
     if dated:
-        spark.catalog.recoverPartitions(quoted)
+        spark.sql(f"MSCK REPAIR TABLE {quoted} SYNC PARTITIONS")
 
 
-def publish_ordered_view(spark: SparkSession, name: str, table_name: str, order_by: str) -> None:
-    """Declare a view that shows a table's rows in report order."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_name(name)} AS SELECT * FROM {_name(table_name)} ORDER BY {order_by}")
+def publish_ordered_view(spark: SparkSession, name: str, table_name: str, position: str) -> None:
+    """Declare a view that shows a table's rows in the order of their ``position`` column, and without it."""
+    rows = f"SELECT * EXCEPT ({position}) FROM {_name(table_name)} ORDER BY {position}"
+    spark.sql(f"CREATE OR REPLACE VIEW {_name(name)} AS {rows}")

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
@@ -22,6 +28,9 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._store.globStatus(self._new_path(f"{literal_pattern(self.path)}/{pattern}")) or []
+
     @property
     def uri(self) -> str:
         """The percent-encoded form of the path, as it appears in Spark's file metadata."""
@@ -36,6 +45,10 @@ class Folder:
         """Whether there is a folder, as opposed to a file or nothing, at the path."""
         return self._store.isDirectory(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at that path below this folder."""
+        return self._store.exists(self._child(name))
+
     def has_file(self, name: str) -> bool:
         """Whether the folder holds a file, as opposed to a subfolder or nothing, of that name."""
         return self._store.isFile(self._child(name))
@@ -47,12 +60,11 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, in ascending order."""
         depth = pattern.count("/") + 1
-        matches = self._store.globStatus(self._child(pattern)) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The last entry that matches a glob pattern, without fetching the others."""
-        matches = self._store.globStatus(self._child(pattern))
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:

@@ -6,13 +6,16 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wattloom.operators.touched import Splitter
 from wattloom.session import use_utc
 from wattloom.sources.files import Folder, Progress, Succession
 
@@ -24,6 +27,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # once more; a write of more dates than this is regrouped by date first, or its files would be tiny.
 MAX_DATES_PER_TASK = 31
 
+# A correction rewrites the file that holds its row, so this bounds what one correction costs.
+ROWS_PER_FILE = 2_000_000
+
 Day = date | None
 
 
@@ -91,8 +97,18 @@ class VersionedTable(Table):
             self._written.add(draft)
 
 
+class Patch(NamedTuple):
+    """What ``DatedTable.patch`` did: ``split`` chose the rows that it replaced, and ``files`` are those it wrote."""
+
+    revision: int
+    dates: Collection[Day]
+    new_dates: Collection[Day]
+    split: Splitter | None
+    files: list[str]
+
+
 class DatedTable(Table):
-    """A table partitioned by a date, whose dates are replaced one whole date at a time.
+    """A table partitioned by a date, which is changed by replacing whole dates or single files.
 
     Every write raises the table's revision and notes which dates it touched, so that the jobs
     downstream can ask what changed since they last ran.
@@ -102,6 +118,7 @@ class DatedTable(Table):
         super().__init__(spark, path, schema)
         self.date_column = date_column
         self.partition_columns = [date_column]
+        self._last_patch: Patch | None = None
 
     def dates(self) -> list[Day]:
         """The stored dates, from the folder names alone."""
@@ -116,66 +133,122 @@ class DatedTable(Table):
         revisions = self.progress.load().get("revisions", {})
         return [_partition_date(value) for value, written in revisions.items() if written > revision]
 
+    def patch_since(self, revision: int) -> Patch | None:
+        """This run's last patch, if nothing else was written after the revision. It spares followers whole dates."""
+        patch = self._last_patch
+        return patch if patch and patch.revision == revision + 1 == self.revision() else None
+
     def read(self, dates: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of some dates; the other dates' files are not even listed."""
         stored = set(self.dates())
         if dates is None and stored:
             return self._scan(self.path)
-        values = sorted(map(_partition_value, stored.intersection(dates or ())))
-        return self._scan(*(f"{self.path}/{self.date_column}={value}" for value in values), basePath=self.path)
+        return self.read_files(sorted(map(self._folder_of, stored.intersection(dates or ()))))
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files or date folders."""
+        return self._scan(*(f"{self.path}/{name}" for name in names), basePath=self.path)
 
     def replace(self, rows: DataFrame, dates: Collection[Day] | None = None) -> None:
-        """Replace the dates that occur in ``rows``, which must not be computed from this table.
+        """Replace some ``dates``, by default those in ``rows``, which must not be computed from this table.
 
-        A caller that knows those ``dates`` saves the pass that finds them.
+        A date that gets no rows leaves the table.
         """
         dates = distinct_dates(rows, self.date_column) if dates is None else dates
-        self._write(rows, dates)
-        revisions = self.progress.load().get("revisions", {})
-        written = dict.fromkeys(map(_partition_value, dates), max(revisions.values(), default=0) + 1)
-        self.progress.update(revisions=revisions | written, staged=None)
-        _log.info("wrote %d date(s) of %s", len(written), self.path)
+        folders = [self._folder_of(day) for day in set(self.dates()).intersection(dates)]
+        last_files = {name: self.folder.last_name(f"{name}/*") for name in folders}
+        self._write(rows, dates, self.path)
+        # Spark names its files anew in every write, and leaves the dates without rows as they were.
+        self._retire([name for name in folders if self.folder.last_name(f"{name}/*") == last_files[name]], uuid4().hex)
+        self._note_write(dates)
 
-    def rewrite(
-        self,
-        dates: Collection[Day],
-        change: Callable[[DataFrame], DataFrame],
-        inspect: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Replace the rows of some dates by ``change`` of them, which must keep each date non-empty.
+    def rewrite(self, dates: Collection[Day], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some dates by ``change`` of them.
 
         Spark swaps partitions one after another, and a stop in between would lose rows that exist
-        nowhere else. So the result is staged first, and ``recover`` can finish the swap from that
-        copy. ``inspect`` is shown the staged rows, with any extra columns, before the swap.
+        nowhere else. So the result is staged first, and ``recover`` can finish the swap from that copy.
         """
         self.recover()
         if not dates:
             return
         rows = change(self.read(dates))
-        if inspect is None and set(dates).isdisjoint(self.dates()):
+        if set(dates).isdisjoint(self.dates()):
             self.replace(rows, dates)
             return
         draft = self.folder.draft("_staged")
         rows.write.parquet(f"{draft.path}/rows")
-        if inspect is not None:
-            inspect(self.spark.read.schema(rows.schema).parquet(f"{draft.path}/rows"))
         self.progress.update(staged={"folder": f"{draft.name}/rows", "dates": list(map(_partition_value, dates))})
         self.recover()
         draft.discard()
 
+    def patch(
+        self,
+        dates: Collection[Day],
+        split: Splitter | None,
+        change: Callable[[DataFrame], DataFrame],
+        logs: Mapping[str, DataFrame] | None = None,
+        **progress,
+    ) -> None:
+        """Replace the rows of some dates that ``split`` finds touched, or none, by ``change`` of them.
+
+        Only files with a touched row are written again, and their other rows are copied as they are. New files
+        are written once, aside, and then moved in. The rows for ``logs``, tables in the named subfolders, and
+        the ``progress`` values take effect with them: once the move is decided, ``recover`` completes it all.
+        """
+        self.recover()
+        new_dates = set(dates).difference(self.dates())
+        outgoing, touched, untouched = [], self._scan(), self._scan()
+        if split is not None and len(new_dates) < len(dates):
+            located = self.read(dates).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+            outgoing = sorted(name for (name,) in split(located).touched.select("_file").distinct().collect())
+            touched, untouched = split(self.read_files(outgoing))
+        draft = self.folder.draft("_staged")
+        self._write(untouched.unionByName(change(touched).select(*self.schema.names)), dates, draft.path)
+        for name, entries in (logs or {}).items():
+            entries.write.parquet(f"{draft.path}/{name}")
+        files = Folder(self.spark, draft.path).names(f"{self.date_column}=*/part-*")
+        move = {"folder": draft.name, "outgoing": outgoing, "dates": list(map(_partition_value, dates))}
+        self.progress.update(moving=move | {"progress": progress})
+        self.recover()
+        draft.discard()
+        self._last_patch = Patch(self.revision(), dates, new_dates, split, files)
+
     def recover(self) -> None:
-        """Swap in staged rows, if any are waiting."""
-        staged = self.progress.load().get("staged")
-        if staged:
+        """Complete a rewrite or patch that was stopped after it had staged its rows."""
+        pending = self.progress.load()
+        if staged := pending.get("staged"):
             self.replace(self._scan(f"{self.path}/{staged['folder']}"), list(map(_partition_date, staged["dates"])))
+        if move := pending.get("moving"):
+            self._retire(move["outgoing"], move["folder"])
+            draft = Folder(self.spark, f"{self.path}/{move['folder']}")
+            for name in draft.names("*=*"):
+                if not self.folder.has(name):
+                    self.folder.rename(f"{move['folder']}/{name}", name)
+            for name in draft.names("*/part-*"):
+                self.folder.rename(f"{move['folder']}/{name}", name)
+            self._note_write(list(map(_partition_date, move["dates"])), **move["progress"])
+
+    def _folder_of(self, day: Day) -> str:
+        return f"{self.date_column}={_partition_value(day)}"
+
+    def _retire(self, names: Iterable[str], label: str) -> None:
+        """Take files or dates out of the table. They are kept in ``_retired``, for the store's rules to expire."""
+        for name in filter(self.folder.has, names):
+            self.folder.rename(name, f"_retired/{label}/{name}")
+
+    def _note_write(self, dates: Collection[Day], **progress) -> None:
+        revisions = self.progress.load().get("revisions", {})
+        written = dict.fromkeys(map(_partition_value, dates), max(revisions.values(), default=0) + 1)
+        self.progress.update(revisions=revisions | written, staged=None, moving=None, **progress)
+        _log.info("wrote %d date(s) of %s", len(written), self.path)
 
-    def _write(self, rows: DataFrame, dates: Collection[Day]) -> None:
+    def _write(self, rows: DataFrame, dates: Collection[Day], path: str) -> None:
         rows = rows.select(*self.schema.names)
         if len(dates) > MAX_DATES_PER_TASK:
             # Unlike repartitioning, rebalancing splits a date that is too large for one task.
             rows = rows.hint("rebalance", self.date_column)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_columns)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
+        writer.parquet(path, mode="overwrite", partitionBy=self.partition_columns)
 
 
 class BatchTable(DatedTable):
@@ -190,7 +263,7 @@ class BatchTable(DatedTable):
 
     def append(self, rows: DataFrame, dates: Collection[Day], batch_id: int) -> None:
         """Add a batch's rows, which all fall on some of ``dates``."""
-        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), dates)
+        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), dates, self.path)
 
     def earlier_rows(self, dates: Iterable[Day], batch_id: int) -> DataFrame:
         """What the batches before the given one appended on some dates."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.conform import valid_intervals, with_dispatch_date
 from wattloom.operators.dedupe import keep_least
-from wattloom.operators.touched import split_by_intervals
+from wattloom.operators.touched import by_periods
 from wattloom.plans.silver import interval_dates
 from wattloom.schemas import IntervalFeed
 from wattloom.sources.tables import BatchTable
@@ -30,17 +30,8 @@ class FirstArrivals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         valid, dates = valid_intervals(batch, self.feed), interval_dates(batch, self.feed)
         firsts = with_dispatch_date(keep_least(valid, self.feed.grain, self.feed.precedence))
-        seen = split_by_intervals(self.passed.earlier_rows(dates, batch_id), valid, len(dates)).touched
+        seen = by_periods(valid, len(dates))(self.passed.earlier_rows(dates, batch_id)).touched
         self.passed.append(firsts.join(seen, self.feed.grain, "left_anti"), dates, batch_id)
 
     def read(self) -> DataFrame:
         return self.passed.read_all().drop("ingested_at")
-
-
-def first_arrivals_within(bronze: DataFrame, feed: IntervalFeed, delay: str) -> DataFrame:
-    """The same as a stream with bounded state, for feeds whose lateness is known.
-
-    A row more than ``delay`` behind the latest interval is dropped, so route late rows aside first.
-    """
-    recent = valid_intervals(bronze, feed).withWatermark("interval_datetime", delay)
-    return recent.dropDuplicatesWithinWatermark(feed.grain)

@@ -1,43 +1,91 @@
-"""Appending CSV files to bronze as they land."""
+"""Loading CSV files as they land, into a bronze table or a whole warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.market_data import BATCH_BYTES
+from wattloom.operators.stack import stack_tables
+from wattloom.plans.bronze import load_files
+from wattloom.plans.daily_load import refresh_layers
+from wattloom.plans.silver import forget_rows
+from wattloom.plans.warehouse import Warehouse
+from wattloom.session import run_side_by_side
 from wattloom.sources.inbox import Inbox
+from wattloom.sources.tables import DatedTable
 from wattloom.streaming.job import start_query
 
+# Takes some rows of an inbox's file list.
+Loader = Callable[[DataFrame], object]
+
+
+def _watch(
+    loaders: Mapping[Inbox, Loader], then: Callable[[], object], checkpoint: str, every: str | None, batch_bytes: int
+) -> StreamingQuery:
+    """Hand each inbox's new files to its loader, a bounded number of bytes at a time."""
+
+    def apply(files: DataFrame, _: int) -> None:
+        def load(inbox: Inbox) -> None:
+            inbox.refuse_hidden_files()
+            loaders[inbox](files.where(F.col("feed") == inbox.feed.name).drop("feed"))
+
+        run_side_by_side(files.sparkSession, *(partial(load, inbox) for inbox in loaders))
+        then()
+
+    for inbox in loaders:
+        inbox.refuse_hidden_files()
+    listings = stack_tables({inbox.feed.name: inbox.watch_files(batch_bytes) for inbox in loaders}, "feed")
+    return start_query(listings.writeStream.foreachBatch(apply), checkpoint, every)
+
 
 class StreamingIngest:
-    """A bronze table that only this stream writes.
+    """A bronze table that follows an inbox, and that the other streaming jobs can follow in turn.
 
-    The checkpoint remembers which files were read and the file sink's log which output counts, so
-    each file is loaded exactly once. The other streaming jobs can follow it through ``read_stream``.
+    The checkpoint remembers which files were seen and the table's ledger which were loaded, so each file
+    is loaded exactly once. See ``load_files`` for ``stamp_arrival``.
     """
 
-    def __init__(self, inbox: Inbox, folder: str):
-        self._inbox = inbox
+    def __init__(self, inbox: Inbox, folder: str, *, stamp_arrival: bool = False, batch_bytes: int = BATCH_BYTES):
+        feed = inbox.feed
+        self.table = DatedTable(inbox.spark, f"{folder}/{feed.bronze_name}", feed.bronze_schema, "ingestion_date")
+        self._loaders = {inbox: partial(load_files, self.table, inbox, stamp_arrival=stamp_arrival)}
         self._checkpoint = f"{folder}/checkpoint"
-        self.path = f"{folder}/{inbox.feed.bronze_name}"
+        self._batch_bytes = batch_bytes
 
-    def start(self, every: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Start loading files, at an interval such as ``5 minutes`` or, without one, until none is left."""
-        writer = self._inbox.read_stream(max_files_per_trigger).writeStream
-        writer = writer.format("parquet").partitionBy("ingestion_date").option("path", self.path)
-        return start_query(writer, self._checkpoint, every)
+        return _watch(self._loaders, lambda: None, self._checkpoint, every, self._batch_bytes)
 
     def catch_up(self) -> DataFrame:
         """Load the files that have landed since the last run, stop, and return the table."""
         self.start().awaitTermination()
-        return self.read()
-
-    def read(self) -> DataFrame:
-        """The bronze table so far."""
-        schema = self._inbox.feed.bronze_schema
-        return self._inbox.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.table.read()
 
     def read_stream(self) -> DataFrame:
         """The bronze table as it grows."""
-        schema = self._inbox.feed.bronze_schema
-        return self._inbox.spark.readStream.schema(schema).parquet(self.path).select(*schema.names)
+        self.table.folder.create()
+        reader = self.table.spark.readStream.schema(self.table.schema).option("maxBytesPerTrigger", self._batch_bytes)
+        return reader.parquet(self.table.path).select(*self.table.schema.names)
+
+
+def stream_into_warehouse(
+    warehouse: Warehouse, inboxes: Iterable[Inbox], every: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
+    """Keep all layers of a warehouse current as interval files land.
+
+    This runs the daily batch's own steps on its own tables and ledgers. The two may therefore take
+    turns, though not run at the same time, and neither loads a file that the other has loaded.
+    """
+
+    def loader(inbox: Inbox) -> Loader:
+        forget = partial(forget_rows, warehouse.silver[inbox.feed], inbox.feed)
+        return partial(load_files, warehouse.bronze[inbox.feed], inbox, stamp_arrival=True, before_removing=forget)
+
+    refresh_layers(warehouse)
+    loaders = {inbox: loader(inbox) for inbox in inboxes}
+    return _watch(loaders, partial(refresh_layers, warehouse), f"{warehouse.root}/_stream", every, batch_bytes)

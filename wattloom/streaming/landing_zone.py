@@ -21,10 +21,13 @@ def follow_landing_zone(
     Everything first catches up. With an interval such as ``5 minutes`` it then keeps running, and
     the running queries are returned.
     """
+    needed = [feed for feed in INTERVAL_FEEDS if any(feed in job.feeds for job in jobs)]
+    # Stamped with their arrival, the later of two files wins even if both come in one micro-batch.
     ingests = {
-        feed: StreamingIngest(Inbox.in_landing_zone(spark, feed, landing_root), f"{bronze_folder}/{feed.name}")
-        for feed in INTERVAL_FEEDS
-        if any(feed in job.feeds for job in jobs)
+        feed: StreamingIngest(
+            Inbox.in_landing_zone(spark, feed, landing_root), f"{bronze_folder}/{feed.name}", stamp_arrival=True
+        )
+        for feed in needed
     }
     for ingest in ingests.values():
         ingest.catch_up()

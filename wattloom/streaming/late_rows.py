@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wattloom.functions.parsing import parse_time
 from wattloom.functions.times import date_array
-from wattloom.schemas import TEXT, TIMESTAMP, IntervalFeed, schema_of
-from wattloom.session import run_side_by_side
+from wattloom.operators.touched import by_condition
+from wattloom.schemas import TIMESTAMP, IntervalFeed
 from wattloom.sources.files import Progress
-from wattloom.sources.tables import BatchTable, Day
+from wattloom.sources.tables import DatedTable, Day
 from wattloom.streaming.job import StreamJob
 
 
@@ -20,18 +22,19 @@ class LateRowRouter(StreamJob):
 
     A delivery's cutoff is the latest valid time of all earlier deliveries less the allowed lateness.
     That is a watermark, except that rows behind it are kept, whole, and that it follows deliveries
-    and not micro-batches: as long as deliveries come in date order, a micro-batch may hold several
-    or part of one, and the routes stay the same.
+    and not micro-batches. If rows of an earlier delivery turn up afterwards and raise a cutoff, the rows
+    that have become late are moved aside, so the routes depend on neither order nor batching.
+    Invalid rows are those without a ``valid_time``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: IntervalFeed, allowed_hours: int = 24):
         super().__init__(spark, folder, feed)
         self.feed = feed
         self._allowed_seconds = allowed_hours * 3600
-        routed = StructType([*feed.bronze_schema, *schema_of(cutoff=TIMESTAMP, route=TEXT)])
-        self.on_time = BatchTable(spark, f"{folder}/on_time", routed, "ingestion_date")
-        self.set_aside = BatchTable(spark, f"{folder}/set_aside", routed, "ingestion_date")
-        # The job's whole state: per ingestion date, its latest valid time in seconds from 1970.
+        routed = StructType([*feed.bronze_schema, StructField("valid_time", TIMESTAMP)])
+        self.on_time = DatedTable(spark, f"{folder}/on_time", routed, "ingestion_date")
+        self.set_aside = DatedTable(spark, f"{folder}/set_aside", routed, "ingestion_date")
+        # Per ingestion date, its latest valid time in seconds from 1970, if it has one.
         self._latest_times = Progress(spark, f"{folder}/latest_times")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
@@ -39,34 +42,51 @@ class LateRowRouter(StreamJob):
         return bronze.withColumn("valid_time", F.when(has_key, parse_time(F.col("interval_datetime"))))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self._note_deliveries(batch)
-        time = F.col("valid_time")
-        route = F.when(time.isNull(), "invalid").when(time < F.col("cutoff"), "late").otherwise("on_time")
-        routed = batch.withColumn("cutoff", self._cutoff(dates)).withColumn("route", route)
-        run_side_by_side(
-            self.spark,
-            lambda: self.on_time.append(routed.where(F.col("route") == "on_time"), dates, batch_id),
-            lambda: self.set_aside.append(routed.where(F.col("route") != "on_time"), dates, batch_id),
-        )
+        self.set_aside.recover()
+        self.on_time.recover()
+        delivered, cutoffs = self._note_deliveries(batch), self._cutoffs()
+        routed_with = self.on_time.progress.load().get("cutoffs", {})
+        raised = [date.fromisoformat(day) for day, cutoff in routed_with.items() if cutoffs[day] != cutoff]
+        split = by_condition(F.col("valid_time").isNull() | (F.col("valid_time") < _of_delivery(cutoffs)))
+        dates, parts = {*delivered, *raised}, split(batch)
+        # Each table notes the batch together with its rows. Rows leave one table only once the other has them.
+        if self.set_aside.progress.load().get("batch") != batch_id:
+            overtaken = split(self.on_time.read(raised)).touched
+            self.set_aside.patch(dates, None, lambda _: parts.touched.unionByName(overtaken), batch=batch_id)
+        if self.on_time.progress.load().get("batch") != batch_id:
+            leaving = split if raised else None
+            self.on_time.patch(dates, leaving, lambda _: parts.untouched, batch=batch_id, cutoffs=cutoffs)
 
     def _note_deliveries(self, batch: DataFrame) -> list[Day]:
         """Raise the latest times by those of the batch, and return its ingestion dates."""
         deliveries = dict(batch.groupBy("ingestion_date").agg(F.unix_seconds(F.max("valid_time"))).collect())
-        timed = {str(day): latest for day, latest in deliveries.items() if None not in (day, latest)}
         known = self._latest_times.load()
-        self._latest_times.update(**{day: max(latest, known.get(day, latest)) for day, latest in timed.items()})
+        dated = {str(day): latest for day, latest in deliveries.items() if day is not None}
+        self._latest_times.update(**{day: _later(latest, known.get(day)) for day, latest in dated.items()})
         return list(deliveries)
 
-    def _cutoff(self, dates: list[Day]) -> Column:
-        """The cutoff of a row's delivery, null if no valid row was delivered before it."""
-        known = self._latest_times.load()
-        dates = [day for day in dates if day is not None]
-        reached = [max((latest for other, latest in known.items() if other < str(day)), default=None) for day in dates]
-        by_date = F.map_from_arrays(date_array(dates), F.lit(reached).cast("array<bigint>"))
-        return F.timestamp_seconds(F.try_element_at(by_date, "ingestion_date") - self._allowed_seconds)
+    def _cutoffs(self) -> dict[str, int | None]:
+        """The cutoff of each delivery so far, ``None`` if no valid row was delivered before it."""
+        cutoffs, reached = {}, None
+        for day, latest in sorted(self._latest_times.load().items()):
+            cutoffs[day] = None if reached is None else reached - self._allowed_seconds
+            reached = _later(reached, latest)
+        return cutoffs
 
     def read(self) -> DataFrame:
         """Per delivery, its cutoff and how many rows took each route."""
+        reason = F.when(F.col("valid_time").isNull(), "invalid").otherwise("late")
+        routed = self.on_time.read().withColumn("route", F.lit("on_time"))
+        routed = routed.unionByName(self.set_aside.read().withColumn("route", reason))
         counts = [F.count_if(F.col("route") == name).alias(f"{name}_rows") for name in ("on_time", "late", "invalid")]
-        routed = self.on_time.read_all().unionByName(self.set_aside.read_all())
-        return routed.groupBy("ingestion_date").agg(F.max("cutoff").alias("cutoff"), *counts)
+        return routed.groupBy("ingestion_date").agg(_of_delivery(self._cutoffs()).alias("cutoff"), *counts)
+
+
+def _later(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)
+
+
+def _of_delivery(times: dict[str, int | None]) -> Column:
+    """The time that is listed for a row's ingestion date."""
+    by_date = F.map_from_arrays(date_array(times), F.lit(list(times.values())).cast("array<bigint>"))
+    return F.timestamp_seconds(F.try_element_at(by_date, "ingestion_date"))

@@ -9,7 +9,7 @@ from wattloom.analytics.market_value import REGION_INTERVAL
 from wattloom.functions.market import PRICE_CAP, price_event
 from wattloom.operators.conform import valid_intervals
 from wattloom.operators.runs import daily_pieces, join_pieces
-from wattloom.operators.touched import split_by_intervals
+from wattloom.operators.touched import by_periods
 from wattloom.plans.refresh import derived_table, refresh_dates
 from wattloom.schemas import DATE, DEMAND, DISPATCH, NUMBER, TEXT, TIMESTAMP, schema_of
 from wattloom.sources.tables import BatchTable, DatedTable, distinct_dates
@@ -46,7 +46,7 @@ class PriceEventAlerts(StreamJob):
         dates = distinct_dates(batch, "dispatch_date")
         self.readings.append(batch, dates, batch_id)
         stored = self.readings.read(dates)
-        known = split_by_intervals(stored, stored.where(F.col("batch_id") == batch_id), len(dates)).touched
+        known = by_periods(stored.where(F.col("batch_id") == batch_id), len(dates))(stored).touched
         outputs = known.where(F.col("duid").isNotNull()).groupBy(*_OUTPUT_SCHEMA.names)
         prices = known.where(F.col("rrp").isNotNull()).groupBy(*REGION_INTERVAL, "rrp")
         alerts = (

@@ -1,17 +1,20 @@
 """Tables that follow a bronze stream, with later corrections replacing earlier rows.
 
-Each job upserts the micro-batch into a silver table of its own and recomputes the touched dates of
+Each job upserts the micro-batch into a silver table of its own and recomputes the touched part of
 its result from there. The outcome is that of the batch job, whatever the order and batching of rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics.generation import hourly_generation
-from wattloom.plans.enriched import enrich, enriched_table
+from wattloom.operators.touched import by_periods
+from wattloom.plans.enriched import enriched_table, enricher
 from wattloom.plans.gold import PRICE_SUMMARY
-from wattloom.plans.refresh import derived_table, refresh_dates
+from wattloom.plans.refresh import derived_table, patched_rows, refresh_dates, refresh_rows, unseen_patch
 from wattloom.plans.silver import silver_table, upsert_intervals
 from wattloom.plans.stored_report import StoredReport
 from wattloom.schemas import DEMAND, DISPATCH, ENRICHED_NAME, IntervalFeed
@@ -30,7 +33,7 @@ class LiveSilver(StreamJob):
         return bronze.select(*self.feed.fields, "ingested_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_intervals(self.silver, self.feed, batch, sparse=True)
+        upsert_intervals(self.silver, self.feed, batch)
 
     def read(self) -> DataFrame:
         return self.silver.read()
@@ -41,12 +44,12 @@ class LiveEnriched(LiveSilver):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder, DISPATCH)
-        self._history = history
+        self._enrich = enricher(history)
         self.enriched = enriched_table(spark, f"{folder}/{ENRICHED_NAME}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        refresh_dates(self.enriched, self.silver, lambda rows: enrich(rows, self._history))
+        refresh_rows(self.enriched, self.silver, self._enrich)
 
     def read(self) -> DataFrame:
         return self.enriched.read()
@@ -65,7 +68,13 @@ class LiveHourlyGeneration(LiveSilver):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        refresh_dates(self.hourly, self.silver, self._per_hour)
+        patch = unseen_patch(self.hourly, self.silver)
+        if patch is None or patch.split is None:
+            refresh_dates(self.hourly, self.silver, self._per_hour)
+            return
+        touched_hours = partial(by_periods, patched_rows(self.silver, patch), len(patch.dates), 3600)
+        totals = self._per_hour(touched_hours()(self.silver.read(patch.dates)).touched)
+        self.hourly.patch(patch.dates, touched_hours("hour_start"), lambda _: totals, source_revision=patch.revision)
 
     def read(self) -> DataFrame:
         return self.hourly.read().drop("dispatch_date")
@@ -83,4 +92,4 @@ class LivePriceSummary(LiveSilver):
         self.summary.refresh()
 
     def read(self) -> DataFrame:
-        return self.summary.finished.read()
+        return self.summary.read()
