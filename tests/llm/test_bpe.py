@@ -109,5 +109,6 @@ def test_query_matches_the_library(spark, small_extract):
     digests = []
     for doc_id, text in given_rows(small_extract, "documents", "doc_id", "text"):
         ids, decoded = expected(DEFAULT_FILE, text)
-        digests.append((doc_id, len(ids), *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded))))
+        listed = " ".join(map(str, ids))
+        digests.append((doc_id, len(ids), sha256(listed.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()))
     assert_same_rows(token_digests(spark, small_extract), digests)

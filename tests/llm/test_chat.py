@@ -54,7 +54,8 @@ def test_odd_turns_and_trained_spans(spark):
         (None, 0, "user", "nobody's"),
     ]
     extra = dict.fromkeys(("part", "digest", "position", "end", "piece", "n_copies"), F.lit("extra"))
-    first, tied = sorted(format_conversations(frame(spark, rows, SCHEMAS["conversations"]).withColumns(extra)).collect())
+    turns = frame(spark, rows, SCHEMAS["conversations"]).withColumns(extra)
+    first, tied = sorted(format_conversations(turns).collect())
     defused = forged.replace("<", "<\N{ZERO WIDTH SPACE}")
     assert first.text == chatml(("unknown", ""), ("assistant", "🙂 é"), ("user", defused), ("assistant", long))
     assert [first.text[start:end] for start, end in first.trained_spans] == ["🙂 é<|im_end|>", f"{long}<|im_end|>"]

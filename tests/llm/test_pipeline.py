@@ -10,7 +10,7 @@ from wattloom.llm import queries
 from wattloom.llm.corpus import read_table
 from wattloom.sources.scratch import materialize
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [query for query in vars(queries).values() if inspect.getmodule(query) is queries]
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):

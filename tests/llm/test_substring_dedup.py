@@ -78,7 +78,7 @@ def test_boundaries_and_odd_rows(spark):
 def test_crowded_routes_and_routes_that_cross_blocks(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "ROUTE_BYTES", 1500)
     monkeypatch.setattr(fragments, "BLOCK_BYTES", 300)
-    rows = [(number, f"{prose(number, 8, 20)} a very common line {prose(-number - 999, 8, 20)}") for number in range(400)]
+    rows = [(seed, f"{prose(seed, 8, 20)} a very common line {prose(seed + 999, 8, 20)}") for seed in range(400)]
     assert_exact(spark, rows, 11)
 
 

@@ -61,8 +61,8 @@ def test_records_survive_a_stop_the_archive_and_files(spark, tmp_path):
 
 
 def test_a_revisit_names_its_response(spark):
-    fields = map(header_field, ("Page-ID", "warc-record-id", "WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Date"))
-    revisit, response = sorted(map(tuple, records_of(spark, PAGES[:2]).select(*fields).collect()))
+    names = "Page-ID", "warc-record-id", "WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Date"
+    revisit, response = sorted(map(tuple, records_of(spark, PAGES[:2]).select(*map(header_field, names)).collect()))
     assert revisit[2:] == (response[1], "http://example.com/b%20c", "2025-01-02T03:04:05Z")
     assert response[2] is None
 
