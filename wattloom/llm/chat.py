@@ -61,7 +61,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, turn
         F.coalesce("text", F.lit("")).alias("text"),
     )
     turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
-    return _rendered(turns.join(_maximal_parts(turns), _PART).dropDuplicates([*_PART, *_ORDER]), template)
+    # One shuffle of the texts serves the join, the removal of repeats and the rendering.
+    kept = turns.repartition(*_PART).join(_maximal_parts(turns), _PART)
+    return _rendered(kept.dropDuplicates([*_PART, *_ORDER]), template)
 
 
 def _maximal_parts(turns: DataFrame) -> DataFrame:
