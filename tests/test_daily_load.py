@@ -208,7 +208,10 @@ def test_a_stream_and_the_daily_batch_take_turns_on_one_warehouse(spark, run, la
     assert rows_of(spark.table(f"{prefix}gold.region_price_summary_v")) == [("R1", 20.0, -10.0, 50.0, 0, 1)]
     assert rows_of(spark.table(f"{prefix}gold.generation_mix_by_fuel_type_v"))[1] == ("R1", "RENEWABLES", 25.0)
     assert rows_of(spark.table(f"{prefix}gold.top_10_generators_by_dispatch_volume_v"))[1][4:] == (10.0, 50.0)
-    assert_reflects_both_days(run())
+    run()
+    main(["compact", "2025-01-05", *command[2:]])
+    assert_reflects_both_days(warehouse)
+    assert len(data_files(f"{warehouse.enriched.path}/dispatch_date=2025-01-05")) == 1
 
 
 def test_a_half_written_file_leaves_no_trace_once_it_is_whole(spark, run, landing, prefix, monkeypatch):

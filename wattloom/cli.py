@@ -17,7 +17,7 @@ from wattloom.market_data import Extract, open_data
 from wattloom.operators.stack import stack_tables
 from wattloom.plans.bronze import last_delivery
 from wattloom.plans.csv_flow import CsvFlow
-from wattloom.plans.daily_load import adopt_tables, refresh_layers, reprocess, run_daily_load, withdraw
+from wattloom.plans.daily_load import adopt_tables, compact, refresh_layers, reprocess, run_daily_load, withdraw
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
 from wattloom.plans.register import apply_snapshots
 from wattloom.plans.warehouse import Warehouse
@@ -112,6 +112,10 @@ def _withdraw(spark: SparkSession, args: Namespace) -> None:
     withdraw(Warehouse(spark, args.warehouse, args.prefix), args.dates)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    compact(Warehouse(spark, args.warehouse, args.prefix), args.dates)
+
+
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
     reprocess(Warehouse(spark, args.warehouse, args.prefix), args.date)
 
@@ -193,7 +197,10 @@ def _parser() -> ArgumentParser:
     stream_load = command("stream-load", _stream_load, summary, "landing", "warehouse", has_result=False)
     summary = "take the deliveries of some ingestion dates back out of all layers"
     withdrawal = command("withdraw", _withdraw, summary, "warehouse", has_result=False)
-    withdrawal.add_argument("dates", nargs="+", type=date.fromisoformat)
+    summary = "merge the small files that a stream has left on some dispatch dates"
+    compaction = command("compact", _compact, summary, "warehouse", has_result=False)
+    for options in (withdrawal, compaction):
+        options.add_argument("dates", nargs="+", type=date.fromisoformat)
     summary = "keep only the latest load of each file of one ingestion date"
     reprocess = command("reprocess", _reprocess, summary, "warehouse", has_result=False)
     reprocess.add_argument("date", type=date.fromisoformat)

@@ -21,7 +21,7 @@ _FILE_IDENTITY = ["file_uri", "file_size", "landed_at"]
 _LOAD = ["source_file_name", "ingested_at"]
 _LEDGER = "_ledger"
 
-# Each step of a load commits on its own. Its list of files is held on the driver and broadcast.
+# Each step of a load commits on its own. This bounds its list of files, which is collected and broadcast.
 FILES_PER_STEP = 20_000
 
 

@@ -122,6 +122,13 @@ def withdraw(warehouse: Warehouse, ingestion_dates: Collection[date]) -> None:
     refresh_layers(warehouse)
 
 
+def compact(warehouse: Warehouse, dispatch_dates: Collection[date]) -> None:
+    """Merge the small files that a stream has left on some dates of silver, and hence of the enriched view."""
+    for table in warehouse.silver.values():
+        table.rewrite(set(table.dates()).intersection(dispatch_dates), lambda rows: rows.hint("rebalance"))
+    refresh_layers(warehouse)
+
+
 def _forget_deliveries(warehouse: Warehouse, feed: IntervalFeed, ingestion_dates: Collection[date]) -> None:
     bronze = warehouse.bronze[feed]
     bronze.recover()

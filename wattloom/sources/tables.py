@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -98,7 +99,7 @@ class VersionedTable(Table):
 
 
 class Patch(NamedTuple):
-    """What ``DatedTable.patch`` did: ``split`` chose the rows that it replaced, and ``files`` are those it wrote."""
+    """What ``DatedTable.patch`` did: ``split`` chose the rows that it replaced, and it wrote the ``files``."""
 
     revision: int
     dates: Collection[Day]
@@ -206,7 +207,8 @@ class DatedTable(Table):
         self._write(untouched.unionByName(change(touched).select(*self.schema.names)), dates, draft.path)
         for name, entries in (logs or {}).items():
             entries.write.parquet(f"{draft.path}/{name}")
-        files = Folder(self.spark, draft.path).names(f"{self.date_column}=*/part-*")
+        patterns = [self._folder_of(day) + ("" if day in new_dates else "/part-*") for day in dates]
+        files = list(chain.from_iterable(map(Folder(self.spark, draft.path).names, patterns)))
         move = {"folder": draft.name, "outgoing": outgoing, "dates": list(map(_partition_value, dates))}
         self.progress.update(moving=move | {"progress": progress})
         self.recover()
