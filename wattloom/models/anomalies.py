@@ -41,7 +41,7 @@ def _readings(dispatch: DataFrame, demand: DataFrame, store: Store) -> DataFrame
     """Each measured interval with its unit's ``size_mw``, its ``loading`` and the fullest ``view`` that it allows."""
     measured = dispatch.where(F.col("dispatch_mw").isNotNull())
     priced = measured.join(demand.select(*REGION_INTERVAL, "rrp"), REGION_INTERVAL, "left")
-    priced = store(priced.select(*_READING, "fuel_type"))
+    priced = store(priced.select(*_READING, "fuel_type"), bulky=True)
     extents = [F.nullif(F.max(F.abs(name)), F.lit(0.0)) for name in ("availability_mw", "dispatch_mw")]
     sizes = store(priced.groupBy("duid").agg(F.coalesce(*extents, F.lit(1.0)).alias("size_mw")))
     view = (

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.sources.scratch import Store, materialize
 
 
-def _kept_in_scratch(edges: DataFrame) -> DataFrame:
-    return materialize(edges, "edges")
-
-
-def connected_components(pairs: DataFrame, left: str, right: str, store: Store = _kept_in_scratch) -> DataFrame:
+def connected_components(pairs: DataFrame, left: str, right: str, store: Store | None = None) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``; those smallest nodes have no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
@@ -20,6 +18,7 @@ def connected_components(pairs: DataFrame, left: str, right: str, store: Store =
     chains shrink geometrically, the number of edges never grows, and a node's neighbours are only
     ever reduced to their minimum, never gathered. ``store`` keeps the edges between steps.
     """
+    store = store or partial(materialize, label="edges")
     edges = pairs.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _all_stars(edges):

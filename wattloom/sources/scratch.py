@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.session import settings
 from wattloom.sources.files import Folder
 
-# Writes rows to scratch space and returns the stored copy.
-Store = Callable[[DataFrame], DataFrame]
+
+class Store(Protocol):
+    """Writes rows to scratch space and returns the stored copy. Unless they are ``bulky``, see ``in_few_files``."""
+
+    def __call__(self, rows: DataFrame, *, bulky: bool = False) -> DataFrame: ...
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -37,6 +41,16 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Merge the partitions of narrow rows, such as keys and counts, but leave work for every core.
+
+    Shuffle partitions are sized for whole records, so a file for each would be tiny.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions // 8, 2 * spark.sparkContext.defaultParallelism))
+
+
 def _stored_copy(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -56,9 +70,9 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     """Like ``materialize`` for the steps of one job, but all copies are released at the end of the block."""
     folder = Folder(spark, _shared_root(spark)).draft(f"wattloom-{label}")
 
-    def store(rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame, *, bulky: bool = False) -> DataFrame:
         with releasing_shuffles(rows.sparkSession):
-            return _stored_copy(rows, f"{folder.path}/{uuid4().hex}", "zstd")
+            return _stored_copy(rows if bulky else in_few_files(rows), f"{folder.path}/{uuid4().hex}", "zstd")
 
     try:
         yield store
