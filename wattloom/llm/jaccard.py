@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.census import shared_keys
-from wattloom.llm.rows import KEY, result_rows, working_rows
+from wattloom.llm.rows import KEY, broadcast_if_small, result_rows, working_rows
 from wattloom.llm.shingle_sets import LINK, PROFILE, SET, Similarity
 from wattloom.operators.components import connected_components
 from wattloom.sources.scratch import Store, materialize, workspace
@@ -60,14 +60,16 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         standing = F.max(F.struct("size", "version", "digest")).alias("standing")
         measured = texts.mapInArrow(similarity.profiles, PROFILE)
         profiles = store(measured.groupBy("doc_id").agg(standing).select("doc_id", "standing.*"))
-        firsts = profiles.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc_id").alias("first"))
+        equal_sets = profiles.where(F.col("size") > 0).groupBy("digest")
+        firsts = equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where(F.col("copies") > 1)
         node = F.coalesce("first", "doc_id").alias("node")
         members = store(profiles.join(store(firsts), "digest", "left").select(*KEY, "size", node))
 
         shingles = profiles.agg(F.sum("size")).first()[0] or 0
         shared = shared_keys(texts, similarity.shingles, shingles).groupBy("doc_id").agg(F.count("*").alias("reach"))
         suspects = members.where(F.col("doc_id") == F.col("node")).join(shared, "doc_id").where(_can_link(similarity))
-        sets = store(_one_row_each(texts, store(suspects.select(*KEY))).mapInArrow(similarity.sets, SET))
+        wanted = broadcast_if_small(store(suspects.select(*KEY)))
+        sets = store(_one_row_each(texts, wanted).mapInArrow(similarity.sets, SET))
 
         classes = members.join(_components(sets, similarity, store), "node", "left")
         component = F.coalesce("component", "node").alias("component_id")
@@ -116,7 +118,8 @@ def _components(sets: DataFrame, similarity: Similarity, store: Store) -> DataFr
         if tiles.isEmpty():
             break
         choices = F.when(F.col("label") == F.col("main_label"), F.col("blocks")).otherwise(F.col("open_blocks"))
-        blocks = store(labelled.join(tiles, _TILE).withColumn("block", F.pmod(F.hash("doc_id", F.lit(leading)), choices)))
+        block = F.pmod(F.hash("doc_id", F.lit(leading)), choices)
+        blocks = store(labelled.join(tiles, _TILE).withColumn("block", block))
         links = _links(blocks, sets, similarity, leading)
         components = connected_components(links.union(components), "node", "component", store)
         entries = blocks.where((F.col("open_blocks") > leading) & (F.col("block") >= leading)).select(entries.columns)
