@@ -22,7 +22,7 @@ KeyFunction = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def shared_keys(texts: DataFrame, keys_of: KeyFunction, expected_keys: int) -> DataFrame:
-    """``doc_id`` and ``key`` (see ``short_keys``) for every occurrence of a key that occurs more than once.
+    """``doc_id`` and ``key`` (see ``short_keys``) for every holder of a key that several documents hold.
 
     None is missed, and up to one in 4,000 of the others is reported too, so this is a screen for an
     exact step to follow. ``expected_keys`` only sizes the buckets. No ``doc_id`` may be null.
@@ -35,8 +35,10 @@ def shared_keys(texts: DataFrame, keys_of: KeyFunction, expected_keys: int) -> D
                 keys, text_indexes = keys_of(batch["text"][rows])
                 ids = batch["doc_id"][rows].to_numpy()
                 addresses = ((keys >> 32) % buckets << 32) | (keys & 0xFFFFFFFF)
-                order = np.argsort(addresses)
+                order = np.argsort(addresses, kind="stable")
                 addresses, holders = addresses[order], ids[text_indexes[order]]
+                distinct = run_starts(addresses) | run_starts(holders)
+                addresses, holders = addresses[distinct], holders[distinct]
                 # A hot key is salted: its surplus copies prove each other repeated in whichever bucket they land.
                 surplus = _surplus(addresses)
                 yield _blocks(addresses[~surplus], holders[~surplus], buckets, salt=0)

@@ -11,8 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from wattloom.llm.batches import as_bytes, chunks, mix, octets, offsets_of, ranges, run_starts
+from wattloom.llm.batches import as_bytes, chunks, octets, offsets_of, ranges, run_starts
 from wattloom.llm.burrows_wheeler import smallest_among_equal_substrings
 from wattloom.llm.census import short_keys
 
@@ -26,6 +27,7 @@ SPAN = "doc_id long, version long, start int, end int"
 FRAGMENT = f"{SPAN}, route long, piece binary"
 
 _SCAN_BYTES = 1 << 15
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -41,7 +43,9 @@ def _routes(data: bytes, length: int) -> np.ndarray:
     values = octets(data) << (64 - 8 * width)
     hashes = np.ones(count, np.uint64)
     for offset in (*range(0, anchor - width, width), anchor - width):
-        hashes = mix(hashes + values[offset : offset + count])
+        hashes ^= hashes >> 29
+        hashes += values[offset : offset + count]
+        hashes *= _GOLDEN_RATIO
     covered, anchors = 1, length - anchor + 1
     while covered < anchors:
         step = min(covered, anchors - covered)
@@ -110,22 +114,32 @@ def match_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             block = pa.concat_batches([*carried, batch[rows]])
             holders, routes = block["doc_id"].to_numpy(), block["route"].to_numpy()
             distinct, indexes, first_holders = _distinct_pieces(block["piece"], holders)
-            pieces = as_bytes(distinct)
-            offsets = offsets_of([len(piece) for piece in pieces])
-            windows = np.diff(offsets) - length + 1
-            owners = np.full(offsets[-1], _NO_DOCUMENT)
-            owners[ranges(offsets[:-1], windows)] = np.repeat(first_holders, windows)
-            earliest = smallest_among_equal_substrings(np.frombuffer(b"".join(pieces), np.uint8), owners, length)
-
-            row = np.repeat(np.arange(len(block)), windows[indexes])
-            repeated = earliest[ranges(offsets[indexes], windows[indexes])] < holders[row]
-            starts = ranges(block["start"].to_numpy(), windows[indexes])
-            yield _spans(block, row[repeated], starts[repeated], length)
-
             first_rows = np.unique(indexes, return_index=True)[1]
+            earliest, offsets = _earliest_holders(distinct, first_holders, routes[first_rows], length)
+
+            windows = np.diff(offsets)[indexes]
+            row = np.repeat(np.arange(len(block)), windows)
+            repeated = earliest[ranges(offsets[indexes], windows)] < holders[row]
+            yield _spans(block, row[repeated], ranges(block["start"].to_numpy(), windows)[repeated], length)
             carried = [block.take(first_rows[routes[first_rows] == routes[-1]])]
 
 
+def _earliest_holders(pieces: pa.Array, holders: np.ndarray, routes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The first document with each window of some distinct pieces, and the offsets of each piece's windows."""
+    sizes = pc.binary_length(pieces).to_numpy()
+    windows = sizes - length + 1
+    earliest, opens = np.repeat(holders, windows), run_starts(routes)
+    # A piece that has its route to itself shares no window with any other.
+    indexed = ~(opens & np.roll(opens, -1))
+    if indexed.any():
+        block = np.frombuffer(b"".join(as_bytes(pieces.filter(indexed))), np.uint8)
+        positions, wanted = ranges(offsets_of(sizes[indexed])[:-1], windows[indexed]), np.repeat(indexed, windows)
+        owners = np.full(len(block), _NO_DOCUMENT)
+        owners[positions] = earliest[wanted]
+        earliest[wanted] = smallest_among_equal_substrings(block, owners, length)[positions]
+    return earliest, offsets_of(windows)
+
+
 def _spans(fragments: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, length: int) -> pa.RecordBatch:
     """One span for each run of consecutive windows of a fragment."""
     opens = run_starts(row) | run_starts(starts - np.arange(len(starts)))

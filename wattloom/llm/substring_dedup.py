@@ -45,7 +45,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50) -> DataFra
 def _repeated_spans(texts: DataFrame, length: int, store: Store) -> DataFrame:
     """Overlapping spans that cover the repeated windows. Of equal texts or fragments, only the first is indexed."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    digests = store(texts.select(*KEY, digest, F.octet_length("text").alias("end")))
+    digests = store(texts.select(*KEY, digest, F.octet_length("text").alias("end")), bulky=True)
     later = _with_first_holder(digests, "digest", store).where(F.col("doc_id") > F.col("first_holder"))
     copies = store(later.select(*KEY, F.lit(0).alias("start"), "end"))
 
@@ -53,7 +53,7 @@ def _repeated_spans(texts: DataFrame, length: int, store: Store) -> DataFrame:
     expected_fragments = 2 * total_bytes // (length - anchor_bytes(length) + 2)
     shared = shared_keys(texts.join(copies, KEY, "left_anti"), lambda part: cut(part, length)[:2], expected_fragments)
     suspects = texts.join(store(shared.groupBy("doc_id").agg(F.collect_set("key").alias("routes"))), "doc_id")
-    fragments = store(suspects.mapInArrow(lambda batches: wanted_fragments(batches, length), FRAGMENT))
+    fragments = store(suspects.mapInArrow(lambda batches: wanted_fragments(batches, length), FRAGMENT), bulky=True)
     fragments = _split_crowded_routes(fragments, length, store)
 
     routed = fragments.where(F.col("piece").isNotNull()).repartition("route").sortWithinPartitions("route", "doc_id")
