@@ -17,7 +17,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     clean = {number: prose(number, 150, 300) for number in range(40)}
     footer, item = prose(100, 12, 300), prose(101, 30, 300)
     texts = {number: f"{text}\n{footer} {number}" for number, text in clean.items()}
-    # Deliberately garbled or missing text, then a bare footer, copies, and a quoted benchmark item.
+    # Made up for the test: garbled or missing text, then a bare footer, copies, and a quoted benchmark item.
     texts |= {50: clean[1].replace(" ", "### "), 51: None, 52: "", 60: f"{footer} 60"}
     texts |= {70: clean[2], 71: edited(clean[3], 70), 80: f"{prose(80, 100, 300)} {item}", None: prose(90, 150, 300)}
     rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]

@@ -65,7 +65,7 @@ def test_log_ratio_is_the_mean_over_tokens_and_pairs(spark):
 
 def test_text_unlike_the_trusted_is_dropped_although_it_passes_the_base_rules(spark):
     clean = [(number, prose(number, 200, 300), "mine") for number in range(40)]
-    # Deliberately garbled copies.
+    # Garbled copies, made up for the test.
     junk = [(100 + number, text.replace(" ", "$$$ "), "mine") for number, text, _ in clean[:4]]
     kept = drop_low_quality(documents(spark, clean + junk, "kept string"), trusting(spark, *range(15)))
     assert_same_rows(kept.select("doc_id", "text", "kept"), clean)

@@ -83,7 +83,7 @@ def test_foreign_records_keep_their_exact_bytes(spark, tmp_path):
 
 
 def test_a_payload_that_does_not_match_its_digest_is_refused(spark, tmp_path):
-    # Deliberately corrupted, once on the way in and once in storage.
+    # The damage is made up for the test, once on the way in and once in storage.
     damaged = records_of(spark, PAGES[:1]).withColumn("payload", F.lit(b"other"))
     archive = WarcArchive(spark, str(tmp_path))
     with pytest.raises(Exception, match="wrong payload"):
