@@ -12,7 +12,7 @@ from wattloom.functions.times import DAY_SECONDS, period_number
 from wattloom.operators.quantiles import exceedance_curve
 from wattloom.operators.running import Fold, with_running
 from wattloom.operators.runs import find_runs
-from wattloom.operators.touched import split_by_intervals
+from wattloom.operators.touched import by_periods
 from wattloom.operators.trailing import trailing_days, with_lookback
 
 
@@ -110,6 +110,6 @@ def test_new_rows_touch_only_the_stored_rows_of_their_own_five_minutes(spark, da
 
     near, far = ["1969-12-31 23:55", "2025-01-01 00:05", "2025-01-01 00:09:59"], ["1970-01-01", "2025-01-01 00:10"]
     incoming = times("1969-12-31 23:59:59", "2025-01-01 00:05:17", "2025-01-01 00:05:17")
-    touched, untouched = split_by_intervals(times(*near, *far), incoming, date_count)
+    touched, untouched = by_periods(incoming, date_count)(times(*near, *far))
     assert_same_rows(touched, times(*near))
     assert_same_rows(untouched, times(*far))
