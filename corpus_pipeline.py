@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (last_name, last_stage) = STAGES
     with workspace(spark, "pipeline") as store:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+            docs = store(stage(spark, docs, sf_dir), bulky=True)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 

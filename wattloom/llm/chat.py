@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.rows import use_text_defaults
 from wattloom.operators.running import Fold, with_running
-from wattloom.sources.scratch import materialize, workspace
+from wattloom.sources.scratch import in_few_files, materialize, workspace
 
 _PART = ["conv_id", "part"]
 _ORDER = ["turn", "digest"]
@@ -79,7 +79,7 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
         wholes = hashed.groupBy("conv_id").agg(*(F.sum(half).alias(half) for half in _HALVES))
         distinct = wholes.groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
         maximal = distinct.join(prefixes.distinct(), _HALVES, "left_anti").select("conv_id", "n_copies")
-        return materialize(hashed.select(*_PART).distinct().join(maximal, "conv_id"), "conversations")
+        return materialize(in_few_files(hashed.select(*_PART).distinct().join(maximal, "conv_id")), "conversations")
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.rows import KEY, are_few, attach, bind, broadcast_if_small, result_rows, working_rows
-from wattloom.sources.scratch import materialize, workspace
+from wattloom.sources.scratch import in_few_files, materialize, workspace
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -105,8 +105,9 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         suspects = attach(texts, alignments.groupBy(*KEY).agg(listed), few=are_few(alignments))
         suspects = suspects.where(F.col("alignments").isNotNull())
         aligned = suspects.select(*KEY, F.inline(bind(_hashed_words(), _passages))).join(wordings, "item")
-        verified = store(_verified(aligned, rule)).join(items.select("item", "item_id"), "item")
-        return materialize(verified.select(*KEY, "item_id", "first_word", "n_words").distinct(), "overlaps")
+        verified = store(_verified(aligned, rule), bulky=True).join(items.select("item", "item_id"), "item")
+        overlaps = verified.select(*KEY, "item_id", "first_word", "n_words").distinct()
+        return materialize(in_few_files(overlaps), "overlaps")
 
 
 def _hashed_words() -> Column:

@@ -22,7 +22,7 @@ from wattloom.llm.census import shared_keys
 from wattloom.llm.rows import KEY, broadcast_if_small, result_rows, working_rows
 from wattloom.llm.shingle_sets import LINK, PROFILE, SET, Similarity
 from wattloom.operators.components import connected_components
-from wattloom.sources.scratch import Store, materialize, workspace
+from wattloom.sources.scratch import Store, in_few_files, materialize, workspace
 
 # A tile is cut into blocks of about so many sets or shingles, and a task holds two blocks at a time.
 BLOCK_SETS = 256
@@ -69,11 +69,12 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         shared = shared_keys(texts, similarity.shingles, shingles).groupBy("doc_id").agg(F.count("*").alias("reach"))
         suspects = members.where(F.col("doc_id") == F.col("node")).join(shared, "doc_id").where(_can_link(similarity))
         wanted = broadcast_if_small(store(suspects.select(*KEY)))
-        sets = store(_one_row_each(texts, wanted).mapInArrow(similarity.sets, SET))
+        sets = store(_one_row_each(texts, wanted).mapInArrow(similarity.sets, SET), bulky=True)
 
         classes = members.join(_components(sets, similarity, store), "node", "left")
         component = F.coalesce("component", "node").alias("component_id")
-        return materialize(classes.select(*KEY, F.col("size").alias("n_shingles"), component), "near-duplicates")
+        classes = classes.select(*KEY, F.col("size").alias("n_shingles"), component)
+        return materialize(in_few_files(classes), "near-duplicates")
 
 
 def _can_link(similarity: Similarity) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.rows import KEY, are_few, attach, bind, input_column, result_rows, words_of, working_rows
-from wattloom.sources.scratch import Store, materialize, workspace
+from wattloom.sources.scratch import Store, in_few_files, materialize, workspace
 
 # A token is a constant if it stands at its position in this share of a leaf's lines, and in more than one.
 CONSTANT_PERCENT = 10
@@ -71,7 +71,7 @@ def _with_removed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     rows = working_rows(docs)
     texts = rows.where(F.col("doc_id").isNotNull()).select(*KEY, "text")
     with workspace(docs.sparkSession, "lines") as store:
-        lines = store(_parsed_lines(texts, rule.depth))
+        lines = store(_parsed_lines(texts, rule.depth), bulky=True)
         busy_leaves = store(lines.groupBy("leaf").count().where(F.col("count") >= rule.min_documents))
         lines = store(lines.join(busy_leaves, "leaf", "left_semi"))
         lines = store(lines.join(store(_templates(lines, texts, rule.min_percent, store)), _SHAPE))
@@ -81,7 +81,7 @@ def _with_removed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
         if rule.keep_first:
             unwanted = unwanted.where(F.col("doc_id") != F.col("first"))
         removed = unwanted.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed"))
-        return attach(rows, materialize(removed, "removed-lines"))
+        return attach(rows, materialize(in_few_files(removed), "removed-lines"))
 
 
 def _cleaned_text(docs: DataFrame) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.rows import KEY, attach, bind, broadcast_if_small, result_rows, words_of, working_rows
-from wattloom.sources.scratch import materialize
+from wattloom.sources.scratch import in_few_files, materialize
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -83,10 +83,10 @@ def _features(rows: DataFrame, buckets: int, *carried: str) -> DataFrame:
 
 def _log_ratios(rows: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """The ``weight`` of every bucket in use. Trusted counts are scaled to the corpus's total before smoothing."""
-    marks = materialize(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct(), "trusted")
+    marks = materialize(in_few_files(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()), "trusted")
     features = _features(rows.join(broadcast_if_small(marks), "doc_id", "left"), buckets, "is_trusted")
     counts = features.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
-    counts = materialize(counts, "feature-counts")
+    counts = materialize(in_few_files(counts), "feature-counts")
     raw_total, target_total = counts.agg(F.sum("raw"), F.sum("target")).first()
     target = F.col("target") * (raw_total / target_total) if target_total else F.col("raw")
     weight = F.log((target + _PRIOR_COUNT) / (F.col("raw") + _PRIOR_COUNT))

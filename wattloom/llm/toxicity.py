@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.rows import KEY, broadcast_if_small, input_column, result_rows, working_rows
 from wattloom.llm.text_cnn import TextCnn, train
-from wattloom.sources.scratch import Store, materialize, workspace
+from wattloom.sources.scratch import Store, in_few_files, materialize, workspace
 
 # One labelled document in so many is never fitted, so that even a small corpus has some to calibrate on.
 _RESERVED_ONE_IN = 10
@@ -45,7 +45,7 @@ def score_toxicity(
 
         unseen = rows.join(broadcast_if_small(store(known.join(drawn, "doc_id", "left_anti"))), "doc_id")
         outcomes = unseen.select(*KEY, "language", "toxic", probability("text").alias("score")).distinct()
-        thresholds = materialize(calibrate(outcomes), "thresholds")
+        thresholds = materialize(in_few_files(calibrate(outcomes)), "thresholds")
     scored = rows.withColumn("score", probability("text")).join(broadcast_if_small(thresholds), "language", "left")
     threshold = F.coalesce("threshold", F.lit(0.5))
     return result_rows(scored, docs, "score", threshold=threshold, flagged=F.col("score") >= threshold)
