@@ -94,6 +94,11 @@ def test_batch_stream_and_audit_agree_on_what_a_record_is(spark, table, inbox, l
     assert not re.search("Exchange|Python", plan_of(inbox.read()))
 
 
+def test_lines_are_split_within_whole_stage_codegen(inbox, landing):
+    write_file(landing / "a.csv", HEADER, 't,"A"')
+    assert re.search(r"\*\([0-9]+\) Generate", plan_of(inbox.read()))
+
+
 @pytest.mark.parametrize("name", ["_a.csv", "2025/01/06/.a.csv", "2025/_late/a.csv"])
 def test_files_that_spark_would_pass_over_are_refused(table, inbox, landing, tmp_path, name):
     for harmless in ("a.csv", "_SUCCESS", "2025/.b.csv.tmp", "_temporary/0/c.csv"):

@@ -42,11 +42,17 @@ def is_blank(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """All fields of a CSV line, however many, split at commas outside quotes and unquoted."""
+    return F.when(line.contains('"'), F.transform(raw_fields(line), unquote)).otherwise(F.split(line, ","))
+
+
+def raw_fields(line: Column) -> Column:
+    """The fields of ``split_fields`` with their quotes. Having no lambda, this stays in whole-stage codegen."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD))
-    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """What a field in quotes holds, with doubled quotes made single. Any other field stays as it is."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
