@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+Expander = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
-def fit_ridge(rows: DataFrame, key: str, features: Sequence[str], target: str, penalty: float = 1e-3) -> DataFrame:
+
+def fit_ridge(
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    target: str,
+    penalty: float = 1e-3,
+    expand: Expander | None = None,
+) -> DataFrame:
     """Per key: ``sample_count``, ``intercept``, ``weights`` and the ``rmse`` that the fit leaves.
 
-    Spark sums the products of all pairs of the non-null columns; the small system of equations that
-    remains per key is solved in batches. ``penalty`` shrinks the standardised weights, which keeps
-    constant and collinear features harmless.
+    Each batch of rows is reduced to the summed products of all pairs of the non-null columns, per key.
+    Spark adds those up, and the small system of equations that remains per key is solved in batches.
+    Rows may come in any order, but if there are many keys, far less is shuffled when a key's rows lie together.
+    ``penalty`` shrinks the standardised weights, which keeps constant and collinear features harmless.
+
+    ``expand`` derives batches with the named columns from each batch of ``rows``, which can then be narrow.
     """
-    terms = [F.lit(1.0), *map(F.col, features), F.col(target)]
-    sums = F.array(*(F.sum(left * right) for left, right in combinations_with_replacement(terms, 2)))
+    size = len(features) + 2
+    sums = F.array(*(F.sum(F.col("sums")[index]) for index in range(size * (size + 1) // 2)))
     solved = (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("sample_count"), sums.alias("sums"))
-        .withColumn("fit", _solver(len(terms), penalty)("sums"))
+        _summed_products(rows, key, [*features, target], expand)
+        .groupBy(key)
+        .agg(sums.alias("sums"))
+        .withColumns({"sample_count": F.col("sums")[0].cast("long"), "fit": _solver(size, penalty)("sums")})
     )
     fit = F.col("fit")
     weights = F.slice(fit, 3, len(features))
@@ -35,6 +50,30 @@ def prediction(features: Sequence[str]) -> Column:
     return sum((F.col("weights")[index] * F.col(name) for index, name in enumerate(features)), F.col("intercept"))
 
 
+def _summed_products(rows: DataFrame, key: str, columns: Sequence[str], expand: Expander | None) -> DataFrame:
+    """Per batch of rows and key, the upper triangle of the summed products of (1, columns) as ``sums``."""
+    upper = np.triu_indices(len(columns) + 1)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, chain.from_iterable(map(expand, batches)) if expand else batches):
+            keys, *values = batch.select([key, *columns]).columns
+            parts = pa.table({"key": keys, "has_key": keys.is_valid()}).flatten()
+            numbered = parts.append_column("row", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(parts.column_names, use_threads=False).aggregate([("row", "list")])
+            members = groups["row_list"].combine_chunks()
+            order, starts = members.values.to_numpy(), members.offsets.to_numpy()[:-1]
+            terms = np.array([np.ones(len(batch)), *(value.fill_null(0.0).to_numpy() for value in values)]).T[order]
+            sums = np.stack([(block.T @ block)[upper] for block in np.split(terms, starts[1:])])
+            offsets = np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32)
+            yield pa.record_batch(
+                [keys.take(order[starts]), pa.ListArray.from_arrays(offsets, sums.ravel())], [key, "sums"]
+            )
+
+    numbers = rows if expand else rows.select(key, *(F.col(name).cast("double") for name in columns))
+    schema = StructType([rows.schema[key], StructField("sums", ArrayType(DoubleType()))])
+    return numbers.mapInArrow(reduce, schema.toNullable())
+
+
 def _solver(size: int, penalty: float):
     """From the summed products of (1, features, target) to (rmse, intercept, weights)."""
 
