@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass
@@ -44,3 +44,19 @@ def _stages(spark: SparkSession, most: int = 1000) -> Iterator:
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, spark._jvm.java.util.ArrayList())
     return (stages.apply(index) for index in range(min(stages.size(), most)))
+
+
+def dispatch_rows(spark: SparkSession, count: int, days: int = 4, partitions: int = 2) -> DataFrame:
+    """Bronze rows with distinct keys, dealt over the days from 2025-01-01 on and each delivered the day after."""
+    rows = spark.range(0, count, 1, partitions).selectExpr("id", f"DATE'2025-01-01' + int(id % {days}) AS day")
+    return rows.selectExpr(
+        "concat(day, ' 12:00:00') AS interval_datetime",
+        "concat('U', id) AS duid",
+        "concat('R', id % 101) AS region_id",
+        "double(id + 1) AS dispatch_mw",
+        "double(id + 2) AS availability_mw",
+        "'WIND' AS fuel_type",
+        "day + 1 AS ingestion_date",
+        "concat(day, '.csv') AS source_file_name",
+        "timestamp(day + 1) AS ingested_at",
+    )

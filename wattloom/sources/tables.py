@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wattloom.operators.touched import Splitter
-from wattloom.session import use_utc
+from wattloom.session import shared_setting, use_utc
 from wattloom.sources.files import Folder, Progress, Succession
 
 _log = logging.getLogger(__name__)
@@ -31,6 +31,9 @@ MAX_DATES_PER_TASK = 31
 # A correction rewrites the file that holds its row, so this bounds what one correction costs.
 ROWS_PER_FILE = 2_000_000
 
+# Each open file buffers one row group, and a row group is the least that a task can read.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 Day = date | None
 
 
@@ -250,7 +253,10 @@ class DatedTable(Table):
             # Unlike repartitioning, rebalancing splits a date that is too large for one task.
             rows = rows.hint("rebalance", self.date_column)
         writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
-        writer.parquet(path, mode="overwrite", partitionBy=self.partition_columns)
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        # With a file open for each of its dates, a task need not hold all its rows to sort them by date.
+        with shared_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_DATES_PER_TASK + 1)):
+            writer.parquet(path, mode="overwrite", partitionBy=self.partition_columns)
 
 
 class BatchTable(DatedTable):
