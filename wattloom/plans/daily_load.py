@@ -18,7 +18,7 @@ from wattloom.plans.bronze import adopt_rows, load_new_files, load_new_snapshot,
 from wattloom.plans.enriched import refresh_enriched
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS
 from wattloom.plans.register import StaleSnapshot, apply_snapshots, start_history
-from wattloom.plans.silver import follow_bronze, forget_rows
+from wattloom.plans.silver import follow_bronze, forget_keys, forget_rows
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS, Feed, IntervalFeed
 from wattloom.session import run_side_by_side
@@ -132,7 +132,7 @@ def compact(warehouse: Warehouse, dispatch_dates: Collection[date]) -> None:
 def _forget_deliveries(warehouse: Warehouse, feed: IntervalFeed, ingestion_dates: Collection[date]) -> None:
     bronze = warehouse.bronze[feed]
     bronze.recover()
-    forget_rows(warehouse.silver[feed], feed, bronze.read(ingestion_dates))
+    forget_keys(warehouse.silver[feed], feed, bronze.read(ingestion_dates))
 
 
 def run_daily_load(spark: SparkSession, landing_root: str, warehouse_root: str, prefix: str = "") -> Warehouse:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,7 +19,7 @@ from wattloom.operators.conform import (
     with_dispatch_date,
 )
 from wattloom.operators.dedupe import merge_and_classify
-from wattloom.operators.touched import by_keys
+from wattloom.operators.touched import FINGERPRINT_CAPACITY, Splitter, by_condition, by_either, by_fingerprints, by_keys
 from wattloom.schemas import TEXT, IntervalFeed
 from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_dates
 
@@ -58,13 +59,9 @@ def _merge(
     """Replace the stored rows that have an incoming key by ``merged`` of them and the incoming rows."""
     table.recover()
     incoming = valid_intervals(bronze, feed).select(*table.schema.names)
-    spellings = bronze.where(F.col(feed.key).isNotNull()).groupBy("interval_datetime")
-    sized = typed_intervals(spellings.agg(F.sum(F.octet_length(feed.key) + _KEY_BYTES).alias("key_bytes"))).dropna()
-    second = F.unix_seconds("interval_datetime")
-    days = sized.groupBy("dispatch_date").agg(F.sum("key_bytes"), F.min(second), F.max(second)).collect()
-    stored, split = set(table.dates()), None
+    days, stored, split = _keys_per_day(bronze, feed), set(table.dates()), None
     if late := [day for day in days if day.dispatch_date in stored]:
-        dates, key_bytes, firsts, lasts = zip(*late)
+        dates, _, key_bytes, firsts, lasts = zip(*late)
         keys = _valid_on(bronze, feed, dates).select(*feed.grain)
         times = (F.timestamp_seconds(F.lit(bound)) for bound in (min(firsts), max(lasts)))
         split = by_keys(keys, sum(key_bytes), F.col("interval_datetime").between(*times))
@@ -72,6 +69,30 @@ def _merge(
         table.patch([day.dispatch_date for day in days], split, lambda touched: merged(touched, incoming))
 
 
+def _keys_per_day(bronze: DataFrame, feed: IntervalFeed) -> list[Row]:
+    """Per dispatch date of some bronze rows: the number and size of their keys, and their first and last second."""
+    spellings = bronze.where(F.col(feed.key).isNotNull()).groupBy("interval_datetime")
+    sizes = F.count("*").alias("key_count"), F.sum(F.octet_length(feed.key) + _KEY_BYTES).alias("key_bytes")
+    days = typed_intervals(spellings.agg(*sizes)).dropna().groupBy("dispatch_date")
+    totals = [F.sum(name).alias(name) for name in ("key_count", "key_bytes")]
+    second = F.unix_seconds("interval_datetime")
+    return days.agg(*totals, F.min(second), F.max(second)).collect()
+
+
+def _by_likely_keys(bronze: DataFrame, feed: IntervalFeed, days: Sequence[Row]) -> Splitter:
+    """Find the keys that some bronze rows have on ``days``, and some others, without a shuffle however many they are.
+
+    The dates with fewest keys are told by fingerprints, as far as those have room. The others are taken whole.
+    """
+    days = sorted(days, key=lambda day: day.key_count)
+    fitting = sum(total <= FINGERPRINT_CAPACITY for total in accumulate(day.key_count for day in days))
+    dates = [day.dispatch_date for day in days]
+    whole = by_condition(among_dates(F.col("dispatch_date"), dates[fitting:]))
+    if not fitting:
+        return whole
+    return by_either(whole, by_fingerprints(_valid_on(bronze, feed, dates[:fitting]).select(*feed.grain)))
+
+
 def _valid_on(bronze: DataFrame, feed: IntervalFeed, dates: Sequence[date]) -> DataFrame:
     near = bronze.where(sent_between(min(dates), max(dates)))
     return valid_intervals(near, feed).where(among_dates(F.col("dispatch_date"), dates))
@@ -134,8 +155,34 @@ def forget_rows(table: DatedTable, feed: IntervalFeed, bronze: DataFrame) -> Non
     table.progress.update(rebuild=sorted({*marked, *map(str, interval_dates(bronze, feed))}))
 
 
+def forget_keys(table: DatedTable, feed: IntervalFeed, bronze: DataFrame) -> None:
+    """``forget_rows`` key by key, for whole deliveries: their few late rows touch nearly every date."""
+    forgotten, keys = _forgotten_keys(table, feed), bronze.select(*feed.grain)
+    if forgotten.progress.load().get("pending"):
+        keys = keys.unionByName(forgotten.read())
+    forgotten.replace(keys, pending=True)
+
+
+def _forgotten_keys(table: DatedTable, feed: IntervalFeed) -> VersionedTable:
+    schema = StructType([feed.bronze_schema[name] for name in feed.grain])
+    return VersionedTable(table.spark, f"{table.path}_forgotten", schema)
+
+
+def _rebuild_forgotten(table: DatedTable, feed: IntervalFeed, bronze: DatedTable) -> None:
+    """Give each forgotten key the row that bronze now has for it, if any. Rows that only share its date are copied."""
+    forgotten = _forgotten_keys(table, feed)
+    if not forgotten.progress.load().get("pending"):
+        return
+    keys = forgotten.read()
+    if days := _keys_per_day(keys, feed):
+        dates, split = [day.dispatch_date for day in days], _by_likely_keys(keys, feed, days)
+        remaining = split(_valid_on(bronze.read(), feed, dates)).touched
+        table.patch(dates, split, lambda _: latest_intervals(remaining, feed))
+    forgotten.progress.update(pending=False)
+
+
 def follow_bronze(table: DatedTable, feed: IntervalFeed, bronze: DatedTable) -> None:
-    """``update_silver`` with what a stored bronze table has gained, then rebuild the dates where it has lost rows."""
+    """``update_silver`` with what a stored bronze table has gained, then rebuild where it has lost rows."""
     bronze.recover()
     table.recover()
     revision, seen = bronze.revision(), table.progress.load().get("source_revision", 0)
@@ -143,6 +190,7 @@ def follow_bronze(table: DatedTable, feed: IntervalFeed, bronze: DatedTable) ->
         patch = bronze.patch_since(seen)
         update_silver(table, feed, bronze.read_files(patch.files) if patch else bronze.read(written), reopened=written)
         table.progress.update(source_revision=revision)
+    _rebuild_forgotten(table, feed, bronze)
     if marked := table.progress.load().get("rebuild"):
         dates = list(map(date.fromisoformat, marked))
         table.replace(latest_intervals(_valid_on(bronze.read(), feed, dates), feed), dates)

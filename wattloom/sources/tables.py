@@ -198,6 +198,7 @@ class DatedTable(Table):
         Only files with a touched row are written again, and their other rows are copied as they are. New files
         are written once, aside, and then moved in. The rows for ``logs``, tables in the named subfolders, and
         the ``progress`` values take effect with them: once the move is decided, ``recover`` completes it all.
+        A date that is left without rows leaves the table.
         """
         self.recover()
         new_dates = set(dates).difference(self.dates())
@@ -231,6 +232,8 @@ class DatedTable(Table):
                     self.folder.rename(f"{move['folder']}/{name}", name)
             for name in draft.names("*/part-*"):
                 self.folder.rename(f"{move['folder']}/{name}", name)
+            thinned = {name.partition("/")[0] for name in move["outgoing"]}
+            self._retire([name for name in thinned if not self.folder.last_name(f"{name}/part-*")], uuid4().hex)
             self._note_write(list(map(_partition_date, move["dates"])), **move["progress"])
 
     def _folder_of(self, day: Day) -> str:
