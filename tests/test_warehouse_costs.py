@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.costs import dispatch_rows, measured
 from tests.support import assert_same_rows, day
+from wattloom import session
 from wattloom.operators.conform import clean_intervals
 from wattloom.plans import bronze, silver
 from wattloom.plans.enriched import refresh_enriched
@@ -50,3 +51,18 @@ def test_a_withdrawal_does_not_shuffle_the_dates_that_it_only_corrected(spark, w
     carry_on(warehouse)
     assert_reflects(warehouse, rows.where(F.col("ingestion_date") != LAST_DELIVERY))
     assert len(warehouse.silver[DISPATCH].dates()) == len(warehouse.enriched.dates()) == 3
+
+
+def test_reprocessing_shuffles_no_records_and_writes_nothing_the_second_time(spark, warehouse):
+    table, rows = warehouse.bronze[DISPATCH], dispatch_rows(spark, ROWS)
+    delivery = rows.where(F.col("ingestion_date") == LAST_DELIVERY)
+    broken_load = delivery.withColumn("ingested_at", F.timestamp_seconds(F.lit(0)))
+    with measured(spark) as adopting:
+        bronze.adopt_rows(table, rows.unionByName(broken_load))
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), measured(spark) as first:
+        bronze.reprocess_date(table, LAST_DELIVERY)
+    with measured(spark) as second:
+        bronze.reprocess_date(table, LAST_DELIVERY)
+    assert adopting.writer_memory == second.written_rows == 0
+    assert first.shuffled_rows < 20
+    assert_same_rows(table.read(), rows)

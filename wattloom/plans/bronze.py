@@ -19,6 +19,8 @@ from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_da
 _FILE_IDENTITY = ["file_uri", "file_size", "landed_at"]
 # What tells the rows of one load of a file from adopted rows under the same name.
 _LOAD = ["source_file_name", "ingested_at"]
+# What a load takes in a broadcast, besides the name of its file.
+_LOAD_BYTES = 64
 _LEDGER = "_ledger"
 
 # Each step of a load commits on its own. This bounds its list of files, which is collected and broadcast.
@@ -132,14 +134,21 @@ def last_delivery(bronze: DataFrame) -> DataFrame:
 
 
 def reprocess_date(table: DatedTable, ingestion_date: date) -> None:
-    """Keep only each file's latest load within one ingestion date, dropping broken and doubled loads."""
+    """Keep only each file's latest load within one ingestion date, dropping broken and doubled loads.
+
+    A date on which every file was loaded once is left as it is.
+    """
 
     def latest_loads(stored: DataFrame) -> DataFrame:
         latest = stored.groupBy("source_file_name").agg(F.max("ingested_at").alias("ingested_at"))
-        return stored.join(latest, ["source_file_name", "ingested_at"], "left_semi")
+        return by_keys(latest, load_bytes or 0)(stored).touched
 
     table.recover()
-    if ingestion_date in table.dates():
+    name, loaded = map(F.col, _LOAD)
+    has_surplus = (F.min(loaded) < F.max(loaded)) | F.bool_or(name.isNull() | loaded.isNull())
+    files = table.read([ingestion_date]).groupBy(name).agg(has_surplus.alias("has_surplus"))
+    loses_rows, load_bytes = files.agg(F.bool_or("has_surplus"), F.sum(F.octet_length(name) + _LOAD_BYTES)).first()
+    if loses_rows:
         table.rewrite([ingestion_date], latest_loads)
 
 
