@@ -1,5 +1,6 @@
 """What building and changing a warehouse holds in memory, shuffles and writes."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,22 @@ def test_reprocessing_shuffles_no_records_and_writes_nothing_the_second_time(spa
     assert adopting.writer_memory == second.written_rows == 0
     assert first.shuffled_rows < 20
     assert_same_rows(table.read(), rows)
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session that would pack all of a test's files into one task, and a bound below the size of two."""
+    monkeypatch.setattr(session, "TASK_BYTES", 2**20)
+    with session.settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield
+
+
+def test_repeats_are_removed_in_tasks_of_bounded_size_and_stored_compactly(spark, warehouse, small_tasks):
+    rows, table = dispatch_rows(spark, ROWS), warehouse.silver[DISPATCH]
+    bronze.adopt_rows(warehouse.bronze[DISPATCH], rows)
+    dates = silver.interval_dates(rows, DISPATCH)
+    with measured(spark) as costs:
+        table.replace(clean_intervals(warehouse.bronze[DISPATCH].read(), DISPATCH), dates)
+    assert 0 < costs.rows_per_scan_task <= ROWS / 8
+    stored = pq.read_metadata(table.read().inputFiles()[0].removeprefix("file:"))
+    assert stored.row_group(0).column(0).compression == "ZSTD"

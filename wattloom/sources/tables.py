@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wattloom.operators.touched import Splitter
-from wattloom.session import shared_setting, use_utc
+from wattloom.session import bounded_tasks, shared_setting, use_utc
 from wattloom.sources.files import Folder, Progress, Succession
 
 _log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ ROWS_PER_FILE = 2_000_000
 
 # Each open file buffers one row group, and a row group is the least that a task can read.
 _ROW_GROUP_BYTES = 8 * 2**20
+_COMPRESSION = "zstd"
 
 Day = date | None
 
@@ -94,7 +95,7 @@ class VersionedTable(Table):
     def replace(self, rows: DataFrame, **progress) -> None:
         """Replace all rows, and record the ``progress`` values in the same step."""
         draft = self.folder.draft("version")
-        rows.select(*self.schema.names).write.parquet(draft.path)
+        rows.select(*self.schema.names).write.parquet(draft.path, compression=_COMPRESSION)
         self.progress.update(version=draft.name, **progress)
         _log.info("replaced %s", self.path)
         if self._written is not None:
@@ -180,7 +181,7 @@ class DatedTable(Table):
             self.replace(rows, dates)
             return
         draft = self.folder.draft("_staged")
-        rows.write.parquet(f"{draft.path}/rows")
+        rows.write.parquet(f"{draft.path}/rows", compression=_COMPRESSION)
         self.progress.update(staged={"folder": f"{draft.name}/rows", "dates": list(map(_partition_value, dates))})
         self.recover()
         draft.discard()
@@ -258,8 +259,9 @@ class DatedTable(Table):
         writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
         writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
         # With a file open for each of its dates, a task need not hold all its rows to sort them by date.
-        with shared_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_DATES_PER_TASK + 1)):
-            writer.parquet(path, mode="overwrite", partitionBy=self.partition_columns)
+        open_files = ("spark.sql.maxConcurrentOutputFileWriters", str(MAX_DATES_PER_TASK + 1))
+        with shared_setting(rows.sparkSession, *open_files), bounded_tasks(rows.sparkSession):
+            writer.parquet(path, mode="overwrite", partitionBy=self.partition_columns, compression=_COMPRESSION)
 
 
 class BatchTable(DatedTable):
