@@ -1,7 +1,14 @@
 """What the streaming jobs hold in memory, shuffle and write."""
 
+import pytest
+
 from tests.costs import dispatch_rows, measured
-from wattloom.schemas import DISPATCH
+from tests.support import rows_written_since, write_file
+from wattloom.plans.bronze import adopt_rows
+from wattloom.plans.warehouse import Warehouse
+from wattloom.schemas import DISPATCH, ENRICHED_NAME
+from wattloom.sources.inbox import Inbox
+from wattloom.streaming.ingest import stream_into_warehouse
 from wattloom.streaming.late_rows import LateRowRouter
 
 
@@ -17,3 +24,16 @@ def test_routed_rows_are_written_without_being_held_in_memory(spark, tmp_path):
         router.catch_up(stream)
     assert costs.written_rows == router.on_time.read().count() == 4000
     assert costs.writer_memory == 0
+
+
+@pytest.mark.parametrize("corrections", [0, 1])
+def test_a_new_stream_builds_the_layers_once_whether_or_not_files_are_waiting(spark, tmp_path, corrections):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", f"once_{corrections}_")
+    adopt_rows(warehouse.bronze[DISPATCH], dispatch_rows(spark, 40))
+    if corrections:
+        landed = tmp_path / DISPATCH.landing_folder / "2025/01/09/late.csv"
+        write_file(landed, ",".join(DISPATCH.fields), "2025-01-01 12:00:00,U0,R0,0.5,2,WIND")
+    stream_into_warehouse(warehouse, [Inbox.in_landing_zone(spark, DISPATCH, str(tmp_path))]).awaitTermination()
+    assert spark.table(f"{warehouse.prefix}silver.{ENRICHED_NAME}").where("dispatch_mw = 0.5").count() == corrections
+    for table in (warehouse.silver[DISPATCH], warehouse.enriched):
+        assert rows_written_since(table.path, set()) == 40

@@ -16,6 +16,7 @@ from wattloom.plans.daily_load import refresh_layers
 from wattloom.plans.silver import forget_rows
 from wattloom.plans.warehouse import Warehouse
 from wattloom.session import run_side_by_side
+from wattloom.sources.files import Folder
 from wattloom.sources.inbox import Inbox
 from wattloom.sources.tables import DatedTable
 from wattloom.streaming.job import start_query
@@ -86,6 +87,12 @@ def stream_into_warehouse(
         forget = partial(forget_rows, warehouse.silver[inbox.feed], inbox.feed)
         return partial(load_files, warehouse.bronze[inbox.feed], inbox, stamp_arrival=True, before_removing=forget)
 
-    refresh_layers(warehouse)
-    loaders = {inbox: loader(inbox) for inbox in inboxes}
-    return _watch(loaders, partial(refresh_layers, warehouse), f"{warehouse.root}/_stream", every, batch_bytes)
+    loaders, checkpoint = {inbox: loader(inbox) for inbox in inboxes}, f"{warehouse.root}/_stream"
+    # A new stream with files waiting is sure of a micro-batch, whose refresh takes in all that the layers lack.
+    # Refreshing ahead of it would write them only for its late rows to rewrite them.
+    is_new = not Folder(warehouse.spark, checkpoint).exists()
+    if is_new and any(inbox.exists() and not inbox.list_files().isEmpty() for inbox in loaders):
+        warehouse.publish()
+    else:
+        refresh_layers(warehouse)
+    return _watch(loaders, partial(refresh_layers, warehouse), checkpoint, every, batch_bytes)
