@@ -3,13 +3,14 @@
 import pytest
 
 from tests.costs import dispatch_rows, measured
-from tests.support import rows_written_since, write_file
+from tests.support import assert_same_rows, at, day, frame, rows_written_since, write_file
 from wattloom.plans.bronze import adopt_rows
 from wattloom.plans.warehouse import Warehouse
-from wattloom.schemas import DISPATCH, ENRICHED_NAME
+from wattloom.schemas import DEMAND, DISPATCH, ENRICHED_NAME
 from wattloom.sources.inbox import Inbox
 from wattloom.streaming.ingest import stream_into_warehouse
 from wattloom.streaming.late_rows import LateRowRouter
+from wattloom.streaming.price_alerts import PriceEventAlerts
 
 
 def streamed(rows, folder):
@@ -37,3 +38,14 @@ def test_a_new_stream_builds_the_layers_once_whether_or_not_files_are_waiting(sp
     assert spark.table(f"{warehouse.prefix}silver.{ENRICHED_NAME}").where("dispatch_mw = 0.5").count() == corrections
     for table in (warehouse.silver[DISPATCH], warehouse.enriched):
         assert rows_written_since(table.path, set()) == 40
+
+
+def test_outputs_without_a_price_event_are_not_shuffled(spark, tmp_path):
+    rows = dispatch_rows(spark, 4000, days=1)
+    event = ("2025-01-01 12:00:00", "R7", -5.0, 1.0, 1.0, day("2025-01-02"), "a.csv", at("2025-01-02"))
+    prices = frame(spark, [event], DEMAND.bronze_schema)
+    streams = streamed(rows, tmp_path / "dispatch"), streamed(prices, tmp_path / "demand")
+    with measured(spark) as costs:
+        alerts = PriceEventAlerts(spark, tmp_path / "job").catch_up(*streams)
+    assert_same_rows(alerts.select("duid"), rows.where("region_id = 'R7'").select("duid"))
+    assert costs.shuffled_rows < 400

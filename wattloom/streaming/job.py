@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.schemas import IntervalFeed
-from wattloom.session import use_utc
+from wattloom.session import bounded_tasks, use_utc
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -49,7 +49,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following the bronze streams from where the job last stopped."""
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
-        return start_query(writer, f"{self.folder}/checkpoint", every)
+        # A query keeps the settings that it was started with.
+        with bounded_tasks(self.spark):
+            return start_query(writer, f"{self.folder}/checkpoint", every)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result."""

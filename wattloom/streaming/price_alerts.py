@@ -9,7 +9,7 @@ from wattloom.analytics.market_value import REGION_INTERVAL
 from wattloom.functions.market import PRICE_CAP, price_event
 from wattloom.operators.conform import valid_intervals
 from wattloom.operators.runs import daily_pieces, join_pieces
-from wattloom.operators.touched import by_periods
+from wattloom.operators.touched import by_fingerprints, by_periods
 from wattloom.plans.refresh import derived_table, refresh_dates
 from wattloom.schemas import DATE, DEMAND, DISPATCH, NUMBER, TEXT, TIMESTAMP, schema_of
 from wattloom.sources.tables import BatchTable, DatedTable, distinct_dates
@@ -47,7 +47,9 @@ class PriceEventAlerts(StreamJob):
         self.readings.append(batch, dates, batch_id)
         stored = self.readings.read(dates)
         known = by_periods(stored.where(F.col("batch_id") == batch_id), len(dates))(stored).touched
-        outputs = known.where(F.col("duid").isNotNull()).groupBy(*_OUTPUT_SCHEMA.names)
+        # Few intervals have an event, so most outputs can be ruled out before they are grouped and shuffled.
+        near_events = by_fingerprints(known.where(F.col("rrp").isNotNull()).select(*REGION_INTERVAL))
+        outputs = near_events(known.where(F.col("duid").isNotNull())).touched.groupBy(*_OUTPUT_SCHEMA.names)
         prices = known.where(F.col("rrp").isNotNull()).groupBy(*REGION_INTERVAL, "rrp")
         alerts = (
             outputs.agg(F.min("batch_id").alias("output_since"))
