@@ -11,6 +11,7 @@ from wattloom.operators.conform import clean_intervals
 from wattloom.plans import bronze, silver
 from wattloom.plans.enriched import refresh_enriched
 from wattloom.plans.warehouse import Warehouse
+from wattloom.quality.warehouse_grain import GRAINS, grain_summary
 from wattloom.schemas import DISPATCH
 
 ROWS = 4000
@@ -86,3 +87,12 @@ def test_repeats_are_removed_in_tasks_of_bounded_size_and_stored_compactly(spark
     assert 0 < costs.rows_per_scan_task <= ROWS / 8
     stored = pq.read_metadata(table.read().inputFiles()[0].removeprefix("file:"))
     assert stored.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size(spark, warehouse, small_tasks):
+    bronze.adopt_rows(warehouse.bronze[DISPATCH], dispatch_rows(spark, ROWS))
+    with measured(spark) as costs:
+        summary = grain_summary(warehouse).collect()
+    assert [row.object_name for row in summary] == list(GRAINS)
+    assert summary[0].key_count == ROWS
+    assert 0 < costs.rows_per_scan_task <= ROWS / 8

@@ -11,6 +11,8 @@ from wattloom.operators.stack import stack_tables
 from wattloom.plans.gold import GENERATION_MIX, PRICE_SUMMARY, TOP_GENERATORS, leading_units
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DISPATCH, ENRICHED_NAME, GENERATORS, HISTORY_NAME, INTERVAL_FEEDS
+from wattloom.session import bounded_tasks
+from wattloom.sources.scratch import materialize
 
 GRAINS = {
     **{f"bronze.{feed.bronze_name}": feed.grain for feed in INTERVAL_FEEDS},
@@ -35,7 +37,11 @@ def grain_summary(warehouse: Warehouse) -> DataFrame:
         # The finished list of top generators no longer shows the unit.
         rows = leading_units(stored.daily.read()) if report is TOP_GENERATORS else stored.finished.read()
         objects[f"gold.{report.view_name}"] = rows
-    return stack_tables({name: _count_keys(objects[name], grain) for name, grain in GRAINS.items()}, "object_name")
+    summary = stack_tables({name: _count_keys(objects[name], grain) for name, grain in GRAINS.items()}, "object_name")
+    position = F.array_position(F.lit(list(GRAINS)), F.col("object_name"))
+    # Nearly every row has a key of its own, so a task holds as many counters as it reads rows.
+    with bounded_tasks(warehouse.spark):
+        return materialize(summary.repartition(1).sortWithinPartitions(position), "grains")
 
 
 def _count_keys(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
