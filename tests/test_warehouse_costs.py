@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, day
 from wattloom import session
 from wattloom.operators.conform import clean_intervals
 from wattloom.plans import bronze, silver
+from wattloom.plans.daily_load import refresh_layers
 from wattloom.plans.enriched import refresh_enriched
 from wattloom.plans.warehouse import Warehouse
 from wattloom.quality.warehouse_grain import GRAINS, grain_summary
@@ -96,3 +97,12 @@ def test_keys_are_counted_in_tasks_of_bounded_size(spark, warehouse, small_tasks
     assert [row.object_name for row in summary] == list(GRAINS)
     assert summary[0].key_count == ROWS
     assert 0 < costs.rows_per_scan_task <= ROWS / 8
+
+
+def test_no_task_of_a_build_reads_a_whole_table(spark, tmp_path, small_tasks):
+    warehouse, rows = Warehouse(spark, tmp_path, "bounded_"), dispatch_rows(spark, ROWS)
+    bronze.adopt_rows(warehouse.bronze[DISPATCH], rows)
+    with measured(spark) as costs:
+        refresh_layers(warehouse)
+    assert 0 < costs.rows_per_scan_task <= ROWS / 4
+    assert_reflects(warehouse, rows)

@@ -21,7 +21,7 @@ from wattloom.plans.register import StaleSnapshot, apply_snapshots, start_histor
 from wattloom.plans.silver import follow_bronze, forget_keys, forget_rows
 from wattloom.plans.warehouse import Warehouse
 from wattloom.schemas import DEMAND, DISPATCH, FEEDS, GENERATORS, INTERVAL_FEEDS, Feed, IntervalFeed
-from wattloom.session import run_side_by_side
+from wattloom.session import bounded_tasks, run_side_by_side
 from wattloom.sources.inbox import Inbox
 
 
@@ -68,7 +68,8 @@ def refresh_layers(warehouse: Warehouse) -> None:
         follow_bronze(warehouse.silver[DISPATCH], DISPATCH, warehouse.bronze[DISPATCH])
         run_side_by_side(warehouse.spark, enriched_side, warehouse.gold[GENERATION_MIX].refresh)
 
-    run_side_by_side(warehouse.spark, dispatch_side, demand_side)
+    with bounded_tasks(warehouse.spark):
+        run_side_by_side(warehouse.spark, dispatch_side, demand_side)
     warehouse.publish()
 
 
