@@ -106,3 +106,19 @@ def test_no_task_of_a_build_reads_a_whole_table(spark, tmp_path, small_tasks):
         refresh_layers(warehouse)
     assert 0 < costs.rows_per_scan_task <= ROWS / 4
     assert_reflects(warehouse, rows)
+
+
+@pytest.mark.parametrize(("capacity", "most_shuffled"), [(100, 0.1), (10, 0.6), (0, 1.1)])
+def test_keys_too_many_to_broadcast_shuffle_stored_rows_at_most_once(
+    spark, warehouse, monkeypatch, capacity, most_shuffled
+):
+    rows, late = dispatch_rows(spark, ROWS), corrected(dispatch_rows(spark, 20))
+    bronze.adopt_rows(warehouse.bronze[DISPATCH], rows)
+    carry_on(warehouse)
+    monkeypatch.setattr(silver, "_KEY_BYTES", 2**26)
+    monkeypatch.setattr(silver, "FINGERPRINT_CAPACITY", capacity)
+    with measured(spark) as costs:
+        silver.upsert_intervals(warehouse.silver[DISPATCH], DISPATCH, late)
+        carry_on(warehouse)
+    assert costs.shuffled_rows < most_shuffled * ROWS
+    assert_reflects(warehouse, rows.unionByName(late))

@@ -19,7 +19,15 @@ from wattloom.operators.conform import (
     with_dispatch_date,
 )
 from wattloom.operators.dedupe import merge_and_classify
-from wattloom.operators.touched import FINGERPRINT_CAPACITY, Splitter, by_condition, by_either, by_fingerprints, by_keys
+from wattloom.operators.touched import (
+    BROADCAST_LIMIT_BYTES,
+    FINGERPRINT_CAPACITY,
+    Splitter,
+    by_condition,
+    by_either,
+    by_fingerprints,
+    by_keys,
+)
 from wattloom.schemas import TEXT, IntervalFeed
 from wattloom.sources.tables import DatedTable, Day, VersionedTable, distinct_dates
 
@@ -48,23 +56,34 @@ def upsert_intervals(table: DatedTable, feed: IntervalFeed, bronze: DataFrame) -
 
     The greatest row of a key wins whether it is stored or incoming, so neither repeating an upsert
     nor changing the order of several alters the outcome. New keys are appended. Of the stored rows,
-    only those with an incoming key are shuffled, and only their files are written again.
+    only those with an incoming key are shuffled, and only their files are written again. If the keys
+    are too many to broadcast, some other rows are merged along with them and come out as they were.
     """
     _merge(table, feed, bronze, lambda stored, incoming: latest_intervals(stored.unionByName(incoming), feed))
 
 
 def _merge(
-    table: DatedTable, feed: IntervalFeed, bronze: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]
+    table: DatedTable,
+    feed: IntervalFeed,
+    bronze: DataFrame,
+    merged: Callable[[DataFrame, DataFrame], DataFrame],
+    exact_keys: bool = False,
 ) -> None:
-    """Replace the stored rows that have an incoming key by ``merged`` of them and the incoming rows."""
+    """Replace the stored rows that have an incoming key by ``merged`` of them and the incoming rows.
+
+    Without ``exact_keys``, ``merged`` may be given further stored rows, and must return them too.
+    """
     table.recover()
     incoming = valid_intervals(bronze, feed).select(*table.schema.names)
     days, stored, split = _keys_per_day(bronze, feed), set(table.dates()), None
     if late := [day for day in days if day.dispatch_date in stored]:
         dates, _, key_bytes, firsts, lasts = zip(*late)
-        keys = _valid_on(bronze, feed, dates).select(*feed.grain)
-        times = (F.timestamp_seconds(F.lit(bound)) for bound in (min(firsts), max(lasts)))
-        split = by_keys(keys, sum(key_bytes), F.col("interval_datetime").between(*times))
+        if exact_keys or sum(key_bytes) <= BROADCAST_LIMIT_BYTES:
+            keys = _valid_on(bronze, feed, dates).select(*feed.grain)
+            times = (F.timestamp_seconds(F.lit(bound)) for bound in (min(firsts), max(lasts)))
+            split = by_keys(keys, sum(key_bytes), F.col("interval_datetime").between(*times))
+        else:
+            split = _by_likely_keys(bronze, feed, late)
     if days:
         table.patch([day.dispatch_date for day in days], split, lambda touched: merged(touched, incoming))
 
@@ -111,7 +130,7 @@ def _upsert_with_changes(
         changes.replace(rows, run=run)
         return changes.read()
 
-    _merge(table, feed, bronze, classified)
+    _merge(table, feed, bronze, classified, exact_keys=True)
 
 
 def high_water_mark(table: DatedTable) -> date | None:
